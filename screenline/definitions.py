@@ -19,18 +19,21 @@ _TYPE_NAMES = {TEXT: "VARCHAR", TIME: "TIMESTAMP"}
 
 
 def definition_of(job: Callable) -> str | None:
-    """A job's SQL definition as one statement, or ``None`` if its result is not fixed."""
-    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    return _expand(path.read_text(), path.parent) if path.exists() else None
+    """A batch or streaming job's definition as one statement; ``None`` if it has none."""
+    name = job.name if inspect.isclass(job) else job.__name__
+    path = Path(inspect.getfile(job)).parent / "sql" / f"{name}.sql"
+    return expand(path.read_text(), path.parent) if path.exists() else None
 
 
-def _expand(sql: str, folder: Path) -> str:
+def expand(sql: str, folder: Path = _PACKAGE) -> str:
+    """Fill in each ``$name``, looking first in ``folder`` and then in the whole package."""
+
     def subquery(mention: re.Match) -> str:
         name = mention[1]
         if profile := PROFILES.get(name.removesuffix("_fields")):
-            return f"({_expand(_decoded_fields(profile), folder)})"
+            return f"({expand(_decoded_fields(profile), folder)})"
         path, *_ = [*folder.glob(f"{name}.sql"), *_PACKAGE.glob(f"**/sql/{name}.sql")]
-        return f"(\n{_expand(path.read_text(), path.parent)})"
+        return f"(\n{expand(path.read_text(), path.parent)})"
 
     return re.sub(r"\$([a-z_]+)", subquery, sql)
 

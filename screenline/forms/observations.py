@@ -8,6 +8,7 @@ from screenline.functions import packed
 from screenline.functions.values import LEADING_DIGITS, as_number, as_time, as_unsigned
 from screenline.operators.encounters import encounters_on
 from screenline.operators.observations import observations, values_by_concept
+from screenline.operators.skew import spread_if_small
 from screenline.plans.warehouse import Warehouse
 from screenline.sources import Sources
 
@@ -25,14 +26,16 @@ def unpack_observations(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store and return the long observation table: one row per token of every encounter."""
-    long_form = observations(Sources(spark, data_dir)["flat_obs"], "encounter_id", "person_id")
+    encounters = spread_if_small(Sources(spark, data_dir)["flat_obs"])
+    long_form = observations(encounters, "encounter_id", "person_id")
     ordered = long_form.select("encounter_id", "pos", "person_id", "concept", "value")
     return Warehouse.at(spark, output_dir).publish("observations", ordered)
 
 
 def extract_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first value and all values of every concept on each clinical encounter."""
-    return values_by_concept(encounters_on(Sources(spark, data_dir)), "encounter_id").select(
+    encounters = spread_if_small(encounters_on(Sources(spark, data_dir)))
+    return values_by_concept(encounters, "encounter_id").select(
         "encounter_id",
         "concept",
         F.get("values", 0).alias("first_text"),
@@ -67,7 +70,7 @@ def extract_unsigned(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first revision keeps the leading digits, so ``1,200`` is 1; later ones reject such text.
     """
-    encounters = Sources(spark, data_dir)["flat_obs"]
+    encounters = spread_if_small(Sources(spark, data_dir)["flat_obs"])
     return (
         values_by_concept(encounters, "encounter_id", concepts=COUNTS)
         .where(F.exists("values", lambda value: value.rlike(LEADING_DIGITS)))

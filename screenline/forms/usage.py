@@ -8,8 +8,9 @@ from screenline.catalog.fields import CodedField
 from screenline.functions import packed
 from screenline.functions.aggregates import total
 from screenline.operators.decode import decode_fields
-from screenline.operators.encounters import encounters_on, only_reportable
+from screenline.operators.encounters import HEADER, encounters_on, only_reportable
 from screenline.operators.observations import values_by_concept
+from screenline.operators.skew import spread_if_small
 from screenline.programme import SCREENING
 from screenline.sources import Sources
 from screenline.storage import materialize
@@ -23,50 +24,48 @@ def unmapped_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``extends_known`` marks those that a rule matching by prefix would mistake for a known one.
     """
-    known: dict[int, list[str]] = {concept: [] for concept in WATCHED_CONCEPTS}
-    for field in CURRENT.fields_on(SCREENING):
-        if isinstance(field, CodedField) and field.concept in known:
-            known[field.concept] += map(str, field.answers)
-    entries = (F.lit(part) for concept in known for part in (str(concept), " ".join(known[concept])))
-    answers = F.split(F.create_map(*entries)[F.col("concept")], " ")
-
-    forms = encounters_on(Sources(spark, data_dir), SCREENING)
-    day = F.to_date("encounter_datetime")
+    known = [
+        (field.concept, answer)
+        for field in CURRENT.fields_on(SCREENING)
+        if isinstance(field, CodedField) and field.concept in WATCHED_CONCEPTS
+        for answer in field.answers
+    ]
+    any_known = "|".join(f"{concept}={answer}" for concept, answer in known)
+    well_known = F.lit([packed.token(concept, answer) for concept, answer in known])
+    unusual = F.array_except(packed.tokens("obs", WATCHED_CONCEPTS), well_known)
+    given = F.explode(F.array_distinct(F.transform(unusual, packed.parsed)))
+    spelled, day = F.concat_ws("=", "concept", "value"), F.to_date("encounter_datetime")
     return (
-        values_by_concept(forms, "encounter_datetime", concepts=known)
-        .withColumn("value", F.explode(F.array_distinct("values")))
-        .groupBy("concept", "value")
+        spread_if_small(encounters_on(Sources(spark, data_dir), SCREENING))
+        .select("encounter_datetime", given.alias("given"))
+        .groupBy("given.concept", "given.value")
         .agg(
             F.count("*").alias("encounters"),
             F.min(day).alias("first_seen"),
             F.max(day).alias("last_seen"),
         )
-        .where(~F.array_contains(answers, F.col("value")))
-        .withColumn("extends_known", F.exists(answers, lambda answer: F.startswith("value", answer)))
+        .where(~spelled.rlike(rf"\A(?:{any_known})\z"))
+        .withColumn("extends_known", spelled.rlike(rf"\A(?:{any_known})"))
     )
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each decoded column of the current report table is filled, by year."""
-    sources, names = Sources(spark, data_dir), [field.name for field in CURRENT.fields]
+    sources, names = Sources(spark, data_dir), tuple(field.name for field in CURRENT.fields)
+    own_forms = tuple(field.forms[0] for field in CURRENT.fields)
     # One small array of flags crosses the joins, rather than the 69 values.
-    flags = decode_fields(encounters_on(sources), CURRENT.fields).selectExpr(
-        "encounter_id",
-        "person_id",
-        "location_id",
-        "encounter_type",
-        "year(encounter_datetime) AS encounter_year",
-        f"array({', '.join(f'{name} IS NOT NULL' for name in names)}) AS flags",
+    flags = decode_fields(spread_if_small(encounters_on(sources)), CURRENT.fields).selectExpr(
+        *HEADER, f"array({', '.join(f'{name} IS NOT NULL' for name in names)}) AS flags"
     )
-    own_forms = ", ".join(str(field.forms[0]) for field in CURRENT.fields)
+    counts = ", ".join(f"count_if(get(flags, {place}))" for place in range(len(names)))
     return (
         only_reportable(flags, sources)
-        .selectExpr("encounter_type", "encounter_year", "posexplode(flags) AS (field, filled)")
-        .where(f"encounter_type = array({own_forms})[field]")
-        .groupBy("field", "encounter_year")
-        .agg(F.count("*").alias("encounters"), F.count_if("filled").alias("filled"))
+        .groupBy("encounter_type", F.year("encounter_datetime").alias("encounter_year"))
+        .agg(F.count("*").alias("encounters"), F.expr(f"array({counts}) AS counts"))
+        .selectExpr("*", "posexplode(counts) AS (place, filled)")
+        .where(f"encounter_type = array{own_forms}[place]")
         .selectExpr(
-            f"array({', '.join(map(repr, names))})[field] AS field_name",
+            f"array{names}[place] AS field_name",
             "encounter_year",
             "encounters",
             "filled",
@@ -81,7 +80,7 @@ def concept_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     # A concept's first value on a form stands for the form, and its second for a form that repeats
     # it. Both counts therefore add up like any other, and no encounter id needs to be shuffled.
     per_value = (
-        values_by_concept(encounters, "encounter_type")
+        values_by_concept(spread_if_small(encounters), "encounter_type")
         .selectExpr("encounter_type", "concept", "posexplode(values) AS (nth, value)")
         .groupBy("encounter_type", "concept", "value")
         .agg(

@@ -54,6 +54,11 @@ def value_of(token_text: Column | str) -> Column:
     return _value_from(token_text, F.instr(token_text, "=") + 1)
 
 
+def parsed(token_text: Column | str) -> Column:
+    """A token as a struct of its ``concept`` and ``value``."""
+    return F.struct(concept_of(token_text).alias("concept"), value_of(token_text).alias("value"))
+
+
 def first_value(concept: Concept, among: Column | str | None = None) -> Column:
     """A concept's first value, null if absent.
 

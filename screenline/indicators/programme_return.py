@@ -1,6 +1,6 @@
 """The programme's full periodic return."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenline import concepts
@@ -12,7 +12,7 @@ from screenline.sources import Sources
 PERIODS = ("month", "quarter", "year")
 ALL = "all"
 
-# The breakdowns on the return: the total, each dimension alone, age by HIV status, and all three.
+# The breakdowns on the return, each given per method for every location and for the programme.
 BREAKDOWNS = (
     (),
     ("visit_reason",),
@@ -21,6 +21,7 @@ BREAKDOWNS = (
     ("age_band", "hiv_group"),
     ("visit_reason", "age_band", "hiv_group"),
 )
+DIMENSIONS = ("period_start", "location_id", "method", *BREAKDOWNS[-1])
 
 COUNTS = {
     "via_results": "via_result IS NOT NULL",
@@ -73,30 +74,44 @@ def programme_indicator_report(
         clinical.treatment_status(),
         person=["birthdate"],
     )
-    methods = f"array_append(if(size(methods) = 0, array('none'), methods), '{ALL}')"
-    facts = rows.select(
-        F.trunc("day", period).alias("period_start"),
-        "location_id",
-        F.expr(f"explode({methods}) AS method"),
-        "visit_reason",
-        clinical.age_band(),
-        "hiv_group",
-        "person_id",
-        *(F.expr(f"{test} AS {name}") for name, test in COUNTS.items()),
-    )
-    dimensions = ("period_start", "location_id", "method", *BREAKDOWNS[-1])
+    facts = rows.withColumns({"period_start": F.trunc("day", period), "age_band": clinical.age_band()})
+    methods = F.expr(f"explode(array_append(if(size(methods) = 0, array('none'), methods), '{ALL}'))")
     levels = [
         ["period_start", *place, "method", *breakdown]
         for place in (["location_id"], [])
         for breakdown in BREAKDOWNS
     ]
     return (
-        facts.groupingSets(levels, *dimensions)
+        _cells(facts)
+        .withColumn("method", methods)
+        .groupingSets(levels, *DIMENSIONS)
         .agg(
-            F.count("*").alias("screenings"),
-            F.count_distinct("person_id").alias("patients"),
-            *(F.count_if(name).alias(name) for name in COUNTS),
+            F.expr("sum(screenings) AS screenings"),
+            F.expr("sum(own_patients) + count(DISTINCT shared_patient) AS patients"),
+            *(F.expr(f"sum({name}) AS {name}") for name in COUNTS),
         )
         .fillna(ALL, BREAKDOWNS[-1])
         .withColumns({name: F.expr(rate) for name, rate in RATES.items()})
     )
+
+
+def _cells(facts: DataFrame) -> DataFrame:
+    """The counts at the finest grain, so that subtotals multiply cells rather than screenings.
+
+    Most patients fall in one cell per period. They add up like any count, as ``own_patients``. Only
+    a patient in several cells keeps their id, as ``shared_patient``, to be counted once later.
+    """
+    cell = ("period_start", "location_id", "methods", *BREAKDOWNS[-1])
+    per_patient = facts.groupBy("person_id", *cell).agg(
+        F.expr("count(*) AS screenings"),
+        *(F.expr(f"count_if({test}) AS {name}") for name, test in COUNTS.items()),
+    )
+    shared = F.count("*").over(Window.partitionBy("person_id", "period_start")) > 1
+    return (
+        per_patient.withColumn("shared_patient", F.when(shared, F.col("person_id")))
+        .groupBy("shared_patient", *cell)
+        .agg(
+            F.expr("count_if(shared_patient IS NULL) AS own_patients"),
+            *(F.expr(f"sum({name}) AS {name}") for name in ("screenings", *COUNTS)),
+        )
+    )

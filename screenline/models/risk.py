@@ -42,6 +42,7 @@ BIRTH_STEPS = range(1, 11)
 WAIT_STEPS = (21, 60, 270, 540)
 
 TRAIT_SLOTS = 2**14
+MAX_PASSES = 25
 # The ridge penalty as a prior: a trait moves the log-odds by about this much until data say more.
 PRIOR_EFFECT = 0.3
 
@@ -142,12 +143,11 @@ def _learn_and_score(
     examples = history.select(F.col(outcome).cast("double").alias("label"), "traits").union(
         spark.range(2, numPartitions=1).selectExpr("double(id)", "CAST(array() AS array<string>)")
     )
+    penalty = 1 / (PRIOR_EFFECT**2 * examples.count())
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS, binary=True),
-            LogisticRegression(
-                regParam=1 / (PRIOR_EFFECT**2 * examples.count()), standardization=False, tol=1e-5
-            ),
+            LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_PASSES),
         ]
     )
     model_dir = model_dir or scratch_folder(spark, f"{outcome}-model")

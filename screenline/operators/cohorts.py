@@ -26,6 +26,17 @@ def without_test_patients(persons: DataFrame, attributes: DataFrame) -> DataFram
     return without(persons, flagged_as_test(attributes))
 
 
+def with_test_flag(persons: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Add the flag ``test_patient`` to a table with one row per person."""
+    return with_flag(persons, flagged_as_test(attributes), "test_patient")
+
+
+def with_flag(persons: DataFrame, members: DataFrame, name: str) -> DataFrame:
+    """Add a flag, never null, that tells whether a person is among ``members``."""
+    marks = members.select("person_id", F.lit(True).alias(name))
+    return persons.join(marks, "person_id", "left").fillna({name: False})
+
+
 def without(persons: DataFrame, others: DataFrame) -> DataFrame:
     """The persons who are not among ``others``."""
     return persons.join(others, "person_id", "left_anti")

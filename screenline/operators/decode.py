@@ -26,7 +26,7 @@ def decode_fields(encounters: DataFrame, fields: Sequence[Field]) -> DataFrame:
         packed.given_answers().alias(_ANSWERS),
         packed.tokens("obs", concepts).alias(_TOKENS),
     )
-    return parsed.select(*encounters.columns, *map(_column, fields))
+    return parsed.select(F.expr(f"* EXCEPT ({_ANSWERS}, {_TOKENS})"), *map(_column, fields))
 
 
 @cache

@@ -18,12 +18,27 @@ SLICE_ROWS_SETTING = "spark.screenline.sliceRows"
 DEFAULT_SLICE_ROWS = 4096
 MAX_CUTS = 32_768
 MIN_CUTS_PER_KEY = 4
+SMALL_SCAN = 16 * 2**20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a DataFrame's size, which for a scan comes from its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast threshold."""
+    """Whether a DataFrame is within the session's broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it is too small for Spark to split; else leave it alone.
+
+    Packed strings compress so well that a few megabytes hold seconds of parsing.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, "encounter_id") if estimated_bytes(rows) < SMALL_SCAN else rows
 
 
 def lookup_join(

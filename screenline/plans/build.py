@@ -1,19 +1,38 @@
 """Build mode: rebuild the whole histories of the patients whom operators have queued."""
 
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from screenline.operators.cohorts import cohort_of, first_persons, without, without_test_patients
-from screenline.plans.report import report_rows
+from screenline.operators.cohorts import cohort_of, first_persons, with_test_flag, without
 from screenline.plans.runs import Refresh, RunResult
 from screenline.plans.warehouse import last_watermark, source_watermark
 from screenline.storage import StoredTable
 from screenline.storage.files import Manifest
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """How far a build has got. Persons are staged in order of id, up to ``staged_up_to``."""
+
+    run_id: str
+    started_at: str
+    watermark: str | None
+    persons_taken: int
+    persons: int
+    dequeued: bool = False
+    parts: list[str] = field(default_factory=list)
+    rows_staged: int = 0
+    staged_up_to: int | None = None
+
+    @property
+    def all_staged(self) -> bool:
+        return bool(self.parts) and self.staged_up_to is None
+
+
 class Build(Refresh):
     """Take persons off the build queue, stage their rows, and publish them all at once.
 
@@ -38,73 +57,80 @@ class Build(Refresh):
 
     def take(self, size: int | None = None) -> None:
         """Move persons from the queue into this build, unless it already has its persons."""
-        progress = self._progress()
-        if not progress.content:
-            started_at, watermark = datetime.now(UTC), self._watermark_to_log()
-            taken, last_id = first_persons(cohort_of(self.queue.read()), size)
-            progress = progress.advance(
-                {
-                    "run_id": uuid4().hex,
-                    "started_at": started_at.isoformat(),
-                    "watermark": watermark and watermark.isoformat(),
-                    "taken": self.queue.stage(taken),
-                }
-            )
-            if last_id is None:
+        record, progress = self._load()
+        took_everybody = False
+        if progress is None:
+            chosen, last_id = first_persons(cohort_of(self.queue.read()), size)
+            progress, took_everybody = self._begin(chosen), last_id is None
+            record = record.advance(asdict(progress))
+        if not progress.dequeued:
+            if took_everybody:
                 self.queue.clear()
-        if "staged" not in progress.content:
-            if not self.queue.is_cleared():
+            else:
                 self.queue.overwrite(without(cohort_of(self.queue.read()), self._taken(progress)))
-            progress.update(staged=[], staged_up_to=None, all_staged=False)
+            record.update(dequeued=True)
 
     def stage(self, cycle_size: int | None = None) -> bool:
         """Write the rows of the next persons out of readers' sight; true while more are waiting."""
-        progress = self._progress()
-        state = progress.content
-        if state["all_staged"]:
+        record, progress = self._load()
+        if progress is None:
+            raise RuntimeError("no build is under way")
+        if progress.all_staged:
             return False
-        waiting = self._taken(progress)
-        if state["staged_up_to"] is not None:
-            waiting = waiting.where(F.col("person_id") > state["staged_up_to"])
+        waiting = self._cohort(progress)
+        if progress.staged_up_to is not None:
+            waiting = waiting.where(F.col("person_id") > progress.staged_up_to)
         cohort, last_id = first_persons(waiting, cycle_size)
-        part = self.table.stage(report_rows(self.sources, self.profile, self.as_of, cohort=cohort))
-        progress.update(
-            staged=[*state["staged"], part], staged_up_to=last_id, all_staged=last_id is None
+        part, rows = self._stage_rows(cohort)
+        progress = replace(
+            progress,
+            parts=[*progress.parts, part],
+            rows_staged=progress.rows_staged + rows,
+            staged_up_to=last_id,
         )
-        return last_id is not None
+        record.advance(asdict(progress))
+        return not progress.all_staged
 
     def publish(self) -> RunResult:
         """Replace the persons' rows with the staged ones, then log the run."""
-        progress = self._progress()
-        state = progress.content
-        if not state.get("all_staged"):
+        record, progress = self._load()
+        if progress is None or not progress.all_staged:
             raise RuntimeError("a build can only be published once all its persons are staged")
-        taken = self._taken(progress)
-        cohort = without_test_patients(taken, self.sources["person_attribute"])
-        result = RunResult(
-            persons_taken=taken.count(),
-            persons=cohort.count(),
-            rows_written=self.table.read_staged(*state["staged"]).count(),
-        )
-        self.warehouse.replace_patients(self.profile, cohort, state["staged"], state["run_id"])
+        cohort = self._cohort(progress)
+        self.warehouse.replace_patients(self.profile, cohort, progress.parts, progress.run_id)
         self.warehouse.log_run(
             self.profile,
-            started_at=datetime.fromisoformat(state["started_at"]),
-            watermark=state["watermark"] and datetime.fromisoformat(state["watermark"]),
-            change_id=state["run_id"],
+            started_at=datetime.fromisoformat(progress.started_at),
+            watermark=progress.watermark and datetime.fromisoformat(progress.watermark),
+            change_id=progress.run_id,
         )
-        progress.advance({})
-        return self._report(result)
+        record.advance({})
+        return self._report(RunResult(progress.persons_taken, progress.persons, progress.rows_staged))
 
-    def _watermark_to_log(self) -> datetime | None:
+    def _begin(self, persons: DataFrame) -> _Progress:
+        run_id, started_at, tally = uuid4().hex, datetime.now(UTC), Observation()
         # A build leaves everybody else as they were. Moving the watermark on would hide their
         # changes from the next sync, so only a table's first run takes it from the source.
         logged = last_watermark(self.warehouse.log().read(), self.profile)
-        return logged or source_watermark(self.sources)
+        watermark = logged or source_watermark(self.sources)
+        with_test_flag(persons, self.sources["person_attribute"]).observe(
+            tally, F.expr("count(*) AS persons_taken"), F.expr("count_if(NOT test_patient) AS persons")
+        ).write.parquet(f"{self._folder}/{run_id}")
+        return _Progress(
+            run_id, started_at.isoformat(), watermark and watermark.isoformat(), **tally.get
+        )
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.warehouse.work_folder(self.profile)}/builds"
+
+    def _load(self) -> tuple[Manifest, _Progress | None]:
+        record = Manifest.latest(self.warehouse.spark, f"{self._folder}/progress")
+        return record, _Progress(**record.content) if record.content else None
 
-    def _progress(self) -> Manifest:
-        folder = f"{self.warehouse.work_folder(self.profile)}/build_progress"
-        return Manifest.latest(self.warehouse.spark, folder)
+    def _taken(self, progress: _Progress) -> DataFrame:
+        reader = self.warehouse.spark.read.schema("person_id bigint, test_patient boolean")
+        return reader.parquet(f"{self._folder}/{progress.run_id}")
 
-    def _taken(self, progress: Manifest) -> DataFrame:
-        return self.queue.read_staged(progress.content["taken"])
+    def _cohort(self, progress: _Progress) -> DataFrame:
+        return self._taken(progress).where("NOT test_patient").select("person_id")

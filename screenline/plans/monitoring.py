@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from screenline.catalog import CURRENT
 from screenline.functions.aggregates import total
 from screenline.functions.calendar import wall_clock
-from screenline.operators.cohorts import cohort_of, flagged_as_test
+from screenline.operators.cohorts import cohort_of, with_flag, with_test_flag
 from screenline.operators.skew import lookup_join
 from screenline.operators.timeline import timeline_events
 from screenline.plans.report import NEIGHBOUR_TIMES, OWN_VALUES, visit_view
@@ -25,7 +25,7 @@ def changed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("person_id")
         .agg(*reasons, F.max("stamp").alias("last_change"))
     )
-    return _flag(changed, flagged_as_test(sources["person_attribute"]), "test_patient")
+    return with_test_flag(changed, sources["person_attribute"])
 
 
 def refresh_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +91,8 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     queued = cohort_of(sources["build_queue"]).join(histories, "person_id", "left")
-    queued = _flag(queued, flagged_as_test(sources["person_attribute"]), "test_patient")
-    queued = _flag(queued, sources["person"], "on_file")
+    queued = with_test_flag(queued, sources["person_attribute"])
+    queued = with_flag(queued, sources["person"], "on_file")
     in_cohort = ~F.col("test_patient")
     built = in_cohort & F.col("on_file")
     return queued.agg(
@@ -134,8 +134,3 @@ def drift(synced: DataFrame, fresh: DataFrame) -> DataFrame:
         F.col("synced.person_id").alias("synced_person_id"),
         F.col("fresh.person_id").alias("fresh_person_id"),
     ).where("drift IS NOT NULL")
-
-
-def _flag(persons: DataFrame, members: DataFrame, name: str) -> DataFrame:
-    marks = members.select("person_id", F.lit(True).alias(name))
-    return persons.join(marks, "person_id", "left").fillna({name: False})

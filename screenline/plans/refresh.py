@@ -55,6 +55,11 @@ def refresh(
     return Sync(sources, warehouse, chosen, run_date).run()
 
 
+def enqueue(warehouse: Warehouse, profile: Profile, persons: DataFrame) -> None:
+    """Ask for the persons that some rows name to be rebuilt by the profile's next build."""
+    warehouse.queue(profile, "build_queue").merge(cohort_of(persons))
+
+
 def rebuild_all(sources: Sources, warehouse: Warehouse, profile: Profile, as_of: date) -> None:
     """Build a profile's table for all patients and log its watermark, ready for later syncs."""
     started_at, watermark = datetime.now(UTC), source_watermark(sources)

@@ -64,18 +64,19 @@ def report_rows(
         ordered = ordered.join(cohort, "left_semi")
     linked = timeline.link_neighbours(ordered).join(patients(sources, "birthdate")).rows
 
+    # A bare literal would be compiled into the decoding code, which every run would then have to
+    # compile afresh. Behind a condition, and ahead of the sort, it stays an ordinary column.
+    written_at = F.when(F.col("encounter_id").isNotNull(), F.lit(run_time or datetime.now(UTC)))
+    headed = with_location_uuid(linked, sources).withColumns(
+        {"date_created": written_at, "uuid": F.col("location_uuid"), "age": report_age(as_of)}
+    )
     # Readers ask by place and period; this order lets Parquet statistics skip everything else.
-    located = with_location_uuid(linked, sources).sortWithinPartitions(
-        "location_id", "encounter_datetime"
+    arranged = headed.sortWithinPartitions("location_id", "encounter_datetime")
+    return decode_fields(arranged, profile.fields).selectExpr(
+        *HEADER_TYPES,
+        f"* EXCEPT ({', '.join(arranged.columns)})",
+        *(f"{name} AS {name}{NEIGHBOUR_SUFFIX}" for name in timeline.NEIGHBOUR_TYPES),
     )
-    headed = located.withColumns(
-        {
-            "date_created": F.lit(run_time or datetime.now(UTC)),
-            "uuid": F.col("location_uuid"),
-            "age": report_age(as_of),
-        }
-    ).withColumnsRenamed({name: name + NEIGHBOUR_SUFFIX for name in timeline.NEIGHBOUR_TYPES})
-    return decode_fields(headed, profile.fields).selectExpr(*report_schema(profile).names)
 
 
 def compact_view(report: DataFrame, profile: Profile) -> DataFrame:
@@ -84,15 +85,14 @@ def compact_view(report: DataFrame, profile: Profile) -> DataFrame:
     A floating-point field has no single spelling, so it stays a column of its own.
     """
     floats = [field.name for field in profile.fields if field.sql_type == "float"]
-    entries = ", ".join(
-        f"'{field.name}=' || CAST({field.name} AS string)"
-        for field in profile.fields
-        if field.name not in floats
-    )
+    names = [field.name for field in profile.fields if field.name not in floats]
+    texts = ", ".join(f"CAST({name} AS string)" for name in names)
+    # Zipping two arrays avoids generating one method too long for the JVM to compile.
+    entries = f"zip_with(array{tuple(names)}, array({texts}), (name, text) -> name || '=' || text)"
     return report.selectExpr(
         *(name for name in HEADER_TYPES if name != "date_created"),
         *floats,
-        f"concat_ws('|', {entries}) AS decoded",
+        f"array_join({entries}, '|') AS decoded",
         *(f"{name}{NEIGHBOUR_SUFFIX} AS {name}" for name in timeline.NEIGHBOUR_TYPES),
     )
 

@@ -4,7 +4,11 @@ import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
 from screenline.catalog import CURRENT, Profile
+from screenline.plans.report import report_rows
 from screenline.plans.warehouse import Warehouse
 from screenline.programme import RUN_DATE
 from screenline.sources import Sources
@@ -41,6 +45,12 @@ class Refresh:
         """The report table being refreshed."""
         return self.warehouse.report(self.profile)
 
+    def _stage_rows(self, cohort: DataFrame) -> tuple[str, int]:
+        """Write the cohort's report rows out of readers' sight; returns their part and count."""
+        rows, tally = report_rows(self.sources, self.profile, self.as_of, cohort=cohort), Observation()
+        part = self.table.stage(rows.observe(tally, F.count("*").alias("rows")))
+        return part, tally.get["rows"]
+
     def _report(self, result: RunResult) -> RunResult:
         logger.info(
             "%s: rebuilt %d patients, wrote %d rows",

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from screenline.functions.calendar import wall_clock
 from screenline.operators.cohorts import cohort_of, without_test_patients
-from screenline.plans.report import report_rows
 from screenline.plans.runs import Refresh, RunResult
 from screenline.plans.warehouse import last_watermark, source_watermark
 from screenline.sources import Sources
@@ -88,10 +87,10 @@ class Sync(Refresh):
     def rebuild(self, window: SyncWindow) -> RunResult:
         """Replace the rows of the queued persons."""
         cohort = self.queue.read()
-        part = self.table.stage(report_rows(self.sources, self.profile, self.as_of, cohort=cohort))
+        part, rows_written = self._stage_rows(cohort)
         self.warehouse.replace_patients(self.profile, cohort, [part])
         persons = cohort.count()
-        return RunResult(persons, persons, self.table.read_staged(part).count(), window.since)
+        return RunResult(persons, persons, rows_written, window.since)
 
     def finish(self, window: SyncWindow) -> None:
         """Empty the queue and log the new watermark."""

@@ -12,6 +12,7 @@ from screenline.operators.cohorts import rows_of
 from screenline.plans.report import report_schema
 from screenline.sources import Sources
 from screenline.sources.schemas import schema_of
+from screenline.sources.tables import stored_source
 from screenline.storage import StoredTable, scratch_folder
 
 
@@ -45,11 +46,10 @@ class Warehouse:
 
     def encounters(self) -> StoredTable:
         """The working copy of the encounter table."""
-        folder = f"{self.folder}/flat_obs"
-        return StoredTable(self.spark, folder, schema_of("flat_obs"), key=["encounter_id"])
+        return stored_source(self.spark, self.folder, "flat_obs")
 
     def queue(self, profile: Profile, name: str) -> StoredTable:
-        """A profile's ``build_queue`` or ``sync_queue``. Merge ids into it to ask for a rebuild."""
+        """A profile's ``build_queue`` or ``sync_queue``."""
         return StoredTable(self.spark, f"{self.work_folder(profile)}/{name}", schema_of(name))
 
     def log(self) -> StoredTable:
@@ -66,6 +66,12 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
+    def export(self, profile: Profile, folder: str) -> None:
+        """Write a report table to a new folder as plain Parquet, partitioned by year."""
+        rows = self.report(profile).read().withColumn("encounter_year", F.year("encounter_datetime"))
+        arranged = rows.sortWithinPartitions("encounter_year", "location_id", "encounter_datetime")
+        arranged.write.partitionBy("encounter_year").parquet(folder)
+
     def replace_patients(
         self, profile: Profile, cohort: DataFrame, staged: list[str], change_id: str | None = None
     ) -> None:

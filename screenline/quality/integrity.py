@@ -11,6 +11,7 @@ from screenline.operators.encounters import encounters_on
 from screenline.operators.skew import lookup_join
 from screenline.plans.warehouse import Warehouse
 from screenline.sources import Sources
+from screenline.sources.schemas import KEYS
 
 # Why the report table leaves out a clinical encounter, most telling reason first.
 REJECTION_RULES = {
@@ -61,11 +62,11 @@ def source_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null and orphaned values of each column that points at another source table."""
     sources = Sources(spark, data_dir)
 
-    def check(checked_column: str, parent: DataFrame) -> DataFrame:
+    def check(checked_column: str, parent: str) -> DataFrame:
         table, column = checked_column.split(".")
         # Counting per id first leaves one row to look up for even the busiest person.
         ids = sources[table].groupBy(F.col(column).alias("id")).agg(F.count("*").alias("n"))
-        keys = parent.selectExpr(f"{parent.columns[0]} AS id", "true AS found")
+        keys = sources[parent].selectExpr(f"{KEYS[parent]} AS id", "true AS found")
         orphan = F.expr("id IS NOT NULL AND found IS NULL")
         return ids.join(keys, "id", "left").agg(
             F.lit(checked_column).alias("checked_column"),
@@ -75,5 +76,5 @@ def source_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(orphan).alias("orphan_ids"),
         )
 
-    checks = (check(column, sources[parent]) for column, parent in FOREIGN_KEYS.items())
+    checks = (check(column, parent) for column, parent in FOREIGN_KEYS.items())
     return reduce(DataFrame.unionByName, checks)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from screenline.sources.schemas import schema_of
+from screenline.sources.tables import stored_source
 from screenline.storage import StoredTable
 
 DELIMITER = "\t"
@@ -51,7 +52,7 @@ def load_dump(spark: SparkSession, dump_dir: str, table: str, output_dir: str) -
     records = parse_dump(spark, dump_dir, schema)
     rejected = records.where("problem IS NOT NULL").select("file", "record", "problem")
     loaded = LoadedDump(
-        table=StoredTable(spark, f"{output_dir}/{table}", schema),
+        table=stored_source(spark, output_dir, table),
         quarantine=StoredTable(spark, f"{output_dir}/{table}_quarantine", rejected.schema),
     )
     loaded.quarantine.overwrite(rejected)

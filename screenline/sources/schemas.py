@@ -47,6 +47,16 @@ TABLES = {
     "sync_queue": "person_id bigint NOT NULL",
 }
 
+# The column that tells a table's rows apart, where it has one.
+KEYS = {
+    "flat_obs": "encounter_id",
+    "encounter": "encounter_id",
+    "flat_lab_obs": "encounter_id",
+    "flat_orders": "encounter_id",
+    "person": "person_id",
+    "locations": "location_id",
+}
+
 
 @cache
 def schema_of(table: str) -> StructType:

@@ -6,7 +6,8 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from screenline.sources.schemas import schema_of
+from screenline.sources.schemas import KEYS, schema_of
+from screenline.storage import StoredTable
 from screenline.storage.files import modification_time
 
 
@@ -15,7 +16,7 @@ class SchemaError(Exception):
 
 
 class Sources:
-    """The source tables in a folder, each a Parquet file or folder named ``<table>.parquet``.
+    """The source tables in a folder: Parquet named ``<table>.parquet``, or loaded from dumps.
 
     A table is opened when first asked for and then kept, so all steps of a job see the same files.
     """
@@ -29,7 +30,7 @@ class Sources:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = read_table(self.spark, f"{self.folder}/{table}.parquet", table)
+            self._opened[table] = read_table(self.spark, self.folder, table)
         return self._opened[table]
 
     def replace(self, **tables: DataFrame) -> "Sources":
@@ -41,14 +42,27 @@ class Sources:
         return Sources(self.spark, self.folder, {**self._opened, **checked})
 
 
-def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read Parquet as a declared table.
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read a table with its declared schema.
 
     Spark would fill a missing column with nulls, and an empty report would follow without a word.
-    So the stored schema is checked first.
+    So the schema of Parquet that was written elsewhere is checked first.
     """
-    check_schema(table, _stored_schema(spark, path, modification_time(spark, path)))
-    return spark.read.schema(schema_of(table)).parquet(path)
+    path = f"{folder}/{table}.parquet"
+    modified = modification_time(spark, path)
+    if modified is not None:
+        check_schema(table, _stored_schema(spark, path, modified))
+        return spark.read.schema(schema_of(table)).parquet(path)
+    stored = stored_source(spark, folder, table)
+    if not stored.exists():
+        raise FileNotFoundError(f"no table {table} in {folder}")
+    return stored.read()
+
+
+def stored_source(spark: SparkSession, folder: str, table: str) -> StoredTable:
+    """A source table that this library keeps itself: a loaded dump or a working copy."""
+    key = [KEYS[table]] if table in KEYS else []
+    return StoredTable(spark, f"{folder}/{table}", schema_of(table), key)
 
 
 def check_schema(table: str, found: StructType) -> None:

@@ -17,12 +17,10 @@ def hadoop_path(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
-def modification_time(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds."""
+def modification_time(spark: SparkSession, path: str) -> int | None:
+    """When a file or folder last changed, in milliseconds; ``None`` if it does not exist."""
     system, resolved = hadoop_path(spark, path)
-    if not system.exists(resolved):
-        raise FileNotFoundError(path)
-    return system.getFileStatus(resolved).getModificationTime()
+    return system.getFileStatus(resolved).getModificationTime() if system.exists(resolved) else None
 
 
 @dataclass(frozen=True)

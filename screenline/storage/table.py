@@ -96,10 +96,6 @@ class StoredTable:
         if not self.has_applied(change_id):
             self.commit([self.stage(rows)], deleted, change_id)
 
-    def delete(self, keys: DataFrame) -> None:
-        """Remove the rows with these keys."""
-        self.commit([], keys)
-
     def commit(
         self, parts: Sequence[str], deleted: DataFrame | None = None, change_id: str | None = None
     ) -> None:
@@ -134,7 +130,12 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, columns: Sequence[str]) -> str:
         part = uuid4().hex
-        rows.selectExpr(*columns).write.parquet(f"{self.folder}/parts/{part}")
+        if rows.columns != list(columns):
+            rows = rows.selectExpr(*columns)
+        mistyped = [f.name for f in rows.schema if f.dataType != self.schema[f.name].dataType]
+        if mistyped:
+            raise TypeError(f"{self.folder} holds {', '.join(mistyped)} with another type")
+        rows.write.parquet(f"{self.folder}/parts/{part}")
         return part
 
     def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:

@@ -6,15 +6,16 @@ for being late, and neither arrival order, batch boundaries nor restarts change
 
 from screenline.streaming.alerts import UntreatedAlerts
 from screenline.streaming.base import StreamJob, read_feed
-from screenline.streaming.orders import OrderResults
+from screenline.streaming.orders import OrderMatches
 from screenline.streaming.report_sync import ReportSync
 from screenline.streaming.results import ScreeningResults
 from screenline.streaming.summaries import DailyCounts, LatestVersions, PatientStatus
 
 __all__ = [
+    "STREAM_JOBS",
     "DailyCounts",
     "LatestVersions",
-    "OrderResults",
+    "OrderMatches",
     "PatientStatus",
     "ReportSync",
     "ScreeningResults",
@@ -22,3 +23,16 @@ __all__ = [
     "UntreatedAlerts",
     "read_feed",
 ]
+
+STREAM_JOBS = {
+    job.name: job
+    for job in (
+        ReportSync,
+        ScreeningResults,
+        DailyCounts,
+        LatestVersions,
+        PatientStatus,
+        OrderMatches,
+        UntreatedAlerts,
+    )
+}

@@ -19,7 +19,7 @@ _ENTRY_COLUMNS = """
 """
 
 
-class OrderResults(StreamJob):
+class OrderMatches(StreamJob):
     """One row per ordered test, with the first result entered within sixty days of the order.
 
     A stream-stream join would pair all orders and results of a person and, without a watermark,
@@ -27,7 +27,7 @@ class OrderResults(StreamJob):
     each batch redoes an as-of join for the persons and the period that it can affect.
     """
 
-    name = "order_results"
+    name = "order_matches"
     feeds = ("flat_orders", "flat_lab_obs")
     columns = """
         encounter_id bigint, test string, person_id bigint, lab_encounter_id bigint,
