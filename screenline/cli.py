@@ -64,7 +64,9 @@ def _export(args: argparse.Namespace) -> None:
 def _load(args: argparse.Namespace) -> None:
     """Load the text dump of a source table into a folder that can then serve as input."""
     loaded = load_dump(open_session(), args.dump, args.table, args.output)
-    counts = {"loaded": loaded.table.read().count(), "quarantined": loaded.quarantine.read().count()}
+    counts = {
+        "loaded": loaded.table.read().count(), "quarantined": loaded.quarantine.read().count()
+    }
     print(json.dumps(counts))
 
 
@@ -98,7 +100,9 @@ def _parser() -> argparse.ArgumentParser:
         "--warehouse": {"required": True, "help": "folder of the tables that jobs maintain"},
         "--output": {"required": True, "help": "folder to write to"},
         "--profile": {"choices": PROFILES, "default": "current"},
-        "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
+        "--run-date": {
+            "type": date.fromisoformat, "default": date.today(), "help": "default: today"
+        },
     }
     parser = argparse.ArgumentParser(prog="screenline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

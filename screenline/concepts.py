@@ -17,6 +17,7 @@ VIA_FINDINGS = 9590
 CERVIX_IMPRESSION = 7484
 VAGINA_IMPRESSION = 7490
 VULVA_IMPRESSION = 7487
+HPV_TEST = 2322
 HPV_TYPE = 11776
 PAP_RESULT = 7423
 

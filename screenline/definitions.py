@@ -44,7 +44,8 @@ def _decoded_fields(profile: Profile) -> str:
     entries = (f"'{f.name}=' || {f.name}" for f in profile.fields if f.sql_type != "float")
     by_concept = "SELECT encounter_id, map(list(concept), list(v)) AS {} FROM {} v GROUP BY ALL"
     return f"""
-        SELECT *, concat_ws('|', {", ".join(entries)}) AS decoded, {profile.return_field} AS rtc_date
+        SELECT *, concat_ws('|', {", ".join(entries)}) AS decoded,
+            {profile.return_field} AS rtc_date
         FROM (
             SELECT encounter_id, {columns}
             FROM flat_obs

@@ -1,6 +1,6 @@
 """The packed strings as long tables, for questions that no report column answers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenline import concepts
@@ -46,22 +46,19 @@ def extract_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_obs_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each earlier result that a form quotes was observed, and its age at the encounter."""
-    quoted = (F.when(packed.has_concept(concept), str(concept)) for concept in QUOTED_RESULTS)
-    mentions = encounters_on(Sources(spark, data_dir)).select(
-        "encounter_id",
-        "encounter_datetime",
-        "obs_datetimes",
-        F.explode(F.array_compact(F.array(*quoted))).alias("concept"),
-    )
-    stamps = packed.pieces("obs_datetimes")
-    stamp = F.coalesce(
-        *(
-            F.when(F.col("concept") == str(concept), packed.first_value(concept, stamps))
-            for concept in QUOTED_RESULTS
-        )
-    )
-    return mentions.withColumn("obs_time", as_time(stamp)).selectExpr(
-        "encounter_id", "concept", "obs_time", "datediff(encounter_datetime, obs_time) AS days_old"
+
+    def quoted(concept: int) -> Column:
+        obs_time = as_time(packed.first_value(concept, "obs_datetimes"))
+        result = F.struct(F.lit(str(concept)).alias("concept"), obs_time.alias("obs_time"))
+        return F.when(packed.has_concept(concept), result)
+
+    results = F.inline(F.array(*map(quoted, QUOTED_RESULTS)))
+    return (
+        encounters_on(Sources(spark, data_dir))
+        .select("encounter_id", "encounter_datetime", results)
+        .where("concept IS NOT NULL")
+        .withColumn("days_old", F.datediff("encounter_datetime", "obs_time"))
+        .drop("encounter_datetime")
     )
 
 

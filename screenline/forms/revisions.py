@@ -41,7 +41,9 @@ def corrected_field_changes(
     pairs = ", ".join(f"'{field.name}', old_{field.name}, {field.name}" for field in faulty)
     return (
         stored.join(old, "encounter_id")
-        .selectExpr("encounter_id", f"stack({len(faulty)}, {pairs}) AS (field_name, old_code, new_code)")
+        .selectExpr(
+            "encounter_id", f"stack({len(faulty)}, {pairs}) AS (field_name, old_code, new_code)"
+        )
         .where("NOT old_code <=> new_code")
     )
 

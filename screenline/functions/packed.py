@@ -38,10 +38,16 @@ def distinct_items(listed: Column | str) -> Column:
     return F.array_distinct(F.array_remove(pieces(listed), ""))
 
 
-def tokens(packed: Column | str = "obs", concepts: Iterable[Concept] | None = None) -> Column:
-    """The text of each token in source order, optionally only those of some concepts."""
-    pattern = rf"\A!!{_any_of(concepts)}="
-    return F.filter(pieces(packed), lambda piece: piece.rlike(pattern))
+def tokens(packed: str = "obs", concepts: Iterable[Concept] | None = None) -> Column:
+    """The text of each token in source order, optionally only those of some concepts.
+
+    This equals filtering :func:`pieces`, but skips from separator to separator without copying
+    the unwanted ones. A piece that starts with ``##`` is stepped over, because its start and the
+    separator before it would otherwise read as one more separator.
+    """
+    pattern = f" ## (?:##|(!!{_any_of(concepts)}=(?:[^ ]++| (?!## ))*+))"
+    found = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), packed), F.lit(pattern), 1)
+    return F.array_remove(found, "")
 
 
 def concept_of(token_text: Column | str) -> Column:
@@ -59,28 +65,20 @@ def parsed(token_text: Column | str) -> Column:
     return F.struct(concept_of(token_text).alias("concept"), value_of(token_text).alias("value"))
 
 
-def first_value(concept: Concept, among: Column | str | None = None) -> Column:
+def first_value(concept: Concept, packed: str = "obs", *, among: str | None = None) -> Column:
     """A concept's first value, null if absent.
 
-    ``among`` is an array of pieces, so that several reads can share one split. It defaults to the
-    pieces of ``obs``.
+    ``among`` names a column of :func:`tokens` to look in instead, so that reads can share a parse.
     """
-    return _value_from(F.get(_tokens_of(concept, among), 0), F.lit(len(head(concept)) + 1))
-
+    first = F.get(_tokens_of(concept, packed, among), 0)
+    return _value_from(first, F.lit(len(head(concept)) + 1))
 
-def values(concept: Concept, among: Column | str | None = None) -> Column:
-    """An array of a concept's values in source order, repeats kept."""
-    start = F.lit(len(head(concept)) + 1)
-    return F.transform(_tokens_of(concept, among), lambda text: _value_from(text, start))
 
-
-def all_values(concept: Concept, among: Column | str | None = None) -> Column:
-    """A concept's values joined by the separator; null, not empty, if the concept is absent."""
-    return F.aggregate(
-        values(concept, among),
-        F.lit(None).cast("string"),
-        lambda joined, value: F.concat_ws(SEPARATOR, joined, value),
-    )
+def all_values(concept: Concept, *, among: str | None = None) -> Column:
+    """A concept's values, repeats kept, joined by the separator; null, not empty, if absent."""
+    own, start = _tokens_of(concept, "obs", among), F.lit(len(head(concept)) + 1)
+    values = F.transform(own, lambda text: _value_from(text, start))
+    return F.when(F.array_size(own) > 0, F.array_join(values, SEPARATOR))
 
 
 def has_text(text: str) -> Column:
@@ -103,9 +101,9 @@ def has_concept(concept: Concept) -> Column:
     return has_text(head(concept))
 
 
-def has_numeric(concept: Concept, among: Column | str | None = None) -> Column:
+def has_numeric(concept: Concept) -> Column:
     """Whether some value of a concept starts with a digit."""
-    numeric = F.exists(values(concept, among), lambda value: value.rlike(r"\A[0-9]"))
+    numeric = F.exists(tokens("obs", [concept]), lambda text: value_of(text).rlike(r"\A[0-9]"))
     return F.coalesce(numeric, F.lit(False))
 
 
@@ -149,13 +147,16 @@ def _any_of(concepts: Iterable[Concept] | None) -> str:
 
 def _first_match(test: str, codes: Codes) -> Column:
     # A catalog holds hundreds of rules; one CASE text saves a JVM call for each of their parts.
-    rules = (f"WHEN {test.format(answer)} THEN {code!r}" for answer, code in numbered(codes).items())
+    rules = (
+        f"WHEN {test.format(answer)} THEN {code!r}" for answer, code in numbered(codes).items()
+    )
     return F.expr(f"CASE {' '.join(rules)} END")
 
 
-def _tokens_of(concept: Concept, among: Column | str | None) -> Column:
-    among = pieces() if among is None else among
-    return F.filter(among, lambda piece: piece.startswith(head(concept)))
+def _tokens_of(concept: Concept, packed: str, among: str | None) -> Column:
+    if among is None:
+        return tokens(packed, [concept])
+    return F.filter(among, lambda text: text.startswith(head(concept)))
 
 
 def _value_from(token_text: Column | str, start: Column) -> Column:

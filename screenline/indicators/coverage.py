@@ -63,7 +63,9 @@ def rescreening_cohorts(spark: SparkSession, data_dir: str, *, as_of: date = RUN
         .withColumn("cohort_year", F.array_min("years"))
     )
     return (
-        patients.withColumn("years_since", F.expr(f"explode(sequence(0, {as_of.year} - cohort_year))"))
+        patients.withColumn(
+            "years_since", F.expr(f"explode(sequence(0, {as_of.year} - cohort_year))")
+        )
         .groupBy("cohort_year", "years_since")
         .agg(
             F.expr("count(*) AS cohort_size"),
@@ -99,7 +101,9 @@ def countable_screenings(
         .agg(earliest().encounter_id.alias("encounter_id"))
         .groupBy("person_id")
         .agg(F.sort_array(F.collect_list(F.struct("day", "encounter_id"))).alias("days"))
-        .select("person_id", F.aggregate("days", F.slice("days", 1, 1), keep_if_due).alias("anchors"))
+        .select(
+            "person_id", F.aggregate("days", F.slice("days", 1, 1), keep_if_due).alias("anchors")
+        )
     )
     return (
         lookup_join(rows, anchors, "person_id")

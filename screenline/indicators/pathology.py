@@ -47,7 +47,9 @@ def pathology_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(*keys, *counts, *MEDIAN_AND_P90_DAYS, "max_days")
 
 
-def via_biopsy_agreement(spark: SparkSession, data_dir: str, *, within_days: int = 180) -> DataFrame:
+def via_biopsy_agreement(
+    spark: SparkSession, data_dir: str, *, within_days: int = 180
+) -> DataFrame:
     """Biopsy grades by the VIA result that last preceded them; result 0 if none did in time."""
     rows = reportable(
         Sources(spark, data_dir),

@@ -74,8 +74,12 @@ def programme_indicator_report(
         clinical.treatment_status(),
         person=["birthdate"],
     )
-    facts = rows.withColumns({"period_start": F.trunc("day", period), "age_band": clinical.age_band()})
-    methods = F.expr(f"explode(array_append(if(size(methods) = 0, array('none'), methods), '{ALL}'))")
+    facts = rows.withColumns(
+        {"period_start": F.trunc("day", period), "age_band": clinical.age_band()}
+    )
+    methods = F.expr(
+        f"explode(array_append(if(size(methods) = 0, array('none'), methods), '{ALL}'))"
+    )
     levels = [
         ["period_start", *place, "method", *breakdown]
         for place in (["location_id"], [])

@@ -9,8 +9,7 @@ from screenline.functions.aggregates import earliest
 from screenline.operators.encounters import screenings
 from screenline.sources import Sources
 
-# Answer ids of the HPV method, the HPV types and the Pap results; the first Pap result listed wins.
-HPV_METHOD = 2322
+# Answer ids of the HPV types and the Pap results; the first Pap result listed wins.
 HPV_TYPES = {11773: "hpv_16", 11774: "hpv_18", 11775: "hpv_45"}
 PAP_RESULTS = {
     1115: "pap_normal",
@@ -115,8 +114,8 @@ def hpv_and_pap_results(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = screenings(
         Sources(spark, data_dir),
         clinical.hiv_group(),
-        packed.has_answer(concepts.SCREENING_METHOD, HPV_METHOD).alias("hpv_tested"),
-        *(packed.has_answer(concepts.HPV_TYPE, kind).alias(name) for kind, name in HPV_TYPES.items()),
+        packed.has_answer(concepts.SCREENING_METHOD, concepts.HPV_TEST).alias("hpv_tested"),
+        *(packed.has_answer(concepts.HPV_TYPE, kind).alias(HPV_TYPES[kind]) for kind in HPV_TYPES),
         packed.coded(concepts.PAP_RESULT, PAP_RESULTS).alias("pap"),
     )
     types_found = sum(F.col(name).cast("int") for name in HPV_TYPES.values())

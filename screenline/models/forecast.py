@@ -33,13 +33,14 @@ def screening_volume_forecast(
         .agg(F.count("*").alias("n"))
     )
     past = month < 0
+    gain = total("n", month.between(-12, -1)) - total("n", month.between(-24, -13))
     sites = (
         volumes.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .groupBy("location_id", "ahead")
         .agg(
             total("n", month == ahead).alias("actual"),
             total("n", month == ahead - 12).alias("last_year"),
-            (total("n", month.between(-12, -1)) - total("n", month.between(-24, -13))).alias("gain"),
+            gain.alias("gain"),
             total(F.col("n") * F.pow(2.0, month / SHARE_HALF_LIFE_MONTHS), past).alias("weight"),
             F.min(month).alias("opened"),
         )

@@ -146,7 +146,9 @@ def _learn_and_score(
     penalty = 1 / (PRIOR_EFFECT**2 * examples.count())
     pipeline = Pipeline(
         stages=[
-            HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS, binary=True),
+            HashingTF(
+                inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS, binary=True
+            ),
             LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_PASSES),
         ]
     )

@@ -46,6 +46,7 @@ def _standardised(patients: DataFrame) -> Column:
     """The features scaled to mean 0 and variance 1 over the patients; a constant one becomes 0."""
     numbers = [F.col(name).cast("double") for name in FEATURES]
     moments = patients.agg(*(F.struct(F.avg(x), F.stddev_pop(x)) for x in numbers)).first()
-    return F.array(
-        *((x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(numbers, moments))
+    scaled = (
+        (x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(numbers, moments)
     )
+    return F.array(*scaled)

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenline.storage import StoredTable
-
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The newest change of each encounter.
@@ -21,9 +19,3 @@ def apply_changes(encounters: DataFrame, latest: DataFrame) -> DataFrame:
     """The encounters once each has been replaced, added or deleted by its ``latest`` change."""
     unchanged = encounters.join(latest, "encounter_id", "left_anti")
     return unchanged.unionByName(latest.where("NOT deleted").select(*encounters.columns))
-
-
-def merge_changes(table: StoredTable, changes: DataFrame) -> None:
-    """Merge a feed into a stored encounter table in one commit. Merging it again alters nothing."""
-    latest = latest_changes(changes)
-    table.merge(latest.where("NOT deleted"), deleted=latest.where("deleted"))

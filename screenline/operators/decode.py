@@ -65,11 +65,11 @@ def _code_off_form(field: CodedField) -> Column | int | None:
 def _value(field: ValueField) -> Column:
     match field.reading:
         case Reading.FIRST:
-            value = as_type(packed.first_value(field.concept, _TOKENS), field.sql_type)
+            value = as_type(packed.first_value(field.concept, among=_TOKENS), field.sql_type)
         case Reading.ALL:
-            value = packed.all_values(field.concept, _TOKENS)
+            value = packed.all_values(field.concept, among=_TOKENS)
         case Reading.LEADING_DIGITS:
-            value = as_unsigned(packed.first_value(field.concept, _TOKENS), field.sql_type)
+            value = as_unsigned(packed.first_value(field.concept, among=_TOKENS), field.sql_type)
         case Reading.OBSERVED_AT:
-            value = as_time(packed.first_value(field.concept, packed.pieces("obs_datetimes")))
+            value = as_time(packed.first_value(field.concept, "obs_datetimes"))
     return value if field.guard is None else F.when(packed.has_text(field.guard), value)

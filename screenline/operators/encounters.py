@@ -31,17 +31,30 @@ def patients(sources: Sources, *columns: str) -> DataFrame:
     return without_test_patients(persons, sources["person_attribute"])
 
 
-def with_location_uuid(rows: DataFrame, sources: Sources, row_id: str = "encounter_id") -> DataFrame:
+def with_location_uuid(rows: DataFrame, sources: Sources) -> DataFrame:
     """Add ``location_uuid``, dropping rows whose location is missing or not on file."""
     locations = sources["locations"].selectExpr("location_id", "uuid AS location_uuid")
-    return lookup_join(rows, locations, "location_id", row_id=row_id)
+    return lookup_join(rows, locations, "location_id")
+
+
+def at_known_locations(rows: DataFrame, sources: Sources) -> DataFrame:
+    """Keep the encounter rows whose location is on file."""
+    return lookup_join(rows, sources["locations"].select("location_id"), "location_id", "left_semi")
 
 
 def only_reportable(rows: DataFrame, sources: Sources, person: Sequence[str] = ()) -> DataFrame:
     """Keep the encounter rows of patients at locations on file, adding the ``person`` columns."""
     how = "inner" if person else "left_semi"
-    rows = lookup_join(rows, patients(sources, *person), "person_id", how)
-    return lookup_join(rows, sources["locations"].select("location_id"), "location_id", "left_semi")
+    of_patients = lookup_join(rows, patients(sources, *person), "person_id", how)
+    return at_known_locations(of_patients, sources)
+
+
+def form_facts(
+    sources: Sources, *facts: Column | str, forms: Sequence[int] = CLINICAL_FORMS
+) -> DataFrame:
+    """Encounters narrowed to their header, their calendar ``day`` and facts read from the form."""
+    day = F.to_date("encounter_datetime").alias("day")
+    return encounters_on(sources, *forms).select(*HEADER, day, *facts)
 
 
 def reportable(
@@ -50,13 +63,11 @@ def reportable(
     forms: Sequence[int] = CLINICAL_FORMS,
     person: Sequence[str] = (),
 ) -> DataFrame:
-    """The reportable encounters: header, calendar ``day``, ``facts`` and ``person`` columns.
+    """The :func:`form_facts` of the reportable encounters, with the ``person`` columns.
 
-    The facts are read from the form before any join, so packed strings never cross a shuffle.
+    The facts are read before any join, so packed strings never cross a shuffle.
     """
-    day = F.to_date("encounter_datetime").alias("day")
-    rows = encounters_on(sources, *forms).select(*HEADER, day, *facts)
-    return only_reportable(rows, sources, person)
+    return only_reportable(form_facts(sources, *facts, forms=forms), sources, person)
 
 
 def screenings(sources: Sources, *facts: Column | str, person: Sequence[str] = ()) -> DataFrame:

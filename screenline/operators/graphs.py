@@ -1,4 +1,4 @@
-"""Iterative graph algorithms as joins. Each pass is written to shared storage to cut the lineage."""
+"""Iterative graph algorithms as joins. Each pass goes to shared storage to cut the lineage."""
 
 import math
 

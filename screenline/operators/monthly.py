@@ -34,7 +34,9 @@ def monthly_levels(
         if span.end is not None:
             edges.append((span.end, -span.amount))
         steps += [
-            F.struct(F.lit(name).alias("level"), month.alias("month"), step.cast("long").alias("step"))
+            F.struct(
+                F.lit(name).alias("level"), month.alias("month"), step.cast("long").alias("step")
+            )
             for month, step in edges
         ]
     net_steps = (

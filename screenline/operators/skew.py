@@ -9,15 +9,16 @@ cut points give the same results.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
 
 SLICE_ROWS_SETTING = "spark.screenline.sliceRows"
-DEFAULT_SLICE_ROWS = 4096
+DEFAULT_SLICE_ROWS = 1024
 MAX_CUTS = 32_768
-MIN_CUTS_PER_KEY = 4
+MIN_CUTS_PER_KEY = 16
+SAMPLE_LOTS = 64
 SMALL_SCAN = 16 * 2**20
 
 
@@ -48,7 +49,7 @@ def lookup_join(
 
     A small lookup is broadcast. A large one is shuffled, with each heavy key divided by ``row_id``.
     Adaptive execution cannot stand in for this, because it leaves a skewed join alone whenever the
-    next step groups by the same key. A stream cannot be sampled; its batches bound the skew.
+    next step groups by the same key. A stream cannot be sampled and is joined as it is.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
@@ -80,11 +81,13 @@ class Slicing:
         """Find the heavy keys of ``rows``. This runs one job over the key and order columns."""
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         draw = F.shiftrightunsigned(F.xxhash64(key, *order), 1)
+        # The lowest draws are a uniform sample. Taking them lot by lot shares out even that work.
+        in_lot = Window.partitionBy(F.col("draw") % SAMPLE_LOTS).orderBy("draw")
         drawn = (
             rows.select(F.col(key).alias("key"), F.struct(*order).alias("cut"), draw.alias("draw"))
             .where(f"key IS NOT NULL AND draw <= {(2**63 - 1) // slice_rows}")
-            .orderBy("draw")
-            .limit(MAX_CUTS)
+            .withColumn("place", F.row_number().over(in_lot))
+            .where(f"place <= {MAX_CUTS // SAMPLE_LOTS}")
         )
         per_key = drawn.groupBy("key").agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
         heavy = (

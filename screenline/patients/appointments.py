@@ -21,7 +21,9 @@ ROUTINE_RECALL_DAYS = 365
 PROGRAMME_START = date(2018, 1, 1)
 
 
-def appointment_outcomes(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
+def appointment_outcomes(
+    spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE
+) -> DataFrame:
     """For each appointment given, whether the patient came back early, on time, late or never."""
     rows = reportable(Sources(spark, data_dir), clinical.return_date(), person=["death_date"])
     visits = materialize(

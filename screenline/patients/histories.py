@@ -52,7 +52,9 @@ def hiv_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     closing = F.expr(
         "if(hiv_status <=> following.hiv_status, NULL, struct(place, following.encounter_datetime))"
     )
-    periods = linked.annotate(after={"next_closing": closing}, running={"period": opens.cast("int")})
+    periods = linked.annotate(
+        after={"next_closing": closing}, running={"period": opens.cast("int")}
+    )
     return (
         periods.rows.where(opens)
         .withColumn("closing", F.coalesce(closing, "next_closing"))
@@ -116,5 +118,7 @@ def encounter_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_type"))
     return summary.select(
-        "from_type", "to_type", "transitions", share.alias("share"), "mean_days", *MEDIAN_AND_P90_DAYS
+        "from_type", "to_type", "transitions", share.alias(
+            "share"
+        ), "mean_days", *MEDIAN_AND_P90_DAYS
     )

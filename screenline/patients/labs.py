@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenline import concepts
+from screenline.catalog import CURRENT
 from screenline.functions import clinical, packed
 from screenline.functions.values import as_number
 from screenline.operators.asof import asof_join
@@ -15,6 +16,7 @@ from screenline.sources import Sources
 from screenline.storage import materialize
 
 LAB_ORDER = ("test_datetime", "encounter_id")
+HPV_RESULTS = {**clinical.TEST_RESULTS, 1138: "indeterminate"}
 
 
 def attach_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,11 @@ def order_results(spark: SparkSession, data_dir: str, *, within_days: int = 60)
         "encounter_id", F.explode(packed.distinct_items("orders")).alias("test"), "person_id", "day"
     )
     results = values_by_concept(sources["flat_lab_obs"], "person_id", *LAB_ORDER).selectExpr(
-        "person_id", *LAB_ORDER, "concept AS test", "date(test_datetime) AS day", "values[0] AS text"
+        "person_id",
+        *LAB_ORDER,
+        "concept AS test",
+        "to_date(test_datetime) AS day",
+        "values[0] AS text",
     )
     return asof_join(
         materialize(tests, "ordered-tests"),
@@ -90,3 +96,36 @@ def viral_load_at_screening(
         "match.viral_load AS viral_load",
         "datediff(day, match.day) AS days_before",
     )
+
+
+def hpv_result_audit(spark: SparkSession, data_dir: str, *, within_days: int = 60) -> DataFrame:
+    """By year, the report table's HPV result against the laboratory's, to size a known mistake.
+
+    ``hpv_test_result`` reads the VIA question, so it shows results for screenings that had no HPV
+    test and none for many that had one. ``laboratory`` is the patient's first HPV result within
+    ``within_days`` of the screening.
+    """
+    sources = Sources(spark, data_dir)
+    rows = screenings(
+        sources,
+        packed.has_answer(concepts.SCREENING_METHOD, concepts.HPV_TEST).alias("hpv_tested"),
+        packed.coded(CURRENT.field("hpv_test_result").concept, HPV_RESULTS).alias("reported"),
+    )
+    results = sources["flat_lab_obs"].select(
+        "person_id",
+        *LAB_ORDER,
+        F.to_date("test_datetime").alias("day"),
+        packed.coded(concepts.HPV_TEST, HPV_RESULTS).alias("laboratory"),
+    )
+    matched = asof_join(
+        materialize(rows, "hpv-screenings"),
+        results.where("laboratory IS NOT NULL"),
+        by=["person_id"],
+        on="day",
+        direction="forward",
+        ties=LAB_ORDER,
+        within=timedelta(days=within_days),
+    )
+    year = F.year("day").alias("screening_year")
+    cells = matched.groupBy(year, "hpv_tested", "reported", "match.laboratory")
+    return cells.agg(F.count("*").alias("screenings")).fillna("none")

@@ -105,7 +105,9 @@ class Build(Refresh):
             change_id=progress.run_id,
         )
         record.advance({})
-        return self._report(RunResult(progress.persons_taken, progress.persons, progress.rows_staged))
+        return self._report(
+            RunResult(progress.persons_taken, progress.persons, progress.rows_staged)
+        )
 
     def _begin(self, persons: DataFrame) -> _Progress:
         run_id, started_at, tally = uuid4().hex, datetime.now(UTC), Observation()
@@ -114,7 +116,9 @@ class Build(Refresh):
         logged = last_watermark(self.warehouse.log().read(), self.profile)
         watermark = logged or source_watermark(self.sources)
         with_test_flag(persons, self.sources["person_attribute"]).observe(
-            tally, F.expr("count(*) AS persons_taken"), F.expr("count_if(NOT test_patient) AS persons")
+            tally, F.expr("count(*) AS persons_taken"), F.expr(
+                "count_if(NOT test_patient) AS persons"
+            )
         ).write.parquet(f"{self._folder}/{run_id}")
         return _Progress(
             run_id, started_at.isoformat(), watermark and watermark.isoformat(), **tally.get

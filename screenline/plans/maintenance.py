@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenline.catalog import CURRENT
-from screenline.operators.changes import merge_changes
+from screenline.operators.changes import latest_changes
 from screenline.operators.skew import lookup_join
 from screenline.plans.tables import store_report
 from screenline.plans.warehouse import Warehouse
@@ -20,18 +20,18 @@ def upsert_encounters(
     """Merge the change feed into the warehouse's copy of the encounter table.
 
     Returns the merged table; ``origin`` tells whether the feed left an encounter of the source
-    alone (``kept``), ``replaced`` it, or ``inserted`` a new one.
+    alone (``kept``), ``replaced`` it, or ``inserted`` a new one. The merge is one commit, and
+    merging the same feed again alters nothing.
     """
     sources = Sources(spark, data_dir)
-    encounters, changes = sources["flat_obs"], sources["flat_obs_changes"]
-    table = Warehouse.at(spark, output_dir).encounters()
-    table.create(encounters)
-    merge_changes(table, changes)
-
-    known = encounters.selectExpr("encounter_id", "'replaced' AS origin")
-    origins = changes.select("encounter_id").distinct().join(known, "encounter_id", "left")
-    merged = table.read().join(origins.fillna({"origin": "inserted"}), "encounter_id", "left")
-    return merged.fillna({"origin": "kept"})
+    stored = sources["flat_obs"].withColumn("origin", F.lit("kept"))
+    table = Warehouse.at(spark, output_dir).table("encounters", stored.schema, ["encounter_id"])
+    table.create(stored)
+    known = stored.selectExpr("encounter_id", "'replaced' AS origin")
+    latest = latest_changes(sources["flat_obs_changes"])
+    versions = latest.where("NOT deleted").join(known, "encounter_id", "left")
+    table.merge(versions.fillna({"origin": "inserted"}), deleted=latest.where("deleted"))
+    return table.read()
 
 
 def purge_voided_persons(
@@ -49,7 +49,9 @@ def purge_voided_persons(
     warehouse.replace_patients(CURRENT, voided, staged=[])
 
     owners = before.select("encounter_id", "person_id", "location_id")
-    marked = lookup_join(owners, voided.withColumn("purged", F.col("person_id")), "person_id", "left")
+    marked = lookup_join(
+        owners, voided.withColumn("purged", F.col("person_id")), "person_id", "left"
+    )
     losses = marked.groupBy("location_id").agg(
         F.count("*").alias("rows_before"),
         F.count("purged").alias("rows_deleted"),

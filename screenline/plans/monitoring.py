@@ -80,7 +80,9 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that follows the build queue's persons and their rows through each stage."""
     sources = Sources(spark, data_dir)
     sites = sources["locations"].selectExpr("location_id", "true AS located")
-    events = timeline_events(sources).select("encounter_id", "person_id", "location_id", "is_clinical")
+    events = timeline_events(sources).select(
+        "encounter_id", "person_id", "location_id", "is_clinical"
+    )
     histories = (
         lookup_join(events, sites, "location_id", "left")
         .groupBy("person_id")

@@ -47,7 +47,8 @@ class Refresh:
 
     def _stage_rows(self, cohort: DataFrame) -> tuple[str, int]:
         """Write the cohort's report rows out of readers' sight; returns their part and count."""
-        rows, tally = report_rows(self.sources, self.profile, self.as_of, cohort=cohort), Observation()
+        rows = report_rows(self.sources, self.profile, self.as_of, cohort=cohort)
+        tally = Observation()
         part = self.table.stage(rows.observe(tally, F.count("*").alias("rows")))
         return part, tally.get["rows"]
 

@@ -15,7 +15,9 @@ from screenline.programme import RUN_DATE
 from screenline.sources import Sources
 
 
-def store_report(sources: Sources, warehouse: Warehouse, profile: Profile, as_of: date) -> DataFrame:
+def store_report(
+    sources: Sources, warehouse: Warehouse, profile: Profile, as_of: date
+) -> DataFrame:
     """Build a profile's whole table, publish it and return it with all its columns."""
     table = warehouse.report(profile)
     table.overwrite(report_rows(sources, profile, as_of))

@@ -1,10 +1,12 @@
 """The output folder: a report table and two queues per profile, and the run log they share."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from screenline.catalog import Profile
 from screenline.functions.calendar import wall_clock
@@ -12,7 +14,6 @@ from screenline.operators.cohorts import rows_of
 from screenline.plans.report import report_schema
 from screenline.sources import Sources
 from screenline.sources.schemas import schema_of
-from screenline.sources.tables import stored_source
 from screenline.storage import StoredTable, scratch_folder
 
 
@@ -39,14 +40,13 @@ class Warehouse:
         """The warehouse in ``folder``, or a new one in scratch space for ``None``."""
         return cls(spark, str(folder) if folder else scratch_folder(spark, "warehouse"))
 
+    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> StoredTable:
+        """The table of that name, which need not exist yet."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)
+
     def report(self, profile: Profile) -> StoredTable:
         """A profile's report table."""
-        folder = f"{self.folder}/{profile.table_name}"
-        return StoredTable(self.spark, folder, report_schema(profile), key=["encounter_id"])
-
-    def encounters(self) -> StoredTable:
-        """The working copy of the encounter table."""
-        return stored_source(self.spark, self.folder, "flat_obs")
+        return self.table(profile.table_name, report_schema(profile), key=["encounter_id"])
 
     def queue(self, profile: Profile, name: str) -> StoredTable:
         """A profile's ``build_queue`` or ``sync_queue``."""
@@ -54,7 +54,7 @@ class Warehouse:
 
     def log(self) -> StoredTable:
         """The run log."""
-        return StoredTable(self.spark, f"{self.folder}/flat_log", schema_of("flat_log"))
+        return self.table("flat_log", schema_of("flat_log"))
 
     def work_folder(self, profile: Profile) -> str:
         """Where a profile's refreshes keep what they need in order to resume."""
@@ -62,13 +62,15 @@ class Warehouse:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table of that name with these rows, and return them as stored."""
-        table = StoredTable(self.spark, f"{self.folder}/{name}", rows.schema)
+        table = self.table(name, rows.schema)
         table.overwrite(rows)
         return table.read()
 
     def export(self, profile: Profile, folder: str) -> None:
         """Write a report table to a new folder as plain Parquet, partitioned by year."""
-        rows = self.report(profile).read().withColumn("encounter_year", F.year("encounter_datetime"))
+        rows = self.report(profile).read().withColumn(
+            "encounter_year", F.year("encounter_datetime")
+        )
         arranged = rows.sortWithinPartitions("encounter_year", "location_id", "encounter_datetime")
         arranged.write.partitionBy("encounter_year").parquet(folder)
 

@@ -1,4 +1,4 @@
-"""Encounters that were entered twice, entered late, or cannot be true, and a sample to audit."""
+"""Encounters that were entered late or cannot be true, and a sample to audit."""
 
 from datetime import date
 
@@ -9,38 +9,13 @@ from screenline import concepts
 from screenline.functions import clinical, packed
 from screenline.functions.aggregates import latest
 from screenline.functions.calendar import age_on
-from screenline.operators.encounters import encounters_on, reportable, screenings
-from screenline.operators.skew import lookup_join
+from screenline.operators.encounters import reportable, screenings
 from screenline.programme import RUN_DATE, SCREENING
 from screenline.sources import Sources
-from screenline.storage import materialize
 
 YES, POST_MENOPAUSAL = 1065, 6496
 
 
-def duplicate_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extra copies of forms with the same person, type, day, place and answers.
-
-    The copy with the smallest id is the one to keep. Forms are compared by a SHA-256 digest of
-    all that, so their text is read once and never shuffled.
-    """
-    identity = F.expr(
-        "concat_ws('|', person_id, encounter_type, to_date(encounter_datetime),"
-        " coalesce(CAST(location_id AS string), ''), obs)"
-    )
-    forms = encounters_on(Sources(spark, data_dir)).where("obs != ''")
-    digests = materialize(
-        forms.select("encounter_id", "person_id", F.sha2(identity, 256).alias("digest")), "digests"
-    )
-    repeated = (
-        digests.groupBy("digest")
-        .agg(F.min("encounter_id").alias("kept_encounter_id"), F.count("*").alias("group_size"))
-        .where("group_size > 1")
-    )
-    copies = lookup_join(digests, repeated, "digest")
-    return copies.where("encounter_id != kept_encounter_id").drop("digest")
-
-
 def implausible_encounters(
     spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE
 ) -> DataFrame:
@@ -105,7 +80,9 @@ def prior_result_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         latest("via_result", where=F.col("via_result").isNotNull()).via_result.alias("result"),
         *(F.count_if(F.col("stated") == statement).alias(statement) for statement in statements),
     )
-    earlier = F.expr("lag(result) IGNORE NULLS").over(Window.partitionBy("person_id").orderBy("day"))
+    earlier = F.expr("lag(result) IGNORE NULLS").over(
+        Window.partitionBy("person_id").orderBy("day")
+    )
     recorded = (
         F.when(earlier.isNull(), "none")
         .when(clinical.is_abnormal(earlier), "positive")
@@ -128,7 +105,9 @@ def chart_audit_sample(spark: SparkSession, data_dir: str, *, per_stratum: int =
     result = F.coalesce(clinical.via_result(), F.lit(0)).cast("tinyint").alias("via_result")
     rows = screenings(Sources(spark, data_dir), result)
     stratum = ["location_id", "via_result"]
-    lottery = Window.partitionBy(*stratum).orderBy(F.sha2(F.col("encounter_id").cast("string"), 256))
+    lottery = Window.partitionBy(*stratum).orderBy(
+        F.sha2(F.col("encounter_id").cast("string"), 256)
+    )
     # Spark applies a rank filter in every task before the shuffle, so no stratum is ever gathered.
     drawn = rows.withColumn("draw_no", F.row_number().over(lottery)).where(
         F.col("draw_no") <= per_stratum

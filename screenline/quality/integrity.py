@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenline.functions.aggregates import total
-from screenline.operators.cohorts import flagged_as_test
+from screenline.operators.cohorts import cohort_of, with_flag, with_test_flag
 from screenline.operators.encounters import encounters_on
 from screenline.operators.skew import lookup_join
 from screenline.plans.warehouse import Warehouse
 from screenline.sources import Sources
 from screenline.sources.schemas import KEYS
+from screenline.storage import materialize
 
 # Why the report table leaves out a clinical encounter, most telling reason first.
 REJECTION_RULES = {
-    "test_patient": "is_test IS NOT NULL",
-    "unknown_person": "person_on_file IS NULL",
+    "test_patient": "test_patient IS TRUE",
+    "unknown_person": "on_file IS FALSE",
     "missing_location": "location_id IS NULL",
-    "unknown_location": "location_id IS NOT NULL AND location_on_file IS NULL",
+    "unknown_location": "location_id IS NOT NULL AND located IS NULL",
 }
 
 # Each column that should hold the key of another table.
@@ -40,13 +41,14 @@ def validate_encounters(
 ) -> DataFrame:
     """Quarantine, whole, the clinical encounters that the report table drops; list the reasons."""
     sources = Sources(spark, data_dir)
-    encounters = checked = encounters_on(sources)
-    for table, key, mark in (
-        (flagged_as_test(sources["person_attribute"]), "person_id", "is_test"),
-        (sources["person"], "person_id", "person_on_file"),
-        (sources["locations"], "location_id", "location_on_file"),
-    ):
-        checked = lookup_join(checked, table.selectExpr(key, f"true AS {mark}"), key, "left")
+    encounters = encounters_on(sources)
+    persons = with_test_flag(cohort_of(encounters), sources["person_attribute"])
+    persons = with_flag(persons, sources["person"], "on_file")
+    # Few persons are at fault, so looking up only them usually spares the wide rows a shuffle.
+    at_fault = materialize(persons.where("test_patient OR NOT on_file"), "persons-at-fault")
+    sites = sources["locations"].selectExpr("location_id", "true AS located")
+    checked = lookup_join(encounters, at_fault, "person_id", "left")
+    checked = lookup_join(checked, sites, "location_id", "left")
     flags = (f"{test} AS {rule}" for rule, test in REJECTION_RULES.items())
     reason = F.coalesce(*(F.when(F.col(rule), rule) for rule in REJECTION_RULES))
     rejected = (

@@ -8,7 +8,7 @@ among tasks, which it cannot do with quoted multi-line CSV.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -48,26 +48,27 @@ def write_dump(rows: DataFrame, folder: str) -> None:
 
 def load_dump(spark: SparkSession, dump_dir: str, table: str, output_dir: str) -> LoadedDump:
     """Load the dump of a source table. Every record ends up in the table or in its quarantine."""
-    schema = schema_of(table)
-    records = parse_dump(spark, dump_dir, schema)
+    records, tally = parse_dump(spark, dump_dir, schema_of(table)), Observation()
     rejected = records.where("problem IS NOT NULL").select("file", "record", "problem")
     loaded = LoadedDump(
         table=stored_source(spark, output_dir, table),
         quarantine=StoredTable(spark, f"{output_dir}/{table}_quarantine", rejected.schema),
     )
-    loaded.quarantine.overwrite(rejected)
-    loaded.table.overwrite(records.where("problem IS NULL").select("typed.*"))
+    counted = records.observe(tally, F.count("problem").alias("rejected"))
+    part = loaded.table.stage(counted.where("problem IS NULL").select("typed.*"))
+    # A sound dump is read only once.
+    loaded.quarantine.overwrite(rejected if tally.get["rejected"] else rejected.where("false"))
+    loaded.table.reset_to([part])
     return loaded
 
 
 def parse_dump(spark: SparkSession, dump_dir: str, schema: StructType) -> DataFrame:
     """One row per line: its ``file``, the raw ``record``, its ``typed`` fields, any ``problem``."""
     lines = spark.read.text(dump_dir, lineSep=LINE_END)
-    # Passing the split through a generator keeps later filters from repeating it for every field.
     records = lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("value").alias("record"),
-        F.explode(F.array(F.split("value", DELIMITER))).alias("fields"),
+        F.split("value", DELIMITER).alias("fields"),
     )
     problem = F.when(F.size("fields") != len(schema), f"expected {len(schema)} fields")
     typed = []
@@ -80,7 +81,9 @@ def parse_dump(spark: SparkSession, dump_dir: str, schema: StructType) -> DataFr
         reason = f"{field.name} is no valid {field.dataType.simpleString()}"
         problem = problem.when((text != NULL) & unreadable, reason)
         typed.append(value.alias(field.name))
-    return records.select("file", "record", F.struct(*typed).alias("typed"), problem.alias("problem"))
+    return records.select(
+        "file", "record", F.struct(*typed).alias("typed"), problem.alias("problem")
+    )
 
 
 def _is_text(field: StructField) -> bool:
@@ -89,10 +92,12 @@ def _is_text(field: StructField) -> bool:
 
 def _as_text(field: StructField) -> Column:
     text = F.col(field.name).cast("string")
-    if _is_text(field):
-        for character, escape in {"\\": "\\\\", **ESCAPES}.items():
-            text = F.replace(text, F.lit(character), F.lit(escape))
-    return text
+    if not _is_text(field):
+        return text
+    escaped = text
+    for character, escape in {"\\": "\\\\", **ESCAPES}.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+    return F.when(text.rlike(r"[\\\t\r\n]"), escaped).otherwise(text)
 
 
 def _from_text(text: Column, field: StructField) -> Column:

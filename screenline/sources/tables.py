@@ -6,7 +6,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from screenline.sources.schemas import KEYS, schema_of
+from screenline.sources.schemas import schema_of
 from screenline.storage import StoredTable
 from screenline.storage.files import modification_time
 
@@ -22,11 +22,12 @@ class Sources:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, opened: Mapping[str, DataFrame] | None = None
+        self, spark: SparkSession, folder: str, replaced: Mapping[str, DataFrame] | None = None
     ) -> None:
         self.spark = spark
         self.folder = str(folder)
-        self._opened = dict(opened or {})
+        self._replaced = dict(replaced or {})
+        self._opened = dict(self._replaced)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
@@ -39,7 +40,13 @@ class Sources:
         for table, rows in tables.items():
             check_schema(table, rows.schema)
             checked[table] = rows.selectExpr(*schema_of(table).names)
-        return Sources(self.spark, self.folder, {**self._opened, **checked})
+        derived = Sources(self.spark, self.folder, self._replaced | checked)
+        derived._opened = self._opened | checked
+        return derived
+
+    def reopened(self) -> "Sources":
+        """The same sources with the folder's tables as they are now."""
+        return Sources(self.spark, self.folder, self._replaced)
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -60,9 +67,8 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def stored_source(spark: SparkSession, folder: str, table: str) -> StoredTable:
-    """A source table that this library keeps itself: a loaded dump or a working copy."""
-    key = [KEYS[table]] if table in KEYS else []
-    return StoredTable(spark, f"{folder}/{table}", schema_of(table), key)
+    """A source table as the dump loader stores it."""
+    return StoredTable(spark, f"{folder}/{table}", schema_of(table))
 
 
 def check_schema(table: str, found: StructType) -> None:

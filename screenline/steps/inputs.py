@@ -74,7 +74,7 @@ def restrict_to_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_person(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clinical encounters of persons on file, with their gender and dates of birth and death."""
+    """The clinical encounters of persons on file, with gender and dates of birth and death."""
     sources = Sources(spark, data_dir)
     return lookup_join(encounters_on(sources), sources["person"], "person_id").select(
         "encounter_id", "person_id", "gender", "birthdate", "death_date"

@@ -45,10 +45,6 @@ class StoredTable:
         """Whether any version has been published, even an empty one."""
         return self._manifest().version > 0
 
-    def is_cleared(self) -> bool:
-        """Whether the table is known to be empty without reading it."""
-        return not self._manifest().content.get("layers")
-
     def read(self) -> DataFrame:
         """The current version; no rows if the table does not exist yet."""
         layers = self._manifest().content.get("layers", [])
@@ -85,6 +81,10 @@ class StoredTable:
         if not self.exists():
             self.overwrite(rows)
 
+    def reset_to(self, parts: Sequence[str]) -> None:
+        """Make staged rows the whole table."""
+        self._manifest().update(layers=[{"rows": list(parts), "deleted": []}])
+
     def clear(self) -> None:
         """Publish an empty version."""
         self._manifest().update(layers=[])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from screenline.functions import clinical
 from screenline.operators.asof import asof_join
 from screenline.operators.cohorts import cohort_of, rows_of
-from screenline.operators.encounters import reportable
+from screenline.operators.encounters import form_facts, only_reportable
 from screenline.programme import DYSPLASIA, PATHOLOGY
 from screenline.streaming.base import StreamJob
 
@@ -40,20 +40,22 @@ class UntreatedAlerts(StreamJob):
 
     def updates(self) -> DataFrame:
         is_care = clinical.is_form(DYSPLASIA, PATHOLOGY) | clinical.treated()
-        rows = reportable(self.sources, clinical.via_result(), is_care.alias("is_care"))
+        rows = form_facts(self.sources, clinical.via_result(), is_care.alias("is_care"))
         return rows.where(F.col("is_care") | clinical.is_abnormal())
 
     def apply(self, batch: DataFrame, change_id: str) -> None:
         if self.table.has_applied(change_id):
             return
         events = self._own_table("events", _EVENT_COLUMNS)
-        part = events.stage(batch)
+        part = events.stage(only_reportable(batch, self.sources))
         events.commit([part], change_id=change_id)
         arrived = events.read_staged(part)
 
         # Care only ever closes a case, so screenings that were followed up need no second look.
         reopened = rows_of(self.table.read(), cohort_of(arrived.where("is_care")))
-        found = arrived.where("NOT is_care").withColumn("deadline", F.date_add("day", FOLLOW_UP_DAYS))
+        found = arrived.where("NOT is_care").withColumn(
+            "deadline", F.date_add("day", FOLLOW_UP_DAYS)
+        )
         cases = reopened.unionByName(found.select(*reopened.columns))
         care = rows_of(events.read().where("is_care"), cohort_of(arrived))
         checked = asof_join(

@@ -1,12 +1,12 @@
 """Reading feeds, and the shape that all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from screenline.plans.warehouse import Warehouse
@@ -32,6 +32,9 @@ class StreamJob(ABC):
 
     The tables named in ``feeds`` must be streams in ``sources``; see :meth:`Sources.replace` and
     :func:`read_feed`. Progress is saved beside the table, so starting the job again resumes it.
+
+    Persons are joined batch by batch rather than in the stream, because only a batch can be sampled
+    for the heavy keys that would otherwise land in a single task.
     """
 
     name: ClassVar[str]
@@ -48,10 +51,9 @@ class StreamJob(ABC):
     def updates(self) -> DataFrame:
         """The streaming DataFrame whose batches go to :meth:`apply`."""
 
+    @abstractmethod
     def apply(self, batch: DataFrame, change_id: str) -> None:
-        """Bring the table up to date with one batch; by default its rows are upserted."""
-        # Staging even a replayed batch matters: only running it brings the state store up to date.
-        self.table.commit([self.table.stage(batch)], change_id=change_id)
+        """Bring the table up to date with one batch, which a restart may present again."""
 
     @property
     def folder(self) -> str:
@@ -71,14 +73,16 @@ class StreamJob(ABC):
         """Look for new input at an interval such as ``"5 minutes"``, or without one just once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.updates().writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return self._sink(writer).start(checkpointLocation=f"{self.folder}/progress")
+        progress = f"{self.folder}/progress"
+        return writer.foreachBatch(self._on_batch).start(checkpointLocation=progress)
 
     def catch_up(self) -> None:
         """Process everything that has arrived, and stop."""
         self.start().awaitTermination()
 
-    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(lambda batch, number: self.apply(batch, f"{self.name}-{number}"))
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        # The other tables are opened afresh, or a long-running job would never see a new patient.
+        replace(self, sources=self.sources.reopened()).apply(batch, f"{self.name}-{number}")
 
     def _own_table(self, name: str, columns: str, key: tuple[str, ...] = ()) -> StoredTable:
         schema = StructType.fromDDL(columns)

@@ -1,16 +1,16 @@
 """Screening forms decoded as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from screenline.functions import clinical
 from screenline.functions.calendar import age_on
-from screenline.operators.encounters import screenings, with_location_uuid
+from screenline.operators.encounters import form_facts, only_reportable, with_location_uuid
+from screenline.programme import SCREENING
 from screenline.streaming.base import StreamJob
 
 
 class ScreeningResults(StreamJob):
-    """Append one typed row per screening. Spark's file sink commits each batch exactly once."""
+    """Append one typed row per screening, each batch exactly once."""
 
     name = "screening_results"
     feeds = ("flat_obs",)
@@ -21,19 +21,16 @@ class ScreeningResults(StreamJob):
     """
 
     def updates(self) -> DataFrame:
-        rows = screenings(
+        return form_facts(
             self.sources,
             clinical.via_result(),
             clinical.hiv_status(),
             clinical.treated(),
             clinical.return_date(),
-            person=["birthdate"],
+            forms=[SCREENING],
         )
-        aged = with_location_uuid(rows, self.sources).withColumn("encounter_age", age_on("day"))
-        return aged.select(*self.table.schema.names)
-
-    def read(self) -> DataFrame:
-        return self.warehouse.spark.read.schema(self.columns).parquet(self.table.folder)
 
-    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").option("path", self.table.folder)
+    def apply(self, batch: DataFrame, change_id: str) -> None:
+        rows = only_reportable(batch, self.sources, person=["birthdate"])
+        aged = with_location_uuid(rows, self.sources).withColumn("encounter_age", age_on("day"))
+        self.table.merge(aged, change_id=change_id)

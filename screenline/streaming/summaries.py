@@ -1,15 +1,17 @@
-"""Running summaries, held in Spark's state store.
-
-Each batch is aggregated map-side, merged into one small state row per key, and only the keys that
-it touched are upserted into the stored table.
-"""
+"""Running summaries. Each batch is aggregated map-side and upserts only the keys it touched."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenline.functions import clinical
 from screenline.functions.aggregates import latest
-from screenline.operators.encounters import reportable, screenings
+from screenline.operators.encounters import (
+    at_known_locations,
+    form_facts,
+    only_reportable,
+    patients,
+)
+from screenline.programme import SCREENING
 from screenline.streaming.base import StreamJob
 
 
@@ -23,18 +25,24 @@ class DailyCounts(StreamJob):
         pathology_reports bigint, abnormal bigint
     """
     key = ("location_id", "encounter_day")
-    output_mode = "update"
 
     def updates(self) -> DataFrame:
-        return (
-            reportable(self.sources, clinical.via_result())
+        return form_facts(self.sources, clinical.via_result())
+
+    def apply(self, batch: DataFrame, change_id: str) -> None:
+        added = (
+            only_reportable(batch, self.sources)
             .groupBy("location_id", F.col("day").alias("encounter_day"))
             .agg(*clinical.visits_by_form(), F.count_if(clinical.is_abnormal()).alias("abnormal"))
         )
+        counts = (name for name in added.columns if name not in self.key)
+        totals = (f"added.{name} + coalesce(so_far.{name}, 0) AS {name}" for name in counts)
+        both = added.alias("added").join(self.table.read().alias("so_far"), list(self.key), "left")
+        self.table.merge(both.selectExpr(*self.key, *totals), change_id=change_id)
 
 
 class PatientStatus(StreamJob):
-    """Each screened patient's place in the screen-and-treat pathway."""
+    """Each screened patient's place in the screen-and-treat pathway, from one state row each."""
 
     name = "patient_status"
     feeds = ("flat_obs",)
@@ -53,8 +61,11 @@ class PatientStatus(StreamJob):
             .when(F.col("last_treated_on") >= F.col("last_via_day"), "treated")
             .otherwise("needs_care")
         )
+        rows = form_facts(
+            self.sources, clinical.via_result(), clinical.treated(), forms=[SCREENING]
+        )
         return (
-            screenings(self.sources, clinical.via_result(), clinical.treated())
+            at_known_locations(rows, self.sources)
             .groupBy("person_id")
             .agg(
                 F.count("*").alias("screenings"),
@@ -65,6 +76,9 @@ class PatientStatus(StreamJob):
             .withColumn("status", status)
         )
 
+    def apply(self, batch: DataFrame, change_id: str) -> None:
+        self.table.merge(batch.join(patients(self.sources), "person_id", "left_semi"))
+
 
 class LatestVersions(StreamJob):
     """The newest change of each encounter, with how many versions and owners it has had."""
@@ -97,3 +111,7 @@ class LatestVersions(StreamJob):
             )
             .select("encounter_id", "change.*", "versions", "owners")
         )
+
+    def apply(self, batch: DataFrame, change_id: str) -> None:
+        # A replayed batch must run again to restore its state, and upserting it twice is harmless.
+        self.table.merge(batch)

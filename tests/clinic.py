@@ -101,8 +101,15 @@ class Clinic:
 GAPS = (0, 0, 0, 1, 7, 8, 30, 31, 60, 61, 89, 90, 91, 180, 181, 364, 365, 366, 540, 541)
 HOURS = (time(0), time(0), time(0, 30), time(9), time(9), time(17), time(23, 59, 59, 999999))
 NUMBERS = (
-    *("0", "1", "3", "7", "007", "127", "127.5", "-128.4", "-128.5", "2.5", "-2.5", "-0.4", "40000"),
-    *("3000000000", "9223372036854775807", "9223372036854775808", "9" * 45, "0" * 45 + "1"),
+    *("0", "1", "3", "7", "007", "127", "127.5", "-128.4", "-128.5", "2.5", "-2.5", "-0.4"),
+    *(
+        "40000",
+        "3000000000",
+        "9223372036854775807",
+        "9223372036854775808",
+        "9" * 45,
+        "0" * 45 + "1",
+    ),
     *("", " 3", "3 ", "3\n", "+3", "1e2", "3.", ".5", "1,200", "<40", "40 copies", "３", "two"),
 )
 TIMES = (
@@ -112,7 +119,8 @@ TIMES = (
 )
 TEXTS = (
     *("", " padded ", "NULL", "\\N", "a=b", "a ## b", "a!!b", "!", "tab\there", "one\r\ntwo"),
-    *("back\\slash\\n", 'say "so"', "é|😀", "～", "x ## ## !!9434=703", "y!!5096=2020-01-01", "z" * 3000),
+    *("back\\slash\\n", 'say "so"', "é|😀", "～", "x ## ## !!9434=703", "y!!5096=2020-01-01"),
+    "z" * 3000,
 )
 JUNK = ("", "##", "!!", "!!=1!!", "!!9434!!", " !!9434=664!!", "!!15624=3!!", "!!7484=11150!!")
 COMMON_ANSWERS = {
@@ -135,7 +143,9 @@ def awkward_clinic(folder: Path, seed: int = 7) -> Clinic:
     _add_places_and_people(clinic, rng)
     _add_histories(clinic, rng)
     _add_changes(clinic, rng)
-    for name in ("flat_current", "flat_current", "flat_by_form", "Flat_current", "flat_draft", None):
+    for name in (
+        "flat_current", "flat_current", "flat_by_form", "Flat_current", "flat_draft", None
+    ):
         covered = None if name == "flat_draft" else rng.choice(clinic.rows["flat_obs"])
         run = {"table_name": name, "date_updated": covered and covered["encounter_datetime"]}
         clinic.rows["flat_log"] += [run] * rng.choice((1, 2))
@@ -159,7 +169,9 @@ def _add_places_and_people(clinic: Clinic, rng: random.Random) -> None:
     for location_id, parent in parents.items():
         clinic.location(location_id, parent)
     births = ["1900-01-01", "1972-02-29", "1996-06-15", "1996-06-16", "2023-12-15", "2023-12-16"]
-    births += ["2024-12-14", "2024-12-15", "2026-01-31", *(f"{y}-03-01" for y in range(1965, 2005, 3))]
+    births += [
+        "2024-12-14", "2024-12-15", "2026-01-31", *(f"{y}-03-01" for y in range(1965, 2005, 3))
+    ]
     for person_id in range(-3, 66):
         clinic.person(
             person_id,
@@ -171,11 +183,17 @@ def _add_places_and_people(clinic: Clinic, rng: random.Random) -> None:
         )
     for _ in range(25):
         flag = rng.choice(("true", "TRUE", "tRue", " true", "true\n", "false", None))
-        clinic.attribute(rng.randrange(2, 70), rng.choice((28, 28, 27)), flag, rng.choice((0, 0, 1)))
+        clinic.attribute(
+            rng.randrange(2, 70), rng.choice((28, 28, 27)), flag, rng.choice((0, 0, 1))
+        )
     for _ in range(110):
-        card = rng.choice(("card-{}", " CARD-{} ", "card-{}", "É{}", "é{}", "\tcard-{}", "N/A", " "))
+        card = rng.choice(
+            ("card-{}", " CARD-{} ", "card-{}", "É{}", "é{}", "\tcard-{}", "N/A", " ")
+        )
         value = card.format(rng.randrange(12))
-        clinic.attribute(rng.randrange(-3, 70), rng.choice((10, 40)), value, rng.choice((0, 0, 0, 1)))
+        clinic.attribute(
+            rng.randrange(-3, 70), rng.choice((10, 40)), value, rng.choice((0, 0, 0, 1))
+        )
 
 
 def _form(rng: random.Random, day: date) -> tuple[str | None, str | None]:
@@ -194,7 +212,9 @@ def _form(rng: random.Random, day: date) -> tuple[str | None, str | None]:
         elif isinstance(field, ValueField):
             pool = {TEXT: TEXTS, TIME: [some_time()]}.get(field.sql_type, NUMBERS)
             said.append((field.concept, rng.choice(pool)))
-    pieces = [f"!!{concept}={value}!!" for concept, value in said] + rng.sample(JUNK, rng.randrange(3))
+    pieces = [f"!!{concept}={value}!!" for concept, value in said] + rng.sample(
+        JUNK, rng.randrange(3)
+    )
     rng.shuffle(pieces)
     obs = " ## ".join(pieces)
     stamps = pack(*(f"{concept}={some_time()}" for concept, _ in [*said[::2], (7381, None)]))
@@ -205,11 +225,15 @@ def _form(rng: random.Random, day: date) -> tuple[str | None, str | None]:
 def _add_histories(clinic: Clinic, rng: random.Random) -> None:
     ids = iter(rng.sample(range(-50, 5000), 2500))
     for person_id in [*range(-3, 70), *[WALK_IN] * 36]:
-        end = rng.choice((RUN_DATE, RUN_DATE, date(2025, 1, 1), date(2022, 2, 28), date(2018, 11, 4)))
+        end = rng.choice(
+            (RUN_DATE, RUN_DATE, date(2025, 1, 1), date(2022, 2, 28), date(2018, 11, 4))
+        )
         day = end - timedelta(days=rng.choice(GAPS))
         for _ in range(rng.randrange(12)):
             when, (obs, stamps) = _moment(rng, day), _form(rng, day)
-            entered = rng.choice((None, when, when + timedelta(days=rng.choice(GAPS), seconds=-0.5)))
+            entered = rng.choice(
+                (None, when, when + timedelta(days=rng.choice(GAPS), seconds=-0.5))
+            )
             row = clinic.encounter(
                 next(ids),
                 person_id,
@@ -234,8 +258,12 @@ def _add_tests(clinic: Clinic, rng: random.Random, encounter: dict) -> None:
         header = {"encounter_id": ids["encounter_id"], "patient_id": ids["person_id"]}
         clinic.add("encounter", **header, date_changed=_sometimes(rng, 0.02))
     if rng.random() < 0.6:
-        orders = rng.choice((None, "", "856", "856 ## 885", "885 ##  ## 885", " 856", "2322 ## 856"))
-        clinic.add("flat_orders", **ids, orders=orders, max_date_created=rng.choice((None, when, when)))
+        orders = rng.choice(
+            (None, "", "856", "856 ## 885", "885 ##  ## 885", " 856", "2322 ## 856")
+        )
+        clinic.add(
+            "flat_orders", **ids, orders=orders, max_date_created=rng.choice((None, when, when))
+        )
     if rng.random() < 0.7:
         tested = _moment(rng, when.date() + timedelta(days=rng.choice(GAPS) * rng.choice((1, -1))))
         hpv = f"2322={rng.choice((664, 703, 1138))}"
@@ -260,7 +288,9 @@ def _add_changes(clinic: Clinic, rng: random.Random) -> None:
             {"location_id": rng.choice((None, 2)), "encounter_type": rng.choice((2, 69))},
             {"obs": pack("9434=6971"), "max_date_created": at("2030-01-01")},
         )
-        change = {"change_id": change_id, "changed_at": _sometimes(rng, 1), **row, **rng.choice(edits)}
+        change = {
+            "change_id": change_id, "changed_at": _sometimes(rng, 1), **row, **rng.choice(edits)
+        }
         change["deleted"] = rng.random() < 0.2
         clinic.rows["flat_obs_changes"] += [change] * rng.choice((1, 1, 2))
     rng.shuffle(clinic.rows["flat_obs_changes"])

@@ -32,7 +32,7 @@ def at_scale(spark):
     """A session that plans small tables like huge ones: no broadcasts, and heavy keys are split."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(SLICE_ROWS_SETTING, "8")
+    session.conf.set(SLICE_ROWS_SETTING, "2")
     return session
 
 

@@ -32,7 +32,9 @@ def test_every_rule_beats_all_later_ones_and_stays_on_its_form(spark, profile):
         if not isinstance(field, CodedField):
             continue
         for place, (answer, code) in enumerate(field.rules):
-            rivals_first = pack(*(f"{field.concept}={it}" for it in reversed(field.answers[place:])))
+            rivals_first = pack(
+                *(f"{field.concept}={it}" for it in reversed(field.answers[place:]))
+            )
             own_form = field.forms[0] if field.forms else 69
             elsewhere = code if not field.forms or answer in field.on_any_form else field.off_form
             cases.append((own_form, rivals_first, None, field.name, code))

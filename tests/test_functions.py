@@ -26,7 +26,9 @@ def tokens_by_hand(obs):
 @pytest.fixture(scope="module")
 def scrambled():
     rng = random.Random(3)
-    parts = ("!!", "!", " ## ", " ## ", " ##", "#", " ", "!!5=", "!!5=1!!", "!!05=", "5=1", "1", "\n")
+    parts = (
+        "!!", "!", " ## ", " ## ", " ##", "#", " ", "!!5=", "!!5=1!!", "!!05=", "5=1", "1", "\n"
+    )
     return {"".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(4000)}
 
 
@@ -66,7 +68,9 @@ def test_a_very_long_note_is_read_whole(spark):
 
 def test_predicates_are_false_rather_than_null(spark):
     tests = F.struct(
-        packed.has_answer(7484, 1115), packed.has_answer_prefix(7484, 1115), packed.has_concept(7484)
+        packed.has_answer(
+            7484, 1115
+        ), packed.has_answer_prefix(7484, 1115), packed.has_concept(7484)
     )
     wanted = {
         "!!7484=1115!!": (True, True, True),
@@ -83,7 +87,9 @@ def test_numbers_round_half_away_from_zero_and_never_raise(spark, ansi):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
     wanted = {"3": 3, "2.5": 3, "-2.5": -3, "1.49": 1, "-0.4": 0, "127.4": 127, "0" * 50 + "7": 7}
-    wanted |= dict.fromkeys(["127.5", "300", "9" * 50, "abc", "", " 3", "3\n", "+3", "1e2", "３", None])
+    wanted |= dict.fromkeys(
+        ["127.5", "300", "9" * 50, "abc", "", " 3", "3\n", "+3", "1e2", "３", None]
+    )
     assert evaluate(session, as_number("obs", "tinyint"), wanted) == wanted
 
 
@@ -109,7 +115,9 @@ def test_a_time_that_the_zone_skipped_survives_as_a_literal(spark):
 
 def test_a_leap_day_birthday_passes_on_the_first_of_march(spark):
     age = age_on("day", F.lit(date(2020, 2, 29)))
-    wanted = {date(2020, 2, 28): None, date(2021, 2, 28): 0, date(2021, 3, 1): 1, date(2024, 2, 29): 4}
+    wanted = {
+        date(2020, 2, 28): None, date(2021, 2, 28): 0, date(2021, 3, 1): 1, date(2024, 2, 29): 4
+    }
     assert evaluate(spark, age, wanted, "day date") == wanted
 
 

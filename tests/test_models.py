@@ -72,8 +72,12 @@ def test_later_forms_change_neither_risks_nor_the_forecast(spark, tmp_path):
     clinic.rows["flat_obs"] = [
         row for row in clinic.rows["flat_obs"] if row["encounter_datetime"].year < 2024
     ]
-    for job, after in ((abnormal_via_model, relabelled), (screening_volume_forecast, clinic.save())):
-        original, changed = ([row[-1] for row in sorted_rows(job(spark, it))] for it in (before, after))
+    for job, after in (
+        (abnormal_via_model, relabelled), (screening_volume_forecast, clinic.save())
+    ):
+        original, changed = (
+            [row[-1] for row in sorted_rows(job(spark, it))] for it in (before, after)
+        )
         assert original and changed == pytest.approx(original)
 
 
@@ -81,7 +85,9 @@ def test_a_model_without_any_history_still_gives_probabilities(spark, clinic):
     clinic.location(10)
     clinic.person(1)
     clinic.encounter(1, 1, at("2024-01-01"), pack("9434=703"))
-    assert sorted_rows(abnormal_via_model(spark, clinic.save())) == [(1, 1, True, pytest.approx(0.5))]
+    assert sorted_rows(abnormal_via_model(spark, clinic.save())) == [
+        (1, 1, True, pytest.approx(0.5))
+    ]
 
 
 def test_the_forecast_beats_last_years_counts(spark, large):
@@ -94,7 +100,9 @@ def test_the_forecast_beats_last_years_counts(spark, large):
         GROUP BY location_id, m HAVING min(year(day)) < 2024
     """
     assert_matches_sql(forecast.drop("forecast"), expand(volumes), large)
-    errors = forecast.selectExpr("sum(abs(forecast - actual))", "sum(abs(last_year - actual))").first()
+    errors = forecast.selectExpr(
+        "sum(abs(forecast - actual))", "sum(abs(last_year - actual))"
+    ).first()
     assert errors[0] < 0.9 * errors[1]
 
 
@@ -115,7 +123,9 @@ def test_segment_features_on_odd_rows(at_scale, awkward):
             bool_or(hiv_group = 'positive') AS ever_hiv_positive
         FROM $screenings GROUP BY person_id HAVING first_age BETWEEN 15 AND 100
     """
-    assert_matches_sql(patient_segments(at_scale, awkward).drop("segment"), expand(features), awkward)
+    assert_matches_sql(
+        patient_segments(at_scale, awkward).drop("segment"), expand(features), awkward
+    )
 
 
 @pytest.mark.parametrize("tables", ["awkward", "large"])
@@ -124,7 +134,9 @@ def test_finding_sets_equal_a_count_of_all_subsets(spark, request, tables):
     forms, subsets = exact("SELECT obs FROM $screenings WHERE abnormal", folder), Counter()
     for (obs,) in forms:
         pieces = obs.split(" ## ")
-        tokens = {it.replace("!!", "") for it in pieces if re.match("!!(9590|748[47]|7490|11776)=", it)}
+        tokens = {
+            it.replace("!!", "") for it in pieces if re.match("!!(9590|748[47]|7490|11776)=", it)
+        }
         found = sorted(it for it in tokens if re.fullmatch("[0-9]+=(?!1115$)[0-9]+", it))
         subsets.update(it for size in range(len(found)) for it in combinations(found, size + 1))
     wanted = [(",".join(it), len(it), n, n / len(forms)) for it, n in subsets.items()]
@@ -182,10 +194,14 @@ def test_delay_quantiles_are_real_delays_near_their_rank(spark, request, tables)
         FROM flat_obs WHERE location_id IS NOT NULL AND max_date_created IS NOT NULL GROUP BY ALL
     """
     estimates = sorted_rows(approx_entry_delay(spark, folder))
-    for (site, n, *picks), (true_site, ordered) in zip(estimates, exact(delays, folder), strict=True):
+    for (site, n, *picks), (true_site, ordered) in zip(
+        estimates, exact(delays, folder), strict=True
+    ):
         assert (site, n) == (true_site, len(ordered))
         for q, pick in zip((0.5, 0.9, 0.99), picks):
-            assert pick in ordered[max(math.floor((q - 0.002) * n) - 1, 0) : math.ceil((q + 0.002) * n)]
+            assert pick in ordered[
+                max(math.floor((q - 0.002) * n) - 1, 0) : math.ceil((q + 0.002) * n)
+            ]
 
 
 @pytest.mark.parametrize(

@@ -40,7 +40,9 @@ EVENTS = "key long, day date, encounter_id long, rare int, kind string"
 
 def test_sequences_carry_values_across_any_number_of_slices(session):
     events = skewed_events(1)
-    sequences = Sequences.of(session.createDataFrame(events, EVENTS), "key", ["day", "encounter_id"])
+    sequences = Sequences.of(
+        session.createDataFrame(events, EVENTS), "key", ["day", "encounter_id"]
+    )
     annotated = sequences.annotate(
         before={"earlier": F.col("rare")}, after={"later": F.col("rare")}, running={"n": F.lit(1)}
     ).annotate(running={"triangle": F.col("n")})
@@ -55,7 +57,7 @@ def test_sequences_carry_values_across_any_number_of_slices(session):
         assert (row.n, row.triangle) == (place + 1, sum(range(place + 2)))
 
 
-@pytest.mark.parametrize("max_cuts", [skew.MAX_CUTS, 60])
+@pytest.mark.parametrize("max_cuts", [skew.MAX_CUTS, 128])
 def test_a_key_with_a_third_of_the_rows_at_one_instant_is_cut_small(spark, monkeypatch, max_cuts):
     monkeypatch.setattr(skew, "MAX_CUTS", max_cuts)
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "0 AS instant", "id")

@@ -1,11 +1,12 @@
 """Builds and syncs: whom they rebuild, what they log, and how they recover."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from screenline.catalog import BY_FORM, CURRENT
+from screenline.catalog import BY_FORM, PROFILES
 from screenline.plans.build import Build
 from screenline.plans.maintenance import purge_voided_persons, upsert_encounters
 from screenline.plans.monitoring import drift
@@ -22,6 +23,15 @@ from tests.crashes import Crash, crash_before_commit
 
 WATERMARK, LATER = at("2024-02-01"), at("2024-03-01")
 
+# Refreshes do not depend on which fields are decoded, and two are quicker to plan than all.
+_FIELDS = map(PROFILES["current"].field, ("via_or_via_vili_test_result", "screening_rtc_date"))
+CURRENT = replace(PROFILES["current"], fields=tuple(_FIELDS))
+
+
+@pytest.fixture(autouse=True)
+def narrow_profile(monkeypatch):
+    monkeypatch.setitem(PROFILES, CURRENT.name, CURRENT)
+
 
 def nine_patients(folder) -> Clinic:
     """Patient n has the encounters n1 and n2."""
@@ -79,7 +89,9 @@ def logged(warehouse):
     return sorted_rows(warehouse.log().read().select("table_name", "date_updated"))
 
 
-def test_each_feed_and_the_queue_mark_a_patient_but_a_stamp_at_the_watermark_does_not(clinic, built):
+def test_each_feed_and_the_queue_mark_a_patient_but_a_stamp_at_the_watermark_does_not(
+    clinic, built
+):
     clinic.add("encounter", encounter_id=11, patient_id=1, date_changed=LATER)
     clinic.encounter(23, 2, at("2020-01-01"), form=2, max_date_created=LATER)
     clinic.lab(900, 3, LATER)
@@ -117,7 +129,9 @@ def test_unstamped_changes_show_as_drift_and_a_build_repairs_them(spark, clinic,
     folder = clinic.save()
     run("sync", folder, built)
 
-    wrong = drift(built.report(CURRENT).read(), report_rows(Sources(spark, folder), CURRENT, RUN_DATE))
+    wrong = drift(
+        built.report(CURRENT).read(), report_rows(Sources(spark, folder), CURRENT, RUN_DATE)
+    )
     assert sorted_rows(wrong) == [
         (11, "own_values", 1, 1),
         (21, "neighbours", 2, 2),
@@ -154,7 +168,7 @@ def test_builds_in_slices_and_cycles_add_up_to_a_full_build(spark, clinic, wareh
 def test_a_resumed_build_keeps_what_it_had_staged(spark, clinic, warehouse):
     clinic.queue("build_queue", 1, 2)
     before = Sources(spark, clinic.save())
-    stopped = Build(before, warehouse)
+    stopped = Build(before, warehouse, CURRENT)
     stopped.queue.create(before["build_queue"])
     stopped.take()
     assert stopped.stage(cycle_size=1)
@@ -163,7 +177,7 @@ def test_a_resumed_build_keeps_what_it_had_staged(spark, clinic, warehouse):
     assert not stored(warehouse) and not logged(warehouse)
 
     remove(clinic, 11, 21)
-    Build(Sources(spark, clinic.save()), warehouse).run()
+    Build(Sources(spark, clinic.save()), warehouse, CURRENT).run()
     assert [row[0] for row in stored(warehouse)] == [11, 12, 22] and len(logged(warehouse)) == 1
 
 
@@ -175,13 +189,13 @@ def test_a_crash_at_any_commit_loses_and_doubles_nothing(spark, clinic, built, k
     remove(clinic, 11)
     edit(clinic, 21, obs=pack("9434=703"), max_date_created=LATER)
     folder = clinic.save()
-    new, job = fresh(spark, folder), kind(Sources(spark, folder), built)
+    new, job = fresh(spark, folder), kind(Sources(spark, folder), built, CURRENT)
     job.queue.create(spark.range(1, 3 if kind is Build else 2).toDF("person_id"))
 
     with crash_before_commit(commit), pytest.raises(Crash):
         job.run()
     assert stored(built) in (old, new)
-    kind(Sources(spark, folder), built).run()
+    kind(Sources(spark, folder), built, CURRENT).run()
     assert stored(built) == new and job.queue.read().isEmpty()
     assert [mark for _, mark in logged(built)] == [WATERMARK, LATER if kind is Sync else WATERMARK]
 
@@ -195,7 +209,13 @@ def test_profiles_keep_their_tables_and_watermarks_apart(clinic, built):
 
 @pytest.mark.parametrize(
     "wrong",
-    [{"mode": "purge"}, {"profile": "latest"}, {"run_date": "today"}, {"size": 0}, {"data_dir": ""}],
+    [
+        {"mode": "purge"},
+        {"profile": "latest"},
+        {"run_date": "today"},
+        {"size": 0},
+        {"data_dir": ""},
+    ],
 )
 def test_bad_arguments_are_refused_before_anything_is_written(spark, clinic, warehouse, wrong):
     right = {"mode": "build", "profile": "current", "data_dir": clinic.save(), "run_date": RUN_DATE}
@@ -207,7 +227,9 @@ def test_bad_arguments_are_refused_before_anything_is_written(spark, clinic, war
 def test_a_second_purge_removes_nothing(spark, clinic, built):
     clinic.rows["person"][0]["date_voided"] = at("2019-01-01")
     folder = clinic.save()
-    purges = [sorted_rows(purge_voided_persons(spark, folder, output_dir=built.folder)) for _ in "12"]
+    purges = [
+        sorted_rows(purge_voided_persons(spark, folder, output_dir=built.folder)) for _ in "12"
+    ]
     assert purges == [[(10, 18, 2, 1, 16)], [(10, 16, 0, 0, 16)]]
 
 

@@ -28,7 +28,9 @@ def example(clinic):
     )
     colposcopy = pack("1839=1911", "7428=1066", "7477=7474", "7490=1447", "5096=2024-03-10")
     pathology = pack("7423=7420", "7645=7216", "7645=7424", "9728=2024-03-12", "10207=8276")
-    clinic.encounter(101, 1, at("2024-01-10 09:00"), screening, obs_datetimes=pack("7381=2023-01-05"))
+    clinic.encounter(
+        101, 1, at("2024-01-10 09:00"), screening, obs_datetimes=pack("7381=2023-01-05")
+    )
     clinic.encounter(102, 1, at("2024-02-10 08:00"), colposcopy, form=70, location_id=20)
     clinic.lab(9001, 1, at("2024-02-10 17:00"), pack("856=400"))
     clinic.encounter(103, 1, at("2024-02-20 09:00"), pack("1839=1246"), form=2)
@@ -120,7 +122,9 @@ def test_other_classes_sort_around_the_visit_but_are_no_visits(spark, clinic):
     clinic.encounter(3, 1, at("2024-01-10 10:00"), form=110)
     classes = EncounterClasses(non_clinical=(21,), other=(110,))
     rows = report_rows(Sources(spark, clinic.save()), CURRENT, RUN_DATE, classes=classes)
-    shown = (name + NEIGHBOUR_SUFFIX for name in ("prev_encounter_type", "prev_clinical_location_id"))
+    shown = (
+        name + NEIGHBOUR_SUFFIX for name in ("prev_encounter_type", "prev_clinical_location_id")
+    )
     assert sorted_rows(rows.select("encounter_id", *shown)) == [
         (1, 69, 10),
         (2, 110, None),

@@ -37,7 +37,9 @@ def test_readers_see_neither_staged_rows_nor_failed_writes_nor_later_versions(sp
     opened = table.read()
     part = table.stage(rows(spark, (1, "A")))
     with pytest.raises(Exception, match="disk full"):
-        table.overwrite(spark.range(9).selectExpr("int(id)", "string(raise_error('disk full')) text"))
+        table.overwrite(
+            spark.range(9).selectExpr("int(id)", "string(raise_error('disk full')) text")
+        )
     assert sorted_rows(table.read()) == [(1, "a")]
     table.commit([part])
     assert sorted_rows(opened) == [(1, "a")] and sorted_rows(table.read()) == [(1, "A")]

@@ -74,7 +74,9 @@ def test_a_batch_replayed_after_it_was_stored_counts_once(spark, tmp_path, wareh
 
 
 @pytest.mark.parametrize("commit", [1, 2], ids=["before_logging", "before_noting_the_versions"])
-def test_the_former_owner_is_rebuilt_even_across_a_crash(spark, clinic, warehouse, tmp_path, commit):
+def test_the_former_owner_is_rebuilt_even_across_a_crash(
+    spark, clinic, warehouse, tmp_path, commit
+):
     clinic.location(10)
     for person_id in (1, 2, 3):
         clinic.person(person_id)
