@@ -61,6 +61,13 @@ def _export(args: argparse.Namespace) -> None:
     Warehouse.at(open_session(), args.warehouse).export(PROFILES[args.profile], args.output)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Fold a report table's refreshes into one set of files, and print the folders left unused."""
+    table = Warehouse.at(open_session(), args.warehouse).report(PROFILES[args.profile])
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
+
+
 def _load(args: argparse.Namespace) -> None:
     """Load the text dump of a source table into a folder that can then serve as input."""
     loaded = load_dump(open_session(), args.dump, args.table, args.output)
@@ -123,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("enqueue", _enqueue, "--warehouse", "--profile").add_argument("persons")
     command("export", _export, "--warehouse", "--profile", "--output")
+    command("compact", _compact, "--warehouse", "--profile")
 
     loading = command("load", _load, "--output")
     loading.add_argument("table", choices=TABLES)

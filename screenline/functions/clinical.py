@@ -53,7 +53,7 @@ CANCER_STAGES = (9852, 9856, 9860, 9864)
 
 def is_form(*forms: int) -> Column:
     """Whether the encounter is of one of these types."""
-    return F.col("encounter_type").isin(*forms)
+    return F.expr(f"encounter_type IN ({', '.join(map(str, forms))})" if forms else "false")
 
 
 def visits_by_form() -> list[Column]:

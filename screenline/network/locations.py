@@ -7,6 +7,7 @@ from screenline.functions import clinical
 from screenline.functions.aggregates import total
 from screenline.operators.encounters import reportable, screenings, with_next_visit
 from screenline.operators.graphs import ancestors, page_rank
+from screenline.operators.skew import lookup_join
 from screenline.sources import Sources
 from screenline.storage import materialize
 
@@ -58,7 +59,7 @@ def location_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n"), F.count_if(clinical.is_abnormal()).alias("abnormal"))
     )
     figures = (
-        attendances.join(areas, "node")
+        lookup_join(materialize(attendances, "attendances"), areas, "node", row_id="person_id")
         .groupBy("ancestor")
         .agg(
             total("n", F.col("node") == F.col("ancestor")).alias("own_screenings"),

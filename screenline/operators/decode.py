@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from screenline.catalog.fields import CodedField, Field, Reading, ValueField
 from screenline.functions import packed
+from screenline.functions.clinical import is_form
 from screenline.functions.values import as_time, as_type, as_unsigned
 
 _ANSWERS = "_answers"
@@ -38,17 +39,12 @@ def _column(field: Field) -> Column:
     else:
         value, elsewhere = F.lit(None), None
     if field.forms:
-        value = F.when(_on_forms(field.forms), value)
+        value = F.when(is_form(*field.forms), value)
         if elsewhere is not None:
             value = value.otherwise(elsewhere)
     return value.cast(field.sql_type).alias(field.name)
 
 
-@cache
-def _on_forms(forms: tuple[int, ...]) -> Column:
-    return F.col("encounter_type").isin(*forms)
-
-
 def _code(field: CodedField, answers: Sequence[int]) -> Column:
     codes = {answer: code for answer, code in field.rules if answer in answers}
     if field.by_prefix:

@@ -16,9 +16,11 @@ SLICE = "_slice"
 
 SLICE_ROWS_SETTING = "spark.screenline.sliceRows"
 DEFAULT_SLICE_ROWS = 1024
+# The sample never exceeds MAX_CUTS rows, and a key is heavy once it has MIN_CUTS_PER_KEY of them.
 MAX_CUTS = 32_768
 MIN_CUTS_PER_KEY = 16
 SAMPLE_LOTS = 64
+
 SMALL_SCAN = 16 * 2**20
 
 
@@ -45,7 +47,7 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", row_id: str = "encounter_id"
 ) -> DataFrame:
-    """Join rows to a table with one row per key, however unevenly the rows are spread over keys.
+    """Join rows to a table with few rows per key, however unevenly the rows are spread over keys.
 
     A small lookup is broadcast. A large one is shuffled, with each heavy key divided by ``row_id``.
     Adaptive execution cannot stand in for this, because it leaves a skewed join alone whenever the
@@ -119,7 +121,8 @@ class Slicing:
             return F.when(beyond, reached + step).otherwise(reached)
 
         steps = [2**power for power in reversed(range(self.most_cuts.bit_length()))]
-        return F.when(self.is_heavy(), F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0)
+        reached = F.when(self.is_heavy(), F.aggregate(F.lit(steps), F.lit(0), advance))
+        return F.coalesce(reached, F.lit(0))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Give every slice its own copy of its key's lookup row."""

@@ -117,8 +117,6 @@ def encounter_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("sum(n * days) / sum(n) AS mean_days"),
     )
     share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_type"))
-    return summary.select(
-        "from_type", "to_type", "transitions", share.alias(
-            "share"
-        ), "mean_days", *MEDIAN_AND_P90_DAYS
+    return summary.withColumn("share", share).select(
+        "from_type", "to_type", "transitions", "share", "mean_days", *MEDIAN_AND_P90_DAYS
     )

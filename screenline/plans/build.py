@@ -115,11 +115,9 @@ class Build(Refresh):
         # changes from the next sync, so only a table's first run takes it from the source.
         logged = last_watermark(self.warehouse.log().read(), self.profile)
         watermark = logged or source_watermark(self.sources)
-        with_test_flag(persons, self.sources["person_attribute"]).observe(
-            tally, F.expr("count(*) AS persons_taken"), F.expr(
-                "count_if(NOT test_patient) AS persons"
-            )
-        ).write.parquet(f"{self._folder}/{run_id}")
+        counts = (F.expr("count(*) AS persons_taken"), F.expr("count_if(!test_patient) AS persons"))
+        flagged = with_test_flag(persons, self.sources["person_attribute"])
+        flagged.observe(tally, *counts).write.parquet(f"{self._folder}/{run_id}")
         return _Progress(
             run_id, started_at.isoformat(), watermark and watermark.isoformat(), **tally.get
         )

@@ -68,9 +68,8 @@ class Warehouse:
 
     def export(self, profile: Profile, folder: str) -> None:
         """Write a report table to a new folder as plain Parquet, partitioned by year."""
-        rows = self.report(profile).read().withColumn(
-            "encounter_year", F.year("encounter_datetime")
-        )
+        year = F.year("encounter_datetime")
+        rows = self.report(profile).read().withColumn("encounter_year", year)
         arranged = rows.sortWithinPartitions("encounter_year", "location_id", "encounter_datetime")
         arranged.write.partitionBy("encounter_year").parquet(folder)
 

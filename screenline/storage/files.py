@@ -23,6 +23,12 @@ def modification_time(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(resolved).getModificationTime() if system.exists(resolved) else None
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries in a folder; none if it does not exist."""
+    system, pattern = hadoop_path(spark, f"{folder}/*")
+    return [entry.getPath().getName() for entry in system.globStatus(pattern) or ()]
+
+
 @dataclass(frozen=True)
 class Manifest:
     """One version of a small JSON document, kept as numbered files in a folder.

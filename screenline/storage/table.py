@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from screenline.storage.files import Manifest
+from screenline.storage.files import Manifest, names_in
 
 MAX_LAYERS = 12
 REMEMBERED_CHANGES = 256
@@ -125,6 +125,16 @@ class StoredTable:
         """Fold all merges into one set of files, so that readers need no join."""
         self.overwrite(self.read())
 
+    def unused_folders(self) -> list[str]:
+        """The folders outside the current version: older versions, and staged or abandoned writes.
+
+        They can be removed once no job is running or waiting to resume, which this cannot know.
+        """
+        layers = self._manifest().content.get("layers", [])
+        used = {part for layer in layers for part in layer["rows"] + layer["deleted"]}
+        parts = f"{self.folder}/parts"
+        return [f"{parts}/{name}" for name in names_in(self.spark, parts) if name not in used]
+
     def _manifest(self) -> Manifest:
         return Manifest.latest(self.spark, f"{self.folder}/versions")
 

@@ -54,11 +54,12 @@ class OrderMatches(StreamJob):
 
     def apply(self, batch: DataFrame, change_id: str) -> None:
         entries = self._own_table("entries", _ENTRY_COLUMNS)
-        entries.merge(batch.withColumn("arrived_in", F.lit(change_id)), change_id=change_id)
-        stored, is_new = entries.read(), F.col("arrived_in") == change_id
-        oldest = stored.where(is_new).agg(F.min("entered_at")).first()[0]
+        part = entries.stage(batch.withColumn("arrived_in", F.lit(change_id)))
+        entries.commit([part], change_id=change_id)
+        arrived, is_new = entries.read_staged(part), F.col("arrived_in") == change_id
+        oldest = arrived.agg(F.min("entered_at")).first()[0]
         in_reach = is_new | (F.col("entered_at") >= wall_clock(oldest) - F.lit(RESULT_WINDOW))
-        affected = rows_of(stored.where(in_reach), cohort_of(stored.where(is_new)))
+        affected = rows_of(entries.read().where(in_reach), cohort_of(arrived))
         matched = asof_join(
             affected.where("NOT is_result"),
             affected.where("is_result"),

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from screenline.catalog import CURRENT, Profile
 from screenline.operators.changes import apply_changes, latest_changes
-from screenline.operators.cohorts import cohort_of
+from screenline.operators.cohorts import cohort_of, rows_of
 from screenline.plans.refresh import rebuild_all
 from screenline.plans.report import report_rows
 from screenline.plans.warehouse import last_watermark
@@ -58,10 +58,13 @@ class ReportSync(StreamJob):
         part = versions.stage(arrived.where("seen_id IS NULL OR seen_id < change_id"))
         news = versions.read_staged(part)
 
-        before = apply_changes(self.sources["flat_obs"], known)
-        former_owners = before.join(news, "encounter_id", "left_semi").select("person_id")
-        touched = materialize(cohort_of(former_owners.union(news.select("person_id"))), "touched")
-        after = self.sources.replace(flat_obs=apply_changes(before, news))
+        base = self.sources["flat_obs"]
+        former = apply_changes(base, known).join(news, "encounter_id", "left_semi")
+        owners = former.select("person_id").union(news.select("person_id"))
+        touched = materialize(cohort_of(owners), "touched")
+        # The source is narrowed to the touched patients first, so only their forms are ever moved.
+        changed = apply_changes(apply_changes(rows_of(base, touched), known), news)
+        after = self.sources.replace(flat_obs=materialize(rows_of(changed, touched), "histories"))
         rebuilt = self.table.stage(report_rows(after, self.profile, self.as_of, cohort=touched))
         self.warehouse.replace_patients(self.profile, touched, [rebuilt], change_id)
 

@@ -68,9 +68,9 @@ def test_a_very_long_note_is_read_whole(spark):
 
 def test_predicates_are_false_rather_than_null(spark):
     tests = F.struct(
-        packed.has_answer(
-            7484, 1115
-        ), packed.has_answer_prefix(7484, 1115), packed.has_concept(7484)
+        packed.has_answer(7484, 1115),
+        packed.has_answer_prefix(7484, 1115),
+        packed.has_concept(7484),
     )
     wanted = {
         "!!7484=1115!!": (True, True, True),

@@ -25,12 +25,17 @@ def nodes(capsys):
     return explained
 
 
-def test_packed_forms_cross_one_shuffle_on_their_way_into_the_report(at_scale, awkward, nodes):
-    sources = Sources(at_scale, awkward)
-    rows = report_rows(sources, CURRENT, RUN_DATE, cohort=sources["sync_queue"])
+@pytest.mark.parametrize("has_cohort", [True, False])
+@pytest.mark.parametrize("has_heavy_key", [True, False])
+def test_packed_forms_are_shuffled_by_person_only_once(
+    at_scale, awkward, clinic, nodes, has_heavy_key, has_cohort
+):
+    sources = Sources(at_scale, awkward if has_heavy_key else clinic.save())
+    cohort = sources["sync_queue"] if has_cohort else None
+    rows = report_rows(sources, CURRENT, RUN_DATE, cohort=cohort)
     by_person = [node for node in nodes(rows, "Exchange") if "hashpartitioning(person_id" in node]
     [wide] = [node for node in by_person if "obs#" in node]
-    assert skew.SLICE in wide.split("hashpartitioning")[1]
+    assert (skew.SLICE in wide.split("hashpartitioning")[1]) == has_heavy_key
 
 
 def test_indicators_shuffle_facts_rather_than_forms(at_scale, awkward, nodes):

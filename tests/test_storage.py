@@ -58,6 +58,9 @@ def test_piled_up_merges_are_compacted(spark, table, monkeypatch):
         table.merge(rows(spark, (1, version), (ord(version), version)))
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 1
     assert sorted_rows(table.read()) == [(1, "c"), (97, "a"), (98, "b"), (99, "c")]
+    unused = table.unused_folders()
+    assert len(unused) == 3
+    assert not any(folder in path for folder in unused for path in table.read().inputFiles())
 
 
 def test_rows_of_another_type_are_refused(spark, table):
