@@ -2,7 +2,7 @@
 
 YES_NO = {1065: 1, 1066: 0}
 NEGATIVE_POSITIVE = (664, 703)
-NEGATIVE_POSITIVE_UNKNOWN = (*NEGATIVE_POSITIVE, 1067)
+NEGATIVE_POSITIVE_UNKNOWN = (664, 703, 1067)
 
 MENSTRUATING_OR_MENOPAUSAL = (5989, 6496)
 REASONS_NOT_PREGNANT = (9729, 9730, 9731, 9732)
@@ -12,8 +12,7 @@ VAGINA_IMPRESSIONS = (1115, 1447, 9181)
 VULVA_IMPRESSIONS = (1115, 1447, 9177)
 
 # Normal, then cervical intraepithelial neoplasia of grade 1 to 3, then carcinoma.
-CIN_GRADES = (1115, 7424, 7425, 7216)
-CIN_GRADES_OR_CARCINOMA = (*CIN_GRADES, 7421)
+CIN_GRADES_OR_CARCINOMA = (1115, 7424, 7425, 7216, 7421)
 
 # Normal, ASCUS, AGUS, LSIL, HSIL, squamous cell carcinoma, adenocarcinoma.
 PAP_HISTORY = (1115, 7417, 7418, 7419, 7420, 7421, 7422)
@@ -25,13 +24,15 @@ BIOPSY_OR_LEEP = (10202, 7147)
 SUPERFICIAL_OR_DEEP = (8266, 8267)
 STAGES = (9852, 9856, 9860, 9864)
 
-# Histology by sampled site. Each site lists its own findings around those that all sites share,
-# which run from squamous metaplasia to carcinoma.
-SHARED_HISTOLOGY = (8282, 9620, 8276, 9617, 9621, 7421, 7422)
-CERVIX_HISTOLOGY = (*CIN_GRADES, 1447, 149, *SHARED_HISTOLOGY, 9618)
-VAGINA_HISTOLOGY = (1115, 7492, 7491, 7435, 6537, 1447, *SHARED_HISTOLOGY, 9618)
-VULVA_HISTOLOGY = (1115, 7489, 7488, 7483, 9618, 1447, *SHARED_HISTOLOGY)
-CURETTAGE_HISTOLOGY = (*CIN_GRADES, 149, *SHARED_HISTOLOGY, 9618)
+# Histology findings by sampled site, each starting with normal.
+CERVIX_HISTOLOGY = (
+    1115, 7424, 7425, 7216, 1447, 149, 8282, 9620, 8276, 9617, 9621, 7421, 7422, 9618,
+)
+VAGINA_HISTOLOGY = (
+    1115, 7492, 7491, 7435, 6537, 1447, 8282, 9620, 8276, 9617, 9621, 7421, 7422, 9618,
+)
+VULVA_HISTOLOGY = (1115, 7489, 7488, 7483, 9618, 1447, 8282, 9620, 8276, 9617, 9621, 7421, 7422)
+CURETTAGE_HISTOLOGY = (1115, 7424, 7425, 7216, 149, 8282, 9620, 8276, 9617, 9621, 7421, 7422, 9618)
 ENDOMETRIUM_HISTOLOGY = (1115, 8276, 9617, 9621, 9618, 7421, 8282, 9620, 7422)
 
 # Plans after a biopsy. Follow-up in three months and in three to six months share code 2.

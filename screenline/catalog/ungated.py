@@ -14,10 +14,6 @@ coded = partial(fields.coded, sql_type="int")
 # Five dates were never given a concept of their own and stay null in practice.
 _PLACEHOLDER = "000"
 
-# The two longest answer lists of this revision, in order of priority.
-_PROCEDURES = "1107 6511 7466 7147 9724 6510 885 7478 7553 1907 441 2062 7648 9434 5275 6220 5622"
-_PLANS = "9725 9178 7497 7383 7499 7496 7498 7465 7466 1496 1107 6102 7478 6511 5276 10200 5622"
-
 _FIELDS = (
     coded("reasons_for_current_visit", 1834, [9651, 1154, 1246, 5622]),
     coded("cur_visit_type", 1839, [1838, 1837, 1246, 7850, 9569]),
@@ -39,9 +35,15 @@ _FIELDS = (
     coded("visual_impression_cervix", 7484, [1115, 7507, 7508, 7424, 7425, 7216, 6537, 7421, 5622]),
     coded("visual_impression_vagina", 7490, [1115, 1447, 9181, 1116, 9177, 7492, 7491, 7435, 5622]),
     coded("visual_impression_vulva", 7490, [1115, 1447, 9177, 1116, 7489, 7488, 7483, 5622]),
-    coded("via_procedure_done", 7479, [int(answer) for answer in _PROCEDURES.split()]),
+    coded("via_procedure_done", 7479, [
+        1107, 6511, 7466, 7147, 9724, 6510, 885, 7478, 7553, 1907, 441, 2062, 7648, 9434, 5275,
+        6220, 5622,
+    ]),
     first("other_via_procedure_done", 1915, TEXT),
-    coded("via_management_plan", 7500, [int(answer) for answer in _PLANS.split()]),
+    coded("via_management_plan", 7500, [
+        9725, 9178, 7497, 7383, 7499, 7496, 7498, 7465, 7466, 1496, 1107, 6102, 7478, 6511, 5276,
+        10200, 5622,
+    ]),
     first("other_via_management_plan", 1915, TEXT),
     first("via_assessment_notes", 7222, TEXT),
     first("via_rtc_date", 5096, TIME),

@@ -15,7 +15,7 @@ from screenline.programme import SCREENING
 from screenline.sources import Sources
 from screenline.storage import materialize
 
-# The screening form's questions whose answer lists clinics have extended before.
+# The screening form's questions that are checked for answers the catalog lacks.
 WATCHED_CONCEPTS = (1839, 1834, 6709, 9434, 7484, 7490, 7423, 7479, 10380, 7500)
 
 

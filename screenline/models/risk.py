@@ -57,7 +57,7 @@ def abnormal_via_model(
     """The risk of an abnormal VIA result, from what is known before the examination.
 
     Returns each screening with a result from ``score_from`` on, with its true result beside the
-    risk. The model sees only earlier screenings and is saved in ``model_dir``.
+    risk. The model sees only earlier screenings and is saved to a new ``model_dir``.
     """
     rows = screenings(
         Sources(spark, data_dir),
@@ -84,7 +84,8 @@ def missed_return_model(
     """The risk that a patient is not back within 90 days of their first screening's return date.
 
     Returns each first screening from ``score_from`` on whose outcome is known by ``as_of``, with
-    that outcome beside the risk. The model sees only earlier ones and is saved in ``model_dir``.
+    that outcome beside the risk. The model sees only earlier ones and is saved to a new
+    ``model_dir``.
     """
     rows = reportable(
         Sources(spark, data_dir),

@@ -27,7 +27,7 @@ HEADER_TYPES = {
     "age": "int",
 }
 
-# Stored neighbour columns carry the programme's name, as other programmes' tables have them too.
+# In the stored table, the neighbour columns carry the programme's name.
 NEIGHBOUR_SUFFIX = "_cervical_cancer_screening"
 
 

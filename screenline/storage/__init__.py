@@ -1,6 +1,6 @@
 """Where results live: Parquet tables that change atomically, and scratch space for jobs."""
 
 from screenline.storage.scratch import materialize, scratch_folder
-from screenline.storage.table import StoredTable, empty_frame
+from screenline.storage.table import StoredTable
 
-__all__ = ["StoredTable", "empty_frame", "materialize", "scratch_folder"]
+__all__ = ["StoredTable", "materialize", "scratch_folder"]

@@ -1,13 +1,14 @@
 """A Parquet table that readers only ever see complete.
 
 Plain Parquet has no ``MERGE``, and overwriting a folder exposes half-written data. Here Spark
-writes every change to a new folder, and a manifest then names the folders that make up the table.
-A merge stores only its own rows and the keys it deletes, so a refresh writes in proportion to what
-changed; readers drop superseded rows with one anti join on the key.
+writes every change to a new folder, a *part*, and a manifest then names the parts that make up the
+table. A merge adds a *layer* of only its own rows and the keys it deletes, so a refresh writes in
+proportion to what changed; readers drop superseded rows with an anti join on the key.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,16 @@ from pyspark.sql.types import StructType
 
 from screenline.storage.files import Manifest, names_in
 
-MAX_LAYERS = 12
+LAYERS_PER_FOLD = 6
 REMEMBERED_CHANGES = 256
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-    return spark.range(0).selectExpr(*nulls).where("false")
+class Layer(NamedTuple):
+    """The parts with a layer's rows and deleted keys, and how many merges it stands for."""
+
+    rows: Sequence[str]
+    deleted: Sequence[str] = ()
+    merges: int = 0
 
 
 class StoredTable:
@@ -47,43 +50,29 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current version; no rows if the table does not exist yet."""
-        layers = self._manifest().content.get("layers", [])
-        if len(layers) <= 1 or not self.key:
-            return self.read_staged(*(part for layer in layers for part in layer["rows"]))
-        key_schema = StructType([self.schema[name] for name in self.key])
-        rows, superseding = [], []
-        for number, layer in enumerate(layers):
-            rows.append(self.read_staged(*layer["rows"]).withColumn("_layer", F.lit(number)))
-            if number > 0:
-                keys = self._scan(layer["rows"] + layer["deleted"], key_schema)
-                superseding.append(keys.withColumn("_layer", F.lit(number)))
-        stored = reduce(DataFrame.union, rows).alias("stored")
-        later = reduce(DataFrame.union, superseding).alias("later")
-        same_key = " AND ".join(f"stored.{name} = later.{name}" for name in self.key)
-        superseded = F.expr(f"{same_key} AND stored._layer < later._layer")
-        return stored.join(later, superseded, "left_anti").drop("_layer")
+        return self._combine(_layers(self._manifest()))
 
     def stage(self, rows: DataFrame) -> str:
-        """Write rows where readers do not see them. Returns the name to :meth:`commit` them by."""
+        """Write rows where readers do not see them. Returns the part to :meth:`commit`."""
         return self._write(rows, self.schema.names)
 
     def read_staged(self, *parts: str) -> DataFrame:
         """Rows written by :meth:`stage`, committed or not."""
-        return self._scan(parts, self.schema)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make these rows the whole table. They may be derived from its current version."""
-        manifest = self._manifest()
-        manifest.update(layers=[{"rows": [self.stage(rows)], "deleted": []}])
+        return self._scan(parts, self.schema.names)
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with these rows, unless it exists."""
         if not self.exists():
             self.overwrite(rows)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make these rows the whole table. They may be derived from its current version."""
+        manifest = self._manifest()
+        manifest.update(layers=[Layer([self.stage(rows)])])
+
     def reset_to(self, parts: Sequence[str]) -> None:
         """Make staged rows the whole table."""
-        self._manifest().update(layers=[{"rows": list(parts), "deleted": []}])
+        self._manifest().update(layers=[Layer(parts)])
 
     def clear(self) -> None:
         """Publish an empty version."""
@@ -105,51 +94,83 @@ class StoredTable:
         tell whether it got that far before it stopped may simply commit again.
         """
         manifest = self._manifest()
-        applied = manifest.content.get("applied", [])
+        layers, applied = _layers(manifest), manifest.content.get("applied", [])
         if change_id in applied:
             return
         if change_id is not None:
             applied = [*applied, change_id][-REMEMBERED_CHANGES:]
-        layers = manifest.content.get("layers", [])
         tombstones = [self._write(deleted, self.key)] if layers and deleted is not None else []
-        layers = [*layers, {"rows": list(parts), "deleted": tombstones}]
+        layers = self._fold([*layers, Layer(parts, tombstones, merges=1)])
         manifest.update(layers=layers, applied=applied)
-        if len(layers) > MAX_LAYERS:
-            self.compact()
 
     def has_applied(self, change_id: str | None) -> bool:
         """Whether a recent commit had this ``change_id``."""
         return change_id is not None and change_id in self._manifest().content.get("applied", [])
 
     def compact(self) -> None:
-        """Fold all merges into one set of files, so that readers need no join."""
+        """Rewrite the whole table as one layer, so that readers need no join."""
         self.overwrite(self.read())
 
     def unused_folders(self) -> list[str]:
-        """The folders outside the current version: older versions, and staged or abandoned writes.
+        """The parts outside the current version: older versions, and staged or abandoned writes.
 
         They can be removed once no job is running or waiting to resume, which this cannot know.
         """
-        layers = self._manifest().content.get("layers", [])
-        used = {part for layer in layers for part in layer["rows"] + layer["deleted"]}
-        parts = f"{self.folder}/parts"
+        layers, parts = _layers(self._manifest()), f"{self.folder}/parts"
+        used = {part for layer in layers for part in (*layer.rows, *layer.deleted)}
         return [f"{parts}/{name}" for name in names_in(self.spark, parts) if name not in used]
 
+    def _combine(self, layers: Sequence[Layer]) -> DataFrame:
+        """The rows of some layers that no later one among them replaces or deletes."""
+        if len(layers) <= 1 or not self.key:
+            return self.read_staged(*(part for layer in layers for part in layer.rows))
+        rows, superseding = [], []
+        for number, layer in enumerate(layers):
+            rows.append(self.read_staged(*layer.rows).withColumn("_layer", F.lit(number)))
+            if number > 0:
+                keys = self._scan([*layer.rows, *layer.deleted], self.key)
+                superseding.append(keys.withColumn("_layer", F.lit(number)))
+        stored = reduce(DataFrame.union, rows).alias("stored")
+        later = reduce(DataFrame.union, superseding).alias("later")
+        same_key = " AND ".join(f"stored.{name} = later.{name}" for name in self.key)
+        superseded = F.expr(f"{same_key} AND stored._layer < later._layer")
+        return stored.join(later, superseded, "left_anti").drop("_layer")
+
+    def _fold(self, layers: list[Layer]) -> list[Layer]:
+        """Fold the newest layers into one whenever enough of them stand for equally many merges.
+
+        So a stream of small merges keeps few layers, yet never rewrites the table beneath them.
+        """
+        older, newest = layers[:-LAYERS_PER_FOLD], layers[-LAYERS_PER_FOLD:]
+        if len(newest) < LAYERS_PER_FOLD or len({layer.merges for layer in newest}) > 1:
+            return layers
+        deleted = [part for layer in newest for part in layer.deleted]
+        tombstones = [self._write(self._scan(deleted, self.key), self.key)] if deleted else []
+        merges = sum(layer.merges for layer in newest)
+        return self._fold([*older, Layer([self.stage(self._combine(newest))], tombstones, merges)])
+
     def _manifest(self) -> Manifest:
         return Manifest.latest(self.spark, f"{self.folder}/versions")
 
-    def _write(self, rows: DataFrame, columns: Sequence[str]) -> str:
-        part = uuid4().hex
-        if rows.columns != list(columns):
+    def _write(self, rows: DataFrame, columns: list[str]) -> str:
+        if rows.columns != columns:
             rows = rows.selectExpr(*columns)
         mistyped = [f.name for f in rows.schema if f.dataType != self.schema[f.name].dataType]
         if mistyped:
             raise TypeError(f"{self.folder} holds {', '.join(mistyped)} with another type")
+        part = uuid4().hex
         rows.write.parquet(f"{self.folder}/parts/{part}")
         return part
 
-    def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        if not parts:
-            return empty_frame(self.spark, schema)
-        paths = [f"{self.folder}/parts/{part}" for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _scan(self, parts: Sequence[str], columns: list[str]) -> DataFrame:
+        schema = StructType([self.schema[name] for name in columns])
+        if parts:
+            paths = [f"{self.folder}/parts/{part}" for part in parts]
+            return self.spark.read.schema(schema).parquet(*paths)
+        # Unlike a DataFrame made from an empty list, the optimizer knows that this has no rows.
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+        return self.spark.range(0).selectExpr(*nulls).where("false")
+
+
+def _layers(manifest: Manifest) -> list[Layer]:
+    return [Layer(*stored) for stored in manifest.content.get("layers", [])]

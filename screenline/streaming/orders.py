@@ -9,6 +9,7 @@ from screenline.functions import packed
 from screenline.functions.calendar import wall_clock
 from screenline.operators.asof import asof_join
 from screenline.operators.cohorts import cohort_of, rows_of
+from screenline.storage import materialize
 from screenline.streaming.base import StreamJob
 
 RESULT_WINDOW = timedelta(hours=1440)
@@ -59,7 +60,7 @@ class OrderMatches(StreamJob):
         arrived, is_new = entries.read_staged(part), F.col("arrived_in") == change_id
         oldest = arrived.agg(F.min("entered_at")).first()[0]
         in_reach = is_new | (F.col("entered_at") >= wall_clock(oldest) - F.lit(RESULT_WINDOW))
-        affected = rows_of(entries.read().where(in_reach), cohort_of(arrived))
+        affected = materialize(rows_of(entries.read().where(in_reach), cohort_of(arrived)), "tests")
         matched = asof_join(
             affected.where("NOT is_result"),
             affected.where("is_result"),

@@ -1,5 +1,6 @@
 """Stored tables change atomically, and scratch space is shared storage."""
 
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -52,15 +53,32 @@ def test_a_replayed_change_does_not_undo_a_later_one(spark, table):
     assert sorted_rows(table.read()) == [(1, "second")]
 
 
-def test_piled_up_merges_are_compacted(spark, table, monkeypatch):
-    monkeypatch.setattr(stored_tables, "MAX_LAYERS", 2)
-    for version in "abc":
-        table.merge(rows(spark, (1, version), (ord(version), version)))
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 1
-    assert sorted_rows(table.read()) == [(1, "c"), (97, "a"), (98, "b"), (99, "c")]
-    unused = table.unused_folders()
-    assert len(unused) == 3
-    assert not any(folder in path for folder in unused for path in table.read().inputFiles())
+def folders(table):
+    return {path.rsplit("/", 1)[0] for path in table.read().inputFiles()}
+
+
+def test_many_merges_are_folded_without_rewriting_the_table_beneath(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_tables, "LAYERS_PER_FOLD", 2)
+    rng, model = random.Random(1), dict.fromkeys(range(8), "base")
+    table.overwrite(rows(spark, *model.items()))
+    base = folders(table)
+    for version in "abcdefgh":
+        gone, written = rng.sample(range(10), 2), dict.fromkeys(rng.sample(range(10), 2), version)
+        table.merge(rows(spark, *written.items()), deleted=rows(spark, *((it, "") for it in gone)))
+        model = {key: text for key, text in model.items() if key not in gone} | written
+        assert sorted_rows(table.read()) == sorted(model.items())
+    # The base, and one layer's rows and deleted keys.
+    assert len(folders(table)) == 3 and base < folders(table)
+
+
+def test_compacting_leaves_one_folder_in_use(spark, table):
+    table.overwrite(rows(spark, (1, "a"), (2, "b")))
+    table.merge(rows(spark, (3, "c")), deleted=rows(spark, (1, "")))
+    assert table.unused_folders() == []
+    table.compact()
+    [in_use] = folders(table)
+    assert sorted_rows(table.read()) == [(2, "b"), (3, "c")]
+    assert [in_use.endswith(folder) for folder in table.unused_folders()] == [False] * 3
 
 
 def test_rows_of_another_type_are_refused(spark, table):
