@@ -9,11 +9,9 @@ from screenline.functions import packed
 from screenline.functions.aggregates import total
 from screenline.operators.decode import decode_fields
 from screenline.operators.encounters import HEADER, encounters_on, only_reportable
-from screenline.operators.observations import values_by_concept
 from screenline.operators.skew import spread_if_small
 from screenline.programme import SCREENING
 from screenline.sources import Sources
-from screenline.storage import materialize
 
 # The screening form's questions that are checked for answers the catalog lacks.
 WATCHED_CONCEPTS = (1839, 1834, 6709, 9434, 7484, 7490, 7423, 7479, 10380, 7500)
@@ -33,19 +31,20 @@ def unmapped_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     any_known = "|".join(f"{concept}={answer}" for concept, answer in known)
     well_known = F.lit([packed.token(concept, answer) for concept, answer in known])
     unusual = F.array_except(packed.tokens("obs", WATCHED_CONCEPTS), well_known)
-    given = F.explode(F.array_distinct(F.transform(unusual, packed.parsed)))
-    spelled, day = F.concat_ws("=", "concept", "value"), F.to_date("encounter_datetime")
+    given = F.explode(F.array_distinct(F.transform(unusual, packed.unwrapped)))
+    answer, day = F.col("answer"), F.to_date("encounter_datetime")
     return (
         spread_if_small(encounters_on(Sources(spark, data_dir), SCREENING))
-        .select("encounter_datetime", given.alias("given"))
-        .groupBy("given.concept", "given.value")
+        .select("encounter_datetime", given.alias("answer"))
+        .where(~answer.rlike(rf"\A(?:{any_known})\z"))
+        .withColumns(packed.halves("answer"))
+        .groupBy("concept", "value")
         .agg(
             F.count("*").alias("encounters"),
             F.min(day).alias("first_seen"),
             F.max(day).alias("last_seen"),
+            F.max(answer.rlike(rf"\A(?:{any_known})")).alias("extends_known"),
         )
-        .where(~spelled.rlike(rf"\A(?:{any_known})\z"))
-        .withColumn("extends_known", spelled.rlike(rf"\A(?:{any_known})"))
     )
 
 
@@ -77,22 +76,27 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def concept_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which concepts each type of form uses, how often they repeat, and their commonest value."""
     encounters = Sources(spark, data_dir)["flat_obs"]
-    # A concept's first value on a form stands for the form, and its second for a form that repeats
-    # it. Both counts therefore add up like any other, and no encounter id needs to be shuffled.
+    # Sorting a form's tokens brings each concept's together. The first then stands for the form,
+    # and the second for a form that repeats the concept, so both counts add up like any other and
+    # no encounter id needs to be shuffled.
+    follows = "startswith(get(sorted, place - {}), substring_index(token, '=', 1) || '=') IS TRUE"
     per_value = (
-        values_by_concept(spread_if_small(encounters), "encounter_type")
-        .selectExpr("encounter_type", "concept", "posexplode(values) AS (nth, value)")
-        .groupBy("encounter_type", "concept", "value")
+        spread_if_small(encounters)
+        .select("encounter_type", F.sort_array(packed.tokens()).alias("sorted"))
+        .select("*", F.posexplode_outer("sorted").alias("place", "token"))
+        .where("token IS NOT NULL")
+        .groupBy("encounter_type", packed.unwrapped("token").alias("answer"))
         .agg(
             F.expr("count(*) AS n"),
-            F.expr("count_if(nth = 0) AS firsts"),
-            F.expr("count_if(nth = 1) AS seconds"),
+            F.expr(f"count_if({follows.format(1)}) AS after_first"),
+            F.expr(f"count_if({follows.format(2)}) AS after_second"),
         )
+        .withColumns(packed.halves("answer"))
     )
     per_concept = per_value.groupBy("encounter_type", "concept").agg(
         F.expr("sum(n) AS tokens"),
-        F.expr("sum(firsts) AS encounters"),
-        F.expr("sum(seconds) AS repeating_encounters"),
+        F.expr("sum(n - after_first) AS encounters"),
+        F.expr("sum(after_first - after_second) AS repeating_encounters"),
         F.expr("count(*) AS distinct_values"),
         F.expr("min(struct(-n, value)).value AS top_value"),
     )
@@ -113,18 +117,21 @@ def frequent_answers(spark: SparkSession, data_dir: str, *, one_in: int = 1000)
     """The concept and value pairs that make up at least one in ``one_in`` of all observations.
 
     The estimates are in fact exact. Coded answers and dates collapse to a few thousand rows in each
-    task, so a sketch would save little, and only distinct token texts are ever parsed.
+    task before the shuffle, so a sketch would save little. Pieces are counted as they stand, and
+    only the distinct ones are parsed.
     """
-    texts = Sources(spark, data_dir)["flat_obs"].select(F.explode(packed.pieces()).alias("text"))
-    is_token = F.col("text").rlike(packed.TOKEN_HEAD)
-    counts = materialize(
-        texts.groupBy("text")
-        .agg(F.when(is_token, F.count("*")).alias("n"))
-        .where("n IS NOT NULL")
-        .groupBy(packed.concept_of("text").alias("concept"), packed.value_of("text").alias("value"))
-        .agg(F.sum("n").alias("tokens_estimate")),
-        "answer-counts",
+    counts = (
+        Sources(spark, data_dir)["flat_obs"]
+        .select(F.explode(packed.pieces()).alias("piece"))
+        .groupBy("piece")
+        .count()
+        .groupBy(packed.unwrapped("piece").alias("answer"))
+        .agg(total("count", F.col("piece").rlike(packed.TOKEN_HEAD)).alias("tokens_estimate"))
+        .where("tokens_estimate > 0")
+    )
+    all_tokens = counts.agg(F.sum("tokens_estimate")).scalar()
+    return (
+        counts.withColumns(packed.halves("answer") | {"total_tokens": all_tokens})
+        .where(F.col("tokens_estimate") * one_in >= F.col("total_tokens"))
+        .select("concept", "value", "tokens_estimate", "total_tokens")
     )
-    tokens = counts.agg(total("tokens_estimate")).first()[0]
-    frequent = counts.where(F.col("tokens_estimate") * one_in >= tokens)
-    return frequent.withColumn("total_tokens", F.lit(tokens).cast("bigint"))

@@ -39,12 +39,11 @@ def distinct_items(listed: Column | str) -> Column:
 
 
 def tokens(packed: str = "obs", concepts: Iterable[Concept] | None = None) -> Column:
-    """The text of each token in source order, optionally only those of some concepts.
-
-    This equals filtering :func:`pieces`, but skips from separator to separator without copying
-    the unwanted ones. A piece that starts with ``##`` is stepped over, because its start and the
-    separator before it would otherwise read as one more separator.
-    """
+    """The text of each token in source order, optionally only those of some concepts."""
+    if concepts is None:
+        return F.filter(pieces(packed), lambda piece: piece.rlike(TOKEN_HEAD))
+    # Skipping from separator to separator avoids copying the unwanted pieces. One that starts with
+    # "##" is stepped over, or its start and the separator before it would read as a separator too.
     pattern = f" ## (?:##|(!!{_any_of(concepts)}=(?:[^ ]++| (?!## ))*+))"
     found = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), packed), F.lit(pattern), 1)
     return F.array_remove(found, "")
@@ -60,9 +59,17 @@ def value_of(token_text: Column | str) -> Column:
     return _value_from(token_text, F.instr(token_text, "=") + 1)
 
 
-def parsed(token_text: Column | str) -> Column:
-    """A token as a struct of its ``concept`` and ``value``."""
-    return F.struct(concept_of(token_text).alias("concept"), value_of(token_text).alias("value"))
+def unwrapped(token_text: Column | str) -> Column:
+    """A token as ``concept=value``: one cheap key for grouping by both."""
+    return F.replace(token_text, F.lit(BOUNDARY))
+
+
+def halves(answer: str) -> dict[str, Column]:
+    """The ``concept`` and ``value`` of an :func:`unwrapped` token."""
+    return {
+        "concept": F.substring_index(answer, "=", 1),
+        "value": F.substr(answer, F.instr(answer, "=") + 1),
+    }
 
 
 def first_value(concept: Concept, packed: str = "obs", *, among: str | None = None) -> Column:

@@ -4,7 +4,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenline import concepts
@@ -27,11 +27,7 @@ def frequent_finding_sets(
     spark: SparkSession, data_dir: str, *, min_support: Fraction = Fraction(2, 100)
 ) -> DataFrame:
     """Every set of findings that is present on at least ``min_support`` of abnormal screenings."""
-
-    def finding(token: Column) -> Column:
-        return F.concat_ws("=", packed.concept_of(token), packed.value_of(token))
-
-    noted = F.transform(packed.tokens("obs", FINDING_CONCEPTS), finding)
+    noted = F.transform(packed.tokens("obs", FINDING_CONCEPTS), packed.unwrapped)
     findings = F.filter(noted, lambda item: item.rlike(rf"\A[0-9]+=(?!{NORMAL}\z)[0-9]+\z"))
     rows = screenings(
         Sources(spark, data_dir), clinical.via_result(), F.array_distinct(findings).alias("items")
