@@ -10,7 +10,7 @@ from datetime import date
 
 from screenline.catalog import PROFILES
 from screenline.jobs import batch_jobs
-from screenline.plans.refresh import MODES, enqueue, rebuild_all, refresh
+from screenline.plans.refresh import MODES, enqueue, queue_drifted, rebuild_all, refresh
 from screenline.plans.warehouse import Warehouse
 from screenline.session import open_session
 from screenline.sources import Sources
@@ -56,6 +56,14 @@ def _enqueue(args: argparse.Namespace) -> None:
     enqueue(Warehouse.at(spark, args.warehouse), PROFILES[args.profile], persons)
 
 
+def _audit(args: argparse.Namespace) -> None:
+    """Count the rows that syncs have left wrong, and queue their patients for the next build."""
+    spark = open_session()
+    sources, warehouse = Sources(spark, args.input), Warehouse.at(spark, args.warehouse)
+    wrong = queue_drifted(sources, warehouse, PROFILES[args.profile], args.run_date)
+    print(json.dumps(dict(wrong.groupBy("drift").count().collect())))
+
+
 def _export(args: argparse.Namespace) -> None:
     """Write a report table as plain Parquet, partitioned by year, for other tools to read."""
     Warehouse.at(open_session(), args.warehouse).export(PROFILES[args.profile], args.output)
@@ -129,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--cycle-size", type=int, help="persons a build stages at a time")
 
     command("enqueue", _enqueue, "--warehouse", "--profile").add_argument("persons")
+    command("audit", _audit, "--input", "--warehouse", "--profile", "--run-date")
     command("export", _export, "--warehouse", "--profile", "--output")
     command("compact", _compact, "--warehouse", "--profile")
 

@@ -10,7 +10,7 @@ from screenline.functions import packed
 from screenline.operators.decode import decode_fields
 from screenline.operators.encounters import encounters_on
 from screenline.programme import DYSPLASIA, PATHOLOGY, SCREENING
-from screenline.sources import Sources
+from screenline.sources import Input, Sources, open_sources
 
 SCREENING_RESULTS = (
     "reasons_for_current_visit",
@@ -46,17 +46,17 @@ PATHOLOGY_SITES = {
 }
 
 
-def decode_screening_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_screening_results(spark: SparkSession, data: Input) -> DataFrame:
     """The results, treatment and plan of every screening form."""
-    return _decode(Sources(spark, data_dir), SCREENING, SCREENING_RESULTS)
+    return _decode(open_sources(spark, data), SCREENING, SCREENING_RESULTS)
 
 
-def decode_colposcopy(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_colposcopy(spark: SparkSession, data: Input) -> DataFrame:
     """The history and colposcopy findings of every dysplasia form."""
-    return _decode(Sources(spark, data_dir), DYSPLASIA, COLPOSCOPY)
+    return _decode(open_sources(spark, data), DYSPLASIA, COLPOSCOPY)
 
 
-def decode_pathology_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_pathology_sites(spark: SparkSession, data: Input) -> DataFrame:
     """One row per sampled site of every pathology form, with its report code and answer id.
 
     Codes differ between sites for the same finding, so compare sites by ``answer_id``.
@@ -70,7 +70,7 @@ def decode_pathology_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
     results = F.array(*(result(site, name) for site, name in PATHOLOGY_SITES.items()))
     return (
-        encounters_on(Sources(spark, data_dir), PATHOLOGY)
+        encounters_on(open_sources(spark, data), PATHOLOGY)
         .select("encounter_id", "person_id", F.inline(results))
         .where("answer_id IS NOT NULL")
         .selectExpr("encounter_id", "site", "person_id", "answer_id", "codes[answer_id] AS code")

@@ -10,7 +10,7 @@ from screenline.operators.encounters import encounters_on
 from screenline.operators.observations import observations, values_by_concept
 from screenline.operators.skew import spread_if_small
 from screenline.plans.warehouse import Warehouse
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 
 QUOTED_RESULTS = (
     concepts.PRIOR_VIA_RESULT,
@@ -23,18 +23,18 @@ COUNTS = (concepts.PREGNANCIES, concepts.BIRTHS, concepts.VIRAL_LOAD)
 
 
 def unpack_observations(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data: Input, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store and return the long observation table: one row per token of every encounter."""
-    encounters = spread_if_small(Sources(spark, data_dir)["flat_obs"])
+    encounters = spread_if_small(open_sources(spark, data)["flat_obs"])
     long_form = observations(encounters, "encounter_id", "person_id")
     ordered = long_form.select("encounter_id", "pos", "person_id", "concept", "value")
     return Warehouse.at(spark, output_dir).publish("observations", ordered)
 
 
-def extract_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_all(spark: SparkSession, data: Input) -> DataFrame:
     """The first value and all values of every concept on each clinical encounter."""
-    encounters = spread_if_small(encounters_on(Sources(spark, data_dir)))
+    encounters = spread_if_small(encounters_on(open_sources(spark, data)))
     return values_by_concept(encounters, "encounter_id").select(
         "encounter_id",
         "concept",
@@ -44,7 +44,7 @@ def extract_all(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def extract_obs_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_obs_time(spark: SparkSession, data: Input) -> DataFrame:
     """When each earlier result that a form quotes was observed, and its age at the encounter."""
 
     def quoted(concept: int) -> Column:
@@ -54,7 +54,7 @@ def extract_obs_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
     results = F.inline(F.array(*map(quoted, QUOTED_RESULTS)))
     return (
-        encounters_on(Sources(spark, data_dir))
+        encounters_on(open_sources(spark, data))
         .select("encounter_id", "encounter_datetime", results)
         .where("concept IS NOT NULL")
         .withColumn("days_old", F.datediff("encounter_datetime", "obs_time"))
@@ -62,12 +62,12 @@ def extract_obs_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def extract_unsigned(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_unsigned(spark: SparkSession, data: Input) -> DataFrame:
     """Counts and viral loads read leniently and strictly, as the revisions differ in doing.
 
     The first revision keeps the leading digits, so ``1,200`` is 1; later ones reject such text.
     """
-    encounters = spread_if_small(Sources(spark, data_dir)["flat_obs"])
+    encounters = spread_if_small(open_sources(spark, data)["flat_obs"])
     return (
         values_by_concept(encounters, "encounter_id", concepts=COUNTS)
         .where(F.exists("values", lambda value: value.rlike(LEADING_DIGITS)))

@@ -15,7 +15,7 @@ from screenline.operators.encounters import encounters_on, reportable
 from screenline.plans.tables import store_report
 from screenline.plans.warehouse import Warehouse
 from screenline.programme import DYSPLASIA, RUN_DATE, SCREENING
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 
 # Questions that both revisions code, but differently: the by_form field and the current one.
 RECODED_QUESTIONS = {
@@ -28,10 +28,10 @@ NOT_CODED = -1
 
 
 def corrected_field_changes(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession, data: Input, *, output_dir: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:
     """Store the corrected twin of the current report table and list every value that it changes."""
-    sources, corrected = Sources(spark, data_dir), profile_named("current_corrected")
+    sources, corrected = open_sources(spark, data), profile_named("current_corrected")
     stored = store_report(sources, Warehouse.at(spark, output_dir), corrected, as_of)
     faulty = [field for field in CURRENT.fields if field not in corrected.fields]
     as_before = [replace(field, name=f"old_{field.name}") for field in faulty]
@@ -48,7 +48,7 @@ def corrected_field_changes(
     )
 
 
-def revision_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def revision_comparison(spark: SparkSession, data: Input) -> DataFrame:
     """Cross-tabulate the codes that two revisions give the same encounters; -1 means no code."""
 
     def code(field: CodedField) -> Column:
@@ -64,7 +64,7 @@ def revision_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     asked = F.array(*(comparison(name, *fields) for name, fields in RECODED_QUESTIONS.items()))
     return (
-        reportable(Sources(spark, data_dir), asked.alias("asked"), forms=[SCREENING, DYSPLASIA])
+        reportable(open_sources(spark, data), asked.alias("asked"), forms=[SCREENING, DYSPLASIA])
         .select(F.inline("asked"))
         .where("question IS NOT NULL")
         .groupBy("question", "by_form_code", "current_code")

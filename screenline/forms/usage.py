@@ -11,13 +11,13 @@ from screenline.operators.decode import decode_fields
 from screenline.operators.encounters import HEADER, encounters_on, only_reportable
 from screenline.operators.skew import spread_if_small
 from screenline.programme import SCREENING
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 
 # The screening form's questions that are checked for answers the catalog lacks.
 WATCHED_CONCEPTS = (1839, 1834, 6709, 9434, 7484, 7490, 7423, 7479, 10380, 7500)
 
 
-def unmapped_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_answers(spark: SparkSession, data: Input) -> DataFrame:
     """Answers in use on the screening form that no rule of the current revision decodes.
 
     ``extends_known`` marks those that a rule matching by prefix would mistake for a known one.
@@ -34,7 +34,7 @@ def unmapped_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     given = F.explode(F.array_distinct(F.transform(unusual, packed.unwrapped)))
     answer, day = F.col("answer"), F.to_date("encounter_datetime")
     return (
-        spread_if_small(encounters_on(Sources(spark, data_dir), SCREENING))
+        spread_if_small(encounters_on(open_sources(spark, data), SCREENING))
         .select("encounter_datetime", given.alias("answer"))
         .where(~answer.rlike(rf"\A(?:{any_known})\z"))
         .withColumns(packed.halves("answer"))
@@ -48,9 +48,9 @@ def unmapped_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_completeness(spark: SparkSession, data: Input) -> DataFrame:
     """How often each decoded column of the current report table is filled, by year."""
-    sources, names = Sources(spark, data_dir), tuple(field.name for field in CURRENT.fields)
+    sources, names = open_sources(spark, data), tuple(field.name for field in CURRENT.fields)
     own_forms = tuple(field.forms[0] for field in CURRENT.fields)
     # One small array of flags crosses the joins, rather than the 69 values.
     flags = decode_fields(spread_if_small(encounters_on(sources)), CURRENT.fields).selectExpr(
@@ -73,9 +73,9 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def concept_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def concept_usage(spark: SparkSession, data: Input) -> DataFrame:
     """Which concepts each type of form uses, how often they repeat, and their commonest value."""
-    encounters = Sources(spark, data_dir)["flat_obs"]
+    encounters = open_sources(spark, data)["flat_obs"]
     # Sorting a form's tokens brings each concept's together. The first then stands for the form,
     # and the second for a form that repeats the concept, so both counts add up like any other and
     # no encounter id needs to be shuffled.
@@ -113,7 +113,7 @@ def concept_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def frequent_answers(spark: SparkSession, data_dir: str, *, one_in: int = 1000) -> DataFrame:
+def frequent_answers(spark: SparkSession, data: Input, *, one_in: int = 1000) -> DataFrame:
     """The concept and value pairs that make up at least one in ``one_in`` of all observations.
 
     The estimates are in fact exact. Coded answers and dates collapse to a few thousand rows in each
@@ -121,7 +121,7 @@ def frequent_answers(spark: SparkSession, data_dir: str, *, one_in: int = 1000)
     only the distinct ones are parsed.
     """
     counts = (
-        Sources(spark, data_dir)["flat_obs"]
+        open_sources(spark, data)["flat_obs"]
         .select(F.explode(packed.pieces()).alias("piece"))
         .groupBy("piece")
         .count()

@@ -11,19 +11,19 @@ from screenline.operators.encounters import screenings
 from screenline.operators.monthly import Span, monthly_levels
 from screenline.operators.skew import lookup_join
 from screenline.programme import RUN_DATE
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 from screenline.storage import materialize
 
 
 def rolling_patients_screened(
-    spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE
+    spark: SparkSession, data: Input, *, as_of: date = RUN_DATE
 ) -> DataFrame:
     """Per location and month: patients and VIA positivity over twelve months, patients to date.
 
     Distinct counts do not add up across months. But if each month in which a patient was screened
     counts only until their next such month, or for twelve at most, the spans never overlap and do.
     """
-    rows = screenings(Sources(spark, data_dir), clinical.via_result())
+    rows = screenings(open_sources(spark, data), clinical.via_result())
     own_months = Window.partitionBy("location_id", "person_id").orderBy("month")
     attendances = (
         rows.groupBy("location_id", "person_id", F.trunc("day", "month").alias("month"))
@@ -53,10 +53,10 @@ def rolling_patients_screened(
     )
 
 
-def rescreening_cohorts(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
+def rescreening_cohorts(spark: SparkSession, data: Input, *, as_of: date = RUN_DATE) -> DataFrame:
     """The share of each year's newly screened patients who are screened in each later year."""
     patients = (
-        screenings(Sources(spark, data_dir))
+        screenings(open_sources(spark, data))
         .where(F.year("day") <= as_of.year)
         .groupBy("person_id")
         .agg(F.collect_set(F.year("day")).alias("years"))
@@ -76,7 +76,7 @@ def rescreening_cohorts(spark: SparkSession, data_dir: str, *, as_of: date = RUN
 
 
 def countable_screenings(
-    spark: SparkSession, data_dir: str, *, interval_days: int = 365
+    spark: SparkSession, data: Input, *, interval_days: int = 365
 ) -> DataFrame:
     """Mark the screenings that count toward coverage, so that early repeats never count twice.
 
@@ -89,7 +89,7 @@ def countable_screenings(
     if interval_days < 1:
         raise ValueError("the interval must be at least a day")
     rows = materialize(
-        screenings(Sources(spark, data_dir)).drop("location_id", "encounter_type"), "screenings"
+        screenings(open_sources(spark, data)).drop("location_id", "encounter_type"), "screenings"
     )
 
     def keep_if_due(anchors: Column, opening: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from screenline.operators.encounters import screenings
 from screenline.plans.warehouse import Warehouse
-from screenline.sources import Sources
+from screenline.sources import Input, Sources, open_sources
 
 # 2**14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -27,26 +27,26 @@ def patient_sketches(sources: Sources) -> DataFrame:
 
 
 def approx_patients_screened(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data: Input, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store the patient sketches, and estimate from them alone the patients at every level.
 
     A null location stands for all locations and a null year for all years.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    sketches = warehouse.publish("patient_sketches", patient_sketches(Sources(spark, data_dir)))
+    sketches = warehouse.publish("patient_sketches", patient_sketches(open_sources(spark, data)))
     return sketches.cube("location_id", "screening_year").agg(
         F.sum("screenings").alias("screenings"),
         F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("patients_estimate"),
     )
 
 
-def approx_entry_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_entry_delay(spark: SparkSession, data: Input) -> DataFrame:
     """Per location, quantiles of the seconds that forms wait before they are entered."""
     delay = F.expr("CAST(max_date_created - encounter_datetime AS bigint)")
     quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        Sources(spark, data_dir)["flat_obs"]
+        open_sources(spark, data)["flat_obs"]
         .where("location_id IS NOT NULL AND max_date_created IS NOT NULL")
         .groupBy("location_id")
         .agg(

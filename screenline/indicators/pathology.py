@@ -10,7 +10,7 @@ from screenline.functions.values import as_date
 from screenline.operators.encounters import reportable
 from screenline.operators.ranks import MEDIAN_AND_P90_DAYS, summarise_days
 from screenline.programme import PATHOLOGY, SCREENING
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 
 MILESTONES = {
     "sampled": concepts.SAMPLED_ON,
@@ -19,13 +19,13 @@ MILESTONES = {
 }
 
 
-def pathology_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+def pathology_turnaround(spark: SparkSession, data: Input) -> DataFrame:
     """Per location and year, the days from biopsy to diagnosis and on to telling the patient.
 
     Forms with a missing date, or with dates in the wrong order, are counted but not measured.
     """
     reports = reportable(
-        Sources(spark, data_dir),
+        open_sources(spark, data),
         *(as_date(packed.first_value(concept)).alias(name) for name, concept in MILESTONES.items()),
         forms=[PATHOLOGY],
     )
@@ -48,11 +48,11 @@ def pathology_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def via_biopsy_agreement(
-    spark: SparkSession, data_dir: str, *, within_days: int = 180
+    spark: SparkSession, data: Input, *, within_days: int = 180
 ) -> DataFrame:
     """Biopsy grades by the VIA result that last preceded them; result 0 if none did in time."""
     rows = reportable(
-        Sources(spark, data_dir),
+        open_sources(spark, data),
         clinical.via_result(),
         clinical.biopsy_grade(),
         forms=[SCREENING, PATHOLOGY],

@@ -7,7 +7,7 @@ from screenline import concepts
 from screenline.functions import clinical, packed
 from screenline.indicators.screening import HPV_TYPES, PAP_RESULTS
 from screenline.operators.encounters import screenings
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 
 PERIODS = ("month", "quarter", "year")
 ALL = "all"
@@ -49,7 +49,7 @@ RATES = {
 
 
 def programme_indicator_report(
-    spark: SparkSession, data_dir: str, *, period: str = "quarter"
+    spark: SparkSession, data: Input, *, period: str = "quarter"
 ) -> DataFrame:
     """Screening, result and treatment indicators per period, with every breakdown of the return.
 
@@ -62,7 +62,7 @@ def programme_indicator_report(
         raise ValueError(f"unknown period {period!r}; choose from {', '.join(PERIODS)}")
     reason = packed.coded(concepts.VISIT_REASON, clinical.VISIT_REASONS)
     rows = screenings(
-        Sources(spark, data_dir),
+        open_sources(spark, data),
         F.coalesce(reason, F.lit("unknown")).alias("visit_reason"),
         clinical.hiv_group(),
         clinical.screening_methods(),

@@ -7,7 +7,7 @@ from screenline import concepts
 from screenline.functions import clinical, packed
 from screenline.functions.aggregates import earliest
 from screenline.operators.encounters import screenings
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 
 # Answer ids of the HPV types and the Pap results; the first Pap result listed wins.
 HPV_TYPES = {11773: "hpv_16", 11774: "hpv_18", 11775: "hpv_45"}
@@ -21,9 +21,9 @@ PAP_RESULTS = {
 }
 
 
-def monthly_screening_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_screening_indicators(spark: SparkSession, data: Input) -> DataFrame:
     """The monthly return of each location: patients screened, VIA results and treatment."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     rows = screenings(sources, clinical.via_result(), clinical.hiv_status(), clinical.treated())
     counted = {
         "via_negative": F.col("via_result") == clinical.NEGATIVE,
@@ -63,10 +63,10 @@ def monthly_screening_indicators(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def screening_by_age_and_hiv(spark: SparkSession, data_dir: str) -> DataFrame:
+def screening_by_age_and_hiv(spark: SparkSession, data: Input) -> DataFrame:
     """Yearly screening figures by age band and HIV status, with subtotals marked ``all``."""
     rows = screenings(
-        Sources(spark, data_dir), clinical.via_result(), clinical.hiv_group(), person=["birthdate"]
+        open_sources(spark, data), clinical.via_result(), clinical.hiv_group(), person=["birthdate"]
     ).select("*", F.year("day").alias("screening_year"), clinical.age_band())
     year, age, hiv = "screening_year", "age_band", "hiv_group"
     return (
@@ -82,14 +82,14 @@ def screening_by_age_and_hiv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def screening_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def screening_method_mix(spark: SparkSession, data: Input) -> DataFrame:
     """The use of VIA, VILI, Pap and HPV testing by quarter and visit reason, 0 if none is given.
 
     A screening counts under each method it used, so a quarter's shares may sum to more than 1.
     """
     reason = packed.coded(concepts.VISIT_REASON, list(clinical.VISIT_REASONS))
     rows = screenings(
-        Sources(spark, data_dir),
+        open_sources(spark, data),
         F.coalesce(reason, F.lit(0)).alias("visit_reason"),
         clinical.screening_methods(),
     )
@@ -106,13 +106,13 @@ def screening_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hpv_and_pap_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def hpv_and_pap_results(spark: SparkSession, data: Input) -> DataFrame:
     """HPV tests, HPV types and Pap results by year and HIV status.
 
     The report table's ``hpv_test_result`` really holds the VIA result, so it is not used here.
     """
     rows = screenings(
-        Sources(spark, data_dir),
+        open_sources(spark, data),
         clinical.hiv_group(),
         packed.has_answer(concepts.SCREENING_METHOD, concepts.HPV_TEST).alias("hpv_tested"),
         *(packed.has_answer(concepts.HPV_TYPE, kind).alias(HPV_TYPES[kind]) for kind in HPV_TYPES),
@@ -126,10 +126,10 @@ def hpv_and_pap_results(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def treatment_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+def treatment_by_method(spark: SparkSession, data: Input) -> DataFrame:
     """Treatments per location, quarter and method, split by how far they got."""
     rows = screenings(
-        Sources(spark, data_dir), clinical.treatment_method(), clinical.treatment_status()
+        open_sources(spark, data), clinical.treatment_method(), clinical.treatment_status()
     )
     statuses = (*clinical.ABLATION_STATUSES.values(), "no_status")
     return (
@@ -147,13 +147,13 @@ def treatment_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def positivity_outliers(spark: SparkSession, data_dir: str, *, z_limit: float = 3.09) -> DataFrame:
+def positivity_outliers(spark: SparkSession, data: Input, *, z_limit: float = 3.09) -> DataFrame:
     """Each location's abnormal VIA results per year against those its mix of patients predicts.
 
     HIV-positive patients screen abnormal more often, so the expectation is built from the whole
     programme's rate per HIV group. The default limit is the 99.8% line of a funnel plot.
     """
-    rows = screenings(Sources(spark, data_dir), clinical.via_result(), clinical.hiv_group())
+    rows = screenings(open_sources(spark, data), clinical.via_result(), clinical.hiv_group())
     strata = (
         rows.groupBy("location_id", F.year("day").alias("screening_year"), "hiv_group")
         .agg(F.count("via_result").alias("n"), F.count_if(clinical.is_abnormal()).alias("found"))

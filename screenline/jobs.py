@@ -1,4 +1,4 @@
-"""The list of batch jobs: every public function of ``(spark, data_dir)`` in the job packages."""
+"""The list of batch jobs: every public function of ``(spark, data)`` in the job packages."""
 
 import importlib
 import inspect
@@ -18,7 +18,7 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for job_name, job in inspect.getmembers(module, inspect.isfunction):
-                takes_folder = list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+                takes_folder = list(inspect.signature(job).parameters)[:2] == ["spark", "data"]
                 if takes_folder and job.__module__ == found.name and not job_name.startswith("_"):
                     jobs[job_name] = job
     return jobs

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from screenline import concepts
 from screenline.functions import clinical, packed
 from screenline.operators.encounters import screenings
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 from screenline.storage import materialize
 
 FINDING_CONCEPTS = (
@@ -24,13 +24,13 @@ NORMAL = 1115
 
 
 def frequent_finding_sets(
-    spark: SparkSession, data_dir: str, *, min_support: Fraction = Fraction(2, 100)
+    spark: SparkSession, data: Input, *, min_support: Fraction = Fraction(2, 100)
 ) -> DataFrame:
     """Every set of findings that is present on at least ``min_support`` of abnormal screenings."""
     noted = F.transform(packed.tokens("obs", FINDING_CONCEPTS), packed.unwrapped)
     findings = F.filter(noted, lambda item: item.rlike(rf"\A[0-9]+=(?!{NORMAL}\z)[0-9]+\z"))
     rows = screenings(
-        Sources(spark, data_dir), clinical.via_result(), F.array_distinct(findings).alias("items")
+        open_sources(spark, data), clinical.via_result(), F.array_distinct(findings).alias("items")
     )
     baskets = materialize(rows.where(clinical.is_abnormal()).select("items"), "findings")
     abnormal = max(baskets.count(), 1)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from screenline.functions.aggregates import total
 from screenline.functions.calendar import whole_months
 from screenline.operators.encounters import screenings
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 
 SHARE_HALF_LIFE_MONTHS = 24
 
 
 def screening_volume_forecast(
-    spark: SparkSession, data_dir: str, *, start: date = date(2024, 1, 1), months: int = 5
+    spark: SparkSession, data: Input, *, start: date = date(2024, 1, 1), months: int = 5
 ) -> DataFrame:
     """Forecast up to twelve months from ``start``, beside the actual and last year's counts.
 
@@ -28,7 +28,7 @@ def screening_volume_forecast(
     origin = F.lit(start.replace(day=1))
     month, ahead = F.col("month"), F.col("ahead")
     volumes = (
-        screenings(Sources(spark, data_dir))
+        screenings(open_sources(spark, data))
         .groupBy("location_id", whole_months(origin, F.trunc("day", "month")).alias("month"))
         .agg(F.count("*").alias("n"))
     )

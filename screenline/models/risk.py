@@ -21,7 +21,7 @@ from screenline.functions.calendar import age_on
 from screenline.operators.encounters import reportable, screenings
 from screenline.patients.appointments import LOST_AFTER_DAYS
 from screenline.programme import RUN_DATE, SCREENING
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 from screenline.storage import materialize, scratch_folder
 
 KNOWN_BEFORE_EXAMINATION = (
@@ -49,7 +49,7 @@ PRIOR_EFFECT = 0.3
 
 def abnormal_via_model(
     spark: SparkSession,
-    data_dir: str,
+    data: Input,
     *,
     score_from: date = date(2023, 1, 1),
     model_dir: str | None = None,
@@ -60,7 +60,7 @@ def abnormal_via_model(
     risk. The model sees only earlier screenings and is saved to a new ``model_dir``.
     """
     rows = screenings(
-        Sources(spark, data_dir),
+        open_sources(spark, data),
         clinical.via_result(),
         clinical.parity(),
         _answers(KNOWN_BEFORE_EXAMINATION),
@@ -75,7 +75,7 @@ def abnormal_via_model(
 
 def missed_return_model(
     spark: SparkSession,
-    data_dir: str,
+    data: Input,
     *,
     score_from: date = date(2022, 1, 1),
     as_of: date = RUN_DATE,
@@ -88,7 +88,7 @@ def missed_return_model(
     ``model_dir``.
     """
     rows = reportable(
-        Sources(spark, data_dir),
+        open_sources(spark, data),
         clinical.return_date(),
         _answers(KNOWN_AFTER_VISIT),
         person=["birthdate"],

@@ -8,21 +8,24 @@ from screenline.functions.calendar import age_on
 from screenline.models.clustering import with_cluster
 from screenline.operators.encounters import screenings
 from screenline.operators.skew import lookup_join
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 from screenline.storage import materialize
 
 FEATURES = ("first_age", "years_screened", "ever_abnormal", "ever_hiv_positive")
 PLAUSIBLE_AGES = (15, 100)
 
 
-def patient_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) -> DataFrame:
+def patient_segments(spark: SparkSession, data: Input, *, segments: int = 5) -> DataFrame:
     """Cluster patients by age at first screening, years screened, abnormal results and HIV.
 
     The features take only a few thousand combinations. K-means runs on those, weighted by their
     patients, which minimises the same sum as running it on all patients would.
     """
     rows = screenings(
-        Sources(spark, data_dir), clinical.via_result(), clinical.hiv_status(), person=["birthdate"]
+        open_sources(spark, data),
+        clinical.via_result(),
+        clinical.hiv_status(),
+        person=["birthdate"],
     )
     histories = rows.groupBy("person_id", "birthdate").agg(
         F.min("day").alias("first_day"),

@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from screenline.operators.graphs import connected_components
 from screenline.operators.skew import lookup_join
 from screenline.programme import CARD_NUMBER, CONTACT_HANDLE
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 from screenline.storage import materialize
 
 # What clerks type when a client has no handle or card.
 PLACEHOLDERS = ("", "none", "n/a")
 
 
-def linked_patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_patient_records(spark: SparkSession, data: Input) -> DataFrame:
     """Group person records that share a contact handle or card number, directly or through others.
 
     A group is named after its smallest person id. Each holder of an identifier is linked only to
     its smallest holder, so one shared by a million records makes a million links, not all pairs.
     """
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     persons = sources["person"].select("person_id")
     cleaned = F.translate(F.trim("value"), ascii_uppercase, ascii_lowercase)
     kind = F.col("person_attribute_type_id")

@@ -8,7 +8,7 @@ from screenline.functions.aggregates import total
 from screenline.operators.encounters import reportable, screenings, with_next_visit
 from screenline.operators.graphs import ancestors, page_rank
 from screenline.operators.skew import lookup_join
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 from screenline.storage import materialize
 
 
@@ -25,10 +25,10 @@ def _moves(visits: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def location_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_transfers(spark: SparkSession, data: Input) -> DataFrame:
     """The flow of patients from one location to another between consecutive visits."""
     return _moves(
-        reportable(Sources(spark, data_dir), clinical.via_result()),
+        reportable(open_sources(spark, data), clinical.via_result()),
         F.count("*").alias("moves"),
         F.count_distinct("person_id").alias("patients"),
         F.count_if(clinical.is_abnormal()).alias("after_abnormal"),
@@ -36,9 +36,9 @@ def location_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def referral_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def referral_hub_rank(spark: SparkSession, data: Input) -> DataFrame:
     """Rank locations by the PageRank of patients' moves, to show where referrals gather."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     flows = _moves(reportable(sources), F.count_distinct("person_id"))
     edges = materialize(flows.toDF("source", "target", "weight"), "flows")
     scores = page_rank(sources["locations"].selectExpr("location_id AS node"), edges)
@@ -48,9 +48,9 @@ def referral_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def location_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_hierarchy_rollup(spark: SparkSession, data: Input) -> DataFrame:
     """Screening figures of each location's area: itself and all that report to it at any depth."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     locations = sources["locations"]
     areas = ancestors(locations.selectExpr("location_id AS node", "parent_location_id AS parent"))
     attendances = (

@@ -12,7 +12,7 @@ from screenline.operators.encounters import reportable
 from screenline.operators.monthly import Span, monthly_levels
 from screenline.operators.sequences import Sequences
 from screenline.programme import RUN_DATE, SCREENING
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 from screenline.storage import materialize
 
 ON_TIME_DAYS = 7
@@ -22,10 +22,10 @@ PROGRAMME_START = date(2018, 1, 1)
 
 
 def appointment_outcomes(
-    spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE
+    spark: SparkSession, data: Input, *, as_of: date = RUN_DATE
 ) -> DataFrame:
     """For each appointment given, whether the patient came back early, on time, late or never."""
-    rows = reportable(Sources(spark, data_dir), clinical.return_date(), person=["death_date"])
+    rows = reportable(open_sources(spark, data), clinical.return_date(), person=["death_date"])
     visits = materialize(
         rows.where(F.col("day") <= as_of).selectExpr(
             "encounter_id", "person_id", "day", "return_date", "death_date IS NOT NULL AS died"
@@ -61,10 +61,10 @@ def appointment_outcomes(
     )
 
 
-def daily_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_appointments(spark: SparkSession, data: Input) -> DataFrame:
     """Each location's appointment book by day, with how many came there or went elsewhere."""
     booked_for = F.when(clinical.is_form(SCREENING), clinical.return_date()).alias("booked_for")
-    rows = reportable(Sources(spark, data_dir), booked_for)
+    rows = reportable(open_sources(spark, data), booked_for)
     # An encounter is an attendance on its own day and perhaps a booking for a later one.
     marks = rows.selectExpr(
         "person_id",
@@ -89,14 +89,14 @@ def daily_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue_patients(
-    spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE, grace_days: int = 30
+    spark: SparkSession, data: Input, *, as_of: date = RUN_DATE, grace_days: int = 30
 ) -> DataFrame:
     """Each location's tracing list: living patients who missed their last appointment.
 
     ``call_order`` puts untreated abnormal results first, and then those overdue the longest.
     """
     rows = reportable(
-        Sources(spark, data_dir),
+        open_sources(spark, data),
         clinical.via_result(),
         clinical.treated(),
         clinical.return_date(),
@@ -122,7 +122,7 @@ def overdue_patients(
 
 
 def month_end_caseload(
-    spark: SparkSession, data_dir: str, *, since: date = PROGRAMME_START, as_of: date = RUN_DATE
+    spark: SparkSession, data: Input, *, since: date = PROGRAMME_START, as_of: date = RUN_DATE
 ) -> DataFrame:
     """At the end of each month before that of ``as_of``, each location's patients by status.
 
@@ -130,7 +130,7 @@ def month_end_caseload(
     90 days past their return date, or past a year's routine recall if they were given none.
     """
     horizon = as_of.replace(day=1)
-    rows = reportable(Sources(spark, data_dir), clinical.return_date(), person=["death_date"])
+    rows = reportable(open_sources(spark, data), clinical.return_date(), person=["death_date"])
     seen_in = F.greatest(F.trunc("day", "month"), F.lit(since.replace(day=1))).alias("month")
     own_months = Window.partitionBy("person_id").orderBy("month")
     stays = (

@@ -12,14 +12,14 @@ from screenline.functions.calendar import age_on
 from screenline.functions.values import as_date
 from screenline.operators.encounters import reportable
 from screenline.programme import PATHOLOGY, RUN_DATE, SCREENING
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 
 
-def cancer_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancer_register(spark: SparkSession, data: Input) -> DataFrame:
     """Each patient with a staged or biopsy-proven cancer, once, with their earlier screenings."""
     stated_day = as_date(packed.first_value(concepts.DIAGNOSED_ON))
     rows = reportable(
-        Sources(spark, data_dir),
+        open_sources(spark, data),
         clinical.cancer_stage(),
         clinical.biopsy_grade(),
         F.when(clinical.is_form(PATHOLOGY), stated_day).alias("stated_day"),
@@ -58,10 +58,10 @@ def cancer_register(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cancer_survival(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
+def cancer_survival(spark: SparkSession, data: Input, *, as_of: date = RUN_DATE) -> DataFrame:
     """The Kaplan-Meier curve of each stage; patients alive on ``as_of`` are censored then."""
     rows = reportable(
-        Sources(spark, data_dir), clinical.cancer_stage(), forms=[PATHOLOGY], person=["death_date"]
+        open_sources(spark, data), clinical.cancer_stage(), forms=[PATHOLOGY], person=["death_date"]
     )
     entries = (
         rows.where("stage IS NOT NULL")

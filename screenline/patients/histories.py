@@ -8,14 +8,14 @@ from screenline.functions.aggregates import VISIT_ORDER, earliest, latest
 from screenline.operators.encounters import reportable, screenings, with_next_visit
 from screenline.operators.ranks import MEDIAN_AND_P90_DAYS, summarise_days
 from screenline.operators.sequences import Sequences
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 from screenline.storage import materialize
 
 
-def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_summary(spark: SparkSession, data: Input) -> DataFrame:
     """One row per patient with visit counts and the latest known results."""
     rows = reportable(
-        Sources(spark, data_dir),
+        open_sources(spark, data),
         clinical.via_result(),
         clinical.hiv_status(),
         clinical.treated(),
@@ -38,9 +38,9 @@ def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hiv_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def hiv_status_history(spark: SparkSession, data: Input) -> DataFrame:
     """Each patient's periods of one HIV status; ``reverted`` flags a negative after a positive."""
-    rows = screenings(Sources(spark, data_dir), clinical.hiv_status())
+    rows = screenings(open_sources(spark, data), clinical.hiv_status())
     statuses = materialize(rows.select("person_id", *VISIT_ORDER, "hiv_status"), "hiv-status")
     known = statuses.where(F.col("hiv_status").isin(clinical.NEGATIVE, clinical.POSITIVE))
     linked = Sequences.of(known, "person_id", VISIT_ORDER).annotate(
@@ -70,9 +70,9 @@ def hiv_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def care_episodes(spark: SparkSession, data_dir: str, *, gap_days: int = 90) -> DataFrame:
+def care_episodes(spark: SparkSession, data: Input, *, gap_days: int = 90) -> DataFrame:
     """Each patient's encounters grouped into episodes, split by gaps of more than ``gap_days``."""
-    rows = reportable(Sources(spark, data_dir), clinical.via_result(), clinical.treated())
+    rows = reportable(open_sources(spark, data), clinical.via_result(), clinical.treated())
     # Gaps lie between days, so each day is condensed first. That leaves even the busiest record no
     # more rows than the calendar has days, each with at most the list of all locations.
     days = rows.groupBy("person_id", "day").agg(
@@ -102,9 +102,9 @@ def care_episodes(spark: SparkSession, data_dir: str, *, gap_days: int = 90) ->
     )
 
 
-def encounter_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_transitions(spark: SparkSession, data: Input) -> DataFrame:
     """Which kind of visit follows which, and after how many days; type 0 means that none did."""
-    steps = with_next_visit(reportable(Sources(spark, data_dir))).selectExpr(
+    steps = with_next_visit(reportable(open_sources(spark, data))).selectExpr(
         "encounter_type AS from_type",
         "coalesce(next_visit.encounter_type, 0) AS to_type",
         "datediff(next_visit.day, day) AS days",

@@ -12,16 +12,16 @@ from screenline.functions.values import as_number
 from screenline.operators.asof import asof_join
 from screenline.operators.encounters import encounters_on, reportable, screenings
 from screenline.operators.observations import values_by_concept
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 from screenline.storage import materialize
 
 LAB_ORDER = ("test_datetime", "encounter_id")
 HPV_RESULTS = {**clinical.TEST_RESULTS, 1138: "indeterminate"}
 
 
-def attach_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_orders(spark: SparkSession, data: Input) -> DataFrame:
     """Every clinical encounter with the tests ordered at it."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     orders = sources["flat_orders"].select(
         "encounter_id",
         "orders",
@@ -36,9 +36,9 @@ def attach_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_results(spark: SparkSession, data_dir: str, *, within_days: int = 60) -> DataFrame:
+def order_results(spark: SparkSession, data: Input, *, within_days: int = 60) -> DataFrame:
     """Each test ordered at a reportable encounter with its first result in time, if any came."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     ordered = reportable(sources).join(sources["flat_orders"].drop("person_id"), "encounter_id")
     tests = ordered.select(
         "encounter_id", F.explode(packed.distinct_items("orders")).alias("test"), "person_id", "day"
@@ -69,10 +69,10 @@ def order_results(spark: SparkSession, data_dir: str, *, within_days: int = 60)
 
 
 def viral_load_at_screening(
-    spark: SparkSession, data_dir: str, *, within_days: int = 365
+    spark: SparkSession, data: Input, *, within_days: int = 365
 ) -> DataFrame:
     """Each screening of an HIV-positive patient with the latest numeric viral load before it."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     statuses = screenings(sources, clinical.hiv_status())
     positive = statuses.where(F.col("hiv_status") == clinical.POSITIVE)
     loads = sources["flat_lab_obs"].select(
@@ -98,14 +98,14 @@ def viral_load_at_screening(
     )
 
 
-def hpv_result_audit(spark: SparkSession, data_dir: str, *, within_days: int = 60) -> DataFrame:
+def hpv_result_audit(spark: SparkSession, data: Input, *, within_days: int = 60) -> DataFrame:
     """By year, the report table's HPV result against the laboratory's, to size a known mistake.
 
     ``hpv_test_result`` reads the VIA question, so it shows results for screenings that had no HPV
     test and none for many that had one. ``laboratory`` is the patient's first HPV result within
     ``within_days`` of the screening.
     """
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     rows = screenings(
         sources,
         packed.has_answer(concepts.SCREENING_METHOD, concepts.HPV_TEST).alias("hpv_tested"),

@@ -10,12 +10,12 @@ from screenline.functions.calendar import age_on, report_age
 from screenline.operators import timeline
 from screenline.operators.encounters import patients, reportable
 from screenline.programme import RUN_DATE
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 
 
-def order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_timeline(spark: SparkSession, data: Input) -> DataFrame:
     """Every patient's clinical encounters and lab results, numbered from 1 in ``seq``."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     numbered = timeline.timelines(timeline.timeline_events(sources)).annotate(
         running={"seq": F.lit(1)}
     )
@@ -32,9 +32,9 @@ def order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def timeline_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def timeline_neighbours(spark: SparkSession, data: Input) -> DataFrame:
     """Every timeline row, lab results included, with the events and visits on either side."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     events = timeline.with_rtc_date(timeline.timeline_events(sources), CURRENT)
     linked = timeline.link_neighbours(timeline.timelines(events))
     return linked.join(patients(sources), "left_semi").rows.select(
@@ -42,9 +42,9 @@ def timeline_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def derive_age(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
+def derive_age(spark: SparkSession, data: Input, *, as_of: date = RUN_DATE) -> DataFrame:
     """The report table's age, which moves with the run date, beside the age at the encounter."""
-    return reportable(Sources(spark, data_dir), person=["birthdate"]).select(
+    return reportable(open_sources(spark, data), person=["birthdate"]).select(
         "encounter_id",
         "person_id",
         report_age(as_of).alias("report_age"),

@@ -10,13 +10,13 @@ from screenline.functions.aggregates import VISIT_ORDER, earliest
 from screenline.operators.asof import asof_join
 from screenline.operators.encounters import reportable, screenings
 from screenline.programme import DYSPLASIA, PATHOLOGY, RUN_DATE
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 from screenline.storage import materialize
 
 
-def care_cascade(spark: SparkSession, data_dir: str, *, within_days: int = 180) -> DataFrame:
+def care_cascade(spark: SparkSession, data: Input, *, within_days: int = 180) -> DataFrame:
     """By quarter, how many patients got each kind of care after their first abnormal screening."""
-    rows = reportable(Sources(spark, data_dir), clinical.via_result(), clinical.treated())
+    rows = reportable(open_sources(spark, data), clinical.via_result(), clinical.treated())
     care = {
         "colposcopy": clinical.is_form(DYSPLASIA),
         "pathology": clinical.is_form(PATHOLOGY),
@@ -45,9 +45,9 @@ def care_cascade(spark: SparkSession, data_dir: str, *, within_days: int = 180)
     )
 
 
-def time_to_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_treatment(spark: SparkSession, data: Input) -> DataFrame:
     """Every abnormal screening with the treatment given at it or next after it, and the wait."""
-    rows = screenings(Sources(spark, data_dir), clinical.via_result(), clinical.treated())
+    rows = screenings(open_sources(spark, data), clinical.via_result(), clinical.treated())
     rows = materialize(rows.drop("encounter_type"), "screenings")
     treatment = ("person_id", "day", *VISIT_ORDER, "location_id")
     linked = asof_join(
@@ -71,14 +71,14 @@ def time_to_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_treatment_outcomes(
     spark: SparkSession,
-    data_dir: str,
+    data: Input,
     *,
     as_of: date = RUN_DATE,
     earliest_days: int = 90,
     latest_days: int = 540,
 ) -> DataFrame:
     """Whether each treated patient had a VIA check in due time, and whether the lesion was gone."""
-    rows = screenings(Sources(spark, data_dir), clinical.via_result(), clinical.treated())
+    rows = screenings(open_sources(spark, data), clinical.via_result(), clinical.treated())
     # With one row per day, the calendar bounds the window of even the busiest record.
     days = rows.groupBy("person_id", "day").agg(
         F.max("treated").alias("treated"),

@@ -102,7 +102,7 @@ class Build(Refresh):
             self.profile,
             started_at=datetime.fromisoformat(progress.started_at),
             watermark=progress.watermark and datetime.fromisoformat(progress.watermark),
-            change_id=progress.run_id,
+            commit_id=progress.run_id,
         )
         record.advance({})
         return self._report(

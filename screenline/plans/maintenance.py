@@ -11,11 +11,11 @@ from screenline.operators.skew import lookup_join
 from screenline.plans.tables import store_report
 from screenline.plans.warehouse import Warehouse
 from screenline.programme import RUN_DATE
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 
 
 def upsert_encounters(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data: Input, *, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the change feed into the warehouse's copy of the encounter table.
 
@@ -23,7 +23,7 @@ def upsert_encounters(
     alone (``kept``), ``replaced`` it, or ``inserted`` a new one. The merge is one commit, and
     merging the same feed again alters nothing.
     """
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     stored = sources["flat_obs"].withColumn("origin", F.lit("kept"))
     table = Warehouse.at(spark, output_dir).table("encounters", stored.schema, ["encounter_id"])
     table.create(stored)
@@ -35,14 +35,14 @@ def upsert_encounters(
 
 
 def purge_voided_persons(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession, data: Input, *, output_dir: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:
     """Delete voided persons from the current report table, and account for it per location.
 
     Voiding a person makes a sync rebuild them but never removes them; this job does. The table is
     built first if the warehouse does not have it.
     """
-    sources, warehouse = Sources(spark, data_dir), Warehouse.at(spark, output_dir)
+    sources, warehouse = open_sources(spark, data), Warehouse.at(spark, output_dir)
     table = warehouse.report(CURRENT)
     before = table.read() if table.exists() else store_report(sources, warehouse, CURRENT, as_of)
     voided = sources["person"].where("date_voided IS NOT NULL").select("person_id")

@@ -8,16 +8,15 @@ from screenline.functions.aggregates import total
 from screenline.functions.calendar import wall_clock
 from screenline.operators.cohorts import cohort_of, with_flag, with_test_flag
 from screenline.operators.skew import lookup_join
-from screenline.operators.timeline import timeline_events
-from screenline.plans.report import NEIGHBOUR_TIMES, OWN_VALUES, visit_view
+from screenline.operators.timeline import NEIGHBOUR_TYPES, timeline_events
 from screenline.plans.sync import FEEDS, PENDING, change_marks
 from screenline.plans.warehouse import last_watermark, source_watermark
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 
 
-def changed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def changed_patients(spark: SparkSession, data: Input) -> DataFrame:
     """Whom the next sync will pick up and which feeds marked them; test patients are flagged."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     since = last_watermark(sources["flat_log"], CURRENT)
     reasons = (F.expr(f"bool_or(feed = '{feed}') AS {feed}") for feed in (PENDING, *FEEDS))
     changed = (
@@ -28,9 +27,9 @@ def changed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_test_flag(changed, sources["person_attribute"])
 
 
-def refresh_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_watermarks(spark: SparkSession, data: Input) -> DataFrame:
     """For each table in the run log, how many source rows and persons are newer than it is."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     tables = (
         sources["flat_log"]
         .where("table_name IS NOT NULL")
@@ -76,9 +75,9 @@ def _backlog(encounters: DataFrame, watermarks: list) -> DataFrame:
     )
 
 
-def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_counts(spark: SparkSession, data: Input) -> DataFrame:
     """One row that follows the build queue's persons and their rows through each stage."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     sites = sources["locations"].selectExpr("location_id", "true AS located")
     events = timeline_events(sources).select(
         "encounter_id", "person_id", "location_id", "is_clinical"
@@ -113,14 +112,16 @@ def drift(synced: DataFrame, fresh: DataFrame) -> DataFrame:
 
     Syncs see only changes that leave a stamp, so an unstamped edit, a deletion or an encounter
     moved away can leave rows ``missing``, as a ``ghost``, or with wrong ``own_values`` or
-    ``neighbours``. Queue the persons named here for a build to repair them.
+    ``neighbours``. All columns of ``synced`` are compared but the two that depend on the run date.
     """
+    neighbours = [name for name in synced.columns if name.startswith(tuple(NEIGHBOUR_TYPES))]
+    own = [name for name in synced.columns if name not in (*neighbours, "date_created", "age")]
 
     def side(report: DataFrame, name: str) -> DataFrame:
-        return visit_view(report).select(
+        return report.selectExpr(
             "encounter_id",
-            F.struct(*OWN_VALUES).alias(name),
-            F.struct(*NEIGHBOUR_TIMES).alias(f"{name}_neighbours"),
+            f"struct({', '.join(own)}) AS {name}",
+            f"struct({', '.join(neighbours)}) AS {name}_neighbours",
         )
 
     kind = (

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from screenline.catalog import CURRENT, Profile, profile_named
 from screenline.operators.cohorts import cohort_of
 from screenline.plans.build import Build
+from screenline.plans.monitoring import drift
+from screenline.plans.report import report_rows
 from screenline.plans.runs import RunResult
 from screenline.plans.sync import Sync
 from screenline.plans.tables import store_report
 from screenline.plans.warehouse import Warehouse, source_watermark
 from screenline.programme import RUN_DATE
-from screenline.sources import Sources
+from screenline.sources import Input, Sources, open_sources
 
 MODES = ("build", "sync")
 
@@ -23,7 +25,7 @@ def refresh(
     spark: SparkSession,
     mode: str,
     profile: str,
-    data_dir: str,
+    data: Input,
     output_dir: str,
     run_date: date,
     *,
@@ -39,7 +41,7 @@ def refresh(
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; choose from {', '.join(MODES)}")
     chosen = profile_named(profile)
-    if not data_dir or not output_dir:
+    if not data or not output_dir:
         raise ValueError("both an input and an output folder are needed")
     if not isinstance(run_date, date):
         raise ValueError(f"the run date must be a date, not {run_date!r}")
@@ -47,7 +49,7 @@ def refresh(
     if limits and (mode != "build" or min(limits) < 1):
         raise ValueError("size and cycle size must be positive and apply only to a build")
 
-    sources, warehouse = Sources(spark, data_dir), Warehouse.at(spark, output_dir)
+    sources, warehouse = open_sources(spark, data), Warehouse.at(spark, output_dir)
     warehouse.log().create(sources["flat_log"])
     warehouse.queue(chosen, f"{mode}_queue").create(sources[f"{mode}_queue"])
     if mode == "build":
@@ -60,6 +62,18 @@ def enqueue(warehouse: Warehouse, profile: Profile, persons: DataFrame) -> None:
     warehouse.queue(profile, "build_queue").merge(cohort_of(persons))
 
 
+def queue_drifted(
+    sources: Sources, warehouse: Warehouse, profile: Profile, as_of: date
+) -> DataFrame:
+    """Store a table's :func:`drift` from a fresh build, and queue its persons for a build."""
+    fresh = report_rows(sources, profile, as_of)
+    wrong = drift(warehouse.report(profile).read(), fresh)
+    stored = warehouse.publish(f"{profile.table_name}_drift", wrong)
+    owners = stored.selectExpr("explode(array(synced_person_id, fresh_person_id)) AS person_id")
+    enqueue(warehouse, profile, owners)
+    return stored
+
+
 def rebuild_all(sources: Sources, warehouse: Warehouse, profile: Profile, as_of: date) -> None:
     """Build a profile's table for all patients and log its watermark, ready for later syncs."""
     started_at, watermark = datetime.now(UTC), source_watermark(sources)
@@ -73,14 +87,14 @@ _SLICE_SCHEMA = pa.schema([("run_no", pa.int32()), *((name, pa.int64()) for name
 
 def build_in_slices(
     spark: SparkSession,
-    data_dir: str,
+    data: Input,
     *,
     output_dir: str | None = None,
     as_of: date = RUN_DATE,
     slices: int = 4,
 ) -> DataFrame:
     """Work off a long build queue in equal runs, each published on its own; one row per run."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     build = Build(sources, Warehouse.at(spark, output_dir), CURRENT, as_of)
     build.queue.create(cohort_of(sources["build_queue"]))
     waiting = cohort_of(build.queue.read()).count()

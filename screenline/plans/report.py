@@ -97,20 +97,17 @@ def compact_view(report: DataFrame, profile: Profile) -> DataFrame:
     )
 
 
-OWN_VALUES = ("person_id", "location_id", "encounter_datetime", "via_result")
-NEIGHBOUR_TIMES = tuple(name for name in timeline.NEIGHBOUR_TYPES if name.endswith("_datetime"))
-
-
 def visit_view(report: DataFrame, rebuilt_since: datetime | None = None) -> DataFrame:
     """The columns of the current profile that show what a refresh did.
 
     With ``rebuilt_since``, a further column ``rebuilt`` marks the rows written from that time on.
     """
-    flags = [] if rebuilt_since is None else [F.col("date_created") >= F.lit(rebuilt_since)]
-    renamed = report.withColumnsRenamed(
-        {"via_or_via_vili_test_result": "via_result"}
-        | {name + NEIGHBOUR_SUFFIX: name for name in NEIGHBOUR_TIMES}
-    )
-    return renamed.select(
-        "encounter_id", *OWN_VALUES, *NEIGHBOUR_TIMES, *(flag.alias("rebuilt") for flag in flags)
-    )
+    times = (name for name in timeline.NEIGHBOUR_TYPES if name.endswith("_datetime"))
+    shown = [
+        *("encounter_id", "person_id", "location_id", "encounter_datetime"),
+        F.col("via_or_via_vili_test_result").alias("via_result"),
+        *(F.col(name + NEIGHBOUR_SUFFIX).alias(name) for name in times),
+    ]
+    if rebuilt_since is not None:
+        shown.append((F.col("date_created") >= F.lit(rebuilt_since)).alias("rebuilt"))
+    return report.select(*shown)

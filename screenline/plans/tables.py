@@ -12,7 +12,7 @@ from screenline.catalog import BY_FORM, CURRENT, DRAFT, UNGATED, Profile
 from screenline.plans.report import compact_view, report_rows
 from screenline.plans.warehouse import Warehouse
 from screenline.programme import RUN_DATE
-from screenline.sources import Sources
+from screenline.sources import Input, Sources, open_sources
 
 
 def store_report(
@@ -25,35 +25,35 @@ def store_report(
 
 
 def flat_current(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession, data: Input, *, output_dir: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:
     """The 89-column report table: decoded forms with each patient's previous and next visits."""
-    return _store_and_view(spark, data_dir, CURRENT, output_dir, as_of)
+    return _store_and_view(spark, data, CURRENT, output_dir, as_of)
 
 
 def flat_draft(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession, data: Input, *, output_dir: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:
     """The report table in its draft revision, which gives the screening method as one code."""
-    return _store_and_view(spark, data_dir, DRAFT, output_dir, as_of)
+    return _store_and_view(spark, data, DRAFT, output_dir, as_of)
 
 
 def flat_by_form(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession, data: Input, *, output_dir: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:
     """The 88-column report table of the earlier revision, with viral load and cancer stage."""
-    return _store_and_view(spark, data_dir, BY_FORM, output_dir, as_of)
+    return _store_and_view(spark, data, BY_FORM, output_dir, as_of)
 
 
 def flat_ungated(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession, data: Input, *, output_dir: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:
     """The 74-column report table of the first revision, which reads all fields on every form."""
-    return _store_and_view(spark, data_dir, UNGATED, output_dir, as_of)
+    return _store_and_view(spark, data, UNGATED, output_dir, as_of)
 
 
 def _store_and_view(
-    spark: SparkSession, data_dir: str, profile: Profile, output_dir: str | None, as_of: date
+    spark: SparkSession, data: Input, profile: Profile, output_dir: str | None, as_of: date
 ) -> DataFrame:
     warehouse = Warehouse.at(spark, output_dir)
-    return compact_view(store_report(Sources(spark, data_dir), warehouse, profile, as_of), profile)
+    return compact_view(store_report(open_sources(spark, data), warehouse, profile, as_of), profile)

@@ -74,7 +74,7 @@ class Warehouse:
         arranged.write.partitionBy("encounter_year").parquet(folder)
 
     def replace_patients(
-        self, profile: Profile, cohort: DataFrame, staged: list[str], change_id: str | None = None
+        self, profile: Profile, cohort: DataFrame, staged: list[str], commit_id: str | None = None
     ) -> None:
         """Exchange all report rows of the cohort for the staged ones, in one commit.
 
@@ -83,14 +83,14 @@ class Warehouse:
         """
         table = self.report(profile)
         owned = rows_of(table.read().select("encounter_id", "person_id"), cohort)
-        table.commit(staged, deleted=owned, change_id=change_id)
+        table.commit(staged, deleted=owned, commit_id=commit_id)
 
     def log_run(
         self,
         profile: Profile,
         started_at: datetime,
         watermark: datetime | None,
-        change_id: str | None = None,
+        commit_id: str | None = None,
     ) -> None:
         """Append the row that ends a run. Its start is logged in UTC."""
         seconds = int((datetime.now(UTC) - started_at).total_seconds())
@@ -100,4 +100,4 @@ class Warehouse:
             F.lit(profile.table_name).alias("table_name"),
             F.lit(seconds).alias("seconds"),
         )
-        self.log().merge(row, change_id=change_id)
+        self.log().merge(row, commit_id=commit_id)

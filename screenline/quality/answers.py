@@ -16,7 +16,7 @@ from screenline.operators.observations import values_by_concept
 from screenline.operators.skew import spread_if_small
 from screenline.plans.warehouse import Warehouse
 from screenline.programme import SCREENING
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 
 SINGLE_CHOICE_FIELDS = (
     "via_or_via_vili_test_result",
@@ -27,7 +27,7 @@ SINGLE_CHOICE_FIELDS = (
 )
 
 
-def malformed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def malformed_observations(spark: SparkSession, data: Input) -> DataFrame:
     """The pieces of packed strings that were cut off, or split by a separator in free text."""
     body = F.substr("piece", F.instr("piece", "=") + 1)
     inside = F.left(body, F.length(body) - len(packed.BOUNDARY))
@@ -37,7 +37,7 @@ def malformed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(inside.contains(packed.BOUNDARY), "inner_boundary")
     )
     return (
-        Sources(spark, data_dir)["flat_obs"]
+        open_sources(spark, data)["flat_obs"]
         .where("obs != ''")
         .select("encounter_id", F.posexplode(packed.pieces()).alias("piece_no", "piece"))
         .withColumn("problem", problem)
@@ -46,7 +46,7 @@ def malformed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_values(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data: Input, *, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the numbers and dates that become null when the report table types them."""
     typed = [
@@ -69,7 +69,7 @@ def rejected_values(
         return F.when(failed, reason.otherwise("malformed"))
 
     values = values_by_concept(
-        spread_if_small(encounters_on(Sources(spark, data_dir))),
+        spread_if_small(encounters_on(open_sources(spark, data))),
         "encounter_id",
         "encounter_type",
         concepts=dict.fromkeys(field.concept for field in typed),
@@ -83,7 +83,7 @@ def rejected_values(
     return Warehouse.at(spark, output_dir).publish("rejected_values", rejected)
 
 
-def conflicting_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def conflicting_answers(spark: SparkSession, data: Input) -> DataFrame:
     """Screening forms with several answers to a single-choice question.
 
     The report table silently takes ``reported_answer``, which need not be the one entered first.
@@ -99,7 +99,7 @@ def conflicting_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     questions = F.array(*(answers_given(CURRENT.field(name)) for name in SINGLE_CHOICE_FIELDS))
     return (
-        encounters_on(Sources(spark, data_dir), SCREENING)
+        encounters_on(open_sources(spark, data), SCREENING)
         .select("encounter_id", "person_id", F.inline(questions))
         .where("size(given) > 1")
         .selectExpr(

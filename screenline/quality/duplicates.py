@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from screenline.operators.encounters import encounters_on, form_facts
 from screenline.operators.skew import lookup_join
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 from screenline.storage import materialize
 
 
-def duplicate_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_encounters(spark: SparkSession, data: Input) -> DataFrame:
     """The extra copies of forms with the same person, type, day, place and answers.
 
     They inflate every count, and each becomes the next visit of its original.
     """
-    forms = encounters_on(Sources(spark, data_dir))
+    forms = encounters_on(open_sources(spark, data))
     return _extra_copies(forms, "encounter_type", "to_date(encounter_datetime)", "location_id")
 
 
-def duplicate_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_lab_results(spark: SparkSession, data: Input) -> DataFrame:
     """The extra copies of lab results with the same person, day and values, sent under new ids."""
-    return _extra_copies(Sources(spark, data_dir)["flat_lab_obs"], "to_date(test_datetime)")
+    return _extra_copies(open_sources(spark, data)["flat_lab_obs"], "to_date(test_datetime)")
 
 
 def _extra_copies(rows: DataFrame, *alike_in: str) -> DataFrame:
@@ -42,14 +42,14 @@ def _extra_copies(rows: DataFrame, *alike_in: str) -> DataFrame:
     return copies.where("encounter_id != kept_encounter_id").drop("digest")
 
 
-def shared_person_records(spark: SparkSession, data_dir: str, *, min_days: int = 3) -> DataFrame:
+def shared_person_records(spark: SparkSession, data: Input, *, min_days: int = 3) -> DataFrame:
     """Person records that seem to stand for many people, such as a walk-in record.
 
     Their previous and next visits mean nothing, and they distort every count of patients. A record
     is listed if on at least ``min_days`` days it has the same kind of form at several locations.
     """
     sittings = (
-        form_facts(Sources(spark, data_dir))
+        form_facts(open_sources(spark, data))
         .groupBy("person_id", "day", "encounter_type")
         .agg(F.expr("count(*) AS n"), F.expr("min(location_id) < max(location_id) AS apart"))
     )

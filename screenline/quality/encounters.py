@@ -11,13 +11,13 @@ from screenline.functions.aggregates import latest
 from screenline.functions.calendar import age_on
 from screenline.operators.encounters import reportable, screenings
 from screenline.programme import RUN_DATE, SCREENING
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 
 YES, POST_MENOPAUSAL = 1065, 6496
 
 
 def implausible_encounters(
-    spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE
+    spark: SparkSession, data: Input, *, as_of: date = RUN_DATE
 ) -> DataFrame:
     """One row per encounter and way in which it contradicts the patient's record or itself."""
     on_screening = clinical.is_form(SCREENING)
@@ -29,7 +29,7 @@ def implausible_encounters(
         "return_in_past": clinical.return_date() < F.to_date("encounter_datetime"),
     }
     encounters = reportable(
-        Sources(spark, data_dir),
+        open_sources(spark, data),
         *(broken.alias(name) for name, broken in form_rules.items()),
         person=["gender", "birthdate", "death_date"],
     )
@@ -47,12 +47,12 @@ def implausible_encounters(
     ).where("rule_name IS NOT NULL")
 
 
-def late_entry_restatement(spark: SparkSession, data_dir: str, *, grace_days: int = 5) -> DataFrame:
+def late_entry_restatement(spark: SparkSession, data: Input, *, grace_days: int = 5) -> DataFrame:
     """Per location and month, the screenings entered after the month's report had closed.
 
     A month closes once ``grace_days`` of the next have passed.
     """
-    rows = screenings(Sources(spark, data_dir), clinical.via_result(), "max_date_created")
+    rows = screenings(open_sources(spark, data), clinical.via_result(), "max_date_created")
     month = F.trunc("day", "month")
     closes_at = F.date_add(F.add_months(month, 1), grace_days).cast("timestamp_ntz")
     late, abnormal = F.col("max_date_created") >= closes_at, clinical.is_abnormal()
@@ -66,11 +66,11 @@ def late_entry_restatement(spark: SparkSession, data_dir: str, *, grace_days: in
     )
 
 
-def prior_result_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def prior_result_agreement(spark: SparkSession, data: Input) -> DataFrame:
     """By year, the earlier VIA result that forms state against the last one actually on record."""
     stated = packed.coded(concepts.PRIOR_VIA_RESULT, clinical.TEST_RESULTS)
     rows = screenings(
-        Sources(spark, data_dir),
+        open_sources(spark, data),
         clinical.via_result(),
         F.coalesce(stated, F.lit("none")).alias("stated"),
     )
@@ -97,13 +97,13 @@ def prior_result_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chart_audit_sample(spark: SparkSession, data_dir: str, *, per_stratum: int = 5) -> DataFrame:
+def chart_audit_sample(spark: SparkSession, data: Input, *, per_stratum: int = 5) -> DataFrame:
     """Draw screening charts per location and VIA result, with weights to scale findings back up.
 
     Charts are drawn in the order of the SHA-256 of their id, so auditors can check the draw.
     """
     result = F.coalesce(clinical.via_result(), F.lit(0)).cast("tinyint").alias("via_result")
-    rows = screenings(Sources(spark, data_dir), result)
+    rows = screenings(open_sources(spark, data), result)
     stratum = ["location_id", "via_result"]
     lottery = Window.partitionBy(*stratum).orderBy(
         F.sha2(F.col("encounter_id").cast("string"), 256)

@@ -10,7 +10,7 @@ from screenline.operators.cohorts import cohort_of, with_flag, with_test_flag
 from screenline.operators.encounters import encounters_on
 from screenline.operators.skew import lookup_join
 from screenline.plans.warehouse import Warehouse
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 from screenline.sources.schemas import KEYS
 from screenline.storage import materialize
 
@@ -37,10 +37,10 @@ FOREIGN_KEYS = {
 
 
 def validate_encounters(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data: Input, *, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine, whole, the clinical encounters that the report table drops; list the reasons."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     encounters = encounters_on(sources)
     persons = with_test_flag(cohort_of(encounters), sources["person_attribute"])
     persons = with_flag(persons, sources["person"], "on_file")
@@ -60,9 +60,9 @@ def validate_encounters(
     return stored.select("encounter_id", "person_id", "location_id", *REJECTION_RULES, "reason")
 
 
-def source_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_integrity(spark: SparkSession, data: Input) -> DataFrame:
     """Count the null and orphaned values of each column that points at another source table."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
 
     def check(checked_column: str, parent: str) -> DataFrame:
         table, column = checked_column.split(".")

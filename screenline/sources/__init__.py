@@ -1,5 +1,5 @@
 """The clinic system's tables: their declared schemas, and readers for Parquet and text dumps."""
 
-from screenline.sources.tables import SchemaError, Sources
+from screenline.sources.tables import Input, SchemaError, Sources, open_sources
 
-__all__ = ["SchemaError", "Sources"]
+__all__ = ["Input", "SchemaError", "Sources", "open_sources"]

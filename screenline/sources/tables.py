@@ -49,6 +49,14 @@ class Sources:
         return Sources(self.spark, self.folder, self._replaced)
 
 
+Input = str | Sources
+
+
+def open_sources(spark: SparkSession, data: Input) -> Sources:
+    """What a job was given to read: a folder, or sources that the caller has put together."""
+    return data if isinstance(data, Sources) else Sources(spark, data)
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a table with its declared schema.
 

@@ -9,87 +9,87 @@ from screenline.functions import clinical, packed
 from screenline.operators.decode import decode_fields
 from screenline.operators.encounters import encounters_on
 from screenline.programme import PATHOLOGY, SCREENING
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 
 POSITIVE_ANSWER, NORMAL_ANSWER = 703, 1115
 
 
 def has_answer(
     spark: SparkSession,
-    data_dir: str,
+    data: Input,
     *,
     concept: int = concepts.VIA_RESULT,
     answer: int = POSITIVE_ANSWER,
 ) -> DataFrame:
     """Every encounter, with whether it gives exactly this answer."""
-    return _per_encounter(spark, data_dir, found=packed.has_answer(concept, answer))
+    return _per_encounter(spark, data, found=packed.has_answer(concept, answer))
 
 
 def has_answer_prefix(
     spark: SparkSession,
-    data_dir: str,
+    data: Input,
     *,
     concept: int = concepts.CERVIX_IMPRESSION,
     answer: int = NORMAL_ANSWER,
 ) -> DataFrame:
     """Every encounter, with whether it gives an answer whose id starts like this one."""
-    return _per_encounter(spark, data_dir, found=packed.has_answer_prefix(concept, answer))
+    return _per_encounter(spark, data, found=packed.has_answer_prefix(concept, answer))
 
 
 def has_concept(
-    spark: SparkSession, data_dir: str, *, concept: int = concepts.RETURN_DATE
+    spark: SparkSession, data: Input, *, concept: int = concepts.RETURN_DATE
 ) -> DataFrame:
     """Every encounter, with whether it mentions a concept."""
-    return _per_encounter(spark, data_dir, found=packed.has_concept(concept))
+    return _per_encounter(spark, data, found=packed.has_concept(concept))
 
 
 def has_numeric(
-    spark: SparkSession, data_dir: str, *, concept: int = concepts.VIRAL_LOAD
+    spark: SparkSession, data: Input, *, concept: int = concepts.VIRAL_LOAD
 ) -> DataFrame:
     """Every encounter, with whether some value of a concept starts with a digit."""
-    return _per_encounter(spark, data_dir, found=packed.has_numeric(concept))
+    return _per_encounter(spark, data, found=packed.has_numeric(concept))
 
 
 def extract_first(
-    spark: SparkSession, data_dir: str, *, concept: int = concepts.ASSESSMENT_NOTES
+    spark: SparkSession, data: Input, *, concept: int = concepts.ASSESSMENT_NOTES
 ) -> DataFrame:
     """Every encounter, with the first value of a concept as untyped text."""
-    return _per_encounter(spark, data_dir, first_text=packed.first_value(concept))
+    return _per_encounter(spark, data, first_text=packed.first_value(concept))
 
 
-def gate_by_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_by_form(spark: SparkSession, data: Input) -> DataFrame:
     """Every encounter's VIA answer, and the result it yields once tied to the screening form."""
     written = packed.coded(concepts.VIA_RESULT, clinical.VIA_RESULTS).cast("tinyint")
-    return _per_encounter(spark, data_dir, written=written, via_result=clinical.via_result())
+    return _per_encounter(spark, data, written=written, via_result=clinical.via_result())
 
 
 def decode_coded(
-    spark: SparkSession, data_dir: str, *, form: int = SCREENING, profile: Profile = CURRENT
+    spark: SparkSession, data: Input, *, form: int = SCREENING, profile: Profile = CURRENT
 ) -> DataFrame:
     """Every encounter on a form, with the fields that map answers to codes."""
     fields = [field for field in profile.fields_on(form) if isinstance(field, CodedField)]
-    return _decoded(encounters_on(Sources(spark, data_dir), form), fields)
+    return _decoded(encounters_on(open_sources(spark, data), form), fields)
 
 
-def coerce_fields(spark: SparkSession, data_dir: str, *, profile: Profile = CURRENT) -> DataFrame:
+def coerce_fields(spark: SparkSession, data: Input, *, profile: Profile = CURRENT) -> DataFrame:
     """Every clinical encounter, with the fields that convert text to a number or a time."""
     fields = [
         field
         for field in profile.fields
         if isinstance(field, ValueField) and field.reading is not Reading.ALL
     ]
-    return _decoded(encounters_on(Sources(spark, data_dir)), fields)
+    return _decoded(encounters_on(open_sources(spark, data)), fields)
 
 
 def decode_form(
-    spark: SparkSession, data_dir: str, *, form: int = PATHOLOGY, profile: Profile = CURRENT
+    spark: SparkSession, data: Input, *, form: int = PATHOLOGY, profile: Profile = CURRENT
 ) -> DataFrame:
     """Every encounter on a form, with all fields of that form."""
-    return _decoded(encounters_on(Sources(spark, data_dir), form), profile.fields_on(form))
+    return _decoded(encounters_on(open_sources(spark, data), form), profile.fields_on(form))
 
 
-def _per_encounter(spark: SparkSession, data_dir: str, **columns: Column) -> DataFrame:
-    encounters = Sources(spark, data_dir)["flat_obs"]
+def _per_encounter(spark: SparkSession, data: Input, **columns: Column) -> DataFrame:
+    encounters = open_sources(spark, data)["flat_obs"]
     return encounters.withColumns(columns).select("encounter_id", "encounter_type", *columns)
 
 

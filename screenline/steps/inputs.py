@@ -10,25 +10,25 @@ from screenline.operators.cohorts import cohort_of, rows_of
 from screenline.operators.encounters import HEADER, encounters_on, with_location_uuid
 from screenline.operators.skew import lookup_join
 from screenline.operators.timeline import PROGRAMME_CLASSES, EncounterClasses
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 
 LOOKUP_TABLES = ("person", "locations", "person_attribute", "flat_orders", "encounter")
 EVENT_COLUMNS = (*HEADER, "visit_id", "is_clinical", "sort_index")
 
 
-def scan_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_encounters(spark: SparkSession, data: Input) -> DataFrame:
     """All encounters with their header and both packed strings."""
-    return Sources(spark, data_dir)["flat_obs"].drop("max_date_created")
+    return open_sources(spark, data)["flat_obs"].drop("max_date_created")
 
 
-def scan_labs(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_labs(spark: SparkSession, data: Input) -> DataFrame:
     """All lab results in the shape of timeline rows."""
-    return timeline.lab_events(Sources(spark, data_dir)["flat_lab_obs"]).select(*EVENT_COLUMNS)
+    return timeline.lab_events(open_sources(spark, data)["flat_lab_obs"]).select(*EVENT_COLUMNS)
 
 
-def scan_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_lookups(spark: SparkSession, data: Input) -> DataFrame:
     """The rows and distinct keys of each table that encounters are joined to."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     sizes = (
         sources[name].agg(
             F.lit(name).alias("table_name"),
@@ -40,49 +40,49 @@ def scan_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, sizes)
 
 
-def filter_encounter_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_encounter_types(spark: SparkSession, data: Input) -> DataFrame:
     """The headers of the encounters on the programme's three forms."""
-    return encounters_on(Sources(spark, data_dir)).select(*HEADER)
+    return encounters_on(open_sources(spark, data)).select(*HEADER)
 
 
 def flag_clinical(
-    spark: SparkSession, data_dir: str, *, classes: EncounterClasses = PROGRAMME_CLASSES
+    spark: SparkSession, data: Input, *, classes: EncounterClasses = PROGRAMME_CLASSES
 ) -> DataFrame:
     """Every encounter, with whether it counts as a clinical visit."""
-    encounters = Sources(spark, data_dir)["flat_obs"]
+    encounters = open_sources(spark, data)["flat_obs"]
     return encounters.select("encounter_id", "encounter_type", classes.is_clinical())
 
 
 def rank_encounter_class(
-    spark: SparkSession, data_dir: str, *, classes: EncounterClasses = PROGRAMME_CLASSES
+    spark: SparkSession, data: Input, *, classes: EncounterClasses = PROGRAMME_CLASSES
 ) -> DataFrame:
     """Every encounter, with the rank by which it would sort within its day."""
-    encounters = Sources(spark, data_dir)["flat_obs"]
+    encounters = open_sources(spark, data)["flat_obs"]
     return encounters.select("encounter_id", "encounter_type", classes.sort_index())
 
 
-def union_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_timeline(spark: SparkSession, data: Input) -> DataFrame:
     """Clinical encounters and lab results together, before any person is left out."""
-    return timeline.timeline_events(Sources(spark, data_dir)).select(*EVENT_COLUMNS)
+    return timeline.timeline_events(open_sources(spark, data)).select(*EVENT_COLUMNS)
 
 
-def restrict_to_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def restrict_to_cohort(spark: SparkSession, data: Input) -> DataFrame:
     """The timeline rows of the persons in the build queue."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     events = rows_of(timeline.timeline_events(sources), cohort_of(sources["build_queue"]))
     return events.select(*EVENT_COLUMNS)
 
 
-def attach_person(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_person(spark: SparkSession, data: Input) -> DataFrame:
     """The clinical encounters of persons on file, with gender and dates of birth and death."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     return lookup_join(encounters_on(sources), sources["person"], "person_id").select(
         "encounter_id", "person_id", "gender", "birthdate", "death_date"
     )
 
 
-def attach_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_location(spark: SparkSession, data: Input) -> DataFrame:
     """The clinical encounters at locations on file, with the location's uuid."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     located = with_location_uuid(encounters_on(sources), sources)
     return located.select("encounter_id", "location_id", "location_uuid")

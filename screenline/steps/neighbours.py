@@ -3,48 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from screenline.patients.timelines import timeline_neighbours
+from screenline.sources import Input
 
 
-def prev_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+def prev_encounter(spark: SparkSession, data: Input) -> DataFrame:
     """The time and type of the event before each timeline row, be it a visit or a lab result."""
-    return _only(spark, data_dir, "prev_encounter_datetime", "prev_encounter_type")
+    return _only(spark, data, "prev_encounter_datetime", "prev_encounter_type")
 
 
-def next_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_encounter(spark: SparkSession, data: Input) -> DataFrame:
     """The time and type of the event after each timeline row, be it a visit or a lab result."""
-    return _only(spark, data_dir, "next_encounter_datetime", "next_encounter_type")
+    return _only(spark, data, "next_encounter_datetime", "next_encounter_type")
 
 
-def prev_clinical_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
+def prev_clinical_datetime(spark: SparkSession, data: Input) -> DataFrame:
     """The time of the nearest earlier clinical visit."""
-    return _only(spark, data_dir, "prev_clinical_datetime")
+    return _only(spark, data, "prev_clinical_datetime")
 
 
-def next_clinical_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_clinical_datetime(spark: SparkSession, data: Input) -> DataFrame:
     """The time of the nearest later clinical visit."""
-    return _only(spark, data_dir, "next_clinical_datetime")
+    return _only(spark, data, "next_clinical_datetime")
 
 
-def prev_clinical_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def prev_clinical_location(spark: SparkSession, data: Input) -> DataFrame:
     """The location of the nearest earlier clinical visit, even if it has none."""
-    return _only(spark, data_dir, "prev_clinical_location_id")
+    return _only(spark, data, "prev_clinical_location_id")
 
 
-def next_clinical_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_clinical_location(spark: SparkSession, data: Input) -> DataFrame:
     """The location of the nearest later clinical visit, even if it has none."""
-    return _only(spark, data_dir, "next_clinical_location_id")
+    return _only(spark, data, "next_clinical_location_id")
 
 
-def prev_clinical_rtc(spark: SparkSession, data_dir: str) -> DataFrame:
+def prev_clinical_rtc(spark: SparkSession, data: Input) -> DataFrame:
     """The return date set at the nearest earlier clinical visit, even if it set none."""
-    return _only(spark, data_dir, "prev_clinical_rtc_date")
+    return _only(spark, data, "prev_clinical_rtc_date")
 
 
-def next_clinical_rtc(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_clinical_rtc(spark: SparkSession, data: Input) -> DataFrame:
     """The return date set at the nearest later clinical visit, even if it set none."""
-    return _only(spark, data_dir, "next_clinical_rtc_date")
+    return _only(spark, data, "next_clinical_rtc_date")
 
 
-def _only(spark: SparkSession, data_dir: str, *facts: str) -> DataFrame:
-    neighbours = timeline_neighbours(spark, data_dir)
+def _only(spark: SparkSession, data: Input, *facts: str) -> DataFrame:
+    neighbours = timeline_neighbours(spark, data)
     return neighbours.select("is_clinical", "encounter_id", "person_id", *facts)

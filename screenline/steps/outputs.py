@@ -11,32 +11,32 @@ from screenline.plans.report import report_rows, visit_view
 from screenline.plans.tables import store_report
 from screenline.plans.warehouse import Warehouse, source_watermark
 from screenline.programme import RUN_DATE
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 
 
-def project_output(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
+def project_output(spark: SparkSession, data: Input, *, as_of: date = RUN_DATE) -> DataFrame:
     """All 89 columns that a run at the start of ``as_of`` would write, without writing them."""
     run_time = datetime.combine(as_of, time(), UTC)
-    return report_rows(Sources(spark, data_dir), CURRENT, as_of, run_time=run_time)
+    return report_rows(open_sources(spark, data), CURRENT, as_of, run_time=run_time)
 
 
-def write_flat(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
+def write_flat(spark: SparkSession, data: Input, *, as_of: date = RUN_DATE) -> DataFrame:
     """The report table after a round trip through scratch storage, less its time of writing."""
-    stored = store_report(Sources(spark, data_dir), Warehouse.at(spark, None), CURRENT, as_of)
+    stored = store_report(open_sources(spark, data), Warehouse.at(spark, None), CURRENT, as_of)
     return stored.drop("date_created")
 
 
-def publish_staged(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
+def publish_staged(spark: SparkSession, data: Input, *, as_of: date = RUN_DATE) -> DataFrame:
     """What readers of a scratch table see once the build queue's staged rows are committed."""
-    sources, table = Sources(spark, data_dir), Warehouse.at(spark, None).report(CURRENT)
+    sources, table = open_sources(spark, data), Warehouse.at(spark, None).report(CURRENT)
     rows = report_rows(sources, CURRENT, as_of, cohort=cohort_of(sources["build_queue"]))
     table.commit([table.stage(rows)])
     return visit_view(table.read())
 
 
-def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_run_log(spark: SparkSession, data: Input) -> DataFrame:
     """Each table's log rows and watermark in a scratch copy of the log, after logging one sync."""
-    sources, warehouse = Sources(spark, data_dir), Warehouse.at(spark, None)
+    sources, warehouse = open_sources(spark, data), Warehouse.at(spark, None)
     warehouse.log().create(sources["flat_log"])
     warehouse.log_run(CURRENT, datetime.now(UTC), source_watermark(sources))
     per_table = warehouse.log().read().groupBy("table_name")

@@ -9,35 +9,35 @@ from screenline.catalog import CURRENT
 from screenline.operators.cohorts import cohort_of, first_persons, without, without_test_patients
 from screenline.plans.sync import stamped_after
 from screenline.plans.warehouse import last_watermark
-from screenline.sources import Sources
+from screenline.sources import Input, open_sources
 
 
-def source_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_watermark(spark: SparkSession, data: Input) -> DataFrame:
     """The watermark that a sync started now would log."""
-    encounters = Sources(spark, data_dir)["flat_obs"]
+    encounters = open_sources(spark, data)["flat_obs"]
     return encounters.agg(F.max("max_date_created").alias("source_watermark"))
 
 
-def changed_keys(spark: SparkSession, data_dir: str, *, feed: str = "by_obs") -> DataFrame:
+def changed_keys(spark: SparkSession, data: Input, *, feed: str = "by_obs") -> DataFrame:
     """The persons whom one change feed has stamped since the current table's last watermark."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     return cohort_of(stamped_after(sources, feed, last_watermark(sources["flat_log"], CURRENT)))
 
 
-def exclude_test_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclude_test_patients(spark: SparkSession, data: Input) -> DataFrame:
     """The persons in the build queue whom a build would not skip as test patients."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data)
     return without_test_patients(cohort_of(sources["build_queue"]), sources["person_attribute"])
 
 
-def take_cohort(spark: SparkSession, data_dir: str, *, slices: int = 4) -> DataFrame:
+def take_cohort(spark: SparkSession, data: Input, *, slices: int = 4) -> DataFrame:
     """The persons whom the first of several equal builds would take from the queue."""
-    return _first_slice(cohort_of(Sources(spark, data_dir)["build_queue"]), slices)
+    return _first_slice(cohort_of(open_sources(spark, data)["build_queue"]), slices)
 
 
-def remaining_backlog(spark: SparkSession, data_dir: str, *, slices: int = 4) -> DataFrame:
+def remaining_backlog(spark: SparkSession, data: Input, *, slices: int = 4) -> DataFrame:
     """The persons still waiting after the first of several equal builds."""
-    waiting = cohort_of(Sources(spark, data_dir)["build_queue"])
+    waiting = cohort_of(open_sources(spark, data)["build_queue"])
     return without(waiting, _first_slice(waiting, slices))
 
 

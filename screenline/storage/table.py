@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from screenline.storage.files import Manifest, names_in
 
 LAYERS_PER_FOLD = 6
-REMEMBERED_CHANGES = 256
+REMEMBERED_COMMITS = 256
 
 
 class Layer(NamedTuple):
@@ -79,33 +79,33 @@ class StoredTable:
         self._manifest().update(layers=[])
 
     def merge(
-        self, rows: DataFrame, deleted: DataFrame | None = None, change_id: str | None = None
+        self, rows: DataFrame, deleted: DataFrame | None = None, commit_id: str | None = None
     ) -> None:
         """Stage rows and :meth:`commit` them."""
-        if not self.has_applied(change_id):
-            self.commit([self.stage(rows)], deleted, change_id)
+        if not self.has_applied(commit_id):
+            self.commit([self.stage(rows)], deleted, commit_id)
 
     def commit(
-        self, parts: Sequence[str], deleted: DataFrame | None = None, change_id: str | None = None
+        self, parts: Sequence[str], deleted: DataFrame | None = None, commit_id: str | None = None
     ) -> None:
         """In one step, remove the ``deleted`` keys and add the staged rows.
 
-        Repeating a recent commit under the same ``change_id`` does nothing, so a job that cannot
+        Repeating a recent commit under the same ``commit_id`` does nothing, so a job that cannot
         tell whether it got that far before it stopped may simply commit again.
         """
         manifest = self._manifest()
         layers, applied = _layers(manifest), manifest.content.get("applied", [])
-        if change_id in applied:
+        if commit_id in applied:
             return
-        if change_id is not None:
-            applied = [*applied, change_id][-REMEMBERED_CHANGES:]
+        if commit_id is not None:
+            applied = [*applied, commit_id][-REMEMBERED_COMMITS:]
         tombstones = [self._write(deleted, self.key)] if layers and deleted is not None else []
         layers = self._fold([*layers, Layer(parts, tombstones, merges=1)])
         manifest.update(layers=layers, applied=applied)
 
-    def has_applied(self, change_id: str | None) -> bool:
-        """Whether a recent commit had this ``change_id``."""
-        return change_id is not None and change_id in self._manifest().content.get("applied", [])
+    def has_applied(self, commit_id: str | None) -> bool:
+        """Whether a recent commit had this ``commit_id``."""
+        return commit_id is not None and commit_id in self._manifest().content.get("applied", [])
 
     def compact(self) -> None:
         """Rewrite the whole table as one layer, so that readers need no join."""

@@ -43,12 +43,12 @@ class UntreatedAlerts(StreamJob):
         rows = form_facts(self.sources, clinical.via_result(), is_care.alias("is_care"))
         return rows.where(F.col("is_care") | clinical.is_abnormal())
 
-    def apply(self, batch: DataFrame, change_id: str) -> None:
-        if self.table.has_applied(change_id):
+    def apply(self, batch: DataFrame, commit_id: str) -> None:
+        if self.table.has_applied(commit_id):
             return
         events = self._own_table("events", _EVENT_COLUMNS)
         part = events.stage(only_reportable(batch, self.sources))
-        events.commit([part], change_id=change_id)
+        events.commit([part], commit_id=commit_id)
         arrived = events.read_staged(part)
 
         # Care only ever closes a case, so screenings that were followed up need no second look.
@@ -67,4 +67,4 @@ class UntreatedAlerts(StreamJob):
             ties=["encounter_id"],
             within=timedelta(days=FOLLOW_UP_DAYS),
         )
-        self.table.merge(checked.where("match IS NULL"), deleted=reopened, change_id=change_id)
+        self.table.merge(checked.where("match IS NULL"), deleted=reopened, commit_id=commit_id)

@@ -52,7 +52,7 @@ class StreamJob(ABC):
         """The streaming DataFrame whose batches go to :meth:`apply`."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, change_id: str) -> None:
+    def apply(self, batch: DataFrame, commit_id: str) -> None:
         """Bring the table up to date with one batch, which a restart may present again."""
 
     @property

@@ -53,11 +53,11 @@ class OrderMatches(StreamJob):
         )
         return orders.union(results)
 
-    def apply(self, batch: DataFrame, change_id: str) -> None:
+    def apply(self, batch: DataFrame, commit_id: str) -> None:
         entries = self._own_table("entries", _ENTRY_COLUMNS)
-        part = entries.stage(batch.withColumn("arrived_in", F.lit(change_id)))
-        entries.commit([part], change_id=change_id)
-        arrived, is_new = entries.read_staged(part), F.col("arrived_in") == change_id
+        part = entries.stage(batch.withColumn("arrived_in", F.lit(commit_id)))
+        entries.commit([part], commit_id=commit_id)
+        arrived, is_new = entries.read_staged(part), F.col("arrived_in") == commit_id
         oldest = arrived.agg(F.min("entered_at")).first()[0]
         in_reach = is_new | (F.col("entered_at") >= wall_clock(oldest) - F.lit(RESULT_WINDOW))
         affected = materialize(rows_of(entries.read().where(in_reach), cohort_of(arrived)), "tests")
@@ -70,10 +70,10 @@ class OrderMatches(StreamJob):
             ties=["encounter_id"],
             within=RESULT_WINDOW,
         )
-        changed = matched.where(is_new | (F.col("match.arrived_in") == change_id)).withColumns(
+        changed = matched.where(is_new | (F.col("match.arrived_in") == commit_id)).withColumns(
             {
                 "lab_encounter_id": F.col("match.encounter_id"),
                 "result_entered_at": F.col("match.entered_at"),
             }
         )
-        self.table.merge(changed, change_id=change_id)
+        self.table.merge(changed, commit_id=commit_id)

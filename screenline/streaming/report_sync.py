@@ -48,9 +48,9 @@ class ReportSync(StreamJob):
     def updates(self) -> DataFrame:
         return self.sources["flat_obs_changes"]
 
-    def apply(self, batch: DataFrame, change_id: str) -> None:
+    def apply(self, batch: DataFrame, commit_id: str) -> None:
         versions = self._own_table("versions", TABLES["flat_obs_changes"], ("encounter_id",))
-        if versions.has_applied(change_id):
+        if versions.has_applied(commit_id):
             return
         started_at, known = datetime.now(UTC), versions.read()
         seen = known.selectExpr("encounter_id", "change_id AS seen_id")
@@ -66,10 +66,10 @@ class ReportSync(StreamJob):
         changed = apply_changes(apply_changes(rows_of(base, touched), known), news)
         after = self.sources.replace(flat_obs=materialize(rows_of(changed, touched), "histories"))
         rebuilt = self.table.stage(report_rows(after, self.profile, self.as_of, cohort=touched))
-        self.warehouse.replace_patients(self.profile, touched, [rebuilt], change_id)
+        self.warehouse.replace_patients(self.profile, touched, [rebuilt], commit_id)
 
         # The feed says nothing of labs or persons, so the watermark of batch syncs must not move.
         watermark = last_watermark(self.warehouse.log().read(), self.profile)
-        self.warehouse.log_run(self.profile, started_at, watermark, change_id)
+        self.warehouse.log_run(self.profile, started_at, watermark, commit_id)
         # Last, so that a batch replayed after a crash still finds the former owners.
-        versions.commit([part], change_id=change_id)
+        versions.commit([part], commit_id=commit_id)

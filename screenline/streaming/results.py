@@ -30,7 +30,7 @@ class ScreeningResults(StreamJob):
             forms=[SCREENING],
         )
 
-    def apply(self, batch: DataFrame, change_id: str) -> None:
+    def apply(self, batch: DataFrame, commit_id: str) -> None:
         rows = only_reportable(batch, self.sources, person=["birthdate"])
         aged = with_location_uuid(rows, self.sources).withColumn("encounter_age", age_on("day"))
-        self.table.merge(aged, change_id=change_id)
+        self.table.merge(aged, commit_id=commit_id)

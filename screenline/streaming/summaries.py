@@ -11,9 +11,16 @@ from screenline.operators.encounters import (
     only_reportable,
     patients,
 )
+from screenline.operators.skew import lookup_join
 from screenline.programme import SCREENING
+from screenline.storage import StoredTable
 from screenline.streaming.base import StreamJob
 
+_CHANGE_HEADER = """
+    change_id bigint, changed_at timestamp_ntz, deleted boolean, encounter_id bigint,
+    person_id bigint
+"""
+
 
 class DailyCounts(StreamJob):
     """Visits and abnormal results per location and day, corrected as late forms come in."""
@@ -29,7 +36,7 @@ class DailyCounts(StreamJob):
     def updates(self) -> DataFrame:
         return form_facts(self.sources, clinical.via_result())
 
-    def apply(self, batch: DataFrame, change_id: str) -> None:
+    def apply(self, batch: DataFrame, commit_id: str) -> None:
         added = (
             only_reportable(batch, self.sources)
             .groupBy("location_id", F.col("day").alias("encounter_day"))
@@ -38,7 +45,7 @@ class DailyCounts(StreamJob):
         counts = (name for name in added.columns if name not in self.key)
         totals = (f"added.{name} + coalesce(so_far.{name}, 0) AS {name}" for name in counts)
         both = added.alias("added").join(self.table.read().alias("so_far"), list(self.key), "left")
-        self.table.merge(both.selectExpr(*self.key, *totals), change_id=change_id)
+        self.table.merge(both.selectExpr(*self.key, *totals), commit_id=commit_id)
 
 
 class PatientStatus(StreamJob):
@@ -76,12 +83,16 @@ class PatientStatus(StreamJob):
             .withColumn("status", status)
         )
 
-    def apply(self, batch: DataFrame, change_id: str) -> None:
+    def apply(self, batch: DataFrame, commit_id: str) -> None:
         self.table.merge(batch.join(patients(self.sources), "person_id", "left_semi"))
 
 
 class LatestVersions(StreamJob):
-    """The newest change of each encounter, with how many versions and owners it has had."""
+    """The newest change of each encounter, with how many versions and owners it has had.
+
+    Distinct counts need every change ever seen. Their headers are kept in a narrow table rather
+    than in state, and each batch recounts only the encounters that it touches.
+    """
 
     name = "latest_versions"
     feeds = ("flat_obs_changes",)
@@ -90,28 +101,23 @@ class LatestVersions(StreamJob):
         person_id bigint, versions bigint, owners bigint
     """
     key = ("encounter_id",)
-    output_mode = "update"
 
     def updates(self) -> DataFrame:
-        # A stream cannot count distinct values. Each change therefore leaves a mark for its version
-        # and one for its owner, and only marks not seen before get through to be counted. State
-        # stays one small row per mark, however many changes an encounter has.
-        marks = self.sources["flat_obs_changes"].selectExpr(
-            "encounter_id",
-            "struct(change_id AS last_change_id, changed_at, deleted, person_id) AS change",
-            "stack(2, true, change_id, false, person_id) AS (is_version, mark)",
-        )
-        return (
-            marks.dropDuplicates(["encounter_id", "is_version", "mark"])
-            .groupBy("encounter_id")
-            .agg(
-                F.expr("max(change) AS change"),
-                F.expr("count_if(is_version) AS versions"),
-                F.expr("count_if(NOT is_version) AS owners"),
-            )
-            .select("encounter_id", "change.*", "versions", "owners")
+        return self.sources["flat_obs_changes"].select(*self._history.schema.names)
+
+    def apply(self, batch: DataFrame, commit_id: str) -> None:
+        part = self._history.stage(batch.distinct())
+        self._history.commit([part], commit_id=commit_id)
+        touched = self._history.read_staged(part).select("encounter_id").distinct()
+        changes = lookup_join(self._history.read(), touched, "encounter_id", row_id="change_id")
+        version = F.expr("struct(change_id AS last_change_id, changed_at, deleted, person_id)")
+        summary = changes.groupBy("encounter_id").agg(
+            F.max(version).alias("newest"),
+            F.count_distinct("change_id").alias("versions"),
+            F.count_distinct("person_id").alias("owners"),
         )
+        self.table.merge(summary.select("*", "newest.*"), commit_id=commit_id)
 
-    def apply(self, batch: DataFrame, change_id: str) -> None:
-        # A replayed batch must run again to restore its state, and upserting it twice is harmless.
-        self.table.merge(batch)
+    @property
+    def _history(self) -> StoredTable:
+        return self._own_table("history", _CHANGE_HEADER)

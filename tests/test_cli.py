@@ -36,6 +36,8 @@ def test_rebuild_sync_build_and_export(spark, run, one_visit, tmp_path):
     synced = json.loads(run("refresh", "sync", "--input", folder, *warehouse))
     assert (synced["persons"], synced["rows_written"]) == (1, 2)
 
+    one_visit.rows["flat_obs"][0]["obs"] = pack("5624=3")
+    assert json.loads(run("audit", "--input", one_visit.save(), *warehouse)) == {"own_values": 1}
     run("enqueue", f"{folder}/person.parquet", *warehouse)
     run("refresh", "build", "--input", folder, *warehouse, "--run-date", "2030-01-01")
     assert run("compact", *warehouse).count("/parts/") == 5

@@ -9,8 +9,7 @@ import pytest
 from screenline.catalog import BY_FORM, PROFILES
 from screenline.plans.build import Build
 from screenline.plans.maintenance import purge_voided_persons, upsert_encounters
-from screenline.plans.monitoring import drift
-from screenline.plans.refresh import enqueue, rebuild_all, refresh
+from screenline.plans.refresh import queue_drifted, rebuild_all, refresh
 from screenline.plans.report import report_rows, visit_view
 from screenline.plans.runs import RunResult
 from screenline.plans.sync import Sync
@@ -129,9 +128,7 @@ def test_unstamped_changes_show_as_drift_and_a_build_repairs_them(spark, clinic,
     folder = clinic.save()
     run("sync", folder, built)
 
-    wrong = drift(
-        built.report(CURRENT).read(), report_rows(Sources(spark, folder), CURRENT, RUN_DATE)
-    )
+    wrong = queue_drifted(Sources(spark, folder), built, CURRENT, RUN_DATE)
     assert sorted_rows(wrong) == [
         (11, "own_values", 1, 1),
         (21, "neighbours", 2, 2),
@@ -139,8 +136,6 @@ def test_unstamped_changes_show_as_drift_and_a_build_repairs_them(spark, clinic,
         (32, "neighbours", 3, 3),
         (101, "missing", None, 10),
     ]
-    owners = wrong.selectExpr("explode(array(synced_person_id, fresh_person_id)) AS person_id")
-    enqueue(built, CURRENT, owners)
     run("build", folder, built)
     assert stored(built) == fresh(spark, folder)
 
@@ -214,11 +209,11 @@ def test_profiles_keep_their_tables_and_watermarks_apart(clinic, built):
         {"profile": "latest"},
         {"run_date": "today"},
         {"size": 0},
-        {"data_dir": ""},
+        {"data": ""},
     ],
 )
 def test_bad_arguments_are_refused_before_anything_is_written(spark, clinic, warehouse, wrong):
-    right = {"mode": "build", "profile": "current", "data_dir": clinic.save(), "run_date": RUN_DATE}
+    right = {"mode": "build", "profile": "current", "data": clinic.save(), "run_date": RUN_DATE}
     with pytest.raises(ValueError):
         refresh(spark, output_dir=warehouse.folder, **right | wrong)
     assert not Path(warehouse.folder).exists()

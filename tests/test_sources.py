@@ -3,10 +3,11 @@
 import pyarrow.parquet as pq
 import pytest
 
+from screenline.plans.monitoring import run_counts
 from screenline.plans.tables import flat_current
 from screenline.sources import SchemaError, Sources
 from screenline.sources.dump import load_dump, write_dump
-from tests.clinic import at
+from tests.clinic import WALK_IN, at
 from tests.comparing import sorted_rows
 
 
@@ -33,6 +34,12 @@ def test_missing_tables_and_unfit_replacements_are_named(spark, tmp_path):
         Sources(spark, tmp_path).replace(sync_queue=spark.range(1))
 
 
+def test_a_job_reads_a_table_that_the_caller_supplies(spark, awkward):
+    one_person = spark.range(WALK_IN, WALK_IN + 1).toDF("person_id")
+    sources = Sources(spark, awkward).replace(build_queue=one_person)
+    assert run_counts(spark, sources).first().persons_queued == 1
+
+
 @pytest.mark.parametrize("table", ["flat_obs", "flat_obs_changes", "person", "build_queue"])
 def test_a_dump_loads_back_exactly_and_serves_as_a_source(spark, awkward, tmp_path, table):
     original = Sources(spark, awkward)[table]

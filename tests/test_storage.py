@@ -47,9 +47,9 @@ def test_readers_see_neither_staged_rows_nor_failed_writes_nor_later_versions(sp
 
 
 def test_a_replayed_change_does_not_undo_a_later_one(spark, table):
-    table.merge(rows(spark, (1, "first")), change_id="one")
-    table.merge(rows(spark, (1, "second")), change_id="two")
-    table.merge(rows(spark, (1, "first")), change_id="one")
+    table.merge(rows(spark, (1, "first")), commit_id="one")
+    table.merge(rows(spark, (1, "second")), commit_id="two")
+    table.merge(rows(spark, (1, "first")), commit_id="one")
     assert sorted_rows(table.read()) == [(1, "second")]
 
 

@@ -1,6 +1,7 @@
 """Streams end with the result of their SQL definition, whatever the order, batches and restarts."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -52,15 +53,15 @@ def test_shuffled_batches_end_in_the_defined_table(at_scale, tmp_path, warehouse
 
 @pytest.mark.parametrize(
     "job_type",
-    [streaming.DailyCounts, streaming.OrderMatches, streaming.UntreatedAlerts],
+    [job for job in streaming.STREAM_JOBS.values() if job is not streaming.ReportSync],
     ids=lambda it: it.name,
 )
 def test_a_batch_replayed_after_it_was_stored_counts_once(spark, tmp_path, warehouse, job_type):
     class StopsAfterStoring(job_type):
         stops = ["once"]
 
-        def apply(self, batch, change_id):
-            super().apply(batch, change_id)
+        def apply(self, batch, commit_id):
+            super().apply(batch, commit_id)
             if self.stops:
                 raise RuntimeError(f"stopped {self.stops.pop()} on purpose")
 
@@ -97,6 +98,17 @@ def test_the_former_owner_is_rebuilt_even_across_a_crash(
     assert warehouse.log().read().count() == 1 + feed.deliveries
 
 
+def test_a_patient_registered_while_the_job_runs_is_counted(spark, clinic, warehouse, tmp_path):
+    clinic.location(10)
+    folder = clinic.save()
+    feed = Feed(streaming.DailyCounts, spark, folder, warehouse, tmp_path / "inbox")
+    for person_id in (1, 2):
+        clinic.person(person_id)
+        write_rows("person", clinic.rows["person"], Path(folder, "person.parquet"))
+        feed.deliver(flat_obs=[clinic.encounter(person_id, person_id, at("2024-01-01"))])
+    assert feed.result().first().screenings == 2
+
+
 def test_a_late_form_withdraws_an_alert_only_if_the_care_was_in_time(
     spark, clinic, warehouse, tmp_path
 ):
