@@ -30,6 +30,17 @@ def decode_fields(encounters: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return parsed.select(F.expr(f"* EXCEPT ({_ANSWERS}, {_TOKENS})"), *map(_column, fields))
 
 
+def without_unread_times(encounters: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Cut ``obs_datetimes`` down to the few tokens that the fields read, which halves a row."""
+    concepts = dict.fromkeys(
+        field.concept
+        for field in fields
+        if isinstance(field, ValueField) and field.reading is Reading.OBSERVED_AT
+    )
+    kept = F.array_join(packed.tokens("obs_datetimes", concepts), packed.SEPARATOR)
+    return encounters.withColumn("obs_datetimes", kept)
+
+
 @cache
 def _column(field: Field) -> Column:
     if isinstance(field, CodedField):

@@ -58,13 +58,15 @@ class Build(Refresh):
     def take(self, size: int | None = None) -> None:
         """Move persons from the queue into this build, unless it already has its persons."""
         record, progress = self._load()
-        took_everybody = False
+        emptied_version = None
         if progress is None:
+            version = self.queue.version()
             chosen, last_id = first_persons(cohort_of(self.queue.read()), size)
-            progress, took_everybody = self._begin(chosen), last_id is None
+            progress, emptied_version = self._begin(chosen), version if last_id is None else None
             record = record.advance(asdict(progress))
         if not progress.dequeued:
-            if took_everybody:
+            # If everybody was taken and nobody has been queued since, there is nothing to subtract.
+            if self.queue.version() == emptied_version:
                 self.queue.clear()
             else:
                 self.queue.overwrite(without(cohort_of(self.queue.read()), self._taken(progress)))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from screenline.catalog import Profile
 from screenline.functions.calendar import report_age
 from screenline.operators import timeline
-from screenline.operators.decode import decode_fields
+from screenline.operators.decode import decode_fields, without_unread_times
 from screenline.operators.encounters import patients, with_location_uuid
 from screenline.sources import Sources
 
@@ -59,7 +59,7 @@ def report_rows(
     visit. ``age`` is the age on ``as_of``, and ``uuid`` repeats the location's.
     """
     events = timeline.with_rtc_date(timeline.timeline_events(sources, classes), profile)
-    ordered = timeline.timelines(events)
+    ordered = timeline.timelines(without_unread_times(events, profile.fields))
     if cohort is not None:
         ordered = ordered.join(cohort, "left_semi")
     linked = timeline.link_neighbours(ordered).join(patients(sources, "birthdate")).rows
@@ -85,14 +85,18 @@ def compact_view(report: DataFrame, profile: Profile) -> DataFrame:
     A floating-point field has no single spelling, so it stays a column of its own.
     """
     floats = [field.name for field in profile.fields if field.sql_type == "float"]
-    names = [field.name for field in profile.fields if field.name not in floats]
-    texts = ", ".join(f"CAST({name} AS string)" for name in names)
-    # Zipping two arrays avoids generating one method too long for the JVM to compile.
-    entries = f"zip_with(array{tuple(names)}, array({texts}), (name, text) -> name || '=' || text)"
+    first, *others = (
+        f"'{field.name}=' || CAST({field.name} AS string)"
+        for field in profile.fields
+        if field.name not in floats
+    )
+    # A single higher-order call makes Spark generate this projection as many short methods. Fused
+    # with the scan, it would be one method too long for the JVM to compile, and far slower.
+    entries = ", ".join([f"filter(array({first}), entry -> entry IS NOT NULL)", *others])
     return report.selectExpr(
         *(name for name in HEADER_TYPES if name != "date_created"),
         *floats,
-        f"array_join({entries}, '|') AS decoded",
+        f"concat_ws('|', {entries}) AS decoded",
         *(f"{name}{NEIGHBOUR_SUFFIX} AS {name}" for name in timeline.NEIGHBOUR_TYPES),
     )
 

@@ -12,6 +12,7 @@ from screenline.functions.calendar import age_on
 from screenline.operators.encounters import reportable, screenings
 from screenline.programme import RUN_DATE, SCREENING
 from screenline.sources import Input, open_sources
+from screenline.storage import materialize
 
 YES, POST_MENOPAUSAL = 1065, 6496
 
@@ -105,6 +106,7 @@ def chart_audit_sample(spark: SparkSession, data: Input, *, per_stratum: int = 5
     result = F.coalesce(clinical.via_result(), F.lit(0)).cast("tinyint").alias("via_result")
     rows = screenings(open_sources(spark, data), result)
     stratum = ["location_id", "via_result"]
+    rows = materialize(rows.select("encounter_id", *stratum), "strata")
     lottery = Window.partitionBy(*stratum).orderBy(
         F.sha2(F.col("encounter_id").cast("string"), 256)
     )

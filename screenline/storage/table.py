@@ -44,9 +44,13 @@ class StoredTable:
         self.schema = schema
         self.key = list(key)
 
+    def version(self) -> int:
+        """How many versions have been published."""
+        return self._manifest().version
+
     def exists(self) -> bool:
         """Whether any version has been published, even an empty one."""
-        return self._manifest().version > 0
+        return self.version() > 0
 
     def read(self) -> DataFrame:
         """The current version; no rows if the table does not exist yet."""

@@ -61,6 +61,13 @@ def test_long_forms_keep_every_token_in_order(spark, scrambled):
     assert sorted(map(tuple, runs)) == sorted((*key, values) for key, values in grouped.items())
 
 
+def test_tokens_packed_again_read_the_same(spark, scrambled):
+    rows = spark.createDataFrame([(obs,) for obs in scrambled], "obs string")
+    repacked = rows.withColumn("kept", F.array_join(packed.tokens("obs", [5]), packed.SEPARATOR))
+    for obs, kept in repacked.collect():
+        assert tokens_by_hand(kept) == [token for token in tokens_by_hand(obs) if token[0] == "5"]
+
+
 def test_a_very_long_note_is_read_whole(spark):
     note = "word ! # " * 40_000
     assert evaluate(spark, packed.all_values(7222), [f"!!7222={note}!!"]).popitem()[1] == note

@@ -9,7 +9,7 @@ import pytest
 from screenline.catalog import BY_FORM, PROFILES
 from screenline.plans.build import Build
 from screenline.plans.maintenance import purge_voided_persons, upsert_encounters
-from screenline.plans.refresh import queue_drifted, rebuild_all, refresh
+from screenline.plans.refresh import enqueue, queue_drifted, rebuild_all, refresh
 from screenline.plans.report import report_rows, visit_view
 from screenline.plans.runs import RunResult
 from screenline.plans.sync import Sync
@@ -160,6 +160,19 @@ def test_builds_in_slices_and_cycles_add_up_to_a_full_build(spark, clinic, wareh
     assert stored(warehouse) == fresh(spark, folder)
 
 
+def test_a_person_queued_while_a_build_takes_its_persons_is_not_lost(
+    spark, clinic, warehouse, monkeypatch
+):
+    def interrupted_lookup(log, profile):
+        enqueue(warehouse, CURRENT, spark.range(2, 3).toDF("person_id"))
+
+    enqueue(warehouse, CURRENT, spark.range(1, 2).toDF("person_id"))
+    monkeypatch.setattr("screenline.plans.build.last_watermark", interrupted_lookup)
+    build = Build(Sources(spark, clinic.save()), warehouse, CURRENT)
+    build.take()
+    assert sorted_rows(build.queue.read()) == [(2,)]
+
+
 def test_a_resumed_build_keeps_what_it_had_staged(spark, clinic, warehouse):
     clinic.queue("build_queue", 1, 2)
     before = Sources(spark, clinic.save())
