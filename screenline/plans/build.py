@@ -58,19 +58,21 @@ class Build(Refresh):
     def take(self, size: int | None = None) -> None:
         """Move persons from the queue into this build, unless it already has its persons."""
         record, progress = self._load()
-        emptied_version = None
         if progress is None:
-            version = self.queue.version()
+            queue_version = self.queue.version()
             chosen, last_id = first_persons(cohort_of(self.queue.read()), size)
-            progress, emptied_version = self._begin(chosen), version if last_id is None else None
+            progress = self._begin(chosen)
             record = record.advance(asdict(progress))
-        if not progress.dequeued:
-            # If everybody was taken and nobody has been queued since, there is nothing to subtract.
-            if self.queue.version() == emptied_version:
-                self.queue.clear()
-            else:
-                self.queue.overwrite(without(cohort_of(self.queue.read()), self._taken(progress)))
-            record.update(dequeued=True)
+            nobody_left = last_id is None and self.queue.version() == queue_version
+        elif progress.dequeued:
+            return
+        else:
+            nobody_left = False
+        if nobody_left:
+            self.queue.clear()
+        else:
+            self.queue.overwrite(without(cohort_of(self.queue.read()), self._taken(progress)))
+        record.update(dequeued=True)
 
     def stage(self, cycle_size: int | None = None) -> bool:
         """Write the rows of the next persons out of readers' sight; true while more are waiting."""

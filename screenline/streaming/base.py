@@ -81,8 +81,9 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
+        commit_id = f"{self.folder.removeprefix(self.warehouse.folder)}/{number}"
         # The other tables are opened afresh, or a long-running job would never see a new patient.
-        replace(self, sources=self.sources.reopened()).apply(batch, f"{self.name}-{number}")
+        replace(self, sources=self.sources.reopened()).apply(batch, commit_id)
 
     def _own_table(self, name: str, columns: str, key: tuple[str, ...] = ()) -> StoredTable:
         schema = StructType.fromDDL(columns)

@@ -1,12 +1,14 @@
 """Streams end with the result of their SQL definition, whatever the order, batches and restarts."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from screenline import streaming
+from screenline.catalog import CURRENT, UNGATED
 from screenline.definitions import definition_of
 from screenline.plans.report import visit_view
 from screenline.sources import Sources
@@ -98,6 +100,18 @@ def test_the_former_owner_is_rebuilt_even_across_a_crash(
     assert warehouse.log().read().count() == 1 + feed.deliveries
 
 
+def test_two_profiles_following_one_feed_both_log_their_batches(spark, clinic, warehouse, tmp_path):
+    change = {"change_id": 1, "changed_at": at("2024-06-02"), "deleted": True}
+    change |= clinic.encounter(1, 1, at("2024-01-01"))
+    feed = Feed(streaming.ReportSync, spark, clinic.save(), warehouse, tmp_path / "inbox")
+    for profile in (CURRENT, UNGATED):
+        warehouse.report(profile).clear()
+    feed.deliver(flat_obs_changes=[change])
+    replace(feed.job, profile=UNGATED).catch_up()
+    logged = sorted_rows(warehouse.log().read().select("table_name"))
+    assert logged == [("flat_current",), ("flat_ungated",)]
+
+
 def test_a_patient_registered_while_the_job_runs_is_counted(spark, clinic, warehouse, tmp_path):
     clinic.location(10)
     folder = clinic.save()
