@@ -59,8 +59,8 @@ class Build(Refresh):
         """Move persons from the queue into this build, unless it already has its persons."""
         record, progress = self._load()
         if progress is None:
-            queue_version = self.queue.version()
-            chosen, last_id = first_persons(cohort_of(self.queue.read()), size)
+            queue_version, waiting = self.queue.version(), cohort_of(self.queue.read())
+            chosen, last_id = first_persons(waiting, size)
             progress = self._begin(chosen)
             record = record.advance(asdict(progress))
             nobody_left = last_id is None and self.queue.version() == queue_version

@@ -10,8 +10,10 @@ from pyspark.sql.types import StructType
 from screenline.catalog import Profile
 from screenline.functions.calendar import report_age
 from screenline.operators import timeline
+from screenline.operators.cohorts import rows_of
 from screenline.operators.decode import decode_fields, without_unread_times
 from screenline.operators.encounters import patients, with_location_uuid
+from screenline.operators.skew import fits_broadcast
 from screenline.sources import Sources
 
 HEADER_TYPES = {
@@ -58,8 +60,12 @@ def report_rows(
     after the neighbours are known, because a visit at an unknown place is still somebody's previous
     visit. ``age`` is the age on ``as_of``, and ``uuid`` repeats the location's.
     """
-    events = timeline.with_rtc_date(timeline.timeline_events(sources, classes), profile)
-    ordered = timeline.timelines(without_unread_times(events, profile.fields))
+    events = timeline.timeline_events(sources, classes)
+    # A small cohort is applied at the scan, before any parsing; a large one within the shuffle.
+    if cohort is not None and fits_broadcast(cohort):
+        events, cohort = rows_of(events, cohort), None
+    events = without_unread_times(timeline.with_rtc_date(events, profile), profile.fields)
+    ordered = timeline.timelines(events)
     if cohort is not None:
         ordered = ordered.join(cohort, "left_semi")
     linked = timeline.link_neighbours(ordered).join(patients(sources, "birthdate")).rows

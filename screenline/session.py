@@ -9,5 +9,7 @@ def open_session(name: str = "screenline") -> SparkSession:
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # One refresh generates about as many classes as the default cache holds.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .getOrCreate()
     )

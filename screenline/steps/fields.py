@@ -1,10 +1,12 @@
 """From packed strings to typed fields."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from screenline import concepts
 from screenline.catalog import CURRENT, Profile
-from screenline.catalog.fields import CodedField, Reading, ValueField
+from screenline.catalog.fields import CodedField, Field, Reading, ValueField
 from screenline.functions import clinical, packed
 from screenline.operators.decode import decode_fields
 from screenline.operators.encounters import encounters_on
@@ -93,5 +95,5 @@ def _per_encounter(spark: SparkSession, data: Input, **columns: Column) -> DataF
     return encounters.withColumns(columns).select("encounter_id", "encounter_type", *columns)
 
 
-def _decoded(encounters: DataFrame, fields) -> DataFrame:
+def _decoded(encounters: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return decode_fields(encounters, fields).select("encounter_id", *(f.name for f in fields))
