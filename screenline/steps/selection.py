@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenline.catalog import CURRENT
+from screenline.functions.calendar import wall_clock
 from screenline.operators.cohorts import cohort_of, first_persons, without, without_test_patients
+from screenline.plans import warehouse
 from screenline.plans.sync import stamped_after
-from screenline.plans.warehouse import last_watermark
 from screenline.sources import Input, open_sources
 
 
@@ -18,10 +19,19 @@ def source_watermark(spark: SparkSession, data: Input) -> DataFrame:
     return encounters.agg(F.max("max_date_created").alias("source_watermark"))
 
 
+def last_watermark(spark: SparkSession, data: Input) -> DataFrame:
+    """The current table's last logged watermark, and how many encounters were entered by then."""
+    sources = open_sources(spark, data)
+    watermark = wall_clock(warehouse.last_watermark(sources["flat_log"], CURRENT))
+    covered = F.count_if(F.col("max_date_created") <= watermark)
+    return sources["flat_obs"].agg(watermark.alias("last_watermark"), covered.alias("rows_covered"))
+
+
 def changed_keys(spark: SparkSession, data: Input, *, feed: str = "by_obs") -> DataFrame:
     """The persons whom one change feed has stamped since the current table's last watermark."""
     sources = open_sources(spark, data)
-    return cohort_of(stamped_after(sources, feed, last_watermark(sources["flat_log"], CURRENT)))
+    since = warehouse.last_watermark(sources["flat_log"], CURRENT)
+    return cohort_of(stamped_after(sources, feed, since))
 
 
 def exclude_test_patients(spark: SparkSession, data: Input) -> DataFrame:
