@@ -11,6 +11,7 @@ from screenline.llm.corpus import STANDARD_MIXTURE, fold, read_table
 from screenline.llm.decontamination import find_contamination
 from screenline.llm.detectors import DETECTORS
 from screenline.llm.language import LanguageModel
+from screenline.llm.pages import MainTextExtractor
 from screenline.llm.personal_data import TERM_KIND, Sanitizer
 from screenline.llm.quality_classifier import QualityClassifier
 from screenline.llm.quality_rules import LabelModel
@@ -32,6 +33,13 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article, without the menus, adverts, comments and markup around it."""
+    pages = read_table(spark, folder, "pages")
+    extracted = MainTextExtractor.fit(pages).extract(pages)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, what is left without the 50-byte strings that earlier ones hold."""
     return remove_repeated_passages(read_table(spark, folder, "documents")).select(
