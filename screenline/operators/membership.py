@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 FILTER_WORDS_SETTING = "spark.screenline.filterWords"
 # At 64 bits a word, ten million keys let about one in a hundred other rows through.
@@ -18,37 +19,53 @@ _BITS_PER_KEY = 3
 
 @dataclass(frozen=True)
 class KeyFilter:
-    """A Bloom filter of the values of ``key``, as a table of its words that are not zero."""
+    """A Bloom filter of the values of the ``key`` columns, as a table of its non-zero words."""
 
-    key: str
+    key: tuple[StructField, ...]
     words: DataFrame
     size: int
 
     @classmethod
-    def of(cls, keys: DataFrame, key: str) -> "KeyFilter":
+    def of(cls, keys: DataFrame, *names: str) -> "KeyFilter":
         """The filter of some keys. It has at most ``spark.screenline.filterWords`` rows."""
         size = int(keys.sparkSession.conf.get(FILTER_WORDS_SETTING, str(DEFAULT_FILTER_WORDS)))
+        key = tuple(keys.schema[name] for name in names)
         word, bits = _place(key, size)
-        words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        return cls(key, words, size)
+        return cls(key, keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")), size)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """Without a shuffle: all rows whose whole-number key is in the filter, and a few others."""
+        """Without a shuffle: all rows whose key is in the filter, and a few others."""
+        return self._join(rows, "left_semi")
+
+    def rest(self, rows: DataFrame) -> DataFrame:
+        """Without a shuffle: the rows that :meth:`narrow` drops."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
         word, bits = _place(self.key, self.size)
         passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-        return rows.join(F.broadcast(self.words), passes, "left_semi")
+        return rows.join(F.broadcast(self.words), passes, how)
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def rows_with_keys(rows: DataFrame, keys: DataFrame, *names: str) -> DataFrame:
     """An exact semi join that shuffles little more than the rows it keeps. Reads ``keys`` twice."""
-    return KeyFilter.of(keys, key).narrow(rows).join(keys.select(key), key, "left_semi")
+    suspects = KeyFilter.of(keys, *names).narrow(rows)
+    # Packing the distinct keys gives them an exchange of their own. Only then will adaptive
+    # execution split the rows of a heavy key.
+    wanted = keys.select(*names).distinct().select(F.struct(*names).alias("_wanted_key"))
+    return suspects.join(wanted, F.struct(*names) == F.col("_wanted_key"), "left_semi")
+
+
+def rows_without_keys(rows: DataFrame, keys: DataFrame, *names: str) -> DataFrame:
+    """An exact anti join that shuffles little more than the rows it drops. Reads both twice."""
+    known = KeyFilter.of(keys, *names)
+    cleared = known.narrow(rows).join(keys.select(*names), list(names), "left_anti")
+    return known.rest(rows).unionByName(cleared)
 
 
-def _place(key: str, size: int) -> tuple[Column, Column]:
+def _place(key: tuple[StructField, ...], size: int) -> tuple[Column, Column]:
     """The word of the filter that holds a key, and the key's bits in it."""
-    hashed = F.xxhash64(F.col(key).cast("bigint"))
-    bits = F.lit(0).cast("bigint")
-    for probe in range(_BITS_PER_KEY):
-        position = F.shiftrightunsigned(hashed, 6 * probe).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
-    return F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % size, bits
+    values = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in key)
+    hashed = f"xxhash64({', '.join(values)})"
+    bits = (f"shiftleft(1L, int(({hashed} >>> {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+    return F.expr(f"({hashed} >>> {6 * _BITS_PER_KEY}) % {size}"), F.expr(" | ".join(bits))
