@@ -8,7 +8,6 @@ from screenline.functions import packed
 from screenline.functions.values import LEADING_DIGITS, as_number, as_time, as_unsigned
 from screenline.operators.encounters import encounters_on
 from screenline.operators.observations import observations, values_by_concept
-from screenline.operators.skew import spread_if_small
 from screenline.plans.warehouse import Warehouse
 from screenline.sources import Input, open_sources
 
@@ -26,7 +25,7 @@ def unpack_observations(
     spark: SparkSession, data: Input, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store and return the long observation table: one row per token of every encounter."""
-    encounters = spread_if_small(open_sources(spark, data)["flat_obs"])
+    encounters = open_sources(spark, data)["flat_obs"]
     long_form = observations(encounters, "encounter_id", "person_id")
     ordered = long_form.select("encounter_id", "pos", "person_id", "concept", "value")
     return Warehouse.at(spark, output_dir).publish("observations", ordered)
@@ -34,7 +33,7 @@ def unpack_observations(
 
 def extract_all(spark: SparkSession, data: Input) -> DataFrame:
     """The first value and all values of every concept on each clinical encounter."""
-    encounters = spread_if_small(encounters_on(open_sources(spark, data)))
+    encounters = encounters_on(open_sources(spark, data))
     return values_by_concept(encounters, "encounter_id").select(
         "encounter_id",
         "concept",
@@ -67,7 +66,7 @@ def extract_unsigned(spark: SparkSession, data: Input) -> DataFrame:
 
     The first revision keeps the leading digits, so ``1,200`` is 1; later ones reject such text.
     """
-    encounters = spread_if_small(open_sources(spark, data)["flat_obs"])
+    encounters = open_sources(spark, data)["flat_obs"]
     return (
         values_by_concept(encounters, "encounter_id", concepts=COUNTS)
         .where(F.exists("values", lambda value: value.rlike(LEADING_DIGITS)))

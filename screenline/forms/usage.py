@@ -9,7 +9,6 @@ from screenline.functions import packed
 from screenline.functions.aggregates import total
 from screenline.operators.decode import decode_fields
 from screenline.operators.encounters import HEADER, encounters_on, only_reportable
-from screenline.operators.skew import spread_if_small
 from screenline.programme import SCREENING
 from screenline.sources import Input, open_sources
 
@@ -34,7 +33,7 @@ def unmapped_answers(spark: SparkSession, data: Input) -> DataFrame:
     given = F.explode(F.array_distinct(F.transform(unusual, packed.unwrapped)))
     answer, day = F.col("answer"), F.to_date("encounter_datetime")
     return (
-        spread_if_small(encounters_on(open_sources(spark, data), SCREENING))
+        encounters_on(open_sources(spark, data), SCREENING)
         .select("encounter_datetime", given.alias("answer"))
         .where(~answer.rlike(rf"\A(?:{any_known})\z"))
         .withColumns(packed.halves("answer"))
@@ -53,7 +52,7 @@ def field_completeness(spark: SparkSession, data: Input) -> DataFrame:
     sources, names = open_sources(spark, data), tuple(field.name for field in CURRENT.fields)
     own_forms = tuple(field.forms[0] for field in CURRENT.fields)
     # One small array of flags crosses the joins, rather than the 69 values.
-    flags = decode_fields(spread_if_small(encounters_on(sources)), CURRENT.fields).selectExpr(
+    flags = decode_fields(encounters_on(sources), CURRENT.fields).selectExpr(
         *HEADER, f"array({', '.join(f'{name} IS NOT NULL' for name in names)}) AS flags"
     )
     counts = ", ".join(f"count_if(get(flags, {place}))" for place in range(len(names)))
@@ -81,8 +80,7 @@ def concept_usage(spark: SparkSession, data: Input) -> DataFrame:
     # no encounter id needs to be shuffled.
     follows = "startswith(get(sorted, place - {}), substring_index(token, '=', 1) || '=') IS TRUE"
     per_value = (
-        spread_if_small(encounters)
-        .select("encounter_type", F.sort_array(packed.tokens()).alias("sorted"))
+        encounters.select("encounter_type", F.sort_array(packed.tokens()).alias("sorted"))
         .select("*", F.posexplode_outer("sorted").alias("place", "token"))
         .where("token IS NOT NULL")
         .groupBy("encounter_type", packed.unwrapped("token").alias("answer"))

@@ -21,8 +21,6 @@ MAX_CUTS = 32_768
 MIN_CUTS_PER_KEY = 16
 SAMPLE_LOTS = 64
 
-SMALL_SCAN = 16 * 2**20
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a DataFrame's size, which for a scan comes from its files."""
@@ -35,15 +33,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it is too small for Spark to split; else leave it alone.
-
-    Packed strings compress so well that a few megabytes hold seconds of parsing.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, "encounter_id") if estimated_bytes(rows) < SMALL_SCAN else rows
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", row_id: str = "encounter_id"
 ) -> DataFrame:

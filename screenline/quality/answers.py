@@ -13,7 +13,6 @@ from screenline.functions.clinical import is_form
 from screenline.functions.values import NUMBER, as_type
 from screenline.operators.encounters import encounters_on
 from screenline.operators.observations import values_by_concept
-from screenline.operators.skew import spread_if_small
 from screenline.plans.warehouse import Warehouse
 from screenline.programme import SCREENING
 from screenline.sources import Input, open_sources
@@ -69,7 +68,7 @@ def rejected_values(
         return F.when(failed, reason.otherwise("malformed"))
 
     values = values_by_concept(
-        spread_if_small(encounters_on(open_sources(spark, data))),
+        encounters_on(open_sources(spark, data)),
         "encounter_id",
         "encounter_type",
         concepts=dict.fromkeys(field.concept for field in typed),
