@@ -42,7 +42,9 @@ BIRTH_STEPS = range(1, 11)
 WAIT_STEPS = (21, 60, 270, 540)
 
 TRAIT_SLOTS = 2**14
-MAX_PASSES = 25
+# A fit ends when its loss stops falling by this share. One that gets nowhere is an error.
+TOLERANCE = 1e-6
+HOPELESS_AFTER = 2000
 # The ridge penalty as a prior: a trait moves the log-odds by about this much until data say more.
 PRIOR_EFFECT = 0.3
 
@@ -150,11 +152,16 @@ def _learn_and_score(
             HashingTF(
                 inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS, binary=True
             ),
-            LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_PASSES),
+            LogisticRegression(
+                regParam=penalty, standardization=False, tol=TOLERANCE, maxIter=HOPELESS_AFTER
+            ),
         ]
     )
+    model = pipeline.fit(examples)
+    if model.stages[-1].summary.totalIterations >= HOPELESS_AFTER:
+        raise RuntimeError(f"the model of {outcome} did not converge in {HOPELESS_AFTER} passes")
     model_dir = model_dir or scratch_folder(spark, f"{outcome}-model")
-    pipeline.fit(examples).save(model_dir)
+    model.save(model_dir)
 
     scored = PipelineModel.load(model_dir).transform(cases.where(F.col("day") >= score_from))
     risk = vector_to_array(F.col("probability"))[1]
