@@ -1,17 +1,13 @@
 """Iterative graph algorithms as joins. Each pass goes to shared storage to cut the lineage."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenline.operators.skew import lookup_join
+from screenline.operators.skew import SLICE, Slicing, lookup_join
 from screenline.storage import materialize
 
 DAMPING = 0.85
-SMALL_GRAPH = 500_000
+PASSES_PER_WRITE = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,60 +60,42 @@ def ancestors(parents: DataFrame) -> DataFrame:
         if farthest.isEmpty():
             return paths.drop("steps")
         onward = paths.selectExpr("node AS via", "ancestor", f"steps + {reach} AS steps")
-        paths = paths.unionByName(farthest.join(onward, "via").drop("via"))
+        paths = paths.unionByName(lookup_join(farthest, onward, "via", row_id="node").drop("via"))
         reach *= 2
 
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, *, tolerance: float = 1e-13, small: int = SMALL_GRAPH
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, *, tolerance: float = 1e-12) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``, for edges ``(source, target, weight)``.
 
-    A node without outgoing edges shares its score among all. The fixed point can take two hundred
-    passes, so a graph counted to have at most ``small`` nodes and edges is solved in memory rather
-    than with a Spark job per pass. The edges are read several times, so materialize them first.
+    A node without outgoing edges shares its score among all. As that is the same for every node,
+    the scores are proportional to the solution of x = 1 + 0.85 P'x, whose passes need no totals and
+    can be chained. They end when one more pass would move less than ``tolerance`` of all score.
+    The edges are read several times, so materialize them first.
     """
     sent = edges.groupBy("source").agg(F.sum("weight").alias("sent"))
     shares = lookup_join(edges, sent, "source", row_id="target").selectExpr(
-        "source", "target", f"{DAMPING}D * weight / sent AS share"
+        "source AS node", "target", f"{DAMPING}D * weight / sent AS share"
+    )
+    slicing = Slicing.sample(edges.withColumnRenamed("source", "node"), "node", ["target"])
+    shares = materialize(shares.withColumn(SLICE, slicing.slice_number()), "shares")
+    nodes = nodes.join(sent.withColumnRenamed("source", "node"), "node", "left").selectExpr(
+        "node", "1D AS score", f"if(sent IS NULL, 1D, {1 - DAMPING}D) AS leak"
     )
-    size = nodes.count()
-    if size == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-    passes = math.ceil(math.log(tolerance) / math.log(DAMPING))
-    if size + edges.count() <= small:
-        return _rank_in_memory(nodes, shares, passes)
-    return _rank_with_joins(nodes, materialize(shares, "shares"), size, passes, tolerance)
-
-
-def _rank_in_memory(nodes: DataFrame, shares: DataFrame, passes: int) -> DataFrame:
-    ids = np.sort(nodes.toArrow()["node"].to_numpy())
-    flows = shares.toArrow()
-    source, target = (np.searchsorted(ids, flows[end].to_numpy()) for end in ("source", "target"))
-    share = flows["share"].to_numpy()
-    scores = np.full(len(ids), 1 / len(ids))
-    for _ in range(passes):
-        received = np.bincount(target, weights=scores[source] * share, minlength=len(ids))
-        scores = received + (1 - received.sum()) / len(ids)
-    return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "score": scores}))
-
-
-def _rank_with_joins(
-    nodes: DataFrame, shares: DataFrame, size: int, passes: int, tolerance: float
-) -> DataFrame:
-    scores = nodes.withColumn("score", F.lit(1 / size))
-    for _ in range(passes):
-        senders = scores.withColumnRenamed("node", "source")
-        inflow = (
-            lookup_join(shares, senders, "source", row_id="target")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("sum(score * share) AS received"))
-        )
-        step = materialize(scores.join(inflow, "node", "left").fillna({"received": 0.0}), "rank")
-        # Whatever did not travel along an edge is shared equally.
-        base = (1 - step.agg(F.sum("received")).first()[0]) / size
-        updated = F.col("received") + base
-        scores = step.select("node", updated.alias("score"))
-        if step.agg(F.sum(F.abs(updated - F.col("score")))).first()[0] < tolerance:
-            break
-    return scores
+    scores = nodes = materialize(nodes, "nodes")
+
+    def advance(scores: DataFrame) -> DataFrame:
+        flows = shares.join(slicing.replicate(scores), ["node", SLICE])
+        received = flows.selectExpr("target AS node", "score * share AS score", "0D AS leak")
+        return received.union(nodes).groupBy("node").sum("score", "leak").toDF(*nodes.columns)
+
+    while True:
+        for _ in range(PASSES_PER_WRITE):
+            scores = advance(scores)
+        scores = materialize(scores, "rank")
+        # At the solution as much leaks out as is put in. Scaling to that saves most of the passes.
+        balance, whole = scores.selectExpr("count(*) / sum(score * leak)", "sum(score)").first()
+        scores = scores.withColumn("score", F.col("score") * balance)
+        steps = advance(scores).join(scores.selectExpr("node", "score AS before"), "node")
+        moved = steps.selectExpr("sum(abs(score - before)) / sum(before)").first()[0]
+        if moved is None or moved < tolerance:
+            return scores.select("node", (F.col("score") / balance / whole).alias("score"))

@@ -133,18 +133,16 @@ def test_ancestors_of_a_deep_chain_and_a_cycle(spark):
     assert sorted_rows(found) == sorted(wanted)
 
 
-@pytest.mark.parametrize("small", [1000, 0], ids=["in_memory", "with_joins"])
-def test_page_rank_solves_its_linear_system(spark, small):
-    weights = np.random.default_rng(6).integers(0, 9, (6, 6))
-    weights[5] = 0
+def test_page_rank_solves_its_linear_system(session):
+    draws = np.random.default_rng(6).integers(0, 9, (2, 60, 60))
+    weights = draws[0] * (draws[1] < 3)
+    weights[0], weights[5] = 1, 0
     edges = [(int(a), int(b), int(weights[a, b])) for a, b in zip(*weights.nonzero())]
     scores = page_rank(
-        spark.range(6).toDF("node"),
-        spark.createDataFrame(edges, "source long, target long, weight long"),
-        tolerance=1e-6,
-        small=small,
+        session.range(60).toDF("node"),
+        session.createDataFrame(edges, "source long, target long, weight long"),
     )
     weights[5] = 1
     moves = (weights / weights.sum(axis=1, keepdims=True)).T
-    wanted = np.linalg.solve(np.eye(6) - 0.85 * moves, np.full(6, 0.15 / 6))
-    assert [score for _, score in sorted_rows(scores)] == pytest.approx(wanted, abs=1e-6)
+    wanted = np.linalg.solve(np.eye(60) - 0.85 * moves, np.full(60, 0.15 / 60))
+    assert [score for _, score in sorted_rows(scores)] == pytest.approx(wanted, abs=1e-11)
