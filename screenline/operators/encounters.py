@@ -16,6 +16,7 @@ from screenline.operators.sequences import Sequences
 from screenline.operators.skew import lookup_join
 from screenline.programme import CLINICAL_FORMS, SCREENING
 from screenline.sources import Sources
+from screenline.storage import materialize
 
 HEADER = ("encounter_id", "person_id", "location_id", "encounter_type", "encounter_datetime")
 
@@ -78,4 +79,5 @@ def screenings(sources: Sources, *facts: Column | str, person: Sequence[str] = (
 def with_next_visit(visits: DataFrame) -> DataFrame:
     """Add ``next_visit``: the type, location and day of the patient's next encounter, or null."""
     following = {"next_visit": F.struct("encounter_type", "location_id", "day")}
-    return Sequences.of(visits, "person_id", VISIT_ORDER).annotate(after=following).rows
+    ordered = Sequences.of(materialize(visits, "visits"), "person_id", VISIT_ORDER)
+    return ordered.annotate(after=following).rows

@@ -7,6 +7,7 @@ summary row. Ordinary keys are one slice each, so for them this is exactly the p
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -57,6 +58,8 @@ class Sequences:
         before, after, running = before or {}, after or {}, running or {}
         key, order = self.slicing.key, self.slicing.order
         own = self.sliced.withColumns({**before, **after, **running})
+        if self.slicing.heavy_keys:
+            own = _shared(own.repartition(key, SLICE))
         in_slice = Window.partitionBy(key, SLICE).orderBy(*order)
         annotated = own.withColumns(_along(in_slice, before, after, running, Window.currentRow))
         if not self.slicing.heavy_keys:
@@ -86,6 +89,16 @@ class Sequences:
         return Sequences(stitched.drop("_carried"), self.slicing)
 
 
+def _shared(shuffled: DataFrame) -> DataFrame:
+    """Let all readers of a shuffle share it, so that what leads up to it is computed once.
+
+    Spark reuses only identical exchanges, and would push each reader's own filters and choice of
+    columns beneath this one. Neither can pass a metric that looks at all rows and columns.
+    """
+    complete = F.expr(f"count({', '.join(shuffled.columns)})")
+    return shuffled.observe(f"complete_rows_{uuid4().hex}", complete)
+
+
 def _along(
     window: WindowSpec, before: Mapping, after: Mapping, running: Mapping, sum_up_to: int
 ) -> dict[str, Column]:
