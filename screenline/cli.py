@@ -10,7 +10,16 @@ from datetime import date
 
 from screenline.catalog import PROFILES
 from screenline.jobs import batch_jobs
-from screenline.plans.refresh import MODES, enqueue, queue_drifted, rebuild_all, refresh
+from screenline.plans.refresh import (
+    MODES,
+    enqueue,
+    queue_drifted,
+    rebuild_all,
+    refresh,
+    repair_drift,
+    sync_profiles,
+)
+from screenline.plans.upgrade import upgrade_report
 from screenline.plans.warehouse import Warehouse
 from screenline.session import open_session
 from screenline.sources import Sources
@@ -49,6 +58,13 @@ def _refresh(args: argparse.Namespace) -> None:
     print(json.dumps(asdict(result), default=str))
 
 
+def _sync_all(args: argparse.Namespace) -> None:
+    """Sync the tables of several profiles at the same time, and print the counts."""
+    spark = open_session()
+    results = sync_profiles(spark, args.profiles, args.input, args.warehouse, args.run_date)
+    print(json.dumps({name: asdict(result) for name, result in results.items()}, default=str))
+
+
 def _enqueue(args: argparse.Namespace) -> None:
     """Add the persons in a Parquet table with a column person_id to a profile's build queue."""
     spark = open_session()
@@ -60,19 +76,33 @@ def _audit(args: argparse.Namespace) -> None:
     """Count the rows that syncs have left wrong, and queue their patients for the next build."""
     spark = open_session()
     sources, warehouse = Sources(spark, args.input), Warehouse.at(spark, args.warehouse)
-    wrong = queue_drifted(sources, warehouse, PROFILES[args.profile], args.run_date)
+    audit = repair_drift if args.repair else queue_drifted
+    wrong = audit(sources, warehouse, PROFILES[args.profile], args.run_date)
     print(json.dumps(dict(wrong.groupBy("drift").count().collect())))
 
 
+def _upgrade(args: argparse.Namespace) -> None:
+    """Rebuild a table that has an earlier profile's columns, and print how each field changed."""
+    spark, earlier, profile = open_session(), PROFILES[args.earlier], PROFILES[args.profile]
+    sources, warehouse = Sources(spark, args.input), Warehouse.at(spark, args.warehouse)
+    for field in upgrade_report(sources, warehouse, earlier, profile, args.run_date).collect():
+        print(json.dumps(field.asDict()))
+
+
+def _serve(args: argparse.Namespace) -> None:
+    """Put a report table into the session's catalog, as a view that follows every refresh."""
+    Warehouse.at(open_session(), args.warehouse).report(PROFILES[args.profile]).serve_as(args.view)
+
+
 def _export(args: argparse.Namespace) -> None:
     """Write a report table as plain Parquet, partitioned by year, for other tools to read."""
     Warehouse.at(open_session(), args.warehouse).export(PROFILES[args.profile], args.output)
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Fold a report table's refreshes into one set of files, and print the folders left unused."""
+    """Rewrite a report table into one set of files, and print the folders left unused."""
     table = Warehouse.at(open_session(), args.warehouse).report(PROFILES[args.profile])
-    table.compact()
+    table.rewrite()
     print(*table.unused_folders(), sep="\n")
 
 
@@ -88,7 +118,8 @@ def _load(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Run a batch job and write its result as Parquet to a new folder."""
     job = batch_jobs()[args.job]
-    offered = {"as_of": args.run_date, "output_dir": args.warehouse}
+    profile = PROFILES[args.profile]
+    offered = {"as_of": args.run_date, "output_dir": args.warehouse, "profile": profile}
     options = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     job(open_session(), args.input, **options).write.parquet(args.output)
 
@@ -137,7 +168,16 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--cycle-size", type=int, help="persons a build stages at a time")
 
     command("enqueue", _enqueue, "--warehouse", "--profile").add_argument("persons")
-    command("audit", _audit, "--input", "--warehouse", "--profile", "--run-date")
+    syncing = command("sync-all", _sync_all, "--input", "--warehouse", "--run-date")
+    syncing.add_argument("profiles", nargs="+", choices=PROFILES)
+
+    auditing = command("audit", _audit, "--input", "--warehouse", "--profile", "--run-date")
+    auditing.add_argument("--repair", action="store_true", help="build them now, and check again")
+
+    upgrading = command("upgrade", _upgrade, "--input", "--warehouse", "--profile", "--run-date")
+    upgrading.add_argument("earlier", choices=PROFILES)
+
+    command("serve", _serve, "--warehouse", "--profile").add_argument("view")
     command("export", _export, "--warehouse", "--profile", "--output")
     command("compact", _compact, "--warehouse", "--profile")
 
@@ -145,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("table", choices=TABLES)
     loading.add_argument("dump", help="dump file or folder")
 
-    running = command("run", _run, "--input", "--output", "--run-date")
+    running = command("run", _run, "--input", "--output", "--profile", "--run-date")
     running.add_argument("job", choices=batch_jobs(), metavar="JOB")
     running.add_argument("--warehouse", help="where the job keeps tables; default: scratch space")
 

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenline.operators.membership import KeyFilter
 from screenline.operators.ranks import nth_smallest
 from screenline.operators.skew import lookup_join
 from screenline.programme import TEST_FLAG
+from screenline.sources import Sources
+
+PERSON_TABLES = ("person", "person_attribute")
 
 
 def cohort_of(rows: DataFrame) -> DataFrame:
@@ -44,7 +48,14 @@ def without(persons: DataFrame, others: DataFrame) -> DataFrame:
 
 def rows_of(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     """The encounter, lab or report rows that belong to the cohort's persons."""
-    return lookup_join(rows, cohort.select("person_id"), "person_id", "left_semi")
+    narrowed = KeyFilter.of(cohort, "person_id").narrow(rows)
+    return lookup_join(narrowed, cohort.select("person_id"), "person_id", "left_semi")
+
+
+def narrowed_to(sources: Sources, persons: DataFrame, *tables: str) -> Sources:
+    """Sources in which some tables lose nearly all other persons' rows as they are scanned."""
+    known = KeyFilter.of(persons, "person_id")
+    return sources.replace(**{table: known.narrow(sources[table]) for table in tables})
 
 
 def first_persons(cohort: DataFrame, size: int | None) -> tuple[DataFrame, int | None]:

@@ -1,24 +1,31 @@
 """Build mode: rebuild the whole histories of the patients whom operators have queued."""
 
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from screenline.operators.cohorts import cohort_of, first_persons, with_test_flag, without
+from screenline.operators.membership import rows_with_keys, rows_without_keys
 from screenline.plans.runs import Refresh, RunResult
 from screenline.plans.warehouse import last_watermark, source_watermark
-from screenline.storage import StoredTable
-from screenline.storage.files import Manifest
+from screenline.storage import CommitId, StoredTable, materialize
+from screenline.storage.files import ConcurrentWriteError, Manifest
 
 
 @dataclass(frozen=True)
 class _Progress:
-    """How far a build has got. Persons are staged in order of id, up to ``staged_up_to``."""
+    """How far a build has got. Persons are staged in order of id, up to ``staged_up_to``.
 
-    run_id: str
+    The staged rows are at least as new as ``table_version`` of the report table.
+    """
+
+    number: int
+    table_version: int
+    taken: str
     started_at: str
     watermark: str | None
     persons_taken: int
@@ -37,13 +44,11 @@ class Build(Refresh):
     """Take persons off the build queue, stage their rows, and publish them all at once.
 
     Every step records its outcome in the warehouse before the next begins. A build that stopped
-    anywhere is resumed by running it again: it keeps its persons and what it has staged.
+    anywhere is resumed by running it again: it keeps its persons and what it has staged, except for
+    those whom another refresh has rebuilt in the meantime.
     """
 
-    @property
-    def queue(self) -> StoredTable:
-        """The persons waiting for a build."""
-        return self.warehouse.queue(self.profile, "build_queue")
+    queue_name = "build_queue"
 
     def run(self, size: int | None = None, cycle_size: int | None = None) -> RunResult:
         """Build the ``size`` smallest queued ids, or all, or finish the build under way.
@@ -58,22 +63,27 @@ class Build(Refresh):
     def take(self, size: int | None = None) -> None:
         """Move persons from the queue into this build, unless it already has its persons."""
         record, progress = self._load()
+        emptied = False
         if progress is None:
             queue_version, waiting = self.queue.version(), cohort_of(self.queue.read())
             chosen, last_id = first_persons(waiting, size)
-            progress = self._begin(chosen)
+            progress = self._begin(chosen, record.content.get("finished", 0) + 1)
             record = record.advance(asdict(progress))
-            nobody_left = last_id is None and self.queue.version() == queue_version
+            if last_id is None:
+                with suppress(ConcurrentWriteError):
+                    self.queue.clear(base=queue_version)
+                    emptied = True
         elif progress.dequeued:
             return
-        else:
-            nobody_left = False
-        if nobody_left:
-            self.queue.clear()
-        else:
-            self.queue.overwrite(without(cohort_of(self.queue.read()), self._taken(progress)))
+        if not emptied:
+            self.queue.rewrite(lambda queued: without(cohort_of(queued), self._taken(progress)))
+        self._history.commit([progress.taken], commit_id=self._commit_id(progress))
         record.update(dequeued=True)
 
+    def history(self) -> DataFrame:
+        """Whom each build took: its ``run_no``, from 1, the ``person_id``, and ``test_patient``."""
+        return self._history.read()
+
     def stage(self, cycle_size: int | None = None) -> bool:
         """Write the rows of the next persons out of readers' sight; true while more are waiting."""
         record, progress = self._load()
@@ -100,43 +110,73 @@ class Build(Refresh):
         record, progress = self._load()
         if progress is None or not progress.all_staged:
             raise RuntimeError("a build can only be published once all its persons are staged")
-        cohort = self._cohort(progress)
-        self.warehouse.replace_patients(self.profile, cohort, progress.parts, progress.run_id)
+        cohort, commit_id = self._cohort(progress), self._commit_id(progress)
+        while not self.table.has_applied(commit_id):
+            if (version := self.table.version()) == progress.table_version:
+                break
+            progress = self._restage_overtaken(progress, version)
+            record = record.advance(asdict(progress))
+        self.warehouse.replace_patients(
+            self.profile, cohort, progress.parts, commit_id, base=progress.table_version
+        )
         self.warehouse.log_run(
             self.profile,
             started_at=datetime.fromisoformat(progress.started_at),
             watermark=progress.watermark and datetime.fromisoformat(progress.watermark),
-            commit_id=progress.run_id,
+            commit_id=commit_id,
         )
-        record.advance({})
+        record.advance({"finished": progress.number})
         return self._report(
             RunResult(progress.persons_taken, progress.persons, progress.rows_staged)
         )
 
-    def _begin(self, persons: DataFrame) -> _Progress:
-        run_id, started_at, tally = uuid4().hex, datetime.now(UTC), Observation()
+    def _begin(self, persons: DataFrame, number: int) -> _Progress:
+        started_at, version, tally = datetime.now(UTC), self.table.version(), Observation()
         # A build leaves everybody else as they were. Moving the watermark on would hide their
         # changes from the next sync, so only a table's first run takes it from the source.
         logged = last_watermark(self.warehouse.log().read(), self.profile)
         watermark = logged or source_watermark(self.sources)
         counts = (F.expr("count(*) AS persons_taken"), F.expr("count_if(!test_patient) AS persons"))
         flagged = with_test_flag(persons, self.sources["person_attribute"])
-        flagged.observe(tally, *counts).write.parquet(f"{self._folder}/{run_id}")
+        taken = self._history.stage(flagged.withColumn("run_no", F.lit(number)).observe(tally, *counts))
         return _Progress(
-            run_id, started_at.isoformat(), watermark and watermark.isoformat(), **tally.get
+            number, version, taken, started_at.isoformat(), watermark and watermark.isoformat(), **tally.get
+        )
+
+    def _restage_overtaken(self, progress: _Progress, version: int) -> _Progress:
+        """Stage anew the persons whose rows or encounters another refresh has since written."""
+        cohort, parts, rows = self._cohort(progress), [], 0
+        others = self.warehouse.replaced_since(self.profile, progress.table_version, version)
+        if others is not None:
+            staged = self.table.read_staged(*progress.parts)
+            losers = rows_with_keys(staged, self.table.rows_of(others), "encounter_id")
+            overtaken = others.union(losers.select("person_id"))
+            cohort = materialize(cohort.join(overtaken, "person_id", "left_semi"), "overtaken")
+            parts = [self.table.stage(rows_without_keys(staged, cohort, "person_id"))]
+            rows = self.table.read_staged(*parts).count()
+        part, restaged = replace(self, sources=self.sources.reopened())._stage_rows(cohort)
+        return replace(
+            progress, table_version=version, parts=[*parts, part], rows_staged=rows + restaged
         )
 
     @property
     def _folder(self) -> str:
         return f"{self.warehouse.work_folder(self.profile)}/builds"
 
+    @property
+    def _history(self) -> StoredTable:
+        schema = StructType.fromDDL("run_no int, person_id bigint, test_patient boolean")
+        return StoredTable(self.warehouse.spark, f"{self._folder}/history", schema)
+
+    def _commit_id(self, progress: _Progress) -> CommitId:
+        return CommitId(f"build/{self.profile.name}", progress.number)
+
     def _load(self) -> tuple[Manifest, _Progress | None]:
         record = Manifest.latest(self.warehouse.spark, f"{self._folder}/progress")
-        return record, _Progress(**record.content) if record.content else None
+        return record, _Progress(**record.content) if "number" in record.content else None
 
     def _taken(self, progress: _Progress) -> DataFrame:
-        reader = self.warehouse.spark.read.schema("person_id bigint, test_patient boolean")
-        return reader.parquet(f"{self._folder}/{progress.run_id}")
+        return self._history.read_staged(progress.taken)
 
     def _cohort(self, progress: _Progress) -> DataFrame:
         return self._taken(progress).where("NOT test_patient").select("person_id")

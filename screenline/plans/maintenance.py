@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenline.catalog import CURRENT
+from screenline.catalog import CURRENT, Profile
 from screenline.operators.changes import latest_changes
 from screenline.operators.skew import lookup_join
 from screenline.plans.tables import store_report
 from screenline.plans.warehouse import Warehouse
 from screenline.programme import RUN_DATE
 from screenline.sources import Input, open_sources
+from screenline.storage import Layout
 
 
 def upsert_encounters(
@@ -25,7 +26,8 @@ def upsert_encounters(
     """
     sources = open_sources(spark, data)
     stored = sources["flat_obs"].withColumn("origin", F.lit("kept"))
-    table = Warehouse.at(spark, output_dir).table("encounters", stored.schema, ["encounter_id"])
+    warehouse = Warehouse.at(spark, output_dir)
+    table = warehouse.table("encounters", stored.schema, ["encounter_id"], Layout("encounter_id"))
     table.create(stored)
     known = stored.selectExpr("encounter_id", "'replaced' AS origin")
     latest = latest_changes(sources["flat_obs_changes"])
@@ -35,18 +37,23 @@ def upsert_encounters(
 
 
 def purge_voided_persons(
-    spark: SparkSession, data: Input, *, output_dir: str | None = None, as_of: date = RUN_DATE
+    spark: SparkSession,
+    data: Input,
+    *,
+    output_dir: str | None = None,
+    profile: Profile = CURRENT,
+    as_of: date = RUN_DATE,
 ) -> DataFrame:
-    """Delete voided persons from the current report table, and account for it per location.
+    """Delete voided persons from a report table, and account for it per location.
 
     Voiding a person makes a sync rebuild them but never removes them; this job does. The table is
     built first if the warehouse does not have it.
     """
     sources, warehouse = open_sources(spark, data), Warehouse.at(spark, output_dir)
-    table = warehouse.report(CURRENT)
-    before = table.read() if table.exists() else store_report(sources, warehouse, CURRENT, as_of)
+    table = warehouse.report(profile)
+    before = table.read() if table.exists() else store_report(sources, warehouse, profile, as_of)
     voided = sources["person"].where("date_voided IS NOT NULL").select("person_id")
-    warehouse.replace_patients(CURRENT, voided, staged=[])
+    warehouse.replace_patients(profile, voided, staged=[])
 
     owners = before.select("encounter_id", "person_id", "location_id")
     marked = lookup_join(

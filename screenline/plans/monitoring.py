@@ -1,37 +1,46 @@
-"""Read-only views on refreshes: what is due, how far tables lag, and what syncs have missed."""
+"""Read-only views on refreshes: what is due, how far tables lag, and what syncs have missed.
+
+Each job looks at the warehouse in ``output_dir``. Without one, it describes a first refresh.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenline.catalog import CURRENT
+from screenline.catalog import CURRENT, Profile
 from screenline.functions.aggregates import total
 from screenline.functions.calendar import wall_clock
-from screenline.operators.cohorts import cohort_of, with_flag, with_test_flag
+from screenline.operators.cohorts import with_flag, with_test_flag
 from screenline.operators.skew import lookup_join
 from screenline.operators.timeline import NEIGHBOUR_TYPES, timeline_events
-from screenline.plans.sync import FEEDS, PENDING, change_marks
-from screenline.plans.warehouse import last_watermark, source_watermark
+from screenline.plans.build import Build
+from screenline.plans.sync import FEEDS, PENDING, Sync, change_marks
+from screenline.plans.warehouse import Warehouse, last_watermark, source_watermark
 from screenline.sources import Input, open_sources
 
 
-def changed_patients(spark: SparkSession, data: Input) -> DataFrame:
+def changed_patients(
+    spark: SparkSession, data: Input, *, output_dir: str | None = None, profile: Profile = CURRENT
+) -> DataFrame:
     """Whom the next sync will pick up and which feeds marked them; test patients are flagged."""
-    sources = open_sources(spark, data)
-    since = last_watermark(sources["flat_log"], CURRENT)
+    sources, warehouse = open_sources(spark, data), Warehouse.at(spark, output_dir)
+    since = last_watermark(warehouse.logged_runs(sources), profile)
     reasons = (F.expr(f"bool_or(feed = '{feed}') AS {feed}") for feed in (PENDING, *FEEDS))
     changed = (
-        change_marks(sources, since, sources["sync_queue"])
+        change_marks(sources, since, Sync(sources, warehouse, profile).waiting())
         .groupBy("person_id")
         .agg(*reasons, F.max("stamp").alias("last_change"))
     )
     return with_test_flag(changed, sources["person_attribute"])
 
 
-def refresh_watermarks(spark: SparkSession, data: Input) -> DataFrame:
+def refresh_watermarks(
+    spark: SparkSession, data: Input, *, output_dir: str | None = None
+) -> DataFrame:
     """For each table in the run log, how many source rows and persons are newer than it is."""
     sources = open_sources(spark, data)
     tables = (
-        sources["flat_log"]
+        Warehouse.at(spark, output_dir)
+        .logged_runs(sources)
         .where("table_name IS NOT NULL")
         .distinct()
         .groupBy("table_name")
@@ -75,9 +84,12 @@ def _backlog(encounters: DataFrame, watermarks: list) -> DataFrame:
     )
 
 
-def run_counts(spark: SparkSession, data: Input) -> DataFrame:
+def run_counts(
+    spark: SparkSession, data: Input, *, output_dir: str | None = None, profile: Profile = CURRENT
+) -> DataFrame:
     """One row that follows the build queue's persons and their rows through each stage."""
-    sources = open_sources(spark, data)
+    warehouse = Warehouse.at(spark, output_dir)
+    sources = warehouse.as_streamed(open_sources(spark, data), profile)
     sites = sources["locations"].selectExpr("location_id", "true AS located")
     events = timeline_events(sources).select(
         "encounter_id", "person_id", "location_id", "is_clinical"
@@ -91,7 +103,7 @@ def run_counts(spark: SparkSession, data: Input) -> DataFrame:
             F.expr("count(located) AS located"),
         )
     )
-    queued = cohort_of(sources["build_queue"]).join(histories, "person_id", "left")
+    queued = Build(sources, warehouse, profile).waiting().join(histories, "person_id", "left")
     queued = with_test_flag(queued, sources["person_attribute"])
     queued = with_flag(queued, sources["person"], "on_file")
     in_cohort = ~F.col("test_patient")
@@ -107,6 +119,28 @@ def run_counts(spark: SparkSession, data: Input) -> DataFrame:
     )
 
 
+def build_outcomes(build: Build) -> DataFrame:
+    """For everybody whom a profile's builds ever took: which runs did, and what came of it."""
+    requests = build.history().groupBy("person_id").agg(
+        F.min("run_no").alias("first_run"),
+        F.max("run_no").alias("last_run"),
+        F.max_by("test_patient", "run_no").alias("test_patient"),
+    )
+    stored = build.table.read().groupBy("person_id").agg(F.count("*").alias("stored_rows"))
+    outcome = (
+        F.when(F.col("test_patient"), "test_patient")
+        .when(~F.col("on_file"), "unknown_person")
+        .when(F.col("stored_rows") == 0, "no_rows")
+        .otherwise("built")
+    )
+    return (
+        with_flag(requests, build.sources["person"], "on_file")
+        .join(stored, "person_id", "left")
+        .fillna({"stored_rows": 0})
+        .select("person_id", "first_run", "last_run", "stored_rows", outcome.alias("outcome"))
+    )
+
+
 def drift(synced: DataFrame, fresh: DataFrame) -> DataFrame:
     """The encounters on which a synced report table differs from a fresh build, and how.
 

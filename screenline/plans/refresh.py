@@ -1,6 +1,8 @@
 """The entry points that a scheduler calls."""
 
 import math
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 
 import pyarrow as pa
@@ -34,9 +36,10 @@ def refresh(
 ) -> RunResult:
     """Run a ``build`` or a ``sync`` of one profile's table in the warehouse at ``output_dir``.
 
-    A warehouse starts with copies of the source's run log and queues and keeps its own from then
-    on; the source folder is never written. ``size`` and ``cycle_size`` are those of
-    :meth:`Build.run`. Bad arguments raise ``ValueError`` before any table is touched.
+    A warehouse starts with a copy of the source's run log and keeps its own from then on. Each run
+    first takes in what is new in the source's queue; the source folder is never written. ``size``
+    and ``cycle_size`` are those of :meth:`Build.run`. Bad arguments raise ``ValueError`` before any
+    table is touched.
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; choose from {', '.join(MODES)}")
@@ -51,10 +54,22 @@ def refresh(
 
     sources, warehouse = open_sources(spark, data), Warehouse.at(spark, output_dir)
     warehouse.log().create(sources["flat_log"])
-    warehouse.queue(chosen, f"{mode}_queue").create(sources[f"{mode}_queue"])
-    if mode == "build":
-        return Build(sources, warehouse, chosen, run_date).run(size, cycle_size)
-    return Sync(sources, warehouse, chosen, run_date).run()
+    job = (Build if mode == "build" else Sync)(sources, warehouse, chosen, run_date)
+    job.admit()
+    return job.run(size, cycle_size) if isinstance(job, Build) else job.run()
+
+
+def sync_profiles(
+    spark: SparkSession, profiles: Sequence[str], data: Input, output_dir: str, run_date: date
+) -> dict[str, RunResult]:
+    """Sync several profiles' tables side by side. They share only the sources and the run log."""
+
+    def sync(profile: str) -> RunResult:
+        return refresh(spark, "sync", profile, data, output_dir, run_date)
+
+    names = [profile_named(name).name for name in dict.fromkeys(profiles)]
+    with ThreadPoolExecutor() as pool:
+        return dict(zip(names, pool.map(sync, names)))
 
 
 def enqueue(warehouse: Warehouse, profile: Profile, persons: DataFrame) -> None:
@@ -66,14 +81,31 @@ def queue_drifted(
     sources: Sources, warehouse: Warehouse, profile: Profile, as_of: date
 ) -> DataFrame:
     """Store a table's :func:`drift` from a fresh build, and queue its persons for a build."""
-    fresh = report_rows(sources, profile, as_of)
-    wrong = drift(warehouse.report(profile).read(), fresh)
+    wrong = _drift_from_fresh(sources, warehouse, profile, as_of)
     stored = warehouse.publish(f"{profile.table_name}_drift", wrong)
     owners = stored.selectExpr("explode(array(synced_person_id, fresh_person_id)) AS person_id")
     enqueue(warehouse, profile, owners)
     return stored
 
 
+def repair_drift(
+    sources: Sources, warehouse: Warehouse, profile: Profile, as_of: date
+) -> DataFrame:
+    """Rebuild the persons whose rows have drifted, and return that drift. Fails if any is left."""
+    wrong = queue_drifted(sources, warehouse, profile, as_of)
+    Build(sources, warehouse, profile, as_of).run()
+    if left := _drift_from_fresh(sources, warehouse, profile, as_of).count():
+        raise RuntimeError(f"{left} rows of {profile.table_name} still differ from a fresh build")
+    return wrong
+
+
+def _drift_from_fresh(
+    sources: Sources, warehouse: Warehouse, profile: Profile, as_of: date
+) -> DataFrame:
+    fresh = report_rows(warehouse.as_streamed(sources, profile), profile, as_of)
+    return drift(warehouse.report(profile).read(), fresh)
+
+
 def rebuild_all(sources: Sources, warehouse: Warehouse, profile: Profile, as_of: date) -> None:
     """Build a profile's table for all patients and log its watermark, ready for later syncs."""
     started_at, watermark = datetime.now(UTC), source_watermark(sources)
@@ -96,7 +128,7 @@ def build_in_slices(
     """Work off a long build queue in equal runs, each published on its own; one row per run."""
     sources = open_sources(spark, data)
     build = Build(sources, Warehouse.at(spark, output_dir), CURRENT, as_of)
-    build.queue.create(cohort_of(sources["build_queue"]))
+    build.admit()
     waiting = cohort_of(build.queue.read()).count()
     size = math.ceil(waiting / slices)
     runs = []

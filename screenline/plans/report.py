@@ -10,10 +10,9 @@ from pyspark.sql.types import StructType
 from screenline.catalog import Profile
 from screenline.functions.calendar import report_age
 from screenline.operators import timeline
-from screenline.operators.cohorts import rows_of
+from screenline.operators.cohorts import narrowed_to
 from screenline.operators.decode import decode_fields, without_unread_times
 from screenline.operators.encounters import patients, with_location_uuid
-from screenline.operators.skew import fits_broadcast
 from screenline.sources import Sources
 
 HEADER_TYPES = {
@@ -55,32 +54,31 @@ def report_rows(
 ) -> DataFrame:
     """The report rows of all patients, or of those in ``cohort``.
 
-    The rows cross one shuffle, which serves the cohort, the neighbours and the person table alike.
-    They cross it packed, and only those that end up in the table are decoded. Locations are joined
-    after the neighbours are known, because a visit at an unknown place is still somebody's previous
-    visit. ``age`` is the age on ``as_of``, and ``uuid`` repeats the location's.
+    A Bloom filter of the cohort drops nearly everybody else at the scan, before any parsing. The
+    rows then cross one shuffle, which serves the exact cohort, the neighbours and the person table
+    alike. They cross it packed, and only those that end up in the table are decoded. Locations are
+    joined after the neighbours are known, because a visit at an unknown place is still somebody's
+    previous visit. ``age`` is the age on ``as_of``, and ``uuid`` repeats the location's.
     """
-    events = timeline.timeline_events(sources, classes)
-    # A small cohort is applied at the scan, before any parsing; a large one within the shuffle.
-    if cohort is not None and fits_broadcast(cohort):
-        events, cohort = rows_of(events, cohort), None
-    events = without_unread_times(timeline.with_rtc_date(events, profile), profile.fields)
-    ordered = timeline.timelines(events)
     if cohort is not None:
-        ordered = ordered.join(cohort, "left_semi")
-    linked = timeline.link_neighbours(ordered).join(patients(sources, "birthdate")).rows
+        sources = narrowed_to(sources, cohort, "flat_obs", "flat_lab_obs", "person")
+    events = timeline.with_rtc_date(timeline.timeline_events(sources, classes), profile)
+    ordered = timeline.timelines(without_unread_times(events, profile.fields))
+    persons = patients(sources, "birthdate")
+    if cohort is not None:
+        persons = persons.join(cohort, "person_id", "left_semi")
+    linked = timeline.link_neighbours(ordered).join(persons).rows
 
     # A bare literal would be compiled into the decoding code, which every run would then have to
-    # compile afresh. Behind a condition, and ahead of the sort, it stays an ordinary column.
-    written_at = F.when(F.col("encounter_id").isNotNull(), F.lit(run_time or datetime.now(UTC)))
+    # compile afresh. Looked up in an array, it stays data.
+    times = F.array(F.lit(run_time or datetime.now(UTC)))
+    written_at = F.get(times, F.isnull("encounter_id").cast("int"))
     headed = with_location_uuid(linked, sources).withColumns(
         {"date_created": written_at, "uuid": F.col("location_uuid"), "age": report_age(as_of)}
     )
-    # Readers ask by place and period; this order lets Parquet statistics skip everything else.
-    arranged = headed.sortWithinPartitions("location_id", "encounter_datetime")
-    return decode_fields(arranged, profile.fields).selectExpr(
+    return decode_fields(headed, profile.fields).selectExpr(
         *HEADER_TYPES,
-        f"* EXCEPT ({', '.join(arranged.columns)})",
+        f"* EXCEPT ({', '.join(headed.columns)})",
         *(f"{name} AS {name}{NEIGHBOUR_SUFFIX}" for name in timeline.NEIGHBOUR_TYPES),
     )
 

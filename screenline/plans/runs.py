@@ -3,11 +3,14 @@
 import logging
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from screenline.catalog import CURRENT, Profile
+from screenline.operators.cohorts import cohort_of
 from screenline.plans.report import report_rows
 from screenline.plans.warehouse import Warehouse
 from screenline.programme import RUN_DATE
@@ -35,6 +38,8 @@ class RunResult:
 class Refresh:
     """A refresh of one profile's table. All its state is in the warehouse, none in this object."""
 
+    queue_name: ClassVar[str]
+
     sources: Sources
     warehouse: Warehouse
     profile: Profile = CURRENT
@@ -45,12 +50,45 @@ class Refresh:
         """The report table being refreshed."""
         return self.warehouse.report(self.profile)
 
+    @property
+    def queue(self) -> StoredTable:
+        """The persons waiting for this kind of refresh."""
+        return self.warehouse.queue(self.profile, self.queue_name)
+
+    def waiting(self) -> DataFrame:
+        """The persons in the queue, and those whom :meth:`admit` would add to it."""
+        return cohort_of(self.queue.read().union(self._not_admitted(self._requests())))
+
+    def admit(self) -> None:
+        """Queue whoever has been added to the source's queue since this was last called.
+
+        Others fill that queue and it is never written from here, so each person's requests in it
+        are counted. A person with more than last time has been asked for again.
+        """
+        part = self._admitted.stage(self._requests())
+        self.queue.merge(self._not_admitted(self._admitted.read_staged(part)))
+        self._admitted.reset_to(part)
+
+    @property
+    def _admitted(self) -> StoredTable:
+        schema = StructType.fromDDL("person_id bigint, requests bigint")
+        return StoredTable(self.warehouse.spark, f"{self.queue.folder}_admitted", schema)
+
+    def _requests(self) -> DataFrame:
+        requests = self.sources[self.queue_name].where("person_id IS NOT NULL")
+        return requests.groupBy("person_id").agg(F.count("*").alias("requests"))
+
+    def _not_admitted(self, requests: DataFrame) -> DataFrame:
+        before = self._admitted.read().withColumnRenamed("requests", "admitted")
+        compared = requests.join(before, "person_id", "left")
+        return compared.where("requests > coalesce(admitted, 0)").select("person_id")
+
     def _stage_rows(self, cohort: DataFrame) -> tuple[str, int]:
         """Write the cohort's report rows out of readers' sight; returns their part and count."""
-        rows = report_rows(self.sources, self.profile, self.as_of, cohort=cohort)
-        tally = Observation()
-        part = self.table.stage(rows.observe(tally, F.count("*").alias("rows")))
-        return part, tally.get["rows"]
+        sources = self.warehouse.as_streamed(self.sources, self.profile, cohort)
+        rows = report_rows(sources, self.profile, self.as_of, cohort=cohort)
+        part = self.table.stage(rows)
+        return part, self.table.read_staged(part).count()
 
     def _report(self, result: RunResult) -> RunResult:
         logger.info(

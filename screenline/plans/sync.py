@@ -13,7 +13,6 @@ from screenline.operators.cohorts import cohort_of, without_test_patients
 from screenline.plans.runs import Refresh, RunResult
 from screenline.plans.warehouse import last_watermark, source_watermark
 from screenline.sources import Sources
-from screenline.storage import StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -61,10 +60,7 @@ class Sync(Refresh):
     special care, because a patient's whole history is rebuilt.
     """
 
-    @property
-    def queue(self) -> StoredTable:
-        """The persons whose changes have been noticed but not yet written."""
-        return self.warehouse.queue(self.profile, "sync_queue")
+    queue_name = "sync_queue"
 
     def run(self) -> RunResult:
         """Do a whole sync."""
@@ -86,9 +82,9 @@ class Sync(Refresh):
 
     def rebuild(self, window: SyncWindow) -> RunResult:
         """Replace the rows of the queued persons."""
-        cohort = self.queue.read()
+        cohort, base = self.queue.read(), self.table.version()
         part, rows_written = self._stage_rows(cohort)
-        self.warehouse.replace_patients(self.profile, cohort, [part])
+        self.warehouse.replace_patients(self.profile, cohort, [part], base=base)
         persons = cohort.count()
         return RunResult(persons, persons, rows_written, window.since)
 

@@ -20,7 +20,7 @@ def store_report(
 ) -> DataFrame:
     """Build a profile's whole table, publish it and return it with all its columns."""
     table = warehouse.report(profile)
-    table.overwrite(report_rows(sources, profile, as_of))
+    table.overwrite(report_rows(warehouse.as_streamed(sources, profile), profile, as_of))
     return table.read()
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,20 @@ from pyspark.sql.types import StructType
 
 from screenline.catalog import Profile
 from screenline.functions.calendar import wall_clock
-from screenline.operators.cohorts import rows_of
+from screenline.operators.changes import apply_changes
+from screenline.operators.membership import KeyFilter, rows_with_keys
 from screenline.plans.report import report_schema
 from screenline.sources import Sources
 from screenline.sources.schemas import schema_of
-from screenline.storage import StoredTable, scratch_folder
+from screenline.storage import CommitId, Layout, StoredTable, materialize, scratch_folder
+from screenline.storage.files import modification_time
+
+# Refreshes ask by person. Readers ask by period and place, and can skip everything else.
+REPORT_LAYOUT = Layout(
+    "person_id",
+    partitions={"encounter_year": "year(encounter_datetime)"},
+    order=("location_id", "encounter_datetime"),
+)
 
 
 def source_watermark(sources: Sources) -> datetime | None:
@@ -40,22 +50,52 @@ class Warehouse:
         """The warehouse in ``folder``, or a new one in scratch space for ``None``."""
         return cls(spark, str(folder) if folder else scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> StoredTable:
+    def table(
+        self, name: str, schema: StructType, key: Sequence[str] = (), layout: Layout = Layout()
+    ) -> StoredTable:
         """The table of that name, which need not exist yet."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, layout)
+
+    def report(self, profile: Profile, name: str | None = None) -> StoredTable:
+        """A profile's report table, or another table of its shape."""
+        schema = report_schema(profile)
+        return self.table(name or profile.table_name, schema, ["encounter_id"], REPORT_LAYOUT)
+
+    def streamed_changes(self, profile: Profile) -> StoredTable:
+        """The newest change of each encounter that a stream has applied to a profile's table."""
+        folder, schema = f"{self.work_folder(profile)}/changes", schema_of("flat_obs_changes")
+        return StoredTable(self.spark, folder, schema, ["encounter_id"], Layout("encounter_id"))
 
-    def report(self, profile: Profile) -> StoredTable:
-        """A profile's report table."""
-        return self.table(profile.table_name, report_schema(profile), key=["encounter_id"])
+    def as_streamed(
+        self, sources: Sources, profile: Profile, cohort: DataFrame | None = None
+    ) -> Sources:
+        """The sources with the :meth:`streamed_changes` applied, at least for ``cohort``.
+
+        Every refresh reads encounters through this, so that none undoes what a stream has done.
+        """
+        changes, encounters = self.streamed_changes(profile), sources["flat_obs"]
+        if not changes.exists():
+            return sources
+        latest = changes.read()
+        if cohort is not None:
+            persons = KeyFilter.of(cohort, "person_id")
+            encounters = persons.narrow(encounters)
+            moved_away = KeyFilter.of(encounters, "encounter_id").narrow(persons.rest(latest))
+            latest = persons.narrow(latest).union(moved_away)
+        return sources.replace(flat_obs=apply_changes(encounters, latest))
 
     def queue(self, profile: Profile, name: str) -> StoredTable:
         """A profile's ``build_queue`` or ``sync_queue``."""
         return StoredTable(self.spark, f"{self.work_folder(profile)}/{name}", schema_of(name))
 
     def log(self) -> StoredTable:
-        """The run log."""
+        """The run log, which all refreshes may append to at once."""
         return self.table("flat_log", schema_of("flat_log"))
 
+    def logged_runs(self, sources: Sources) -> DataFrame:
+        """The log that the next refresh will read: its own, or the source's until it has one."""
+        return self.log().read() if self.log().exists() else sources["flat_log"]
+
     def work_folder(self, profile: Profile) -> str:
         """Where a profile's refreshes keep what they need in order to resume."""
         return f"{self.folder}/work/{profile.name}"
@@ -74,23 +114,47 @@ class Warehouse:
         arranged.write.partitionBy("encounter_year").parquet(folder)
 
     def replace_patients(
-        self, profile: Profile, cohort: DataFrame, staged: list[str], commit_id: str | None = None
+        self,
+        profile: Profile,
+        cohort: DataFrame,
+        staged: list[str],
+        commit_id: CommitId | None = None,
+        *,
+        base: int | None = None,
+        has_former_owners: bool = False,
     ) -> None:
         """Exchange all report rows of the cohort for the staged ones, in one commit.
 
-        Deleting by person removes encounters that are gone from the source. Replacing by encounter
-        removes the old row of one that has moved here from a patient outside the cohort.
+        Deleting by person removes encounters that are gone from the source. An encounter may also
+        have moved here from a patient outside the cohort. So the ids of the whole table are
+        searched for its old row, unless the cohort is known to have all such former owners.
         """
         table = self.report(profile)
-        owned = rows_of(table.read().select("encounter_id", "person_id"), cohort)
-        table.commit(staged, deleted=owned, commit_id=commit_id)
+        if table.has_applied(commit_id):
+            return table.commit([], commit_id=commit_id)
+        base = table.version() if base is None else base
+        cohort.select("person_id").write.parquet(f"{self._cohorts(profile, base)}/{uuid4().hex}")
+        outdated = table.rows_of(cohort).select("encounter_id", "person_id")
+        if staged and not has_former_owners:
+            owners = table.read().select(*outdated.columns)
+            moved = rows_with_keys(owners, table.read_staged(*staged), "encounter_id")
+            outdated = outdated.union(moved)
+        table.commit(staged, materialize(outdated, "outdated"), commit_id, base)
+
+    def replaced_since(self, profile: Profile, version: int, until: int) -> DataFrame | None:
+        """Whose rows were replaced between two different versions of a table; ``None`` if all."""
+        folders = [self._cohorts(profile, base) for base in range(version, until)]
+        if any(modification_time(self.spark, folder) is None for folder in folders):
+            return None
+        reader = self.spark.read.schema("person_id bigint")
+        return reader.parquet(*folders, recursiveFileLookup=True).distinct()
 
     def log_run(
         self,
         profile: Profile,
         started_at: datetime,
         watermark: datetime | None,
-        commit_id: str | None = None,
+        commit_id: CommitId | None = None,
     ) -> None:
         """Append the row that ends a run. Its start is logged in UTC."""
         seconds = int((datetime.now(UTC) - started_at).total_seconds())
@@ -101,3 +165,6 @@ class Warehouse:
             F.lit(seconds).alias("seconds"),
         )
         self.log().merge(row, commit_id=commit_id)
+
+    def _cohorts(self, profile: Profile, base: int) -> str:
+        return f"{self.work_folder(profile)}/cohorts/{base}"

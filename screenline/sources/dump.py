@@ -58,7 +58,7 @@ def load_dump(spark: SparkSession, dump_dir: str, table: str, output_dir: str) -
     part = loaded.table.stage(counted.where("problem IS NULL").select("typed.*"))
     # A sound dump is read only once.
     loaded.quarantine.overwrite(rejected if tally.get["rejected"] else rejected.where("false"))
-    loaded.table.reset_to([part])
+    loaded.table.reset_to(part)
     return loaded
 
 

@@ -1,16 +1,17 @@
 """Choosing whom a refresh rebuilds."""
 
 import math
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenline.catalog import CURRENT
+from screenline.catalog import CURRENT, Profile
 from screenline.functions.calendar import wall_clock
 from screenline.operators.cohorts import cohort_of, first_persons, without, without_test_patients
 from screenline.plans import warehouse
 from screenline.plans.sync import stamped_after
-from screenline.sources import Input, open_sources
+from screenline.sources import Input, Sources, open_sources
 
 
 def source_watermark(spark: SparkSession, data: Input) -> DataFrame:
@@ -19,18 +20,27 @@ def source_watermark(spark: SparkSession, data: Input) -> DataFrame:
     return encounters.agg(F.max("max_date_created").alias("source_watermark"))
 
 
-def last_watermark(spark: SparkSession, data: Input) -> DataFrame:
-    """The current table's last logged watermark, and how many encounters were entered by then."""
+def last_watermark(
+    spark: SparkSession, data: Input, *, output_dir: str | None = None, profile: Profile = CURRENT
+) -> DataFrame:
+    """A report table's last logged watermark, and how many encounters were entered by then."""
     sources = open_sources(spark, data)
-    watermark = wall_clock(warehouse.last_watermark(sources["flat_log"], CURRENT))
+    watermark = wall_clock(_logged_watermark(sources, output_dir, profile))
     covered = F.count_if(F.col("max_date_created") <= watermark)
     return sources["flat_obs"].agg(watermark.alias("last_watermark"), covered.alias("rows_covered"))
 
 
-def changed_keys(spark: SparkSession, data: Input, *, feed: str = "by_obs") -> DataFrame:
-    """The persons whom one change feed has stamped since the current table's last watermark."""
+def changed_keys(
+    spark: SparkSession,
+    data: Input,
+    *,
+    feed: str = "by_obs",
+    output_dir: str | None = None,
+    profile: Profile = CURRENT,
+) -> DataFrame:
+    """The persons whom one change feed has stamped since a report table's last watermark."""
     sources = open_sources(spark, data)
-    since = warehouse.last_watermark(sources["flat_log"], CURRENT)
+    since = _logged_watermark(sources, output_dir, profile)
     return cohort_of(stamped_after(sources, feed, since))
 
 
@@ -51,6 +61,11 @@ def remaining_backlog(spark: SparkSession, data: Input, *, slices: int = 4) -> D
     return without(waiting, _first_slice(waiting, slices))
 
 
+def _logged_watermark(sources: Sources, folder: str | None, profile: Profile) -> datetime | None:
+    log = warehouse.Warehouse.at(sources.spark, folder).logged_runs(sources)
+    return warehouse.last_watermark(log, profile)
+
+
 def _first_slice(waiting: DataFrame, slices: int) -> DataFrame:
     taken, _ = first_persons(waiting, math.ceil(waiting.count() / slices) or None)
     return taken

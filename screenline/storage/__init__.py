@@ -1,6 +1,6 @@
 """Where results live: Parquet tables that change atomically, and scratch space for jobs."""
 
 from screenline.storage.scratch import materialize, scratch_folder
-from screenline.storage.table import StoredTable
+from screenline.storage.table import CommitId, Layout, StoredTable
 
-__all__ = ["StoredTable", "materialize", "scratch_folder"]
+__all__ = ["CommitId", "Layout", "StoredTable", "materialize", "scratch_folder"]

@@ -1,11 +1,15 @@
 """The few file operations that DataFrames do not offer, on any Hadoop-compatible file system."""
 
 import json
+from bisect import bisect_left
+from contextlib import closing
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_DOCUMENT = "manifest.json"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the same table first."""
@@ -31,9 +35,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a small JSON document, kept as numbered files in a folder.
+    """One version of a small JSON document, kept in consecutively numbered folders.
 
-    A version appears by renaming a single file, so it is there completely or not at all.
+    A version appears by renaming a folder, so it is there completely or not at all. Unlike a file,
+    a folder is never renamed over another, so of two writers exactly one gets each number.
     """
 
     spark: SparkSession
@@ -43,29 +48,29 @@ class Manifest:
 
     @classmethod
     def latest(cls, spark: SparkSession, folder: str) -> "Manifest":
-        """The newest version in a folder; version 0, with no content, if there is none."""
-        system, pattern = hadoop_path(spark, f"{folder}/*.json")
-        versions = system.globStatus(pattern)
-        if not versions:
+        """The newest version, found by bisection; version 0, with no content, if there is none."""
+        system, root = hadoop_path(spark, folder)
+
+        def missing(version: int) -> bool:
+            return not system.exists(root.suffix(f"/{version:010d}"))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        version = bisect_left(range(beyond), True, beyond // 2 + 1, key=missing) - 1
+        if version == 0:
             return cls(spark, folder, 0, {})
-        newest = versions[len(versions) - 1].getPath()
-        stream = system.open(newest)
-        try:
-            content = json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-        return cls(spark, folder, int(newest.getName().removesuffix(".json")), content)
+        with closing(system.open(root.suffix(f"/{version:010d}/{_DOCUMENT}"))) as stream:
+            return cls(spark, folder, version, json.loads(bytes(stream.readAllBytes())))
 
     def advance(self, content: dict) -> "Manifest":
         """Store the next version, unless another writer already has."""
-        system, draft = hadoop_path(self.spark, f"{self.folder}/{uuid4().hex}.draft")
-        _, target = hadoop_path(self.spark, f"{self.folder}/{self.version + 1:010d}.json")
-        stream = system.create(draft)
-        try:
+        system, root = hadoop_path(self.spark, self.folder)
+        draft, target = f"/draft-{uuid4().hex}", root.suffix(f"/{self.version + 1:010d}")
+        with closing(system.create(root.suffix(f"{draft}/{_DOCUMENT}"))) as stream:
             stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
-        if system.exists(target) or not system.rename(draft, target):
+        # If the target is taken, file systems either refuse or move the draft inside it.
+        if not system.rename(root.suffix(draft), target) or system.exists(target.suffix(draft)):
             raise ConcurrentWriteError(f"{self.folder} has moved past version {self.version}")
         return Manifest(self.spark, self.folder, self.version + 1, content)
 

@@ -1,48 +1,58 @@
 """A Parquet table that readers only ever see complete.
 
 Plain Parquet has no ``MERGE``, and overwriting a folder exposes half-written data. Here Spark
-writes every change to a new folder, a *part*, and a manifest then names the parts that make up the
-table. A merge adds a *layer* of only its own rows and the keys it deletes, so a refresh writes in
-proportion to what changed; readers drop superseded rows with an anti join on the key.
+writes every change to a new folder, a *part*, and a manifest then names the parts that make up each
+*bucket* of the table. A merge rewrites only the buckets that it touches, so reading is a plain scan.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from screenline.storage.files import Manifest, names_in
+from screenline.operators.membership import rows_with_keys, rows_without_keys
+from screenline.storage.files import ConcurrentWriteError, Manifest, names_in
 
-LAYERS_PER_FOLD = 6
-REMEMBERED_COMMITS = 256
+BUCKETS_SETTING = "spark.screenline.buckets"
+# Every so many commits, one also gathers the small files of the buckets that it touches.
+COMMITS_PER_TIDYING = 16
+_PART, _BUCKET = "stored_part", "stored_bucket"
 
 
-class Layer(NamedTuple):
-    """The parts with a layer's rows and deleted keys, and how many merges it stands for."""
+class CommitId(NamedTuple):
+    """Names a commit so that it is applied once. Each ``writer`` counts its commits upwards."""
 
-    rows: Sequence[str]
-    deleted: Sequence[str] = ()
-    merges: int = 0
+    writer: str
+    number: int
 
 
+class Layout(NamedTuple):
+    """The column whose hash picks a row's bucket, subfolders by SQL expression, and the row order."""
+
+    bucket_by: str | None = None
+    partitions: Mapping[str, str] = {}
+    order: Sequence[str] = ()
+
+
+@dataclass(frozen=True)
 class StoredTable:
-    """A table in ``folder`` with one writer at a time.
+    """A table in ``folder``.
 
-    With a ``key``, a later row replaces the earlier one of the same key; without, rows only add up.
+    With a ``key``, a later row replaces the earlier one of the same key in its bucket, and there is
+    one writer at a time. Without, rows only add up, and any number of writers may add them.
     Nothing is ever removed from storage, so a reader keeps its version for as long as it needs it.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str] = ()
-    ) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
-        self.key = list(key)
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    key: Sequence[str] = ()
+    layout: Layout = Layout()
 
     def version(self) -> int:
         """How many versions have been published."""
@@ -54,127 +64,204 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current version; no rows if the table does not exist yet."""
-        return self._combine(_layers(self._manifest()))
+        return self._scan(self._paths(self._manifest()))
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows whose bucket column has one of these values. Other buckets are not read."""
+        manifest = self._manifest()
+        rows = self._scan(self._paths(manifest, self._buckets_of(keys, manifest)))
+        return rows_with_keys(rows, keys, self.layout.bucket_by)
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows where readers do not see them. Returns the part to :meth:`commit`."""
-        return self._write(rows, self.schema.names)
+        return self._write(rows, self._bucket_count(self._manifest()))
 
     def read_staged(self, *parts: str) -> DataFrame:
         """Rows written by :meth:`stage`, committed or not."""
-        return self._scan(parts, self.schema.names)
+        return self._scan([self._path(part) for part in parts])
 
     def create(self, rows: DataFrame) -> None:
-        """Start the table with these rows, unless it exists."""
+        """Start the table with these rows, unless it exists or somebody else is quicker."""
         if not self.exists():
-            self.overwrite(rows)
+            with suppress(ConcurrentWriteError):
+                self.reset_to(self.stage(rows), base=0)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make these rows the whole table. They may be derived from its current version."""
-        manifest = self._manifest()
-        manifest.update(layers=[Layer([self.stage(rows)])])
-
-    def reset_to(self, parts: Sequence[str]) -> None:
-        """Make staged rows the whole table."""
-        self._manifest().update(layers=[Layer(parts)])
-
-    def clear(self) -> None:
-        """Publish an empty version."""
-        self._manifest().update(layers=[])
+        """Make these rows the whole table, in as many buckets as the session now asks for."""
+        self.reset_to(self._write(rows, self._bucket_count()))
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Overwrite the table with a function of it, starting over if it changes meanwhile."""
+        while True:
+            manifest = self._manifest()
+            part = self._write(change(self._scan(self._paths(manifest))), self._bucket_count())
+            with suppress(ConcurrentWriteError):
+                return self.reset_to(part, manifest.version)
+
+    def reset_to(self, part: str, base: int | None = None) -> None:
+        """Make a staged part the whole table, provided that its version is still ``base``."""
+        buckets = {bucket: [part] for bucket in self._buckets_in(part)}
+        self._publish(self._manifest(base), buckets=buckets, count=_count_in(part))
+
+    def clear(self, base: int | None = None) -> None:
+        """Publish an empty version, provided that the current one is still ``base``."""
+        self._publish(self._manifest(base), buckets={})
 
     def merge(
-        self, rows: DataFrame, deleted: DataFrame | None = None, commit_id: str | None = None
+        self, rows: DataFrame, deleted: DataFrame | None = None, commit_id: CommitId | None = None
     ) -> None:
         """Stage rows and :meth:`commit` them."""
         if not self.has_applied(commit_id):
             self.commit([self.stage(rows)], deleted, commit_id)
 
     def commit(
-        self, parts: Sequence[str], deleted: DataFrame | None = None, commit_id: str | None = None
+        self,
+        parts: Sequence[str],
+        deleted: DataFrame | None = None,
+        commit_id: CommitId | None = None,
+        base: int | None = None,
     ) -> None:
-        """In one step, remove the ``deleted`` keys and add the staged rows.
+        """In one step, remove the ``deleted`` rows and add the staged ones.
 
-        Repeating a recent commit under the same ``commit_id`` does nothing, so a job that cannot
-        tell whether it got that far before it stopped may simply commit again.
+        ``deleted`` needs the key and the bucket column. Repeating a commit under its ``commit_id``
+        does nothing, so a job that cannot tell how far it got may simply commit again.
         """
-        manifest = self._manifest()
-        layers, applied = _layers(manifest), manifest.content.get("applied", [])
-        if commit_id in applied:
-            return
-        if commit_id is not None:
-            applied = [*applied, commit_id][-REMEMBERED_COMMITS:]
-        tombstones = [self._write(deleted, self.key)] if layers and deleted is not None else []
-        layers = self._fold([*layers, Layer(parts, tombstones, merges=1)])
-        manifest.update(layers=layers, applied=applied)
-
-    def has_applied(self, commit_id: str | None) -> bool:
-        """Whether a recent commit had this ``commit_id``."""
-        return commit_id is not None and commit_id in self._manifest().content.get("applied", [])
-
-    def compact(self) -> None:
-        """Rewrite the whole table as one layer, so that readers need no join."""
-        self.overwrite(self.read())
+        while not _includes(manifest := self._manifest(base), commit_id):
+            try:
+                return self._merge_into(manifest, parts, deleted, commit_id)
+            except ConcurrentWriteError:
+                if self.key:
+                    raise
+        self._refresh_view(manifest)
+
+    def has_applied(self, commit_id: CommitId | None) -> bool:
+        """Whether this commit, or a later one of its writer, has been made."""
+        return _includes(self._manifest(), commit_id)
+
+    def serve_as(self, view: str) -> None:
+        """Let SQL read the table, with its partition columns, by a name that follows each commit."""
+        self._refresh_view(self._manifest().update(view=view))
 
     def unused_folders(self) -> list[str]:
-        """The parts outside the current version: older versions, and staged or abandoned writes.
+        """The folders outside the current version: older versions, and staged or abandoned writes.
 
         They can be removed once no job is running or waiting to resume, which this cannot know.
         """
-        layers, parts = _layers(self._manifest()), f"{self.folder}/parts"
-        used = {part for layer in layers for part in (*layer.rows, *layer.deleted)}
-        return [f"{parts}/{name}" for name in names_in(self.spark, parts) if name not in used]
-
-    def _combine(self, layers: Sequence[Layer]) -> DataFrame:
-        """The rows of some layers that no later one among them replaces or deletes."""
-        if len(layers) <= 1 or not self.key:
-            return self.read_staged(*(part for layer in layers for part in layer.rows))
-        rows, superseding = [], []
-        for number, layer in enumerate(layers):
-            rows.append(self.read_staged(*layer.rows).withColumn("_layer", F.lit(number)))
-            if number > 0:
-                keys = self._scan([*layer.rows, *layer.deleted], self.key)
-                superseding.append(keys.withColumn("_layer", F.lit(number)))
-        stored = reduce(DataFrame.union, rows).alias("stored")
-        later = reduce(DataFrame.union, superseding).alias("later")
-        same_key = " AND ".join(f"stored.{name} = later.{name}" for name in self.key)
-        superseded = F.expr(f"{same_key} AND stored._layer < later._layer")
-        return stored.join(later, superseded, "left_anti").drop("_layer")
-
-    def _fold(self, layers: list[Layer]) -> list[Layer]:
-        """Fold the newest layers into one whenever enough of them stand for equally many merges.
-
-        So a stream of small merges keeps few layers, yet never rewrites the table beneath them.
-        """
-        older, newest = layers[:-LAYERS_PER_FOLD], layers[-LAYERS_PER_FOLD:]
-        if len(newest) < LAYERS_PER_FOLD or len({layer.merges for layer in newest}) > 1:
-            return layers
-        deleted = [part for layer in newest for part in layer.deleted]
-        tombstones = [self._write(self._scan(deleted, self.key), self.key)] if deleted else []
-        merges = sum(layer.merges for layer in newest)
-        return self._fold([*older, Layer([self.stage(self._combine(newest))], tombstones, merges)])
-
-    def _manifest(self) -> Manifest:
-        return Manifest.latest(self.spark, f"{self.folder}/versions")
-
-    def _write(self, rows: DataFrame, columns: list[str]) -> str:
-        if rows.columns != columns:
-            rows = rows.selectExpr(*columns)
+        parts = (name.partition("=")[2] for name in names_in(self.spark, f"{self.folder}/parts"))
+        written = (self._path(part, bucket) for part in parts for bucket in self._buckets_in(part))
+        return sorted(set(written) - set(self._paths(self._manifest())))
+
+    def _merge_into(
+        self,
+        manifest: Manifest,
+        parts: Sequence[str],
+        deleted: DataFrame | None,
+        commit_id: CommitId | None,
+    ) -> None:
+        count, buckets = self._bucket_count(manifest), dict(manifest.content.get("buckets", {}))
+        parts = [p if _count_in(p) == count else self._write(self.read_staged(p), count) for p in parts]
+        touched = {bucket for part in parts for bucket in self._buckets_in(part)}
+        outgoing = self.read_staged(*parts).select(*self.key)
+        if deleted is not None:
+            outgoing = outgoing.union(deleted.select(*self.key))
+            if buckets.keys() - touched:
+                touched |= self._buckets_of(deleted, manifest)
+        touched &= buckets.keys()
+        tidy = manifest.version % COMMITS_PER_TIDYING == 0
+        if (paths := self._paths(manifest, touched)) and (self.key or tidy):
+            rows = self._scan(paths)
+            staying = rows_without_keys(rows, outgoing, *self.key) if self.key else rows
+            parts.append(self._write(staying, count, gather=tidy))
+            buckets = {bucket: held for bucket, held in buckets.items() if bucket not in touched}
+        for part in parts:
+            for bucket in self._buckets_in(part):
+                buckets[bucket] = [*buckets.get(bucket, ()), part]
+        commits = manifest.content.get("commits", {}) | dict([commit_id] if commit_id else [])
+        self._publish(manifest, buckets=buckets, count=count, commits=commits)
+
+    def _manifest(self, base: int | None = None) -> Manifest:
+        manifest = Manifest.latest(self.spark, f"{self.folder}/versions")
+        if base not in (None, manifest.version):
+            raise ConcurrentWriteError(f"{self.folder} has moved past version {base}")
+        return manifest
+
+    def _publish(self, manifest: Manifest, **entries) -> None:
+        self._refresh_view(manifest.update(columns=self.schema.simpleString(), **entries))
+
+    def _refresh_view(self, manifest: Manifest) -> None:
+        if "view" not in manifest.content:
+            return
+        if paths := self._paths(manifest):
+            base = f"{self.folder}/parts/"
+            pattern = ",".join(path.removeprefix(base) for path in paths)
+            columns = ", ".join([*self.schema.names, *self.layout.partitions])
+            query = f"SELECT {columns} FROM parquet.`{base}{{{pattern}}}` WITH (basePath = '{base}')"
+        else:
+            derived = (f"{sql} AS {name}" for name, sql in self.layout.partitions.items())
+            query = f"SELECT {', '.join([*self._nulls(), *derived])} WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {manifest.content['view']} AS {query}")
+
+    def _bucket_count(self, manifest: Manifest | None = None) -> int:
+        if manifest and "count" in manifest.content:
+            return manifest.content["count"]
+        cores = self.spark.sparkContext.defaultParallelism
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(cores))) if self.layout.bucket_by else 1
+
+    def _bucket(self, count: int) -> Column:
+        if self.layout.bucket_by is None:
+            return F.lit(0)
+        value = F.col(self.layout.bucket_by).cast(self.schema[self.layout.bucket_by].dataType)
+        return F.pmod(F.hash(value), F.lit(count))
+
+    def _buckets_of(self, rows: DataFrame, manifest: Manifest) -> set[str]:
+        numbers = rows.select(self._bucket(self._bucket_count(manifest))).distinct()
+        return {str(number) for (number,) in numbers.collect()}
+
+    def _buckets_in(self, part: str) -> list[str]:
+        names = names_in(self.spark, self._path(part))
+        return [name.partition("=")[2] for name in names if name.startswith(_BUCKET)]
+
+    def _path(self, part: str, bucket: str | None = None) -> str:
+        return f"{self.folder}/parts/{_PART}={part}" + (f"/{_BUCKET}={bucket}" if bucket else "")
+
+    def _paths(self, manifest: Manifest, only: Iterable[str] | None = None) -> list[str]:
+        buckets = manifest.content.get("buckets", {})
+        if buckets and manifest.content["columns"] != self.schema.simpleString():
+            raise TypeError(f"{self.folder} holds other columns than expected")
+        chosen = buckets if only is None else only
+        return [self._path(part, bucket) for bucket in chosen for part in buckets.get(bucket, ())]
+
+    def _write(self, rows: DataFrame, count: int, gather: bool = True) -> str:
+        """Rows that come from the table's own files need no shuffle to ``gather`` each bucket."""
+        if rows.columns != self.schema.names:
+            rows = rows.selectExpr(*self.schema.names)
         mistyped = [f.name for f in rows.schema if f.dataType != self.schema[f.name].dataType]
         if mistyped:
             raise TypeError(f"{self.folder} holds {', '.join(mistyped)} with another type")
-        part = uuid4().hex
-        rows.write.parquet(f"{self.folder}/parts/{part}")
+        folders = {name: F.expr(sql) for name, sql in self.layout.partitions.items()}
+        rows = rows.withColumns({_BUCKET: self._bucket(count), **folders})
+        if gather and self.layout.bucket_by:
+            gathered = rows.hint("rebalance", _BUCKET, *folders)
+            rows = gathered.sortWithinPartitions(_BUCKET, *folders, *self.layout.order)
+        part = f"{uuid4().hex}_{count}"
+        rows.write.partitionBy(_BUCKET, *folders).parquet(self._path(part))
         return part
 
-    def _scan(self, parts: Sequence[str], columns: list[str]) -> DataFrame:
-        schema = StructType([self.schema[name] for name in columns])
-        if parts:
-            paths = [f"{self.folder}/parts/{part}" for part in parts]
-            return self.spark.read.schema(schema).parquet(*paths)
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if paths:
+            return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
         # Unlike a DataFrame made from an empty list, the optimizer knows that this has no rows.
-        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
-        return self.spark.range(0).selectExpr(*nulls).where("false")
+        return self.spark.sql(f"SELECT {', '.join(self._nulls())} WHERE false")
+
+    def _nulls(self) -> list[str]:
+        return [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+
+
+def _count_in(part: str) -> int:
+    """How many buckets the table had when a part was written."""
+    return int(part.rpartition("_")[2])
 
 
-def _layers(manifest: Manifest) -> list[Layer]:
-    return [Layer(*stored) for stored in manifest.content.get("layers", [])]
+def _includes(manifest: Manifest, commit_id: CommitId | None) -> bool:
+    commits = manifest.content.get("commits", {})
+    return commit_id is not None and commits.get(commit_id.writer, -1) >= commit_id.number

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from screenline.functions import clinical
 from screenline.operators.asof import asof_join
-from screenline.operators.cohorts import cohort_of, rows_of
 from screenline.operators.encounters import form_facts, only_reportable
 from screenline.programme import DYSPLASIA, PATHOLOGY
+from screenline.storage import CommitId, materialize
 from screenline.streaming.base import StreamJob
 
 FOLLOW_UP_DAYS = 90
@@ -43,21 +43,21 @@ class UntreatedAlerts(StreamJob):
         rows = form_facts(self.sources, clinical.via_result(), is_care.alias("is_care"))
         return rows.where(F.col("is_care") | clinical.is_abnormal())
 
-    def apply(self, batch: DataFrame, commit_id: str) -> None:
+    def apply(self, batch: DataFrame, commit_id: CommitId) -> None:
         if self.table.has_applied(commit_id):
             return
         events = self._own_table("events", _EVENT_COLUMNS)
-        part = events.stage(only_reportable(batch, self.sources))
+        part = events.stage(only_reportable(batch, self._sources_for(batch)))
         events.commit([part], commit_id=commit_id)
         arrived = events.read_staged(part)
 
         # Care only ever closes a case, so screenings that were followed up need no second look.
-        reopened = rows_of(self.table.read(), cohort_of(arrived.where("is_care")))
+        reopened = materialize(self.table.rows_of(arrived.where("is_care")), "cases")
         found = arrived.where("NOT is_care").withColumn(
             "deadline", F.date_add("day", FOLLOW_UP_DAYS)
         )
         cases = reopened.unionByName(found.select(*reopened.columns))
-        care = rows_of(events.read().where("is_care"), cohort_of(arrived))
+        care = events.rows_of(arrived).where("is_care")
         checked = asof_join(
             cases.withColumn("day", F.date_sub("deadline", FOLLOW_UP_DAYS)),
             care.select("encounter_id", "person_id", "day"),

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from screenline.operators.cohorts import PERSON_TABLES, narrowed_to
 from screenline.plans.warehouse import Warehouse
 from screenline.programme import RUN_DATE
 from screenline.sources import Sources
 from screenline.sources.schemas import schema_of
-from screenline.storage import StoredTable
+from screenline.storage import CommitId, Layout, StoredTable, materialize
 
 BATCH_BYTES = 8 * 2**30
 
@@ -34,13 +35,15 @@ class StreamJob(ABC):
     :func:`read_feed`. Progress is saved beside the table, so starting the job again resumes it.
 
     Persons are joined batch by batch rather than in the stream, because only a batch can be sampled
-    for the heavy keys that would otherwise land in a single task.
+    for the heavy keys that would otherwise land in a single task. The job's tables are bucketed by
+    the column ``bucket_by``, and a batch reads and rewrites only the buckets of its own rows.
     """
 
     name: ClassVar[str]
     feeds: ClassVar[tuple[str, ...]]
     columns: ClassVar[str]
     key: ClassVar[tuple[str, ...]] = ()
+    bucket_by: ClassVar[str] = "person_id"
     output_mode: ClassVar[str] = "append"
 
     sources: Sources
@@ -52,7 +55,7 @@ class StreamJob(ABC):
         """The streaming DataFrame whose batches go to :meth:`apply`."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, commit_id: str) -> None:
+    def apply(self, batch: DataFrame, commit_id: CommitId) -> None:
         """Bring the table up to date with one batch, which a restart may present again."""
 
     @property
@@ -81,10 +84,14 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        commit_id = f"{self.folder.removeprefix(self.warehouse.folder)}/{number}"
+        commit_id = CommitId(self.folder.removeprefix(self.warehouse.folder), number)
         # The other tables are opened afresh, or a long-running job would never see a new patient.
-        replace(self, sources=self.sources.reopened()).apply(batch, commit_id)
+        replace(self, sources=self.sources.reopened()).apply(materialize(batch, "batch"), commit_id)
+
+    def _sources_for(self, rows: DataFrame) -> Sources:
+        """The sources with hardly any persons left but those of some rows."""
+        return narrowed_to(self.sources, rows, *PERSON_TABLES)
 
     def _own_table(self, name: str, columns: str, key: tuple[str, ...] = ()) -> StoredTable:
-        schema = StructType.fromDDL(columns)
-        return StoredTable(self.warehouse.spark, f"{self.folder}/{name}", schema, key)
+        schema, layout = StructType.fromDDL(columns), Layout(self.bucket_by)
+        return StoredTable(self.warehouse.spark, f"{self.folder}/{name}", schema, key, layout)

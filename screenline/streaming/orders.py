@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from screenline.functions import packed
 from screenline.functions.calendar import wall_clock
 from screenline.operators.asof import asof_join
-from screenline.operators.cohorts import cohort_of, rows_of
-from screenline.storage import materialize
+from screenline.storage import CommitId, materialize
 from screenline.streaming.base import StreamJob
 
 RESULT_WINDOW = timedelta(hours=1440)
 
 _ENTRY_COLUMNS = """
     is_result boolean, encounter_id bigint, person_id bigint, test string,
-    entered_at timestamp_ntz, arrived_in string
+    entered_at timestamp_ntz, arrived_in bigint
 """
 
 
@@ -53,14 +52,14 @@ class OrderMatches(StreamJob):
         )
         return orders.union(results)
 
-    def apply(self, batch: DataFrame, commit_id: str) -> None:
+    def apply(self, batch: DataFrame, commit_id: CommitId) -> None:
         entries = self._own_table("entries", _ENTRY_COLUMNS)
-        part = entries.stage(batch.withColumn("arrived_in", F.lit(commit_id)))
+        part = entries.stage(batch.withColumn("arrived_in", F.lit(commit_id.number).cast("bigint")))
         entries.commit([part], commit_id=commit_id)
-        arrived, is_new = entries.read_staged(part), F.col("arrived_in") == commit_id
+        arrived, is_new = entries.read_staged(part), F.col("arrived_in") == commit_id.number
         oldest = arrived.agg(F.min("entered_at")).first()[0]
         in_reach = is_new | (F.col("entered_at") >= wall_clock(oldest) - F.lit(RESULT_WINDOW))
-        affected = materialize(rows_of(entries.read().where(in_reach), cohort_of(arrived)), "tests")
+        affected = materialize(entries.rows_of(arrived).where(in_reach), "tests")
         matched = asof_join(
             affected.where("NOT is_result"),
             affected.where("is_result"),
@@ -70,7 +69,8 @@ class OrderMatches(StreamJob):
             ties=["encounter_id"],
             within=RESULT_WINDOW,
         )
-        changed = matched.where(is_new | (F.col("match.arrived_in") == commit_id)).withColumns(
+        has_new_match = F.col("match.arrived_in") == commit_id.number
+        changed = matched.where(is_new | has_new_match).withColumns(
             {
                 "lab_encounter_id": F.col("match.encounter_id"),
                 "result_entered_at": F.col("match.entered_at"),

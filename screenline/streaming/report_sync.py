@@ -2,18 +2,19 @@
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from screenline.catalog import CURRENT, Profile
 from screenline.operators.changes import apply_changes, latest_changes
-from screenline.operators.cohorts import cohort_of, rows_of
+from screenline.operators.cohorts import cohort_of
+from screenline.operators.membership import rows_with_keys
 from screenline.plans.refresh import rebuild_all
 from screenline.plans.report import report_rows
 from screenline.plans.warehouse import last_watermark
-from screenline.sources.schemas import TABLES
-from screenline.storage import StoredTable, materialize
+from screenline.storage import CommitId, StoredTable, materialize
 from screenline.streaming.base import StreamJob
 
 
@@ -21,9 +22,9 @@ from screenline.streaming.base import StreamJob
 class ReportSync(StreamJob):
     """After each batch of changes, rebuild the patients it touched and log the run.
 
-    The source's encounter table stays as it is; the job keeps the newest change of each encounter
-    and lays those over it. Unlike a sync by stamps, this also rebuilds the former owner of an
-    encounter that was moved or deleted, so the table always equals a fresh build.
+    The source's encounter table stays as it is. The warehouse keeps the newest change of each
+    encounter, and every refresh lays those over it. Unlike a sync by stamps, this also rebuilds the
+    former owner of an encounter that was moved or deleted, so the table equals a fresh build.
     """
 
     name = "report_sync"
@@ -48,25 +49,26 @@ class ReportSync(StreamJob):
     def updates(self) -> DataFrame:
         return self.sources["flat_obs_changes"]
 
-    def apply(self, batch: DataFrame, commit_id: str) -> None:
-        versions = self._own_table("versions", TABLES["flat_obs_changes"], ("encounter_id",))
+    def apply(self, batch: DataFrame, commit_id: CommitId) -> None:
+        versions = self.warehouse.streamed_changes(self.profile)
         if versions.has_applied(commit_id):
             return
-        started_at, known = datetime.now(UTC), versions.read()
-        seen = known.selectExpr("encounter_id", "change_id AS seen_id")
+        started_at, base = datetime.now(UTC), self.table.version()
+        seen = versions.rows_of(batch).selectExpr("encounter_id", "change_id AS seen_id")
         arrived = latest_changes(batch).join(seen, "encounter_id", "left")
         part = versions.stage(arrived.where("seen_id IS NULL OR seen_id < change_id"))
         news = versions.read_staged(part)
 
-        base = self.sources["flat_obs"]
-        former = apply_changes(base, known).join(news, "encounter_id", "left_semi")
-        owners = former.select("person_id").union(news.select("person_id"))
-        touched = materialize(cohort_of(owners), "touched")
-        # The source is narrowed to the touched patients first, so only their forms are ever moved.
-        changed = apply_changes(apply_changes(rows_of(base, touched), known), news)
-        after = self.sources.replace(flat_obs=materialize(rows_of(changed, touched), "histories"))
+        first_owners = self.sources["flat_obs"].select("encounter_id", "person_id")
+        owners = (news, versions.rows_of(news), rows_with_keys(first_owners, news, "encounter_id"))
+        touched = reduce(DataFrame.union, (rows.select("person_id") for rows in owners))
+        touched = materialize(cohort_of(touched), "touched")
+        before = self.warehouse.as_streamed(self.sources, self.profile, touched)["flat_obs"]
+        after = self.sources.replace(flat_obs=materialize(apply_changes(before, news), "histories"))
         rebuilt = self.table.stage(report_rows(after, self.profile, self.as_of, cohort=touched))
-        self.warehouse.replace_patients(self.profile, touched, [rebuilt], commit_id)
+        self.warehouse.replace_patients(
+            self.profile, touched, [rebuilt], commit_id, base=base, has_former_owners=True
+        )
 
         # The feed says nothing of labs or persons, so the watermark of batch syncs must not move.
         watermark = last_watermark(self.warehouse.log().read(), self.profile)

@@ -6,6 +6,7 @@ from screenline.functions import clinical
 from screenline.functions.calendar import age_on
 from screenline.operators.encounters import form_facts, only_reportable, with_location_uuid
 from screenline.programme import SCREENING
+from screenline.storage import CommitId
 from screenline.streaming.base import StreamJob
 
 
@@ -30,7 +31,7 @@ class ScreeningResults(StreamJob):
             forms=[SCREENING],
         )
 
-    def apply(self, batch: DataFrame, commit_id: str) -> None:
-        rows = only_reportable(batch, self.sources, person=["birthdate"])
+    def apply(self, batch: DataFrame, commit_id: CommitId) -> None:
+        rows = only_reportable(batch, self._sources_for(batch), person=["birthdate"])
         aged = with_location_uuid(rows, self.sources).withColumn("encounter_age", age_on("day"))
         self.table.merge(aged, commit_id=commit_id)

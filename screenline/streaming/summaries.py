@@ -11,9 +11,8 @@ from screenline.operators.encounters import (
     only_reportable,
     patients,
 )
-from screenline.operators.skew import lookup_join
 from screenline.programme import SCREENING
-from screenline.storage import StoredTable
+from screenline.storage import CommitId, StoredTable
 from screenline.streaming.base import StreamJob
 
 _CHANGE_HEADER = """
@@ -32,19 +31,21 @@ class DailyCounts(StreamJob):
         pathology_reports bigint, abnormal bigint
     """
     key = ("location_id", "encounter_day")
+    bucket_by = "encounter_day"
 
     def updates(self) -> DataFrame:
         return form_facts(self.sources, clinical.via_result())
 
-    def apply(self, batch: DataFrame, commit_id: str) -> None:
+    def apply(self, batch: DataFrame, commit_id: CommitId) -> None:
         added = (
-            only_reportable(batch, self.sources)
+            only_reportable(batch, self._sources_for(batch))
             .groupBy("location_id", F.col("day").alias("encounter_day"))
             .agg(*clinical.visits_by_form(), F.count_if(clinical.is_abnormal()).alias("abnormal"))
         )
         counts = (name for name in added.columns if name not in self.key)
         totals = (f"added.{name} + coalesce(so_far.{name}, 0) AS {name}" for name in counts)
-        both = added.alias("added").join(self.table.read().alias("so_far"), list(self.key), "left")
+        so_far = self.table.rows_of(batch.selectExpr("day AS encounter_day"))
+        both = added.alias("added").join(so_far.alias("so_far"), list(self.key), "left")
         self.table.merge(both.selectExpr(*self.key, *totals), commit_id=commit_id)
 
 
@@ -83,8 +84,9 @@ class PatientStatus(StreamJob):
             .withColumn("status", status)
         )
 
-    def apply(self, batch: DataFrame, commit_id: str) -> None:
-        self.table.merge(batch.join(patients(self.sources), "person_id", "left_semi"))
+    def apply(self, batch: DataFrame, commit_id: CommitId) -> None:
+        known = batch.join(patients(self._sources_for(batch)), "person_id", "left_semi")
+        self.table.merge(known, commit_id=commit_id)
 
 
 class LatestVersions(StreamJob):
@@ -101,15 +103,14 @@ class LatestVersions(StreamJob):
         person_id bigint, versions bigint, owners bigint
     """
     key = ("encounter_id",)
+    bucket_by = "encounter_id"
 
     def updates(self) -> DataFrame:
         return self.sources["flat_obs_changes"].select(*self._history.schema.names)
 
-    def apply(self, batch: DataFrame, commit_id: str) -> None:
-        part = self._history.stage(batch.distinct())
-        self._history.commit([part], commit_id=commit_id)
-        touched = self._history.read_staged(part).select("encounter_id").distinct()
-        changes = lookup_join(self._history.read(), touched, "encounter_id", row_id="change_id")
+    def apply(self, batch: DataFrame, commit_id: CommitId) -> None:
+        self._history.merge(batch.distinct(), commit_id=commit_id)
+        changes = self._history.rows_of(batch)
         version = F.expr("struct(change_id AS last_change_id, changed_at, deleted, person_id)")
         summary = changes.groupBy("encounter_id").agg(
             F.max(version).alias("newest"),

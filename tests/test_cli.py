@@ -40,7 +40,7 @@ def test_rebuild_sync_build_and_export(spark, run, one_visit, tmp_path):
     assert json.loads(run("audit", "--input", one_visit.save(), *warehouse)) == {"own_values": 1}
     run("enqueue", f"{folder}/person.parquet", *warehouse)
     run("refresh", "build", "--input", folder, *warehouse, "--run-date", "2030-01-01")
-    assert run("compact", *warehouse).count("/parts/") == 5
+    assert run("compact", *warehouse).count("/parts/") == 3
     run("export", *warehouse, "--output", tmp_path / "export")
     exported = spark.read.parquet(str(tmp_path / "export")).select("encounter_year", "age")
     assert sorted_rows(exported) == [(2023, 40), (2024, 40)]

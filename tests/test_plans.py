@@ -8,11 +8,13 @@ from screenline.catalog import CURRENT
 from screenline.forms.observations import extract_all
 from screenline.indicators.screening import monthly_screening_indicators
 from screenline.operators import skew
+from screenline.patients.histories import encounter_transitions
 from screenline.patients.timelines import order_timeline
 from screenline.plans.monitoring import changed_patients
 from screenline.plans.report import report_rows
 from screenline.programme import RUN_DATE
 from screenline.sources import Sources
+from tests.clinic import at
 
 
 @pytest.fixture
@@ -25,17 +27,57 @@ def nodes(capsys):
     return explained
 
 
+def executed(rows, kind):
+    """The nodes of one kind in the plan that really ran. A reused exchange is there only once."""
+    rows.collect()
+    pending, found = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        found += [node] * node.nodeName().startswith(kind)
+    return found
+
+
+def line(node):
+    return node.simpleString(100)
+
+
 @pytest.mark.parametrize("has_cohort", [True, False])
 @pytest.mark.parametrize("has_heavy_key", [True, False])
 def test_packed_forms_are_shuffled_by_person_only_once(
-    at_scale, awkward, clinic, nodes, has_heavy_key, has_cohort
+    at_scale, awkward, clinic, has_heavy_key, has_cohort
 ):
+    clinic.location(10)
+    clinic.person(1)
+    clinic.encounter(1, 1, at("2024-01-01"))
     sources = Sources(at_scale, awkward if has_heavy_key else clinic.save())
-    cohort = sources["sync_queue"] if has_cohort else None
+    cohort = sources["person"].select("person_id") if has_cohort else None
     rows = report_rows(sources, CURRENT, RUN_DATE, cohort=cohort)
-    by_person = [node for node in nodes(rows, "Exchange") if "hashpartitioning(person_id" in node]
-    [wide] = [node for node in by_person if "obs#" in node]
-    assert (skew.SLICE in wide.split("hashpartitioning")[1]) == has_heavy_key
+    by_person = [it for it in executed(rows, "Exchange") if "partitioning(person_id" in line(it)]
+    [wide] = [node for node in by_person if "obs#" in node.output().toString()]
+    assert (skew.SLICE in line(wide)) == has_heavy_key
+    assert sum("obs_datetimes#" in line(scan) for scan in executed(rows, "Scan parquet")) == 1
+
+
+def test_a_small_cohort_shuffles_few_forms_even_if_it_cannot_be_broadcast(spark, data_root):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sources = Sources(session, data_root / "sf0.01")
+
+    def forms_shuffled(cohort):
+        exchanges = executed(report_rows(sources, CURRENT, RUN_DATE, cohort=cohort), "Exchange")
+        wide = (node for node in exchanges if "obs#" in node.output().toString())
+        return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in wide)
+
+    one_in_a_hundred = sources["person"].where("person_id % 100 = 50").select("person_id")
+    assert 0 < forms_shuffled(one_in_a_hundred) < 0.05 * forms_shuffled(None)
+
+
+def test_transitions_join_no_source_again_for_their_window(at_scale, awkward, nodes):
+    scans = nodes(encounter_transitions(at_scale, awkward), "Scan")
+    assert scans and not any(awkward in scan for scan in scans)
 
 
 def test_indicators_shuffle_facts_rather_than_forms(at_scale, awkward, nodes):
@@ -54,6 +96,5 @@ def test_the_watermark_reaches_all_six_feed_scans(spark, awkward, nodes):
     assert sum("GreaterThan(" in scan for scan in scans) == 6
 
 
-def test_a_large_table_is_unpacked_without_any_shuffle(spark, awkward, nodes, monkeypatch):
-    monkeypatch.setattr(skew, "SMALL_SCAN", 0)
+def test_a_table_is_unpacked_without_any_shuffle(spark, awkward, nodes):
     assert not nodes(extract_all(spark, awkward), "Exchange")

@@ -7,15 +7,20 @@ from pathlib import Path
 import pytest
 
 from screenline.catalog import BY_FORM, PROFILES
+from screenline.indicators.periods import yearly_report
 from screenline.plans.build import Build
 from screenline.plans.maintenance import purge_voided_persons, upsert_encounters
-from screenline.plans.refresh import enqueue, queue_drifted, rebuild_all, refresh
+from screenline.plans.monitoring import build_outcomes, changed_patients, refresh_watermarks
+from screenline.plans.refresh import enqueue, queue_drifted, rebuild_all, refresh, repair_drift
 from screenline.plans.report import report_rows, visit_view
 from screenline.plans.runs import RunResult
 from screenline.plans.sync import Sync
+from screenline.plans.upgrade import upgrade_report
 from screenline.plans.warehouse import Warehouse
 from screenline.programme import RUN_DATE
 from screenline.sources import Sources
+from screenline.storage import CommitId
+from screenline.streaming import ReportSync
 from tests.clinic import Clinic, at, pack
 from tests.comparing import sorted_rows
 from tests.crashes import Crash, crash_before_commit
@@ -189,8 +194,105 @@ def test_a_resumed_build_keeps_what_it_had_staged(spark, clinic, warehouse):
     assert [row[0] for row in stored(warehouse)] == [11, 12, 22] and len(logged(warehouse)) == 1
 
 
+@pytest.mark.parametrize("overtaken_by", ["sync", "rebuild"])
+def test_a_resumed_build_erases_nothing_that_was_written_meanwhile(
+    spark, clinic, built, overtaken_by
+):
+    clinic.queue("build_queue", 1, 2, 3)
+    stopped = Build(Sources(spark, clinic.save()), built, CURRENT)
+    stopped.admit()
+    stopped.take()
+    stopped.stage()
+
+    clinic.encounter(13, 1, LATER, pack("9434=703"))
+    edit(clinic, 22, person_id=4, max_date_created=LATER)
+    folder = clinic.save()
+    if overtaken_by == "sync":
+        run("sync", folder, built)
+    else:
+        rebuild_all(Sources(spark, folder), built, CURRENT, RUN_DATE)
+    assert run("build", folder, built) == RunResult(3, 3, 6)
+    assert stored(built) == fresh(spark, folder)
+
+
+def test_requests_from_the_source_and_from_operators_are_each_taken_once(spark, clinic, warehouse):
+    enqueue(warehouse, CURRENT, spark.range(9, 10).toDF("person_id"))
+    clinic.queue("build_queue", 1, 2, 77)
+    assert run("build", clinic.save(), warehouse).persons == 4
+    clinic.queue("build_queue", 2, 3)
+    folder = clinic.save()
+    assert [run("build", folder, warehouse).persons for _ in "12"] == [2, 0]
+    assert sorted_rows(build_outcomes(Build(Sources(spark, folder), warehouse, CURRENT))) == [
+        (1, 1, 1, 2, "built"),
+        (2, 1, 2, 2, "built"),
+        (3, 2, 2, 2, "built"),
+        (9, 1, 1, 2, "built"),
+        (77, 1, 1, 0, "unknown_person"),
+    ]
+
+
+def test_the_monitors_foretell_the_next_sync_of_a_warehouse(spark, clinic, built):
+    clinic.queue("sync_queue", 1)
+    edit(clinic, 21, max_date_created=LATER)
+    run("sync", clinic.save(), built)
+    clinic.queue("sync_queue", 3)
+    clinic.lab(900, 4, at("2024-04-01"))
+    folder = clinic.save()
+    due = changed_patients(spark, folder, output_dir=built.folder).select("person_id")
+    assert sorted_rows(due) == [(3,), (4,)]
+    lag = sorted_rows(refresh_watermarks(spark, folder, output_dir=built.folder))
+    assert lag == [("flat_current", 2, LATER, LATER, 0, 0)]
+    assert run("sync", folder, built).persons == 2
+
+
+def test_streamed_changes_survive_syncs_builds_and_audits(spark, clinic, built):
+    forms = {row["encounter_id"]: row for row in clinic.rows["flat_obs"]}
+    stamp = {"change_id": 1, "changed_at": LATER, "deleted": False}
+    changes = {12: {"deleted": True}, 21: {"obs": pack("9434=703")}, 31: {"person_id": 4}}
+    for encounter_id, change in changes.items():
+        clinic.add("flat_obs_changes", **forms[encounter_id] | stamp | change)
+    clinic.queue("sync_queue", 1, 2, 3)
+    clinic.queue("build_queue", 1, 2, 4)
+    folder = clinic.save()
+    sources = Sources(spark, folder)
+    ReportSync(sources, built, profile=CURRENT).apply(sources["flat_obs_changes"], CommitId("", 0))
+
+    remove(clinic, 12)
+    edit(clinic, 21, **changes[21])
+    edit(clinic, 31, **changes[31])
+    wanted = fresh(spark, clinic.save())
+    for mode in ("sync", "build"):
+        assert run(mode, folder, built).persons == 3
+        assert stored(built) == wanted
+    assert repair_drift(sources, built, CURRENT, RUN_DATE).isEmpty()
+
+
+def test_sql_readers_follow_a_refresh_by_name(spark, clinic, built):
+    built.report(CURRENT).serve_as("served_report")
+    clinic.encounter(10, 1, at("2023-12-31"), pack("9434=703"), max_date_created=LATER)
+    run("sync", clinic.save(), built)
+    figures = sorted_rows(yearly_report(spark, "served_report").drop("location_uuid"))
+    assert figures == [(10, 2023, 1, 1, 1, 1), (10, 2024, 18, 9, 0, 9)]
+    assert yearly_report(spark, "served_report", 2023, 2023).count() == 1
+
+
+def test_an_upgrade_switches_only_to_a_table_of_the_same_encounters(spark, clinic, built):
+    successor = replace(CURRENT, fields=(BY_FORM.field("gravida"), *CURRENT.fields[1:]))
+    unchanged, before = Sources(spark, clinic.save()), stored(built)
+    remove(clinic, 11)
+    with pytest.raises(RuntimeError, match="1 encounters"):
+        upgrade_report(Sources(spark, clinic.save()), built, CURRENT, successor, RUN_DATE)
+    assert stored(built) == before
+    assert sorted_rows(upgrade_report(unchanged, built, CURRENT, successor, RUN_DATE)) == [
+        ("gravida", "added", None, 0, None),
+        ("screening_rtc_date", "kept", 0, 0, 0),
+        ("via_or_via_vili_test_result", "dropped", 18, None, None),
+    ]
+    assert "gravida" in built.report(successor).read().columns and len(logged(built)) == 2
+
+
 @pytest.mark.parametrize(
-    ("kind", "commit"), [*((Build, n) for n in range(7)), *((Sync, n) for n in range(4))]
+    ("kind", "commit"), [*((Build, n) for n in range(8)), *((Sync, n) for n in range(4))]
 )
 def test_a_crash_at_any_commit_loses_and_doubles_nothing(spark, clinic, built, kind, commit):
     old = stored(built)
@@ -236,7 +338,8 @@ def test_a_second_purge_removes_nothing(spark, clinic, built):
     clinic.rows["person"][0]["date_voided"] = at("2019-01-01")
     folder = clinic.save()
     purges = [
-        sorted_rows(purge_voided_persons(spark, folder, output_dir=built.folder)) for _ in "12"
+        sorted_rows(purge_voided_persons(spark, folder, output_dir=built.folder, profile=CURRENT))
+        for _ in "12"
     ]
     assert purges == [[(10, 18, 2, 1, 16)], [(10, 16, 0, 0, 16)]]
 

@@ -1,11 +1,13 @@
 """Stored tables change atomically, and scratch space is shared storage."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 
-from screenline.storage import StoredTable, scratch_folder
+from screenline.storage import CommitId, Layout, StoredTable, scratch_folder
 from screenline.storage import table as stored_tables
 from screenline.storage.files import ConcurrentWriteError, Manifest
 from tests.comparing import sorted_rows
@@ -17,7 +19,8 @@ def rows(spark, *pairs):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "notes"), rows(spark, (0, "")).schema, key=["id"])
+    schema, layout = rows(spark, (0, "")).schema, Layout("id", {"size": "length(text)"})
+    return StoredTable(spark, str(tmp_path / "notes"), schema, ["id"], layout)
 
 
 def test_a_missing_table_reads_as_empty_with_its_columns(table):
@@ -46,39 +49,85 @@ def test_readers_see_neither_staged_rows_nor_failed_writes_nor_later_versions(sp
     assert sorted_rows(opened) == [(1, "a")] and sorted_rows(table.read()) == [(1, "A")]
 
 
-def test_a_replayed_change_does_not_undo_a_later_one(spark, table):
-    table.merge(rows(spark, (1, "first")), commit_id="one")
-    table.merge(rows(spark, (1, "second")), commit_id="two")
-    table.merge(rows(spark, (1, "first")), commit_id="one")
-    assert sorted_rows(table.read()) == [(1, "second")]
+def test_a_change_replayed_after_hundreds_of_others_undoes_nothing(spark, table):
+    table.merge(rows(spark, (1, "first")), commit_id=CommitId("build", 1))
+    table.merge(rows(spark, (1, "second")), commit_id=CommitId("stream", 0))
+    for number in range(1, 301):
+        table.commit([], commit_id=CommitId("stream", number))
+    table.merge(rows(spark, (1, "first")), commit_id=CommitId("build", 1))
+    table.merge(rows(spark, (1, "again")), commit_id=CommitId("stream", 0))
+    assert sorted_rows(table.read()) == [(1, "second")] and table.version() == 302
 
 
-def folders(table):
-    return {path.rsplit("/", 1)[0] for path in table.read().inputFiles()}
+def buckets(files):
+    return {path.split("/")[-3] for path in files}
 
 
-def test_many_merges_are_folded_without_rewriting_the_table_beneath(spark, table, monkeypatch):
-    monkeypatch.setattr(stored_tables, "LAYERS_PER_FOLD", 2)
+def test_many_merges_leave_a_plain_scan_of_few_files(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_tables, "COMMITS_PER_TIDYING", 2)
     rng, model = random.Random(1), dict.fromkeys(range(8), "base")
     table.overwrite(rows(spark, *model.items()))
-    base = folders(table)
-    for version in "abcdefgh":
+    for version in "abcdef":
         gone, written = rng.sample(range(10), 2), dict.fromkeys(rng.sample(range(10), 2), version)
         table.merge(rows(spark, *written.items()), deleted=rows(spark, *((it, "") for it in gone)))
         model = {key: text for key, text in model.items() if key not in gone} | written
         assert sorted_rows(table.read()) == sorted(model.items())
-    # The base, and one layer's rows and deleted keys.
-    assert len(folders(table)) == 3 and base < folders(table)
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
 
 
-def test_compacting_leaves_one_folder_in_use(spark, table):
+def test_a_small_merge_or_lookup_touches_only_its_own_bucket(spark, table):
+    table.overwrite(rows(spark, *((n, "a") for n in range(64))))
+    before, one = set(table.read().inputFiles()), rows(spark, (7, "b"))
+    table.merge(one)
+    changed = buckets(before ^ set(table.read().inputFiles()))
+    assert len(buckets(before)) > 1 and len(changed) == 1
+    assert buckets(table.rows_of(one).inputFiles()) == changed
+    assert sorted_rows(table.rows_of(one)) == [(7, "b")]
+
+
+def test_rows_staged_before_the_buckets_changed_still_replace_their_keys(spark, table):
+    part = table.stage(rows(spark, *((n, "new") for n in range(9))))
+    other = spark.newSession()
+    other.conf.set(stored_tables.BUCKETS_SETTING, "3")
+    replace(table, spark=other).overwrite(rows(other, *((n, "old") for n in range(9))))
+    table.commit([part])
+    assert sorted_rows(table.read()) == [(n, "new") for n in range(9)]
+
+
+def test_a_view_follows_every_commit_and_prunes_partitions(spark, table):
+    table.serve_as("served_notes")
+    assert spark.table("served_notes").columns == ["id", "text", "size"]
+    table.merge(rows(spark, (1, "a"), (2, "bb")))
+    table.merge(rows(spark, (1, "ccc")))
+    reader = spark.newSession()
+    assert sorted_rows(reader.table("served_notes")) == [(1, "ccc", 3), (2, "bb", 2)]
+    long_ones = reader.sql("SELECT id FROM served_notes WHERE size = 3")
+    scan = long_ones._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert long_ones.collect() == [(1,)] and scan.metrics().apply("numFiles").value() == 1
+
+
+def test_writers_who_append_at_once_all_succeed(spark, table):
+    log = replace(table, key=(), layout=Layout())
+    parts = [log.stage(rows(spark, (n, "done"))) for n in range(8)]
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda part: log.commit([part]), parts))
+    assert sorted_rows(log.read()) == [(n, "done") for n in range(8)]
+
+
+def test_a_rewrite_leaves_all_earlier_folders_unused(spark, table):
     table.overwrite(rows(spark, (1, "a"), (2, "b")))
-    table.merge(rows(spark, (3, "c")), deleted=rows(spark, (1, "")))
     assert table.unused_folders() == []
-    table.compact()
-    [in_use] = folders(table)
-    assert sorted_rows(table.read()) == [(2, "b"), (3, "c")]
-    assert [in_use.endswith(folder) for folder in table.unused_folders()] == [False] * 3
+    earlier = {path.removeprefix("file://").rsplit("/", 2)[0] for path in table.read().inputFiles()}
+    table.rewrite()
+    assert sorted_rows(table.read()) == [(1, "a"), (2, "b")]
+    assert set(table.unused_folders()) == earlier
+
+
+def test_a_table_with_other_columns_is_not_misread(spark, table):
+    table.overwrite(rows(spark, (1, "a")))
+    with pytest.raises(TypeError, match="other columns"):
+        replace(table, schema=rows(spark, (1, 2)).schema).read()
 
 
 def test_rows_of_another_type_are_refused(spark, table):

@@ -12,6 +12,7 @@ from screenline.catalog import CURRENT, UNGATED
 from screenline.definitions import definition_of
 from screenline.plans.report import visit_view
 from screenline.sources import Sources
+from screenline.storage import StoredTable
 from tests.clinic import at, awkward_clinic, pack, write_rows
 from tests.comparing import assert_matches_sql, sorted_rows
 from tests.crashes import crash_before_commit
@@ -123,6 +124,30 @@ def test_a_patient_registered_while_the_job_runs_is_counted(spark, clinic, wareh
     assert feed.result().first().screenings == 2
 
 
+@pytest.mark.parametrize(
+    "job_type", [streaming.UntreatedAlerts, streaming.OrderMatches], ids=lambda it: it.name
+)
+def test_a_batch_of_one_patient_reads_only_their_bucket(
+    spark, clinic, warehouse, tmp_path, monkeypatch, job_type
+):
+    clinic.location(10)
+    for person_id in range(1, 30):
+        clinic.person(person_id)
+        clinic.encounter(person_id, person_id, at("2023-01-01"), pack("9434=703"))
+        clinic.lab(100 + person_id, person_id, at("2023-01-01"), pack("856=40"))
+    feed = Feed(job_type, spark, clinic.save(), warehouse, tmp_path / "inbox")
+    feed.deliver(**{table: clinic.rows[table] for table in job_type.feeds})
+
+    scanned, scan = [], StoredTable._scan
+    monkeypatch.setattr(StoredTable, "_scan", lambda it, at: scanned.extend(at) or scan(it, at))
+    later = {
+        "flat_obs": [clinic.encounter(99, 1, at("2023-02-01"), form=70)],
+        "flat_lab_obs": [clinic.lab(199, 1, at("2023-02-01"), pack("856=50"))],
+    }
+    feed.deliver(**{table: later.get(table, []) for table in job_type.feeds})
+    assert len({path.rpartition("/")[2] for path in scanned if "bucket=" in path}) == 1
+
+
 def test_a_late_form_withdraws_an_alert_only_if_the_care_was_in_time(
     spark, clinic, warehouse, tmp_path
 ):
