@@ -41,7 +41,7 @@ class BoostedTrees:
         matrix: np.ndarray,
         labels: np.ndarray,
         *,
-        trees: int = 60,
+        trees: int = 90,
         depth: int = 6,
         rate: float = 0.25,
         cases_per_tree: int = 12_000,
@@ -77,7 +77,8 @@ def _grow(
     node, splits = np.zeros_like(cases), [np.zeros(1, np.int64)]
     for width in 2 ** np.arange(depth):
         index, shape = (cells + node * count * _BINS).ravel(), (width, count, _BINS)
-        pull, mass = (np.bincount(index, w, np.prod(shape)).reshape(shape).cumsum(2) for w in weights)
+        histograms = (np.bincount(index, values, np.prod(shape)) for values in weights)
+        pull, mass = (histogram.reshape(shape).cumsum(axis=2) for histogram in histograms)
         gain = pull**2 / (mass + _LEAF_PENALTY)
         gain += (pull[..., -1:] - pull) ** 2 / (mass[..., -1:] - mass + _LEAF_PENALTY)
         splits.append(gain.reshape(width, -1).argmax(axis=1))

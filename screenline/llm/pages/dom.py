@@ -94,7 +94,7 @@ class Forest:
             while (innermost := self.tags[self._stack[-1][1]]) in markup.IMPLIED_ENDS.get(tag, ()):
                 self._close(innermost)
         node = self._stack[-1][1]
-        roles = markup.ROLE_OF_WORD.get(tag, 0) | (attributes and markup.attribute_roles(attributes) or 0)
+        roles = markup.ROLE_OF_WORD.get(tag, 0) | markup.attribute_roles(attributes)
         if tag in markup.VOID:
             if tag in markup.CONTROLS:
                 self._add(tag, node, roles)

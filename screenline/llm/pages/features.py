@@ -87,7 +87,8 @@ class NodeFeatures:
             self.chars / (self.chars[self.parent] + 1),
             self.chars[self.parent] / family,
             prose / (self.chars[self.root] + 1),
-            *(np.append(v, -1)[side] for v in (self.chars, links) for side in (preceding, following)),
+            *(np.append(self.chars, -1)[side] for side in (preceding, following)),
+            *(np.append(links, -1)[side] for side in (preceding, following)),
         ]
 
     def _position(self) -> list[np.ndarray]:
@@ -98,7 +99,7 @@ class NodeFeatures:
         return [depth, progress, titles - titles[self.root]]
 
     def _surroundings(self, subtree: dict[str, np.ndarray], above: np.ndarray) -> list[np.ndarray]:
-        """Measures of the nearest ancestors that hint at boilerplate, at content, or hold a title."""
+        """Of the nearest *fence* around boilerplate, *frame* around content, article and title."""
         is_fence = self.roles & markup.BOILERPLATE > 0
         is_frame = (self.roles > 0) & ~is_fence
         fence, frame = self.nearest(is_fence), self.nearest(is_frame)
@@ -112,6 +113,7 @@ class NodeFeatures:
             np.sign(frame - fence),
             np.sign(article - fence),
             subtree["landmarks"][fence],
+            subtree["titles"] * (article != self.root),
             *(subtree[m][ancestor] for m in ("share", "links", "titles") for ancestor in described),
             *(open_text[ancestor] / (open_text[self.root] + 1) for ancestor in (self.nodes, above)),
             *(

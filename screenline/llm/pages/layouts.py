@@ -31,27 +31,30 @@ class Layout:
         self.main_text = "\n".join(self._lines)
 
     def _page(self) -> str:
+        if self._chance(0.08):
+            return self._wrapped(self._article())
         column = self._some(self._advert, 0.3) + self._some(self._menu, 0.2) + self._article()
         column += self._shuffled(0.4, self._comments, self._teasers, self._form, self._advert)
         if self._chance(0.5):
             column = f"<main>{column}</main>" if self._uses_tags else self._part("content", column)
         middle = self._some(self._sidebar, 0.25) + column + self._some(self._sidebar, 0.45)
-        top = self._some(self._notice, 0.3) + self._some(self._header, 0.7) + self._some(self._menu, 0.6)
+        top = self._some(self._notice, 0.35) + self._some(self._header, 0.7)
+        top += self._some(self._menu, 0.6) + self._some(self._notice, 0.15)
         bottom = self._some(self._footer, 0.9) + self._some(self._notice, 0.25)
         return self._wrapped(top + self._wrapped(middle) + bottom)
 
     def _wrapped(self, inner: str) -> str:
         """Wrappers, some of them named after a part that they hold beside the content."""
         for _ in range(self._random.choice([0, 0, 1, 2])):
-            name = self._random.choice(["", "", "", "", "", "page", "has-sidebar", "form", "content"])
+            name = self._random.choice([""] * 5 + ["page", "has-sidebar", "form", "content"])
             inner = f'<div class="{name}">{inner}</div>'
         return inner
 
     def _article(self) -> str:
         heading = self._random.choice(["h1", "h1", "h1", "h2", ""])
         title = self._main(heading, 2, 14) if heading else ""
-        if title and self._chance(0.2):
-            title = self._part("header", title)
+        if title and self._chance(0.4):
+            title = f"<header>{title}</header>" if self._uses_tags else self._part("header", title)
         tag = self._random.choice(["p", "p", "p", "p", "div", "br"])
         longest = self._random.choice([15, 40, 100, 250])
         blocks = [self._main(tag, 5, longest)]
@@ -85,11 +88,12 @@ class Layout:
     def _intruder(self) -> str:
         """Boilerplate inside the article, which only its name or its links can give away."""
         if self._chance(0.2):
-            return self._teasers()
-        role = self._random.choice([role for role in ROLE_WORDS if role not in ("content", "header")])
+            return self._part("teasers", self._links(14))
+        role = self._random.choice(sorted(ROLE_WORDS.keys() - {"content", "header"}))
+        name = self._random.choice(ROLE_WORDS[role].split())
         inner = self._repeat(self._comment, 1, 4) if role == "comments" else self._blurb(60)
         tag = "span" if "<" not in inner and self._chance(0.2) else "div"
-        return f'<hr><{tag} class="{self._random.choice(ROLE_WORDS[role].split())}">{inner}</{tag}><hr>'
+        return f'<hr><{tag} class="{name}">{inner}</{tag}><hr>'
 
     def _main(self, tag: str, shortest: int, longest: int) -> str:
         text = self._filler("m", shortest, longest)
@@ -103,16 +107,21 @@ class Layout:
     def _header(self) -> str:
         tag = self._random.choice(["h1", "h2", "div", "a"])
         name = f"<{tag}>{self._filler('x', 1, 5)}</{tag}>"
-        return self._part("header", name + self._some(self._blurb, 0.4) + self._some(self._menu, 0.5))
+        return self._part("header", name + self._shuffled(0.45, self._blurb, self._menu))
 
     def _menu(self) -> str:
         return self._part("navigation", self._links(3))
 
     def _teasers(self) -> str:
-        return self._part("teasers", self._some(self._caption, 0.6) + self._links(14))
+        inner = self._repeat(self._teaser, 1, 3) if self._chance(0.3) else self._links(14)
+        return self._part("teasers", self._some(self._caption, 0.6) + inner)
+
+    def _teaser(self) -> str:
+        tag = self._random.choice(["article", "div"])
+        return f"<{tag}><h2><a>{self._filler('x', 2, 10)}</a></h2>{self._blurb(30)}</{tag}>"
 
     def _sidebar(self) -> str:
-        inner = self._shuffled(0.5, self._teasers, self._advert, self._form, self._menu)
+        inner = self._shuffled(0.4, self._teaser, self._teasers, self._advert, self._form)
         return self._part("sidebar", self._some(self._caption, 0.5) + self._blurb(90) + inner)
 
     def _footer(self) -> str:
@@ -136,10 +145,12 @@ class Layout:
         tag = self._random.choice(["div", "div", "li", "article" if self._uses_tags else "div"])
         author = self._random.choice(["<a>{}</a>", "<b>{}</b>", ""]).format(self._filler("x", 1, 3))
         said = f'<div class="{self._name("content")}">{{}}</div>' if self._chance(0.3) else "{}"
-        return f'<{tag} class="{self._name("comments")}">{author}{said.format(self._blurb(150))}</{tag}>'
+        inner = author + said.format(self._blurb(150))
+        return f'<{tag} class="{self._name("comments")}">{inner}</{tag}>'
 
     def _links(self, longest: int) -> str:
-        outer, item = self._random.choice([("<ul>{}</ul>", "<li><a>{}</a></li>"), ("{}", "<a>{}</a> | ")])
+        styles = [("<ul>{}</ul>", "<li><a>{}</a></li>"), ("{}", "<a>{}</a> | ")]
+        outer, item = self._random.choice(styles)
         return outer.format(self._repeat(lambda: item.format(self._filler("x", 1, longest)), 1, 6))
 
     def _caption(self) -> str:

@@ -4,7 +4,9 @@ import re
 
 # The names of HTML elements, by how the parser treats them.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-OPAQUE = frozenset("iframe noembed noframes noscript script style svg template textarea title".split())
+OPAQUE = frozenset(
+    "iframe noembed noframes noscript script style svg template textarea title".split()
+)
 TRANSPARENT = frozenset("body head html".split())
 CONTROLS = frozenset("button input label select textarea".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
