@@ -22,6 +22,9 @@ MAX_RULES = 12
 # Imagined votes (bad, abstain, good) of each rule on bad and on good texts. They say which class is
 # which, and decide what a corpus leaves open.
 _PRIOR_VOTES = np.array([[2.0, 1.0, 1.0], [0.2, 1.0, 2.8]])
+# The share of every rule's votes that counts as chance, however large the corpus. Without it, a
+# rule that happens to define the classes comes out infallible and can overrule all others.
+_DOUBT = 0.03
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,7 @@ class Rule:
 
 RULES = (
     Rule("symbols", "words", (0, 0.02), (0, 0.1), evidence=10),
+    Rule("symbols", "word_chars", (0, 0.01), (0, 0.08), evidence=50),
     Rule("letterless_words", "words", (0, 0.1), (0, 0.25), evidence=30),
     Rule("capitals", "word_chars", (0, 0.15), (0, 0.4), evidence=50),
     Rule("exclamations", "words", (0, 0.05), (0, 0.3), evidence=10),
@@ -96,7 +100,8 @@ class LabelModel:
             weights = np.column_stack((1 - good, good)) * counts[:, None]
             tallies = np.einsum("pg,prv->rgv", weights, cast) + _PRIOR_VOTES
             share = (weights[:, 1].sum() + 1) / (counts.sum() + 2)
-            model = cls(rules, share, tallies / tallies.sum(axis=2, keepdims=True))
+            rates = tallies / tallies.sum(axis=2, keepdims=True)
+            model = cls(rules, share, (1 - _DOUBT) * rates + _DOUBT / 3)
             odds = model._prior_odds + np.einsum("prv,rv->p", cast, model._evidence)
             good, previous = 0.5 + 0.5 * np.tanh(odds / 2), good
             if np.abs(good - previous).max(initial=0) < tolerance:
