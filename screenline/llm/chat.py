@@ -176,8 +176,11 @@ def _has_parts(turns: DataFrame) -> bool:
 
 
 def _token_counter(rank_file: bytes) -> Callable[[str], int]:
-    ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-    encoding = tiktoken.Encoding("chat", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    entries = map(bytes.split, rank_file.splitlines())
+    ranks = {b64decode(token): int(rank) for token, rank in entries}
+    encoding = tiktoken.Encoding(
+        "chat", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
     def count(text: str) -> int:
         # The tokenizer takes quadratic time, or overflows its stack, on very long unbroken runs.
@@ -186,7 +189,9 @@ def _token_counter(rank_file: bytes) -> Callable[[str], int]:
     return count
 
 
-def _stream_in_order(rows: DataFrame, keys: list[str], process: Callable, returns: str) -> DataFrame:
+def _stream_in_order(
+    rows: DataFrame, keys: list[str], process: Callable, returns: str
+) -> DataFrame:
     """Feed ``process`` the rows of each key together, sorted by all columns with nulls last."""
     schema = StructType([rows.schema["conv_id"], *StructType.fromDDL(returns)])
     arrow_schema = to_arrow_schema(schema)

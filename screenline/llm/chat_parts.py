@@ -79,7 +79,7 @@ _PART_TYPES = {"text": Text, "image": Image, "audio": Audio, "document": Documen
 
 
 def part_from(record: Mapping) -> Part:
-    """The part that a struct describes. One of unknown ``type`` is a document if it has a ``uri``."""
+    """The part that a struct describes. An unknown ``type`` with a ``uri`` is a document."""
     kind = _PART_TYPES.get(record.get("type"), Document if record.get("uri") else Text)
     return kind(*(record.get(known.name) for known in fields(kind)))
 

@@ -22,7 +22,7 @@ class ChainCrf:
     def fit(
         cls, features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, penalty: float = 1.0
     ) -> "ChainCrf":
-        """Maximise the likelihood of the labels, less ``penalty`` times half the squared weights."""
+        """Maximise the labels' log likelihood, less ``penalty`` times half the squared weights."""
         labels, later = labels.astype(np.int64), _with_predecessor(bounds)
         steps = np.bincount(2 * labels[later - 1] + labels[later], minlength=4)
         observed = np.append(labels @ features, steps)

@@ -70,7 +70,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with their columns unchanged."""
-    searched = find_contamination(docs.select("text", F.struct("*").alias("row")), benchmark, **options)
+    wrapped = docs.select("text", F.struct("*").alias("row"))
+    searched = find_contamination(wrapped, benchmark, **options)
     return searched.where(~F.col("contaminated")).select("row.*")
 
 

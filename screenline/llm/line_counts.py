@@ -94,7 +94,8 @@ class LineCounts:
 
 def _seen_before(texts: list[int], lines: list[bytes]) -> np.ndarray:
     first: dict[tuple[int, bytes], int] = {}
-    return np.array([first.setdefault(line, n) != n for n, line in enumerate(zip(texts, lines))], bool)
+    places = [first.setdefault(line, place) for place, line in enumerate(zip(texts, lines))]
+    return np.arange(len(places)) != places
 
 
 def _in_repeated_window(words: Words, size: int) -> np.ndarray:

@@ -38,7 +38,7 @@ class QualityClassifier:
         every line is as likely good as bad.
         """
         known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
-        agreed = known.agg(F.avg(F.col("quality").cast("int")).alias("good")).where("good IN (0, 1)")
+        agreed = known.agg(F.expr("avg(int(quality)) AS good")).where("good IN (0, 1)")
         chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
         sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         sample = sample.groupBy("doc_id", "good").agg(F.min("text").alias("text"))

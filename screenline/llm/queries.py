@@ -37,7 +37,7 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's article, without the menus, adverts, comments and markup around it."""
     pages = read_table(spark, folder, "pages")
     extracted = MainTextExtractor.fit(pages).extract(pages)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
