@@ -77,8 +77,8 @@ def matches(text: Column, pattern: str, rank: int) -> Column:
     """Each match as ``(start, rank, end, value)``, counted in code points with the end excluded."""
 
     def span(value: Column, end: Column) -> Column:
-        start = end - F.length(value)
-        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), value.alias("value"))
+        fields = {"start": end - F.length(value), "rank": F.lit(rank), "end": end, "value": value}
+        return F.struct(*(column.alias(name) for name, column in fields.items()))
 
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
@@ -93,7 +93,8 @@ def detect(text: Column, detectors: Sequence[Detector] = DETECTORS) -> Column:
     """All accepted matches, by start and then by the ``rank`` of their detector; none for null."""
 
     def accepted(rank: int, detector: Detector) -> Column:
-        spans = F.filter(matches(text, detector.pattern, rank), lambda m: detector.accepts(m["value"]))
+        found = matches(text, detector.pattern, rank)
+        spans = F.filter(found, lambda match: detector.accepts(match["value"]))
         return F.when(detector.may_match(text), spans).otherwise(F.array())
 
     return F.sort_array(F.concat(*(accepted(*numbered) for numbered in enumerate(detectors))))

@@ -12,6 +12,7 @@ stands near c. A disclosure of 1 means that the term is as telling as the entity
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from screenline.llm.expressions import blocks_of, cut, let, running
 from screenline.llm.frames import spare_name, stored, unpack
 from screenline.operators.membership import KeyFilter
 
-TERM = r"[\p{L}\p{M}\p{N}]++"
+_TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+TERM = f"{_TERM_CHARACTER}++"
+_EDGE_TERMS = rf"\A{TERM}|(?<!{_TERM_CHARACTER}){TERM}\z"
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 
@@ -35,9 +38,9 @@ def truncated(term: Column) -> Column:
 class Sanitizer:
     """What counts as personal data, and how much of it a term may disclose.
 
-    A term is near an entity within ``context`` characters. It must be so in ``min_support``
-    different texts, as every rare word would otherwise reveal whatever it once stood next to.
-    ``generalize`` maps a term to a broader one, or to null if there is none.
+    A term is near an entity within ``context`` characters. By default one such text is evidence
+    enough, as it is for a surname that occurs nowhere else; ``min_support`` asks for several
+    different ones. ``generalize`` maps a term to a broader one, or to null if there is none.
 
     Revealing terms are hidden in the documents that hold personal data, and with ``everywhere``
     in all others too.
@@ -46,12 +49,12 @@ class Sanitizer:
     detectors: Sequence[Detector] = DETECTORS
     threshold: float = 0.9
     context: int = 100
-    min_support: int = 2
+    min_support: int = 1
     generalize: Callable[[Column], Column] = truncated
     everywhere: bool = False
 
     def revealing_terms(self, docs: DataFrame) -> DataFrame:
-        """Each lower-case ``term`` at or over the threshold: its ``disclosure`` and ``replacement``.
+        """Each lower-case ``term`` from the threshold up: its ``disclosure`` and ``replacement``.
 
         It is replaced by its generalisation if that is sure to stay under the threshold, and else
         removed. A generalisation is at least as common as the commonest term that it stands for.
@@ -72,20 +75,23 @@ class Sanitizer:
         )
 
         def disclosure(together: str, alone: str) -> Column:
+            # One imagined further document gives even an entity that is in all some information.
             information = F.log((size + 1) / F.col("n_entity"))
             return 1 + F.log(F.col(together) / F.col(alone)) / information
 
-        risky = (
+        is_safe = F.max(disclosure("n_entity", "n_general")) < self.threshold
+        revealing = (
             pairs.join(entities, "entity")
             .join(vocabulary, "term")
-            .withColumn("disclosure", disclosure("n_both", "n_term"))
-            .where(F.col("disclosure") >= self.threshold)
+            .where(disclosure("n_both", "n_term") >= self.threshold)
             .join(stored(general, "generalisations"), "general", "left")
+            .groupBy("term", "general")
+            .agg(
+                F.max(disclosure("n_both", "n_term")).alias("disclosure"),
+                F.when(is_safe, F.col("general")).otherwise(REMOVED).alias("replacement"),
+            )
         )
-        is_safe = F.max(disclosure("n_entity", "n_general")) < self.threshold
-        replacement = F.when(is_safe, F.col("general")).otherwise(REMOVED).alias("replacement")
-        rated = risky.groupBy("term", "general").agg(F.max("disclosure").alias("disclosure"), replacement)
-        return stored(rated.drop("general"), "revealing")
+        return stored(revealing.drop("general"), "revealing")
 
     def sanitize(self, docs: DataFrame, revealing: DataFrame | None = None) -> DataFrame:
         """Find what to hide in each whole ``text``. Added columns:
@@ -111,36 +117,31 @@ class Sanitizer:
         revealing = self.revealing_terms(docs) if revealing is None else revealing
         text, key, hidden = F.col("text"), spare_name(), spare_name()
         in_scope = F.lit(True) if self.everywhere else holds_personal_data(text, self.detectors)
-        terms = docs.where(in_scope).select(_content().alias(key), _terms(text).alias("terms"))
-        terms = terms.select(key, F.explode_outer("terms").alias("term"))
-        hashed = {"hash": F.xxhash64("term")}
-        terms = KeyFilter.of(revealing.withColumns(hashed), "hash").narrow(terms.withColumns(hashed))
-        replacements = F.map_from_entries(F.collect_set(F.struct("term", "replacement")))
-        by_text = terms.join(revealing, "term").groupBy(key).agg(replacements.alias(hidden))
-        joined = docs.where(in_scope).join(stored(by_text, "hidden"), _content() == F.col(key), "left")
+        by_text = _replacements(docs.where(in_scope), revealing).toDF(key, hidden)
+        joined = docs.where(in_scope).join(by_text, _content() == F.col(key), "left")
         findings = let(self._spans(text, F.col(hidden)), lambda spans: self._findings(text, spans))
         treated = joined.withColumn(name, findings).drop(key, hidden)
         nothing = F.struct(F.array(), text).cast(treated.schema[name].dataType.simpleString())
         return treated.union(docs.where(~in_scope).withColumn(name, nothing))
 
     def _contexts(self, docs: DataFrame) -> DataFrame:
-        """A row per document and ``entity`` in it: the text's ``content`` and the nearby ``terms``."""
-        text = F.col("text")
+        """A row per document and ``entity`` in it: the text's ``content``, the nearby ``terms``."""
+        text, padding = F.col("text"), " " * (self.context + 1)
 
         def mentions(blocks: Column) -> Column:
             def mention(span: Column) -> Column:
-                # The padding shifts the window; terms at its edges may be cut, so they are left out.
+                # The padding shifts the window. Terms at its edges may be cut, and are left out.
                 around = cut(blocks, span["start"], span["end"] + 2 * len(padding))
-                whole = F.regexp_replace(around, rf"\A{TERM}|{TERM}\z", "")
-                return F.struct(F.lower(span["value"]).alias("entity"), _terms(whole).alias("terms"))
+                terms = _terms(F.regexp_replace(around, _EDGE_TERMS, ""))
+                return F.struct(F.lower(span["value"]).alias("entity"), terms.alias("terms"))
 
             return F.transform(detect(text, self.detectors), mention)
 
-        padding = " " * (self.context + 1)
+        padded = F.concat(F.lit(padding), text, F.lit(padding))
         found = docs.where(holds_personal_data(text, self.detectors)).select(
             F.monotonically_increasing_id().alias("row"),
             _content().alias("content"),
-            let(blocks_of(F.concat(F.lit(padding), text, F.lit(padding))), mentions).alias("mentions"),
+            let(blocks_of(padded), mentions).alias("mentions"),
         )
         found = stored(found, "mentions").select("row", "content", F.inline("mentions"))
         terms = F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")
@@ -150,38 +151,59 @@ class Sanitizer:
         """Detected spans and hidden terms, in order, each with its replacement as ``value``."""
         labels = F.lit([f"[{detector.kind.upper()}]" for detector in self.detectors])
         rank = len(self.detectors)
-        detected = F.transform(detect(text, self.detectors), lambda s: s.withField("value", labels[s["rank"]]))
-        terms = F.transform(
-            matches(text, TERM, rank),
-            lambda span: span.withField("value", F.try_element_at(hidden, F.lower(span["value"]))),
-        )
-        terms = F.when(hidden.isNotNull(), F.filter(terms, lambda span: span["value"].isNotNull()))
 
-        def outside_detected(spans: Column) -> Column:
-            return let(
-                _covered_before(spans),
-                lambda covered: F.filter(spans, lambda s, i: (s["rank"] < rank) | (s["end"] > covered[i])),
-            )
+        def labelled(span: Column) -> Column:
+            return span.withField("value", labels[span["rank"]])
+
+        def replaced(span: Column) -> Column:
+            return span.withField("value", F.try_element_at(hidden, F.lower(span["value"])))
 
-        return let(F.sort_array(F.concat(detected, terms.otherwise(F.array()))), outside_detected)
+        def without_covered_terms(spans: Column) -> Column:
+            def stays(covered: Column) -> Column:
+                return F.filter(spans, lambda it, i: (it["rank"] < rank) | (it["end"] > covered[i]))
+
+            return let(_covered_before(spans), stays)
+
+        terms = F.transform(matches(text, TERM, rank), replaced)
+        terms = F.when(hidden.isNotNull(), F.filter(terms, lambda span: span["value"].isNotNull()))
+        detected = F.transform(detect(text, self.detectors), labelled)
+        spans = F.sort_array(F.concat(detected, terms.otherwise(F.array())))
+        return let(spans, without_covered_terms)
 
     def _findings(self, text: Column, spans: Column) -> Column:
         kinds = F.lit([*(detector.kind for detector in self.detectors), TERM_KIND])
 
         def described(span: Column) -> Column:
-            return F.struct(kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+            place = (span[edge].alias(edge) for edge in ("start", "end"))
+            return F.struct(kinds[span["rank"]].alias("kind"), *place)
+
+        sanitized = F.when(F.size(spans) > 0, _rewritten(text, spans)).otherwise(text)
+        return F.struct(F.transform(spans, described).alias("spans"), sanitized.alias("sanitized"))
 
-        def rewrite(blocks: Column, covered: Column) -> Column:
-            def up_to(span: Column, i: Column) -> Column:
-                replaced = F.concat(cut(blocks, covered[i], span["start"]), span["value"])
-                return F.when(span["end"] > covered[i], replaced)
 
-            rest = cut(blocks, F.element_at(covered, -1), F.length(text))
-            return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+def _replacements(docs: DataFrame, revealing: DataFrame) -> DataFrame:
+    """The ``content`` of each text with revealing terms, and a map of their replacements."""
+    hashed = {"hash": F.xxhash64("term")}
+    terms = docs.select(_content().alias("content"), _terms(F.col("text")).alias("terms"))
+    terms = terms.select("content", F.explode_outer("terms").alias("term")).withColumns(hashed)
+    suspects = KeyFilter.of(revealing.withColumns(hashed), "hash").narrow(terms).distinct()
+    entries = F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("entries")
+    return stored(suspects.join(revealing, "term").groupBy("content").agg(entries), "replacements")
 
-        rewritten = let(blocks_of(text), lambda b: let(_covered_before(spans), lambda c: rewrite(b, c)))
-        sanitized = F.when(F.size(spans) > 0, rewritten).otherwise(text)
-        return F.struct(F.transform(spans, described).alias("spans"), sanitized.alias("sanitized"))
+
+def _rewritten(text: Column, spans: Column) -> Column:
+    """The text with each of the ordered spans, which may overlap, replaced by its ``value``."""
+
+    def rewrite(blocks: Column, covered: Column) -> Column:
+        def up_to(span: Column, i: Column) -> Column:
+            replaced = F.concat(cut(blocks, covered[i], span["start"]), span["value"])
+            return F.when(span["end"] > covered[i], replaced)
+
+        rest = cut(blocks, F.element_at(covered, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+
+    covered = _covered_before(spans)
+    return let(blocks_of(text), lambda blocks: let(covered, partial(rewrite, blocks)))
 
 
 def _covered_before(spans: Column) -> Column:
@@ -194,4 +216,4 @@ def _terms(text: Column) -> Column:
 
 
 def _content() -> Column:
-    return F.unhex(F.md5("text"))
+    return F.unhex(F.sha2("text", 256))
