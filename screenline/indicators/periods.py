@@ -23,4 +23,5 @@ def yearly_report(
 
     ``view`` is the name given to :meth:`StoredTable.serve_as`. Other years' files are not read.
     """
-    return spark.sql(YEARLY_REPORT, {"view": view, "first_year": first_year, "last_year": last_year})
+    parameters = {"view": view, "first_year": first_year, "last_year": last_year}
+    return spark.sql(YEARLY_REPORT, parameters)

@@ -55,7 +55,7 @@ def rows_of(rows: DataFrame, cohort: DataFrame) -> DataFrame:
 def narrowed_to(sources: Sources, persons: DataFrame, *tables: str) -> Sources:
     """Sources in which some tables lose nearly all other persons' rows as they are scanned."""
     known = KeyFilter.of(persons, "person_id")
-    return sources.replace(**{table: known.narrow(sources[table]) for table in tables})
+    return sources.replace(**{it: known.narrow(sources.holding(it, persons)) for it in tables})
 
 
 def first_persons(cohort: DataFrame, size: int | None) -> tuple[DataFrame, int | None]:

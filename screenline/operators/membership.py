@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from screenline.operators.skew import fits_broadcast
+
 FILTER_WORDS_SETTING = "spark.screenline.filterWords"
 # At 64 bits a word, ten million keys let about one in a hundred other rows through.
 DEFAULT_FILTER_WORDS = 2**21
 _BITS_PER_KEY = 3
+_WORD, _BITS, _WANTED = "_key_filter_word", "_key_filter_bits", "_key_filter_wanted"
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,7 @@ class KeyFilter:
         size = int(keys.sparkSession.conf.get(FILTER_WORDS_SETTING, str(DEFAULT_FILTER_WORDS)))
         key = tuple(keys.schema[name] for name in names)
         word, bits = _place(key, size)
-        return cls(key, keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")), size)
+        return cls(key, keys.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS)), size)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Without a shuffle: all rows whose key is in the filter, and a few others."""
@@ -43,23 +46,27 @@ class KeyFilter:
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         word, bits = _place(self.key, self.size)
-        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        passes = (word == F.col(_WORD)) & (F.col(_BITS).bitwiseAND(bits) == bits)
         return rows.join(F.broadcast(self.words), passes, how)
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, *names: str) -> DataFrame:
-    """An exact semi join that shuffles little more than the rows it keeps. Reads ``keys`` twice."""
+    """An exact semi join that shuffles little more than the rows it keeps."""
+    if fits_broadcast(keys := keys.select(*names)):
+        return rows.join(F.broadcast(keys), list(names), "left_semi")
     suspects = KeyFilter.of(keys, *names).narrow(rows)
     # Packing the distinct keys gives them an exchange of their own. Only then will adaptive
     # execution split the rows of a heavy key.
-    wanted = keys.select(*names).distinct().select(F.struct(*names).alias("_wanted_key"))
-    return suspects.join(wanted, F.struct(*names) == F.col("_wanted_key"), "left_semi")
+    wanted = keys.distinct().select(F.struct(*names).alias(_WANTED))
+    return suspects.join(wanted, F.struct(*names) == F.col(_WANTED), "left_semi")
 
 
 def rows_without_keys(rows: DataFrame, keys: DataFrame, *names: str) -> DataFrame:
-    """An exact anti join that shuffles little more than the rows it drops. Reads both twice."""
+    """An exact anti join that shuffles little more than the rows it drops."""
+    if fits_broadcast(keys := keys.select(*names)):
+        return rows.join(F.broadcast(keys), list(names), "left_anti")
     known = KeyFilter.of(keys, *names)
-    cleared = known.narrow(rows).join(keys.select(*names), list(names), "left_anti")
+    cleared = known.narrow(rows).join(keys, list(names), "left_anti")
     return known.rest(rows).unionByName(cleared)
 
 

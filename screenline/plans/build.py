@@ -138,10 +138,10 @@ class Build(Refresh):
         watermark = logged or source_watermark(self.sources)
         counts = (F.expr("count(*) AS persons_taken"), F.expr("count_if(!test_patient) AS persons"))
         flagged = with_test_flag(persons, self.sources["person_attribute"])
-        taken = self._history.stage(flagged.withColumn("run_no", F.lit(number)).observe(tally, *counts))
-        return _Progress(
-            number, version, taken, started_at.isoformat(), watermark and watermark.isoformat(), **tally.get
-        )
+        numbered = flagged.withColumn("run_no", F.lit(number))
+        taken = self._history.stage(numbered.observe(tally, *counts))
+        times = (started_at.isoformat(), watermark and watermark.isoformat())
+        return _Progress(number, version, taken, *times, **tally.get)
 
     def _restage_overtaken(self, progress: _Progress, version: int) -> _Progress:
         """Stage anew the persons whose rows or encounters another refresh has since written."""

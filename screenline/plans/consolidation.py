@@ -1,4 +1,4 @@
-"""A report table that acts on the data quality findings, beside the one that reports as recorded."""
+"""A second report table, which acts on the data quality findings."""
 
 from datetime import date
 

@@ -24,7 +24,8 @@ def upgrade_report(
     version, before = table.version(), warehouse.report(earlier, profile.table_name).read()
     part = table.stage(report_rows(warehouse.as_streamed(sources, profile), profile, as_of))
     after = table.read_staged(part)
-    sides = before.selectExpr("encounter_id", "1 AS n").union(after.selectExpr("encounter_id", "-1"))
+    sides = before.selectExpr("encounter_id", "1 AS n")
+    sides = sides.union(after.selectExpr("encounter_id", "-1 AS n"))
     if odd := sides.groupBy("encounter_id").sum("n").where("`sum(n)` != 0").count():
         raise RuntimeError(f"{profile.table_name} and its successor differ in {odd} encounters")
     table.reset_to(part, version)
@@ -45,7 +46,7 @@ def field_changes(
             "filled_after": (f"count(new.{name})", name in new),
             "rows_changed": (f"count_if(old.{name} IS DISTINCT FROM new.{name})", status == "kept"),
         }
-        columns = (f"{sql if has else 'bigint(NULL)'} AS {it}" for it, (sql, has) in measures.items())
+        columns = (f"{sql if has else 'bigint(NULL)'} {it}" for it, (sql, has) in measures.items())
         return f"struct('{name}' AS field_name, '{status}' AS status, {', '.join(columns)})"
 
     both = before.alias("old").join(after.alias("new"), "encounter_id")

@@ -24,6 +24,7 @@ REPORT_LAYOUT = Layout(
     "person_id",
     partitions={"encounter_year": "year(encounter_datetime)"},
     order=("location_id", "encounter_datetime"),
+    cores_per_bucket=4,
 )
 
 
@@ -79,7 +80,7 @@ class Warehouse:
         latest = changes.read()
         if cohort is not None:
             persons = KeyFilter.of(cohort, "person_id")
-            encounters = persons.narrow(encounters)
+            encounters = persons.narrow(sources.holding("flat_obs", cohort))
             moved_away = KeyFilter.of(encounters, "encounter_id").narrow(persons.rest(latest))
             latest = persons.narrow(latest).union(moved_away)
         return sources.replace(flat_obs=apply_changes(encounters, latest))

@@ -8,7 +8,7 @@ among tasks, which it cannot do with quoted multi-line CSV.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -48,16 +48,16 @@ def write_dump(rows: DataFrame, folder: str) -> None:
 
 def load_dump(spark: SparkSession, dump_dir: str, table: str, output_dir: str) -> LoadedDump:
     """Load the dump of a source table. Every record ends up in the table or in its quarantine."""
-    records, tally = parse_dump(spark, dump_dir, schema_of(table)), Observation()
+    records = parse_dump(spark, dump_dir, schema_of(table))
     rejected = records.where("problem IS NOT NULL").select("file", "record", "problem")
     loaded = LoadedDump(
         table=stored_source(spark, output_dir, table),
         quarantine=StoredTable(spark, f"{output_dir}/{table}_quarantine", rejected.schema),
     )
-    counted = records.observe(tally, F.count("problem").alias("rejected"))
-    part = loaded.table.stage(counted.where("problem IS NULL").select("typed.*"))
-    # A sound dump is read only once.
-    loaded.quarantine.overwrite(rejected if tally.get["rejected"] else rejected.where("false"))
+    part = loaded.table.stage(records.where("problem IS NULL").select("typed.*"))
+    # Counting lines needs no parsing, so a sound dump is parsed only once.
+    is_sound = loaded.table.read_staged(part).count() == records.count()
+    loaded.quarantine.overwrite(rejected.where("false") if is_sound else rejected)
     loaded.table.reset_to(part)
     return loaded
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from screenline.sources.schemas import schema_of
-from screenline.storage import StoredTable
+from screenline.storage import Layout, StoredTable
 from screenline.storage.files import modification_time
 
 
@@ -34,6 +34,14 @@ class Sources:
             self._opened[table] = read_table(self.spark, self.folder, table)
         return self._opened[table]
 
+    def holding(self, table: str, persons: DataFrame) -> DataFrame:
+        """At least these persons' rows of a table. Of a loaded one, only their buckets."""
+        stored = stored_source(self.spark, self.folder, table)
+        is_plain = modification_time(self.spark, f"{self.folder}/{table}.parquet") is not None
+        if table in self._replaced or is_plain or not stored.exists():
+            return self[table]
+        return stored.buckets_with(persons)
+
     def replace(self, **tables: DataFrame) -> "Sources":
         """The same sources with some tables taken from elsewhere: a catalog, JDBC or a stream."""
         checked = {}
@@ -75,8 +83,9 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def stored_source(spark: SparkSession, folder: str, table: str) -> StoredTable:
-    """A source table as the dump loader stores it."""
-    return StoredTable(spark, f"{folder}/{table}", schema_of(table))
+    """A source table as the dump loader stores it: in buckets by person, if it names one."""
+    layout = Layout("person_id" if "person_id" in schema_of(table).names else None)
+    return StoredTable(spark, f"{folder}/{table}", schema_of(table), layout=layout)
 
 
 def check_schema(table: str, found: StructType) -> None:

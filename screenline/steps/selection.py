@@ -10,6 +10,7 @@ from screenline.catalog import CURRENT, Profile
 from screenline.functions.calendar import wall_clock
 from screenline.operators.cohorts import cohort_of, first_persons, without, without_test_patients
 from screenline.plans import warehouse
+from screenline.plans.build import Build
 from screenline.plans.sync import stamped_after
 from screenline.sources import Input, Sources, open_sources
 
@@ -44,23 +45,33 @@ def changed_keys(
     return cohort_of(stamped_after(sources, feed, since))
 
 
-def exclude_test_patients(spark: SparkSession, data: Input) -> DataFrame:
+def exclude_test_patients(
+    spark: SparkSession, data: Input, *, output_dir: str | None = None
+) -> DataFrame:
     """The persons in the build queue whom a build would not skip as test patients."""
     sources = open_sources(spark, data)
-    return without_test_patients(cohort_of(sources["build_queue"]), sources["person_attribute"])
+    return without_test_patients(_waiting(sources, output_dir), sources["person_attribute"])
 
 
-def take_cohort(spark: SparkSession, data: Input, *, slices: int = 4) -> DataFrame:
+def take_cohort(
+    spark: SparkSession, data: Input, *, output_dir: str | None = None, slices: int = 4
+) -> DataFrame:
     """The persons whom the first of several equal builds would take from the queue."""
-    return _first_slice(cohort_of(open_sources(spark, data)["build_queue"]), slices)
+    return _first_slice(_waiting(open_sources(spark, data), output_dir), slices)
 
 
-def remaining_backlog(spark: SparkSession, data: Input, *, slices: int = 4) -> DataFrame:
+def remaining_backlog(
+    spark: SparkSession, data: Input, *, output_dir: str | None = None, slices: int = 4
+) -> DataFrame:
     """The persons still waiting after the first of several equal builds."""
-    waiting = cohort_of(open_sources(spark, data)["build_queue"])
+    waiting = _waiting(open_sources(spark, data), output_dir)
     return without(waiting, _first_slice(waiting, slices))
 
 
+def _waiting(sources: Sources, folder: str | None) -> DataFrame:
+    return Build(sources, warehouse.Warehouse.at(sources.spark, folder)).waiting()
+
+
 def _logged_watermark(sources: Sources, folder: str | None, profile: Profile) -> datetime | None:
     log = warehouse.Warehouse.at(sources.spark, folder).logged_runs(sources)
     return warehouse.last_watermark(log, profile)

@@ -2,9 +2,10 @@
 
 Plain Parquet has no ``MERGE``, and overwriting a folder exposes half-written data. Here Spark
 writes every change to a new folder, a *part*, and a manifest then names the parts that make up each
-*bucket* of the table. A merge rewrites only the buckets that it touches, so reading is a plain scan.
+*bucket* of the table. A merge rewrites only the buckets it touches, so reading is a plain scan.
 """
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -32,11 +33,15 @@ class CommitId(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """The column whose hash picks a row's bucket, subfolders by SQL expression, and the row order."""
+    """The column whose hash picks a row's bucket, subfolders by SQL expression, and row order.
+
+    Unless the session sets their number, there is a bucket for so many of the cluster's cores.
+    """
 
     bucket_by: str | None = None
     partitions: Mapping[str, str] = {}
     order: Sequence[str] = ()
+    cores_per_bucket: int = 1
 
 
 @dataclass(frozen=True)
@@ -66,11 +71,15 @@ class StoredTable:
         """The current version; no rows if the table does not exist yet."""
         return self._scan(self._paths(self._manifest()))
 
+    def buckets_with(self, keys: DataFrame) -> DataFrame:
+        """All rows of the buckets that these values of the bucket column fall into."""
+        manifest = self._manifest()
+        return self._scan(self._paths(manifest, self._buckets_of(keys, manifest)))
+
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The rows whose bucket column has one of these values. Other buckets are not read."""
-        manifest = self._manifest()
-        rows = self._scan(self._paths(manifest, self._buckets_of(keys, manifest)))
-        return rows_with_keys(rows, keys, self.layout.bucket_by)
+        rows = rows_with_keys(self.buckets_with(keys), keys, self.layout.bucket_by)
+        return rows.selectExpr(*self.schema.names)
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows where readers do not see them. Returns the part to :meth:`commit`."""
@@ -139,7 +148,7 @@ class StoredTable:
         return _includes(self._manifest(), commit_id)
 
     def serve_as(self, view: str) -> None:
-        """Let SQL read the table, with its partition columns, by a name that follows each commit."""
+        """Let SQL read the table and its partition columns by a name that follows each commit."""
         self._refresh_view(self._manifest().update(view=view))
 
     def unused_folders(self) -> list[str]:
@@ -159,7 +168,10 @@ class StoredTable:
         commit_id: CommitId | None,
     ) -> None:
         count, buckets = self._bucket_count(manifest), dict(manifest.content.get("buckets", {}))
-        parts = [p if _count_in(p) == count else self._write(self.read_staged(p), count) for p in parts]
+        parts = [
+            part if _count_in(part) == count else self._write(self.read_staged(part), count)
+            for part in parts
+        ]
         touched = {bucket for part in parts for bucket in self._buckets_in(part)}
         outgoing = self.read_staged(*parts).select(*self.key)
         if deleted is not None:
@@ -195,7 +207,8 @@ class StoredTable:
             base = f"{self.folder}/parts/"
             pattern = ",".join(path.removeprefix(base) for path in paths)
             columns = ", ".join([*self.schema.names, *self.layout.partitions])
-            query = f"SELECT {columns} FROM parquet.`{base}{{{pattern}}}` WITH (basePath = '{base}')"
+            files = f"parquet.`{base}{{{pattern}}}` WITH (basePath = '{base}')"
+            query = f"SELECT {columns} FROM {files}"
         else:
             derived = (f"{sql} AS {name}" for name, sql in self.layout.partitions.items())
             query = f"SELECT {', '.join([*self._nulls(), *derived])} WHERE false"
@@ -204,8 +217,8 @@ class StoredTable:
     def _bucket_count(self, manifest: Manifest | None = None) -> int:
         if manifest and "count" in manifest.content:
             return manifest.content["count"]
-        cores = self.spark.sparkContext.defaultParallelism
-        return int(self.spark.conf.get(BUCKETS_SETTING, str(cores))) if self.layout.bucket_by else 1
+        usual = math.ceil(self.spark.sparkContext.defaultParallelism / self.layout.cores_per_bucket)
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(usual))) if self.layout.bucket_by else 1
 
     def _bucket(self, count: int) -> Column:
         if self.layout.bucket_by is None:

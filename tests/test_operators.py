@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from screenline.operators import skew
+from screenline.operators import membership, skew
 from screenline.operators.asof import asof_join
 from screenline.operators.graphs import ancestors, connected_components, page_rank
 from screenline.operators.ranks import nth_smallest
@@ -133,6 +133,18 @@ def test_ancestors_of_a_deep_chain_and_a_cycle(spark):
     assert sorted_rows(found) == sorted(wanted)
 
 
+def test_a_crowded_key_filter_changes_no_join(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(membership.FILTER_WORDS_SETTING, "4")
+    rows, keys = session.range(500), session.range(0, 500, 7)
+    passed = membership.KeyFilter.of(keys, "id").narrow(rows)
+    assert keys.count() < passed.count() < rows.count()
+    assert sorted_rows(membership.rows_with_keys(rows, keys, "id")) == sorted_rows(keys)
+    others = membership.rows_without_keys(rows, keys, "id")
+    assert sorted_rows(others) == [(n,) for n in range(500) if n % 7]
+
+
 def test_page_rank_solves_its_linear_system(session):
     draws = np.random.default_rng(6).integers(0, 9, (2, 60, 60))
     weights = draws[0] * (draws[1] < 3)

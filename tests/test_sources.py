@@ -3,8 +3,11 @@
 import pyarrow.parquet as pq
 import pytest
 
+from screenline.catalog import CURRENT
 from screenline.plans.monitoring import run_counts
+from screenline.plans.report import report_rows, visit_view
 from screenline.plans.tables import flat_current
+from screenline.programme import RUN_DATE
 from screenline.sources import SchemaError, Sources
 from screenline.sources.dump import load_dump, write_dump
 from tests.clinic import WALK_IN, at
@@ -51,6 +54,25 @@ def test_a_dump_loads_back_exactly_and_serves_as_a_source(spark, awkward, tmp_pa
     assert sorted_rows(Sources(spark, tmp_path / "loaded")[table]) == sorted_rows(original)
 
 
+def test_a_refresh_reads_only_its_cohorts_buckets_of_a_loaded_table(spark, awkward, tmp_path):
+    original = Sources(spark, awkward)
+    write_dump(original["flat_obs"], str(tmp_path / "dump"))
+    load_dump(spark, str(tmp_path / "dump"), "flat_obs", str(tmp_path / "loaded"))
+    others = ("flat_lab_obs", "person", "person_attribute", "locations")
+    loaded = Sources(spark, tmp_path / "loaded").replace(**{it: original[it] for it in others})
+    cohort = spark.range(WALK_IN, WALK_IN + 1).toDF("person_id")
+    wanted, rows = (report_rows(it, CURRENT, RUN_DATE, cohort=cohort) for it in (original, loaded))
+    assert len({path.split("/")[-2] for path in rows.inputFiles() if "/loaded/" in path}) == 1
+    assert sorted_rows(visit_view(rows)) == sorted_rows(visit_view(wanted)) != []
+
+
+@pytest.mark.parametrize("dump", ["", "nonsense\n"])
+def test_a_dump_without_a_sound_record_loads_as_an_empty_table(spark, tmp_path, dump):
+    (tmp_path / "dump.txt").write_text(dump)
+    loaded = load_dump(spark, str(tmp_path / "dump.txt"), "sync_queue", str(tmp_path / "loaded"))
+    assert (loaded.table.read().count(), loaded.quarantine.read().count()) == (0, bool(dump))
+
+
 def test_records_that_do_not_fit_are_quarantined_with_the_reason(spark, tmp_path):
     # Made-up records, all but the first damaged on purpose.
     problems = {

@@ -63,7 +63,8 @@ def buckets(files):
     return {path.split("/")[-3] for path in files}
 
 
-def test_many_merges_leave_a_plain_scan_of_few_files(spark, table, monkeypatch):
+def test_many_merges_without_broadcasts_leave_a_plain_scan(at_scale, table, monkeypatch):
+    spark, table = at_scale, replace(table, spark=at_scale)
     monkeypatch.setattr(stored_tables, "COMMITS_PER_TIDYING", 2)
     rng, model = random.Random(1), dict.fromkeys(range(8), "base")
     table.overwrite(rows(spark, *model.items()))
