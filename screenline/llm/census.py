@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenline.llm.arrays import contains, run_bounds
+from screenline.llm.arrays import contains, distinct, run_bounds
 from screenline.llm.texts import text_portions
 
 ENTRIES_PER_BUCKET = 2**20
@@ -25,6 +25,7 @@ _TAG_BYTES = 4
 _CHUNK_BYTES = 2**22
 _KNOWN_SHARED = 0
 _NOBODY = 0
+_PARCELS = "bucket long, entries binary"
 
 
 class Occurrences(NamedTuple):
@@ -35,9 +36,9 @@ class Occurrences(NamedTuple):
     notes: np.ndarray
 
 
-def owner_key(identity: Column | str) -> Column:
-    """The short key under which a text takes part in a census."""
-    return F.greatest(F.shiftrightunsigned(F.xxhash64(identity), 64 - 8 * _OWNER_BYTES), F.lit(1))
+def owner_key(content: Column | str) -> Column:
+    """The short key under which the text with this 64-bit ``content`` hash takes part."""
+    return F.greatest(F.shiftrightunsigned(content, 64 - 8 * _OWNER_BYTES), F.lit(1))
 
 
 def shared_occurrences(
@@ -49,18 +50,18 @@ def shared_occurrences(
     expected_tokens: int,
     note_bytes: int = 0,
 ) -> DataFrame:
-    """Summaries of the occurrences of shared tokens in rows ``(owner, text)``.
+    """Summaries of the occurrences of shared tokens in rows ``(content, text)``.
 
-    ``summarize`` gets the owners and notes of one bucket's shared occurrences. A token that a task
-    meets twice is settled there and then: its bucket hears of it once, so frequent tokens do not
-    pile up in one place.
+    ``summarize`` gets the owner and the note of all shared occurrences of some owners. Neither
+    frequent tokens nor frequent texts pile up in one place: a task reads each text once, and a
+    token that it meets twice is settled there and then, so that its bucket hears of it only once.
     """
     buckets = expected_tokens // ENTRIES_PER_BUCKET + 1
     widths = (_TAG_BYTES, _OWNER_BYTES, note_bytes)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         settled = np.empty(0, np.uint64)
-        for batch in batches:
+        for batch in _without_repeats(batches):
             for chunk in text_portions(batch["text"], _CHUNK_BYTES):
                 tokens, owners, notes = _by_token(batch[chunk], tokenize)
                 runs = run_bounds(tokens)
@@ -79,16 +80,31 @@ def shared_occurrences(
                 yield _parcels(homes, _pack((tokens[sent], owners[sent], notes[sent]), widths))
 
     def gather(parcels: pa.Table) -> pa.Table:
-        tags, owners, notes = _unpack(b"".join(parcels["entries"].to_pylist()), widths)
+        tags, owners, notes = _unpack(parcels["entries"], widths)
         order = np.sort(tags << 31 | np.arange(len(tags))) & (2**31 - 1)
         tags, owners = tags[order], owners[order]
         runs = run_bounds(tags)
         several = np.minimum.reduceat(owners, runs[:-1]) != np.maximum.reduceat(owners, runs[:-1])
         shared = (np.repeat(several, np.diff(runs)) | (tags == _KNOWN_SHARED)) & (owners != _NOBODY)
-        return summarize(owners[shared], notes[order[shared]])
+        owners, notes = owners[shared], notes[order[shared]]
+        order = np.argsort(owners % buckets)
+        entries = _pack((owners[order], notes[order]), widths[1:])
+        return pa.table(_parcels(owners[order] % buckets, entries))
 
-    parcels = texts.select("owner", "text").mapInArrow(scatter, "bucket long, entries binary")
-    return parcels.groupBy("bucket").applyInArrow(gather, schema)
+    def deliver(replies: pa.Table) -> pa.Table:
+        return summarize(*_unpack(replies["entries"], widths[1:]))
+
+    owned = texts.select("content", owner_key("content").alias("owner"), "text")
+    replies = owned.mapInArrow(scatter, _PARCELS).groupBy("bucket").applyInArrow(gather, _PARCELS)
+    return replies.groupBy("bucket").applyInArrow(deliver, schema)
+
+
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = np.empty(0, np.int64)
+    for batch in batches:
+        contents, firsts = np.unique(batch["content"].to_numpy(), return_index=True)
+        yield batch.take(np.sort(firsts[~contains(seen, contents)]))
+        seen = distinct(np.concatenate((seen, contents)))
 
 
 def _by_token(rows: pa.RecordBatch, tokenize: Callable) -> tuple[np.ndarray, ...]:
@@ -106,10 +122,11 @@ def _pack(columns: tuple[np.ndarray, ...], widths: tuple[int, ...]) -> np.ndarra
     return np.hstack([c.view(np.uint8).reshape(-1, 8)[:, :w] for c, w in zip(columns, widths)])
 
 
-def _unpack(packed: bytes, widths: tuple[int, ...]) -> Iterator[np.ndarray]:
-    size, padded, offset = sum(widths), packed + bytes(8), 0
+def _unpack(entries: pa.ChunkedArray, widths: tuple[int, ...]) -> Iterator[np.ndarray]:
+    padded, size, offset = b"".join([*entries.to_pylist(), bytes(8)]), sum(widths), 0
+    count = (len(padded) - 8) // size
     for width in widths:
-        yield np.ndarray(len(packed) // size, "<i8", padded, offset, (size,)) & (256**width - 1)
+        yield np.ndarray(count, "<i8", padded, offset, (size,)) & (256**width - 1)
         offset += width
 
 

@@ -115,7 +115,8 @@ def _suspect_passages(texts: DataFrame, originals: DataFrame, window: int) -> Da
         return Occurrences(runs.anchors, runs.texts, runs.offsets * base + runs.windows)
 
     def by_owner(owners: np.ndarray, notes: np.ndarray) -> pa.Table:
-        order = np.argsort(owners)
+        order = np.lexsort((notes, owners))
+        order = order[arrays.run_bounds(owners[order], notes[order])[:-1]]
         bounds = arrays.run_bounds(owners[order])
         runs = arrays.as_lists(bounds, notes[order])
         return pa.table({"owner": owners[order[bounds[:-1]]], "runs": runs})
@@ -139,15 +140,14 @@ def _suspect_passages(texts: DataFrame, originals: DataFrame, window: int) -> Da
                 }
             )
 
-    shared = shared_occurrences(
-        texts.withColumn("owner", owner_key("row")),
+    runs = shared_occurrences(
+        texts.withColumnRenamed("row", "content"),
         tokenize,
         by_owner,
         "owner long, runs array<long>",
         expected_tokens=2 * total(originals, "length") // (window - anchor + 2),
         note_bytes=5,
     )
-    runs = shared.groupBy("owner").agg(F.flatten(F.collect_set("runs")).alias("runs"))
     suspects = originals.join(runs, owner_key("row") == F.col("owner"))
     suspects = stored(suspects.select("row", "doc_id", "runs"), "suspects")
     return texts.join(suspects, ["row", "doc_id"]).mapInArrow(extract, _PASSAGES)

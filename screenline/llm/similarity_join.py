@@ -98,7 +98,7 @@ class JaccardJoin:
 
     @cached_property
     def _members(self) -> DataFrame:
-        """Each row's key, and the size and digest of its set."""
+        """Each row's key, its text's hash, and the size and digest of its set."""
         size = self.shingle_words
 
         def describe(column: pa.Array) -> pa.StructArray:
@@ -106,8 +106,9 @@ class JaccardJoin:
             return as_struct(n_shingles=np.diff(bounds), digest=set_digests(bounds, hashes))
 
         described = per_text(describe, "n_shingles long, digest string")("text")
-        rows = self.docs.select("doc_id", _row_key().alias("row"), described.alias("set"))
-        return stored(rows.select("doc_id", "row", "set.*"), "members")
+        keys = (_row_key().alias("row"), F.xxhash64("text").alias("content"))
+        rows = self.docs.select("doc_id", *keys, described.alias("set"))
+        return stored(rows.select("doc_id", "row", "content", "set.*"), "members")
 
     @cached_property
     def _sets(self) -> DataFrame:
@@ -133,14 +134,13 @@ class JaccardJoin:
 
         rows = self.docs.select(_row_key().alias("row"), "text")
         shared = shared_occurrences(
-            rows.withColumn("owner", owner_key("row")),
+            rows.withColumn("content", F.xxhash64("text")),
             tokenize,
             count,
             "owner long, shared long",
             expected_tokens=total(sets, "n_shingles"),
         )
-        shared = shared.groupBy("owner").agg(F.sum("shared").alias("shared"))
-        hopeful = sets.join(shared, owner_key("first.row") == F.col("owner"))
+        hopeful = sets.join(shared, owner_key("first.content") == F.col("owner"))
         hopeful = hopeful.where(self._reaches(F.col("shared"), F.col("n_shingles")))
         hopeful = stored(hopeful.select("digest", "n_shingles", "first.doc_id", "first.row"), "hopeful")
         texts = rows_with_keys(rows, hopeful, "row").distinct().join(hopeful, "row")
@@ -274,7 +274,7 @@ def _row_key() -> Column:
 
 def _precedence() -> Column:
     """Sorts rows by id, null last, and then by key."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", "content")
 
 
 def _tile(tiles: str) -> Column:
