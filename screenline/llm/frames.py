@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from screenline.llm.texts import PORTION_BYTES, text_portions
 from screenline.storage import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def spare_name() -> str:
@@ -47,15 +50,17 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to shared scratch space, and free the shuffle files that led to them.
 
     The written table replaces that lineage, so a job of several phases needs the executors' disks
-    for one phase at a time.
+    for one phase at a time. Small Arrow batches keep the Python workers of all phases lean.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            settings.set(name, value)
         return materialize(rows, label)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def total(rows: DataFrame, column: Column | str) -> int:
