@@ -22,9 +22,9 @@ MAX_RULES = 12
 # Imagined votes (bad, abstain, good) of each rule on bad and on good texts. They say which class is
 # which, and decide what a corpus leaves open.
 _PRIOR_VOTES = np.array([[2.0, 1.0, 1.0], [0.2, 1.0, 2.8]])
-# The share of every rule's votes that counts as chance, however large the corpus. Without it, a
-# rule that happens to define the classes comes out infallible and can overrule all others.
-_DOUBT = 0.03
+# No vote counts as rarer than this, however large the corpus. Otherwise a rule that happens to
+# define the classes comes out infallible and can overrule all others.
+_LEAST_RATE = 0.01
 
 
 @dataclass(frozen=True)
@@ -100,8 +100,8 @@ class LabelModel:
             weights = np.column_stack((1 - good, good)) * counts[:, None]
             tallies = np.einsum("pg,prv->rgv", weights, cast) + _PRIOR_VOTES
             share = (weights[:, 1].sum() + 1) / (counts.sum() + 2)
-            rates = tallies / tallies.sum(axis=2, keepdims=True)
-            model = cls(rules, share, (1 - _DOUBT) * rates + _DOUBT / 3)
+            rates = np.maximum(tallies / tallies.sum(axis=2, keepdims=True), _LEAST_RATE)
+            model = cls(rules, share, rates / rates.sum(axis=2, keepdims=True))
             odds = model._prior_odds + np.einsum("prv,rv->p", cast, model._evidence)
             good, previous = 0.5 + 0.5 * np.tanh(odds / 2), good
             if np.abs(good - previous).max(initial=0) < tolerance:
