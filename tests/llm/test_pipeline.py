@@ -26,7 +26,7 @@ def results(spark, corpus, documents, labels):
         COPY: one,
         NEAR_COPY: f"{one} The end.",
         LEAK: f"{two}\n{item}",
-        PRIVATE: f"{three} Write to ann@host.example today.",
+        PRIVATE: f"{three} Quillon to ann@host.example.",
         JUNK: three.replace(" ", "### "),
     }
     rows = [*planted.items(), (ORIGINAL, one), *((None, text) for text in samples.ODD_TEXTS)]
@@ -49,7 +49,7 @@ def test_each_planted_case_goes_at_its_own_stage(results):
 
 def test_personal_data_is_hidden_and_other_texts_stay_as_they_are(results):
     before, after = (dict(it["doc_id", "text"].collect()) for it in results[3:5])
-    assert after[PRIVATE].endswith("Write to [EMAIL] today.")
+    assert after[PRIVATE].endswith(" to [EMAIL].") and "Quillon" not in after[PRIVATE]
     assert all(after[n] == text for n, text in before.items() if not set(text) & set("@0123456789"))
     assert results[4].where("n_chars != length(text)").isEmpty()
 
