@@ -145,7 +145,8 @@ class Warehouse:
     def replaced_since(self, profile: Profile, version: int, until: int) -> DataFrame | None:
         """Whose rows were replaced between two different versions of a table; ``None`` if all."""
         folders = [self._cohorts(profile, base) for base in range(version, until)]
-        if any(modification_time(self.spark, folder) is None for folder in folders):
+        is_known = all(modification_time(self.spark, folder) is not None for folder in folders)
+        if not is_known or self.report(profile).was_reset_after(version):
             return None
         reader = self.spark.read.schema("person_id bigint")
         return reader.parquet(*folders, recursiveFileLookup=True).distinct()

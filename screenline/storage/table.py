@@ -67,6 +67,10 @@ class StoredTable:
         """Whether any version has been published, even an empty one."""
         return self.version() > 0
 
+    def was_reset_after(self, version: int) -> bool:
+        """Whether the table has been written whole since it had this version."""
+        return self._manifest().content.get("reset", 0) > version
+
     def read(self) -> DataFrame:
         """The current version; no rows if the table does not exist yet."""
         return self._scan(self._paths(self._manifest()))
@@ -110,7 +114,8 @@ class StoredTable:
     def reset_to(self, part: str, base: int | None = None) -> None:
         """Make a staged part the whole table, provided that its version is still ``base``."""
         buckets = {bucket: [part] for bucket in self._buckets_in(part)}
-        self._publish(self._manifest(base), buckets=buckets, count=_count_in(part))
+        manifest = self._manifest(base)
+        self._publish(manifest, buckets=buckets, count=_count_in(part), reset=manifest.version + 1)
 
     def clear(self, base: int | None = None) -> None:
         """Publish an empty version, provided that the current one is still ``base``."""

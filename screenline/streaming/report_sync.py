@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from screenline.catalog import CURRENT, Profile
-from screenline.operators.changes import apply_changes, latest_changes
+from screenline.operators.changes import latest_changes
 from screenline.operators.cohorts import cohort_of
 from screenline.operators.membership import rows_with_keys
 from screenline.plans.refresh import rebuild_all
@@ -50,28 +50,37 @@ class ReportSync(StreamJob):
         return self.sources["flat_obs_changes"]
 
     def apply(self, batch: DataFrame, commit_id: CommitId) -> None:
-        versions = self.warehouse.streamed_changes(self.profile)
-        if versions.has_applied(commit_id):
-            return
-        started_at, base = datetime.now(UTC), self.table.version()
-        seen = versions.rows_of(batch).selectExpr("encounter_id", "change_id AS seen_id")
-        arrived = latest_changes(batch).join(seen, "encounter_id", "left")
-        part = versions.stage(arrived.where("seen_id IS NULL OR seen_id < change_id"))
-        news = versions.read_staged(part)
-
-        first_owners = self.sources["flat_obs"].select("encounter_id", "person_id")
-        owners = (news, versions.rows_of(news), rows_with_keys(first_owners, news, "encounter_id"))
-        touched = reduce(DataFrame.union, (rows.select("person_id") for rows in owners))
-        touched = materialize(cohort_of(touched), "touched")
-        before = self.warehouse.as_streamed(self.sources, self.profile, touched)["flat_obs"]
-        after = self.sources.replace(flat_obs=materialize(apply_changes(before, news), "histories"))
-        rebuilt = self.table.stage(report_rows(after, self.profile, self.as_of, cohort=touched))
-        self.warehouse.replace_patients(
-            self.profile, touched, [rebuilt], commit_id, base=base, has_former_owners=True
-        )
-
+        started_at = datetime.now(UTC)
+        if not self.table.has_applied(commit_id):
+            touched, base = self._note_changes(batch, commit_id), self.table.version()
+            changed = self.warehouse.as_streamed(self.sources, self.profile, touched)
+            sources = changed.replace(flat_obs=materialize(changed["flat_obs"], "histories"))
+            part = self.table.stage(report_rows(sources, self.profile, self.as_of, cohort=touched))
+            self.warehouse.replace_patients(
+                self.profile, touched, [part], commit_id, base=base, has_former_owners=True
+            )
         # The feed says nothing of labs or persons, so the watermark of batch syncs must not move.
         watermark = last_watermark(self.warehouse.log().read(), self.profile)
         self.warehouse.log_run(self.profile, started_at, watermark, commit_id)
-        # Last, so that a batch replayed after a crash still finds the former owners.
-        versions.commit([part], commit_id=commit_id)
+
+    def _note_changes(self, batch: DataFrame, commit_id: CommitId) -> DataFrame:
+        """Store what is new in a batch, and return the old and new owners of those encounters.
+
+        The owners are stored first, so that a batch replayed after a crash still knows them. The
+        changes are stored before the report rows, so that no other refresh can miss them.
+        """
+        versions = self.warehouse.streamed_changes(self.profile)
+        touched = self._own_table("touched", "person_id bigint")
+        if not versions.has_applied(commit_id):
+            known = versions.rows_of(batch)
+            seen = known.selectExpr("encounter_id", "change_id AS seen_id")
+            arrived = latest_changes(batch).join(seen, "encounter_id", "left")
+            part = versions.stage(arrived.where("seen_id IS NULL OR seen_id < change_id"))
+            news = versions.read_staged(part)
+            former = (
+                rows_with_keys(earlier, news, "encounter_id").select("person_id")
+                for earlier in (known, self.sources["flat_obs"])
+            )
+            touched.overwrite(cohort_of(reduce(DataFrame.union, former, news.select("person_id"))))
+            versions.commit([part], commit_id=commit_id)
+        return touched.read()

@@ -77,7 +77,7 @@ def test_a_batch_replayed_after_it_was_stored_counts_once(spark, tmp_path, wareh
     assert_matches_sql(feed.result(), definition_of(job_type), folder)
 
 
-@pytest.mark.parametrize("commit", [1, 2], ids=["before_logging", "before_noting_the_versions"])
+@pytest.mark.parametrize("commit", [1, 2, 3], ids=["before_changes", "before_rows", "before_log"])
 def test_the_former_owner_is_rebuilt_even_across_a_crash(
     spark, clinic, warehouse, tmp_path, commit
 ):
