@@ -2,6 +2,18 @@
 
 from pyspark.sql import SparkSession
 
+# Jobs here plan many wide queries, so what Spark spends on each plan adds up.
+PLANNING_SETTINGS = {
+    # One refresh generates about as many classes as the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, each stream would compile all those classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python call site of every column expression triples the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A plan is described anew after each of its stages.
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def open_session(name: str = "screenline") -> SparkSession:
     """Return a session; master, memory and checkpoint folder come from the cluster's settings."""
@@ -9,7 +21,6 @@ def open_session(name: str = "screenline") -> SparkSession:
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        # One refresh generates about as many classes as the default cache holds.
-        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config(map=PLANNING_SETTINGS)
         .getOrCreate()
     )

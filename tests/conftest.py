@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from screenline.operators.skew import SLICE_ROWS_SETTING
 from screenline.plans.warehouse import Warehouse
+from screenline.session import PLANNING_SETTINGS
 from screenline.storage.table import BUCKETS_SETTING
 from tests.clinic import Clinic, awkward_clinic
 
@@ -20,7 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(map=PLANNING_SETTINGS)
         .config(BUCKETS_SETTING, "4")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
