@@ -27,8 +27,12 @@ from screenline.llm.minimizers import LONGEST_RUN, anchored_runs
 from screenline.llm.suffix_array import permuted_lcp, suffix_array
 from screenline.llm.texts import Texts, text_portions
 
-# A passage stands at each of ``offsets`` in the row ``row`` of the document ``doc_id``.
-_PASSAGES = "row long, doc_id long, bytes binary, offsets array<int>"
+# A passage stands at each of ``offsets`` in the text with this ``content`` hash and ``doc_id``.
+_PASSAGES = "content long, doc_id long, bytes binary, offsets array<int>"
+_TEXT_KEY = ["content", "doc_id"]
+_FINDINGS = """
+    n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept binary
+"""
 _LAST = np.iinfo(np.int64).max
 _SHARD_HEADROOM = 3
 
@@ -50,35 +54,20 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError(f"window must be at least 1, not {window}")
-    doc_id, row = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)), F.xxhash64("text")
+    doc_id, content = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)), F.xxhash64("text")
     texts = docs.where(F.octet_length("text") >= window).select(
-        doc_id.alias("doc_id"), row.alias("row"), "text"
-    )
-    catalogue = stored(
-        texts.select(
-            "doc_id", "row", F.unhex(F.sha2("text", 256)).alias("digest"),
-            F.octet_length("text").alias("length"),
-        ),
-        "catalogue",
-    )
-    originals = stored(
-        catalogue.groupBy("digest", "row", "length").agg(F.min("doc_id").alias("doc_id")).drop("digest"),
-        "originals",
-    )
-    copies = catalogue.join(originals, ["row", "doc_id"], "left_anti").select(
-        "row", "doc_id", F.lit(0).alias("start"), F.col("length").alias("end")
+        content.alias("content"), doc_id.alias("doc_id"), "text"
     )
+    originals, copies = _originals_and_copies(texts)
     passages = _suspect_passages(texts, originals, window)
-    spans = reduce(DataFrame.union, _repeats(passages, window, shard_bytes), copies.distinct())
+    spans = reduce(DataFrame.union, _repeats(passages, window, shard_bytes), copies)
 
-    names = row_name, id_name, cuts = spare_name(), spare_name(), spare_name()
+    names = content_name, id_name, cuts = spare_name(), spare_name(), spare_name()
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
-    by_row = stored(spans.groupBy("row", "doc_id").agg(F.collect_list(packed)).toDF(*names), "cuts")
-    same_row = (row == F.col(row_name)) & (doc_id == F.col(id_name))
-    joined = docs.join(by_row, same_row, "left")
-    returns = "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept binary"
-    cut_out = F.arrow_udf(_cut_out, returns).asNondeterministic()
-    return with_fields(joined, cut_out("text", cuts)).drop(*names)
+    by_text = stored(spans.groupBy(_TEXT_KEY).agg(F.collect_list(packed)).toDF(*names), "cuts")
+    same_text = (content == F.col(content_name)) & (doc_id == F.col(id_name))
+    cut_out = F.arrow_udf(_cut_out, _FINDINGS).asNondeterministic()
+    return with_fields(docs.join(by_text, same_text, "left"), cut_out("text", cuts)).drop(*names)
 
 
 def earliest_holders(pieces: Texts, doc_ids: np.ndarray, window: int) -> np.ndarray:
@@ -106,6 +95,18 @@ def earliest_holders(pieces: Texts, doc_ids: np.ndarray, window: int) -> np.ndar
     return result
 
 
+def _originals_and_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each text's first document with its ``length``, and a span over the whole of each other."""
+    catalogue = texts.selectExpr(
+        *_TEXT_KEY, "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS length"
+    )
+    catalogue = stored(catalogue, "catalogue")
+    firsts = catalogue.groupBy("digest", "content", "length").agg(F.min("doc_id").alias("doc_id"))
+    originals = stored(firsts.drop("digest"), "originals")
+    copies = catalogue.join(originals, _TEXT_KEY, "left_anti")
+    return originals, copies.selectExpr(*_TEXT_KEY, "0 AS start", "length AS end").distinct()
+
+
 def _suspect_passages(texts: DataFrame, originals: DataFrame, window: int) -> DataFrame:
     """From the first copy of each text, the passages whose anchors also occur elsewhere."""
     anchor, base = max(window * 2 // 3, 1), LONGEST_RUN + 1
@@ -133,7 +134,7 @@ def _suspect_passages(texts: DataFrame, originals: DataFrame, window: int) -> Da
             offsets = (starts - whole.bounds[owner]).astype(np.int32)
             yield pa.record_batch(
                 {
-                    "row": rows["row"].take(owner),
+                    "content": rows["content"].take(owner),
                     "doc_id": rows["doc_id"].take(owner),
                     "bytes": pa.array(whole.cut(starts, ends + window - 1), pa.binary()),
                     "offsets": arrays.as_lists(np.arange(len(owner) + 1), offsets),
@@ -141,20 +142,24 @@ def _suspect_passages(texts: DataFrame, originals: DataFrame, window: int) -> Da
             )
 
     runs = shared_occurrences(
-        texts.withColumnRenamed("row", "content"),
+        texts,
         tokenize,
         by_owner,
         "owner long, runs array<long>",
         expected_tokens=2 * total(originals, "length") // (window - anchor + 2),
         note_bytes=5,
     )
-    suspects = originals.join(runs, owner_key("row") == F.col("owner"))
-    suspects = stored(suspects.select("row", "doc_id", "runs"), "suspects")
-    return texts.join(suspects, ["row", "doc_id"]).mapInArrow(extract, _PASSAGES)
+    suspects = originals.join(runs, owner_key("content") == F.col("owner"))
+    suspects = stored(suspects.select(*_TEXT_KEY, "runs"), "suspects")
+    return texts.join(suspects, _TEXT_KEY).mapInArrow(extract, _PASSAGES)
 
 
 def _repeats(passages: DataFrame, window: int, shard_bytes: int) -> Iterator[DataFrame]:
     """The removed spans of each pass. There are more passes only while shards have to be split."""
+
+    def settle(shard: pa.Table) -> pa.Table:
+        return _settle(shard.combine_chunks(), window)
+
     for number in count():
         anchor = min(max(window // 4, 1) * 2**number, window)
         cut = partial(_cut_pieces, window=window, anchor=anchor, seed=number)
@@ -165,18 +170,13 @@ def _repeats(passages: DataFrame, window: int, shard_bytes: int) -> Iterator[Dat
         limit = shard_bytes * _SHARD_HEADROOM * 2**number
         loads = pieces.groupBy("shard").agg(F.ceil(F.sum("load") / limit).alias("parts"))
         crowded = stored(loads.where("parts > 1"), "crowded")
-        parts = pieces.join(crowded, "shard", "left").select(
-            "shard", F.pmod(F.xxhash64("row"), "parts").alias("part"),
-            "row", "doc_id", "bytes", "offsets",
+        parts = pieces.join(crowded, "shard", "left").selectExpr(
+            "shard", "pmod(content, parts) AS part", *_TEXT_KEY, "bytes", "offsets"
         )
-
-        def settle(shard: pa.Table) -> pa.Table:
-            return _settle(shard.combine_chunks(), window)
-
         outcome = parts.groupBy("shard", "part").applyInArrow(settle, f"{_PASSAGES}, length int")
         outcome = stored(outcome, "settled")
         removed = outcome.where("bytes IS NULL").withColumn("start", F.explode("offsets"))
-        yield removed.selectExpr("row", "doc_id", "start", "start + length AS end")
+        yield removed.selectExpr("content", "doc_id", "start", "start + length AS end")
         if crowded.isEmpty():
             return
         passages = outcome.where("bytes IS NOT NULL")
@@ -191,15 +191,15 @@ def _cut_pieces(
         runs = anchored_runs(passages, window, anchor, seed)
         starts, lengths = passages.bounds[runs.texts] + runs.offsets, runs.windows + window - 1
         pieces = pa.array(passages.cut(starts, starts + lengths), pa.binary())
-        content = pieces.dictionary_encode().indices.to_numpy()
-        row, doc_id = (rows[name].to_numpy()[runs.texts] for name in ("row", "doc_id"))
-        order = np.argsort(content, kind="stable")
-        groups = arrays.run_bounds(content[order], row[order], doc_id[order])
+        piece = pieces.dictionary_encode().indices.to_numpy()
+        content, doc_id = (rows[name].to_numpy()[runs.texts] for name in _TEXT_KEY)
+        order = np.argsort(piece, kind="stable")
+        groups = arrays.run_bounds(piece[order], content[order], doc_id[order])
         bounds, offsets = _shifted(rows["offsets"], runs.texts[order], runs.offsets[order])
         first = order[groups[:-1]]
         yield pa.record_batch(
             {
-                "row": row[first],
+                "content": content[first],
                 "doc_id": doc_id[first],
                 "bytes": pieces.take(first),
                 "offsets": arrays.as_lists(bounds[groups], offsets),
@@ -210,29 +210,29 @@ def _cut_pieces(
 
 
 def _settle(shard: pa.Table, window: int) -> pa.Table:
-    """A shard's removed passages, without bytes. Part of a shard also returns the undecided rest."""
+    """A shard's removed passages, without bytes. A part of one also returns what is undecided."""
     encoded = shard["bytes"].chunk(0).dictionary_encode()
-    content, doc_ids = encoded.indices.to_numpy(), shard["doc_id"].to_numpy()
+    piece, doc_ids = encoded.indices.to_numpy(), shard["doc_id"].to_numpy()
     pieces = Texts.of(encoded.dictionary)
     first_ids = np.full(len(pieces), _LAST)
-    np.minimum.at(first_ids, content, doc_ids)
+    np.minimum.at(first_ids, piece, doc_ids)
     holders = earliest_holders(pieces, first_ids, window)
 
     # One slot for each window of each row, and one more to end its last run.
-    slots = pieces.lengths[content] - window + 2
+    slots = pieces.lengths[piece] - window + 2
     bounds = arrays.bounds_of(slots)
-    removed = holders[arrays.ranges(pieces.bounds[content], slots)] < np.repeat(doc_ids, slots)
+    removed = holders[arrays.ranges(pieces.bounds[piece], slots)] < np.repeat(doc_ids, slots)
 
     def passages(chosen: np.ndarray, with_bytes: bool) -> pa.Table:
         chosen[bounds[1:] - 1] = False
         starts, ends = arrays.true_runs(chosen)
         rows = np.searchsorted(bounds, starts, "right") - 1
         shifts, lengths = starts - bounds[rows], ends - starts + window - 1
-        at = pieces.bounds[content[rows]] + shifts
+        at = pieces.bounds[piece[rows]] + shifts
         text = pieces.cut(at, at + lengths) if with_bytes else [None] * len(rows)
         return pa.table(
             {
-                "row": shard["row"].take(rows),
+                "content": shard["content"].take(rows),
                 "doc_id": doc_ids[rows],
                 "bytes": pa.array(text, pa.binary()),
                 "offsets": arrays.as_lists(*_shifted(shard["offsets"], rows, shifts)),

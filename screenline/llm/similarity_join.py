@@ -62,7 +62,7 @@ class JaccardJoin:
         self.tile_shingles = tile_shingles
 
     def classes(self) -> DataFrame:
-        """For each row: ``doc_id``, ``n_shingles``, and the smallest id in reach, ``component_id``."""
+        """Each row's ``doc_id``, ``n_shingles``, and smallest id in reach, ``component_id``."""
         return self._classified.select("doc_id", "n_shingles", "component_id")
 
     def deduplicated(self) -> DataFrame:
@@ -78,7 +78,7 @@ class JaccardJoin:
         return single.unionByName(one_each.drop(place)).drop(key)
 
     def copies(self) -> DataFrame:
-        """For each row with words: ``doc_id``, and ``set_id``, the smallest id with the same set."""
+        """Of each row with words: ``doc_id``, and ``set_id``, the smallest id with its set."""
         members = self._members.where("n_shingles > 0")
         sets = self._sets.selectExpr("digest", "first.doc_id AS set_id")
         return lookup_join(members, sets, "digest", row_id="row").select("doc_id", "set_id")
@@ -93,7 +93,8 @@ class JaccardJoin:
         links = self._search(self._crossing_cells(alone), spanning=False)
         links = links.select(F.sort_array(F.array("a", "b")).alias("link"), "similarity").distinct()
         ends = links.withColumn("node", F.explode("link")).join(self._nodes, "node")
-        named = ends.groupBy("link", "similarity").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+        ids = F.sort_array(F.collect_list("doc_id")).alias("ids")
+        named = ends.groupBy("link", "similarity").agg(ids)
         return named.selectExpr("get(ids, 0) AS set_a", "get(ids, 1) AS set_b", "similarity")
 
     @cached_property
@@ -142,7 +143,7 @@ class JaccardJoin:
         )
         hopeful = sets.join(shared, owner_key("first.content") == F.col("owner"))
         hopeful = hopeful.where(self._reaches(F.col("shared"), F.col("n_shingles")))
-        hopeful = stored(hopeful.select("digest", "n_shingles", "first.doc_id", "first.row"), "hopeful")
+        hopeful = stored(hopeful.select("digest", "n_shingles", "first.*"), "hopeful")
         texts = rows_with_keys(rows, hopeful, "row").distinct().join(hopeful, "row")
         nodes = texts.select(
             F.monotonically_increasing_id().alias("node"),
@@ -157,23 +158,27 @@ class JaccardJoin:
         size, rest = F.col("n_shingles"), F.col("rest")
         entries = self._nodes.select("node", size, F.explode("shingles").alias("shingle"))
         frequencies = stored(entries.groupBy("shingle").count().where("count > 1"), "frequencies")
-        # The overlap of two sets is at most what is left of either from their rarest common shingle.
+        # Two sets overlap in at most the rest of either from their rarest common shingle on.
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
         ranked = entries.join(frequencies, "shingle").select(
             "shingle", "node", size, F.row_number().over(commonest_first).cast("long").alias("rest")
         )
         rarest = stored(ranked.where(self._reaches(rest, size)), "rarest")
         smallest = stored(rarest.groupBy("shingle").agg(F.min(size).alias("smallest")), "smallest")
-        viable = rarest.join(smallest, "shingle").where(self._reaches(rest, size + F.col("smallest") - rest))
+        least_union = size + F.col("smallest") - rest
+        viable = rarest.join(smallest, "shingle").where(self._reaches(rest, least_union))
         viable = stored(viable.select("shingle", "node", size), "viable")
         # Near copies share many shingles; lists with the same nodes need be searched only once.
         signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "node")) for seed in (1, 2)))
         lists = viable.groupBy("shingle").agg(
-            F.count("*").alias("length"), F.min("node").alias("leader"), signature.alias("signature")
+            F.count("*").alias("length"),
+            F.min("node").alias("leader"),
+            signature.alias("signature"),
         )
         lists = lists.where("length > 1").groupBy("signature", "leader")
         lists = stored(lists.agg(F.min("shingle").alias("shingle")).drop("signature"), "lists")
-        return stored(viable.join(lists, "shingle").withColumnRenamed("shingle", "list"), "postings")
+        postings = viable.join(lists, "shingle").withColumnRenamed("shingle", "list")
+        return stored(postings, "postings")
 
     @cached_property
     def _classified(self) -> DataFrame:
@@ -185,14 +190,15 @@ class JaccardJoin:
         roots = connected_components(crossing.select("a", "b").union(roots))
 
         nodes = self._nodes.join(roots, "node", "left").join(self._sets, "digest")
-        nodes = stored(nodes.select("digest", "first", F.coalesce("root", "node").alias("root")), "rooted")
+        nodes = stored(nodes.selectExpr("digest", "first", "ifnull(root, node) AS root"), "rooted")
         firsts = stored(nodes.groupBy("root").agg(F.min("first").alias("head")), "heads")
         heads = lookup_join(nodes.select("digest", "root"), firsts, "root", row_id="digest")
         sets = self._sets.join(heads, "digest", "left")
         sets = stored(sets.select("digest", F.coalesce("head", "first").alias("head")), "classes")
         rows = lookup_join(self._members, sets, "digest", "left", row_id="row")
         head = F.coalesce("head", _precedence())
-        return rows.withColumns({"component_id": head["doc_id"], "is_first": head["row"] == F.col("row")})
+        is_first = head["row"] == F.col("row")
+        return rows.withColumns({"component_id": head["doc_id"], "is_first": is_first})
 
     def _leader_cells(self) -> DataFrame:
         """Each node in one cell, with the smallest node on any of its lists and others of that."""
@@ -238,7 +244,8 @@ class JaccardJoin:
 
         cells = stored(cells, "cells")
         filled = cells.join(self._nodes.select("node", "shingles"), "node")
-        return filled.groupBy("list", "low", "high").applyInArrow(search, "a long, b long, similarity double")
+        returns = "a long, b long, similarity double"
+        return filled.groupBy("list", "low", "high").applyInArrow(search, returns)
 
     def _reaches(self, overlap: Column, union: Column) -> Column:
         return overlap * self.threshold.denominator >= union * self.threshold.numerator
