@@ -27,7 +27,7 @@ from screenline.llm.divide_skip import InvertedIndex
 from screenline.llm.frames import per_text, spare_name, stored, total
 from screenline.llm.shingles import set_digests, shingle_sets
 from screenline.operators.graphs import connected_components
-from screenline.operators.membership import rows_with_keys
+from screenline.operators.membership import rows_with_keys, rows_without_keys
 from screenline.operators.skew import lookup_join
 
 # A set counts as at least this share of a tile, which bounds the sets in a tile as well.
@@ -67,15 +67,20 @@ class JaccardJoin:
 
     def deduplicated(self) -> DataFrame:
         """The input rows, all columns kept, with one row left of each class: its smallest id's."""
-        key, copies, place = spare_name(), spare_name(), spare_name()
-        kept = self._classified.where("is_first").groupBy(F.col("row").alias(key))
-        kept = stored(kept.agg(F.count_if(F.col("n_shingles") > 0).alias(copies)), "kept")
+        key, stays, place = spare_name(), spare_name(), spare_name()
+        surplus = (
+            self._classified.where("n_shingles > 0")
+            .groupBy("row", "is_first")
+            .count()
+            .where("NOT is_first OR count > 1")
+        )
+        surplus = stored(surplus.drop("count").toDF(key, stays), "surplus")
         rows = self.docs.withColumn(key, _row_key())
-        single = rows.join(kept.where(F.col(copies) <= 1), key, "left_semi")
-        repeated = rows_with_keys(rows, kept.where(F.col(copies) > 1), key)
-        in_row = Window.partitionBy(key, "doc_id").orderBy(F.xxhash64(F.to_json(F.struct("*"))))
-        one_each = repeated.withColumn(place, F.row_number().over(in_row)).where(F.col(place) == 1)
-        return single.unionByName(one_each.drop(place)).drop(key)
+        # Rows with the same id and text may still differ in other columns, which then decide.
+        in_turn = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
+        repeated = rows_with_keys(rows, surplus.where(F.col(stays)), key)
+        one_each = repeated.withColumn(place, F.row_number().over(in_turn)).where(f"{place} = 1")
+        return rows_without_keys(rows, surplus, key).unionByName(one_each.drop(place)).drop(key)
 
     def copies(self) -> DataFrame:
         """Of each row with words: ``doc_id``, and ``set_id``, the smallest id with its set."""
@@ -276,7 +281,8 @@ def _links(cell: pa.Table, threshold: Fraction, spanning: bool) -> Iterator[tupl
 
 
 def _row_key() -> Column:
-    return F.xxhash64("doc_id", "text")
+    """Tells rows apart unless they have the same id and the same text."""
+    return F.concat_ws(":", "doc_id", F.hex(F.xxhash64("text")))
 
 
 def _precedence() -> Column:
