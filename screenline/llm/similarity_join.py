@@ -159,7 +159,7 @@ class JaccardJoin:
 
     @cached_property
     def _postings(self) -> DataFrame:
-        """Rows ``(list, leader, node, n_shingles)`` such that linked nodes are on a common list."""
+        """Rows ``(list, node, n_shingles)`` such that linked nodes are on a common list."""
         size, rest = F.col("n_shingles"), F.col("rest")
         entries = self._nodes.select("node", size, F.explode("shingles").alias("shingle"))
         frequencies = stored(entries.groupBy("shingle").count().where("count > 1"), "frequencies")
@@ -173,17 +173,11 @@ class JaccardJoin:
         least_union = size + F.col("smallest") - rest
         viable = rarest.join(smallest, "shingle").where(self._reaches(rest, least_union))
         viable = stored(viable.select("shingle", "node", size), "viable")
-        # Near copies share many shingles; lists with the same nodes need be searched only once.
-        signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "node")) for seed in (1, 2)))
-        lists = viable.groupBy("shingle").agg(
-            F.count("*").alias("length"),
-            F.min("node").alias("leader"),
-            signature.alias("signature"),
-        )
-        lists = lists.where("length > 1").groupBy("signature", "leader")
-        lists = stored(lists.agg(F.min("shingle").alias("shingle")).drop("signature"), "lists")
-        postings = viable.join(lists, "shingle").withColumnRenamed("shingle", "list")
-        return stored(postings, "postings")
+        # Near copies share many shingles. Merging the lists that start with the same node, their
+        # leader, makes them meet once rather than once per shingle.
+        leaders = viable.groupBy("shingle").agg(F.expr("min(node) list"), F.expr("count(*) n"))
+        leaders = stored(leaders.where("n > 1").drop("n"), "leaders")
+        return stored(viable.join(leaders, "shingle").drop("shingle").distinct(), "postings")
 
     @cached_property
     def _classified(self) -> DataFrame:
@@ -206,8 +200,8 @@ class JaccardJoin:
         return rows.withColumns({"component_id": head["doc_id"], "is_first": is_first})
 
     def _leader_cells(self) -> DataFrame:
-        """Each node in one cell, with the smallest node on any of its lists and others of that."""
-        led = self._postings.groupBy("node", "n_shingles").agg(F.min("leader").alias("list"))
+        """Each node in one cell, with its smallest leader and some who share that leader."""
+        led = self._postings.groupBy("node", "n_shingles").agg(F.min("list").alias("list"))
         led = stored(led.where("node != list"), "led")
         tiles = stored(led.groupBy("list").agg(F.ceil(F.sum(self._load())).alias("tiles")), "tiles")
         followers = led.join(tiles, "list").select("list", _tile("tiles").alias("low"), "node")
