@@ -8,10 +8,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenline.llm.arrays import as_lists, as_struct, owners, run_bounds, unlist
+from screenline.llm.arrays import as_struct, owners, run_bounds, unlist
+from screenline.llm.expressions import uniform
 from screenline.llm.frames import per_text, with_fields
 from screenline.llm.texts import text_portions
 
@@ -65,7 +66,8 @@ def ngram_counts(column: pa.Array) -> Vectors:
     points, owner = (points * in_word).take(kept), owner.take(kept)
 
     key_type = np.uint32 if len(texts) < 2 ** (32 - FEATURE_BITS) else np.uint64
-    keys, hashes, base = [], np.zeros(len(points), np.uint32), owner.astype(key_type) << FEATURE_BITS
+    keys, hashes = [], np.zeros(len(points), np.uint32)
+    base = owner.astype(key_type) << FEATURE_BITS
     for order in NGRAM_ORDERS:
         last = points[order - 1 :]
         hashes = hashes[: len(last)]
@@ -76,7 +78,8 @@ def ngram_counts(column: pa.Array) -> Vectors:
     runs = run_bounds(keys)
     keys = keys[runs[:-1]]
     bounds = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=key_type) << FEATURE_BITS)
-    return Vectors(bounds, (keys & (FEATURES - 1)).astype(np.int32), np.diff(runs).astype(np.float32))
+    features = (keys & (FEATURES - 1)).astype(np.int32)
+    return Vectors(bounds, features, np.diff(runs).astype(np.float32))
 
 
 @dataclass(frozen=True)
@@ -98,18 +101,19 @@ class LanguageModel:
         task of their own, to a sample of at most ``max_documents`` distinct texts. A cluster's
         radius takes in 99% of its members, plus ``slack`` of the way from there to distance 1.
         """
-        known = docs.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
-        known = known.withColumn("draw", F.xxhash64("text"))
-        draws = known.select("lang", "draw").distinct()
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        if known.select("lang").distinct().count() * clusters > MAX_CENTROIDS:
+        labelled = docs.select("lang", "text").where("lang IS NOT NULL")
+        sizes = labelled.groupBy("lang").count().take(MAX_CENTROIDS + 1)
+        if len(sizes) * clusters > MAX_CENTROIDS:
             raise ValueError(f"languages times clusters must not exceed {MAX_CENTROIDS}")
-        chosen = draws.withColumn("place", place).where(F.col("place") <= max_documents)
-        sample = known.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
+        known = labelled.where(F.col("text").rlike(r"\p{L}"))
+        # Thinning each language at the scan leaves a little more than its sample to be shuffled.
+        rates = [F.when(F.col("lang") == lang, 1.25 * max_documents / size) for lang, size in sizes]
+        drawn = known.withColumn("draw", uniform("text"))
+        sample = drawn.where(F.col("draw") < F.coalesce(*rates, F.lit(0.0))).distinct()
         idf = _inverse_document_frequencies(known.select("text"))
 
         def cluster(rows: pa.Table) -> pa.Table:
-            texts = rows.sort_by("draw")["text"].combine_chunks()
+            texts = rows.sort_by("draw")["text"][:max_documents].combine_chunks()
             parts = [ngram_counts(texts[part]).weighted(idf) for part in text_portions(texts)]
             count = min(clusters, len(texts) // _MIN_CLUSTER + 1)
             centroids, cosines = _spherical_k_means(parts, count)
@@ -120,11 +124,12 @@ class LanguageModel:
                 {
                     "lang": rows["lang"][: len(used)],
                     "radius": 1 - (1 - slack) * reach,
-                    "centroid": as_lists(np.arange(len(used) + 1) * FEATURES, centroids.T[used].ravel()),
+                    "centroid": list(centroids.T[used]),
                 }
             )
 
-        fitted = sample.groupBy("lang").applyInArrow(cluster, "lang string, radius double, centroid array<float>")
+        returns = "lang string, radius double, centroid array<float>"
+        fitted = sample.groupBy("lang").applyInArrow(cluster, returns)
         fitted = fitted.toArrow().sort_by([("lang", "ascending"), ("radius", "ascending")])
         centroids = unlist(fitted["centroid"])[1].to_numpy().reshape(-1, FEATURES).T.copy()
         return cls(idf, centroids, fitted["lang"].to_pylist(), fitted["radius"].to_numpy())
@@ -169,7 +174,8 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
         for batch in batches:
             counts[-1] += len(batch)
             for part in text_portions(batch["text"], 2**16):
-                counts += np.bincount(ngram_counts(batch["text"][part]).features, minlength=len(counts))
+                features = ngram_counts(batch["text"][part]).features
+                counts += np.bincount(features, minlength=len(counts))
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"feature": seen, "texts": counts[seen]})
 
