@@ -18,6 +18,8 @@ from screenline.llm.frames import spare_name, stored, unpack
 from screenline.operators.skew import lookup_join
 
 WORD = r"[^\x20\x09-\x0D]+"
+_EARLIER = (Window.unboundedPreceding, -1)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 Weights = Callable[[Column], Column]
 
@@ -92,7 +94,8 @@ class Mixture:
         """The plan has a row per stratum, so applying it need not move a text."""
         units = stored(self._units(docs).drop("row"), "units")
         strata = self._strata(units)
-        plan = stored(strata.join(self._cutoffs(units, strata), "origin", "left").drop("origin"), "plan")
+        plan = strata.join(self._cutoffs(units, strata), "origin", "left")
+        plan = stored(plan.drop("origin"), "plan")
         rows = lookup_join(self._units(docs), plan, "stratum", row_id="draw")
         drawn = (F.col("inclusion") >= 1) | F.coalesce(_rank() <= F.col("cutoff"), F.lit(False))
         copies = F.when(F.col("size") > 0, F.col("whole") + drawn.cast("int")).otherwise(0)
@@ -105,62 +108,87 @@ class Mixture:
 
     def _units(self, docs: DataFrame) -> DataFrame:
         """Each row's ``origin``, which is its source but never null, and its ``stratum`` in it."""
+        words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
         sized = docs.select(
             F.struct("*").alias("row"),
             F.coalesce(F.concat(F.lit(":"), "source"), F.lit("")).alias("origin"),
             uniform(F.lit(self.seed), "doc_id", "text").alias("draw"),
             # As the output of a generator the count is made once, however often it is used.
-            F.explode(F.array(F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long"))).alias("size"),
+            F.explode(F.array(words)).alias("size"),
         )
-        size_class = F.length(F.bin("size")) - 1
-        return sized.withColumns({"size_class": size_class, "stratum": F.concat(size_class, "origin")})
+        classed = sized.withColumn("size_class", F.length(F.bin("size")) - 1)
+        return classed.withColumn("stratum", F.concat("size_class", "origin"))
+
+    def _targets(self, strata: DataFrame) -> DataFrame:
+        """Each source's ``target``, and the ``whole`` copies of it that fit into that."""
+        size = F.col("source_size")
+        source = F.when(F.col("origin") != "", F.substr("origin", F.lit(2)))
+        sources = (
+            strata.groupBy("origin")
+            .agg(F.sum("words").alias("source_size"), F.sqrt(F.sum("documents")).alias("bins"))
+            .withColumn("weight", self.weights(source))
+            .withColumn("budget", self.scale * F.sum(size).over(Window.partitionBy()))
+            .withColumn("cap", self.max_copies * size)
+        )
+        whole = F.coalesce(F.try_divide("target", size).cast("int"), F.lit(0))
+        return _share_out(sources, [], "target").withColumn("whole", whole)
 
     def _strata(self, units: DataFrame) -> DataFrame:
-        """For each source and size class: the ``whole`` copies and the ``inclusion`` beyond them."""
+        """Each source's size classes with their ``inclusion``, and the ``quota`` left to chance."""
         strata = units.groupBy("origin", "size_class", "stratum").agg(
             F.sum("size").alias("words"), F.count_if(F.col("size") > 0).alias("documents")
         )
-        size, target = F.col("source_size"), F.col("target")
-        source = F.when(F.col("origin") != "", F.substr("origin", F.lit(2)))
-        sources = strata.groupBy("origin").agg(F.sum("words").alias("source_size"))
-        sources = sources.withColumns(
-            {"weight": self.weights(source), "budget": self.scale * F.sum(size).over(Window.partitionBy())}
+        strata = strata.join(self._targets(strata), "origin").withColumns(
+            {
+                "budget": F.expr("target - whole * source_size"),
+                "weight": self.priority(F.col("size_class")) * F.col("words"),
+                "cap": F.col("words"),
+            }
         )
-        sources = _share_out(sources, [], F.col("budget"), F.col("weight"), self.max_copies * size, "target")
-        sources = sources.withColumn("whole", F.coalesce(F.try_divide(target, size).cast("int"), F.lit(0)))
-        words, remainder = F.col("words"), target - F.col("whole") * size
-        weight = self.priority(F.col("size_class")) * words
-        strata = _share_out(strata.join(sources, "origin"), ["origin"], remainder, weight, words, "expected")
-        inclusion = F.coalesce(F.try_divide("expected", words), F.lit(0.0))
+        inclusion = F.coalesce(F.try_divide("expected", "words"), F.lit(0.0))
         uncertain = F.when(inclusion < 1, inclusion * F.col(self.fixed))
-        quota = F.sum(uncertain).over(Window.partitionBy("origin").orderBy("size_class").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        columns = ("origin", "stratum", size, target, "whole", inclusion.alias("inclusion"), quota.alias("quota"))
-        return stored(strata.select(*columns), "strata")
+        # Summing in a fixed order makes reruns agree to the last bit.
+        in_source = Window.partitionBy("origin").orderBy("size_class").rowsBetween(*_ALL)
+        planned = _share_out(strata, ["origin"], "expected").select(
+            *("origin", "stratum", "source_size", "target", "whole", "bins"),
+            inclusion.alias("inclusion"),
+            F.sum(uncertain).over(in_source).alias("quota"),
+        )
+        return stored(planned, "strata")
 
     def _cutoffs(self, units: DataFrame, strata: DataFrame) -> DataFrame:
         """Each source's highest rank that is still in its sample.
 
-        No source is sorted as a whole. Ranks are counted in bins, about as many as the square root
-        of its size, and only the bin in which the quota is reached is put in order.
+        No source is sorted as a whole. Its ranks are counted in bins, as many as the square root
+        of its documents, and only the bin in which the quota is reached is put in order.
         """
         amount = F.col("size") if self.fixed == "words" else F.lit(1)
-        ranked = lookup_join(units, strata.drop("origin"), "stratum", row_id="draw")
-        ranked = ranked.where("size > 0 AND inclusion > 0 AND inclusion < 1").select(
-            *("origin", "quota", amount.alias("amount"), _rank().alias("rank")),
-            F.floor(F.sqrt("source_size") * (1 - 1 / (1 + _rank()))).alias("bin"),
+        ranked = (
+            lookup_join(units, strata.drop("origin"), "stratum", row_id="draw")
+            .where("size > 0 AND inclusion > 0 AND inclusion < 1")
+            .withColumns({"amount": amount, "rank": _rank()})
+            .withColumn("bin", F.expr("floor(bins * (1 - 1 / (1 + rank)))"))
+        )
+        earlier = Window.partitionBy("origin").orderBy("bin").rowsBetween(*_EARLIER)
+        boundaries = (
+            ranked.groupBy("origin", "quota", "bin")
+            .agg(F.sum("amount").alias("amount"), F.max("rank").alias("rank"))
+            .withColumn("before", F.coalesce(F.sum("amount").over(earlier), F.lit(0)))
+            .withColumn("rank_before", F.max("rank").over(earlier))
+            .where("before < quota")
+            .groupBy("origin")
+            .agg(F.max(F.struct("bin", "before", "rank_before")).alias("last"))
+            .select("origin", "last.*")
         )
-        bins = ranked.groupBy("origin", "quota", "bin").agg(F.sum("amount").alias("amount"), F.max("rank").alias("top"))
-        earlier = Window.partitionBy("origin").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-        bins = bins.withColumns(
-            {"before": F.coalesce(F.sum("amount").over(earlier), F.lit(0)), "floor": F.max("top").over(earlier)}
+        so_far = F.sum("amount").over(Window.partitionBy("origin").orderBy("rank"))
+        return (
+            ranked.join(stored(boundaries, "boundaries"), ["origin", "bin"])
+            .groupBy("origin", "quota", "before", "rank_before", "rank")
+            .agg(F.sum("amount").alias("amount"))
+            .withColumn("reached", F.col("before") + so_far)
+            .groupBy("origin")
+            .agg(F.expr("max(if(reached - amount / 2 <= quota, rank, rank_before)) AS cutoff"))
         )
-        last = bins.where("before < quota").groupBy("origin").agg(F.max(F.struct("bin", "before", "floor")).alias("last"))
-        last = stored(last.select("origin", "last.*"), "boundaries")
-        ties = ranked.join(last, ["origin", "bin"]).groupBy("origin", "quota", "before", "floor", "rank")
-        ties = ties.agg(F.sum("amount").alias("amount"))
-        reached = F.col("before") + F.sum("amount").over(Window.partitionBy("origin").orderBy("rank"))
-        closer = ties.withColumn("taken", F.when(reached - F.col("amount") / 2 <= F.col("quota"), F.col("rank")))
-        return closer.groupBy("origin").agg(F.max(F.coalesce("taken", "floor")).alias("cutoff"))
 
 
 def _rank() -> Column:
@@ -169,18 +197,16 @@ def _rank() -> Column:
     return F.try_divide(draw * (1 - inclusion), (1 - draw) * inclusion)
 
 
-def _share_out(
-    rows: DataFrame, keys: list[str], budget: Column, weight: Column, cap: Column, name: str
-) -> DataFrame:
-    """Share each group's budget among its rows by weight, giving none more than its cap.
+def _share_out(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Share each group's ``budget`` among its rows by ``weight``, none getting over its ``cap``.
 
     Rows fill up in the order of cap over weight. Supposing that exactly those before some row are
     full gives a level for the rest, and the highest of these levels is the true one.
     """
+    budget, weight, cap = F.col("budget"), F.col("weight"), F.col("cap")
     order = Window.partitionBy(*keys).orderBy(F.try_divide(cap, weight).asc_nulls_last(), cap)
-    start, end = Window.unboundedPreceding, Window.unboundedFollowing
-    earlier, whole = order.rowsBetween(start, -1), order.rowsBetween(start, end)
-    spent, settled = (F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in (cap, weight))
-    level = F.when(weight > 0, F.try_divide(budget - spent, F.sum(weight).over(whole) - settled))
-    share = F.coalesce(F.max(name).over(whole) * weight, F.lit(0.0))
-    return rows.withColumn(name, level).withColumn(name, F.least(share, cap.cast("double")))
+    earlier, group = order.rowsBetween(*_EARLIER), order.rowsBetween(*_ALL)
+    spent, settled = (F.coalesce(F.sum(it).over(earlier), F.lit(0)) for it in (cap, weight))
+    level = F.when(weight > 0, F.try_divide(budget - spent, F.sum(weight).over(group) - settled))
+    share = F.coalesce(F.max("level").over(group) * weight, F.lit(0.0))
+    return rows.withColumn("level", level).withColumn(name, F.least(share, cap.cast("double")))
