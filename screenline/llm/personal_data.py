@@ -27,6 +27,7 @@ TERM = f"{_TERM_CHARACTER}++"
 _EDGE_TERMS = rf"\A{TERM}|(?<!{_TERM_CHARACTER}){TERM}\z"
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
+_SLOTS = 256
 
 
 def truncated(term: Column) -> Column:
@@ -156,7 +157,9 @@ class Sanitizer:
             return span.withField("value", labels[span["rank"]])
 
         def replaced(span: Column) -> Column:
-            return span.withField("value", F.try_element_at(hidden, F.lower(span["value"])))
+            term = F.lower(span["value"])
+            in_slot = F.try_element_at(hidden, _slot(term))
+            return span.withField("value", F.try_element_at(in_slot, term))
 
         def without_covered_terms(spans: Column) -> Column:
             def stays(covered: Column) -> Column:
@@ -182,13 +185,25 @@ class Sanitizer:
 
 
 def _replacements(docs: DataFrame, revealing: DataFrame) -> DataFrame:
-    """The ``content`` of each text with revealing terms, and a map of their replacements."""
+    """The ``content`` of each text with revealing terms, and their replacements by slot and term.
+
+    Spark searches a map from its start. Two levels keep that short for a text full of addresses.
+    """
+
+    def as_map(key: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct(key, "replacement"))).alias("replacement")
+
     hashed = {"hash": F.xxhash64("term")}
     terms = docs.select(_content().alias("content"), _terms(F.col("text")).alias("terms"))
     terms = terms.select("content", F.explode_outer("terms").alias("term")).withColumns(hashed)
     suspects = KeyFilter.of(revealing.withColumns(hashed), "hash").narrow(terms).distinct()
-    entries = F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("entries")
-    return stored(suspects.join(revealing, "term").groupBy("content").agg(entries), "replacements")
+    found = suspects.join(revealing, "term").withColumn("slot", _slot(F.col("term")))
+    slots = found.repartition("content").groupBy("content", "slot").agg(as_map("term"))
+    return stored(slots.groupBy("content").agg(as_map("slot")), "replacements")
+
+
+def _slot(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(_SLOTS))
 
 
 def _rewritten(text: Column, spans: Column) -> Column:

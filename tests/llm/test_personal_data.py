@@ -76,6 +76,13 @@ def test_long_runs_exhaust_neither_time_nor_the_stack(spark):
     assert in_order(found) == [(0, ()), (1, ()), (2, ()), (3, (("email", 0, 200_003),))]
 
 
+def test_a_directory_of_thousands_of_people_is_hidden_whole(spark):
+    directory = "".join(f"Name{n}: user{n}@host.example\n" for n in range(20_000))
+    docs = table(spark, [(1, directory), (2, "a host, for example")])
+    texts = dict(Sanitizer().redact(docs).collect())
+    assert texts == {1: "[REMOVED]: [EMAIL]\n" * 20_000, 2: "a host, for example"}
+
+
 def test_terms_are_removed_or_generalised_by_what_they_disclose(neighbours):
     revealing = Sanitizer(min_support=2).revealing_terms(neighbours)
     assert in_order(revealing) == [
