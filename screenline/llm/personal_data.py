@@ -80,10 +80,12 @@ class Sanitizer:
             information = F.log((size + 1) / F.col("n_entity"))
             return 1 + F.log(F.col(together) / F.col(alone)) / information
 
+        # A common word stands near nearly every entity. Entities with equal counts are disclosed
+        # alike, so keeping only the counts shrinks that word's rows before they meet in one task.
+        counts = pairs.join(entities, "entity").select("term", "n_both", "n_entity").distinct()
         is_safe = F.max(disclosure("n_entity", "n_general")) < self.threshold
         revealing = (
-            pairs.join(entities, "entity")
-            .join(vocabulary, "term")
+            counts.join(vocabulary, "term")
             .where(disclosure("n_both", "n_term") >= self.threshold)
             .join(stored(general, "generalisations"), "general", "left")
             .groupBy("term", "general")
