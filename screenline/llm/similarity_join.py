@@ -94,14 +94,35 @@ class JaccardJoin:
         Sets are named as in :meth:`copies`. Unlike :meth:`classes`, this result and its cost grow
         with the square of a group of near copies.
         """
-        alone = self._postings.withColumn("group", F.col("node"))
-        links = self._search(self._crossing_cells(alone), spanning=False)
-        links = links.select(F.sort_array(F.array("a", "b")).alias("link"), "similarity").distinct()
-        ends = links.withColumn("node", F.explode("link")).join(self._nodes, "node")
+        ends = self._all_links.withColumn("node", F.explode("link")).join(self._nodes, "node")
         ids = F.sort_array(F.collect_list("doc_id")).alias("ids")
         named = ends.groupBy("link", "similarity").agg(ids)
         return named.selectExpr("get(ids, 0) AS set_a", "get(ids, 1) AS set_b", "similarity")
 
+    def link_counts(self) -> DataFrame:
+        """Each row's ``doc_id`` and ``n_links``, the number of other rows that it is linked to.
+
+        Equal sets are counted rather than paired. Near copies cost what they do in :meth:`pairs`.
+        """
+        sizes = stored(self._members.where("n_shingles > 0").groupBy("digest").count(), "sizes")
+        nodes = stored(self._nodes.select("node", "digest").join(sizes, "digest"), "sized")
+        both_ways = "stack(2, link[0], link[1], link[1], link[0]) AS (node, partner)"
+        ends = lookup_join(self._all_links.selectExpr(both_ways), nodes, "node", row_id="partner")
+        near = ends.groupBy(F.col("partner").alias("node")).agg(F.sum("count").alias("near"))
+        near = near.join(nodes.drop("count"), "node")
+        sets = sizes.join(near, "digest", "left")
+        sets = stored(sets.selectExpr("digest", "count - 1 + ifnull(near, 0) AS n"), "degrees")
+        rows = lookup_join(self._members, sets, "digest", "left", row_id="row")
+        return rows.selectExpr("doc_id", "ifnull(n, 0) AS n_links")
+
+    @cached_property
+    def _all_links(self) -> DataFrame:
+        """Each ``link`` once, as its two nodes in order, with its ``similarity``."""
+        alone = self._postings.withColumn("group", F.col("node"))
+        links = self._search(self._crossing_cells(alone), spanning=False)
+        link = F.sort_array(F.array("a", "b")).alias("link")
+        return stored(links.select(link, "similarity").distinct(), "links")
+
     @cached_property
     def _members(self) -> DataFrame:
         """Each row's key, its text's hash, and the size and digest of its set."""

@@ -1,6 +1,7 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -79,11 +80,16 @@ def test_classes_equal_brute_force_with_small_tiles_and_odd_rows(at_scale):
 def test_pairs_and_copies_hold_every_link(spark):
     words = prose("exactly at the threshold", 14).split()
     texts = [*dict.fromkeys(families(2, 80)), " ".join(words), " ".join(words[:12])]
-    join = JaccardJoin(table(spark, enumerate([*texts, texts[7].upper()])), tile_shingles=400)
+    docs = [*texts, texts[7].upper(), None, "", " "]
+    join = JaccardJoin(table(spark, enumerate(docs)), tile_shingles=400)
     wanted = list(all_links([shingles(text, 5) for text in texts], 80))
     assert wanted[-1][2] == 0.8 and in_order(join.pairs()) == in_order(wanted)
     assert in_order(join.copies().where("doc_id != set_id")) == [(len(texts), 7)]
 
+    links = all_links([shingles(text, 5) for text in docs], 80)
+    ends = Counter(end for *pair, _ in links for end in pair)
+    assert in_order(join.link_counts()) == in_order((n, ends[n]) for n in range(len(docs)))
+
 
 def test_a_crowd_of_near_copies_is_connected_without_meeting_pairwise(spark, monkeypatch):
     shipped, search = [], JaccardJoin._search
