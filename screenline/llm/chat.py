@@ -29,6 +29,15 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 _LONGEST_RUN = re.compile(r"(\S{10000}|\s{10000})")
 _WRITTEN_TURN = re.compile("(.*?)".join(map(re.escape, (TURN, BODY, END))), re.DOTALL)
 _ROWS_PER_BATCH = 64
+_CONTENT = (
+    "segment long, piece int, text string, loss_spans array<struct<start: long, end: long>>,"
+    " n_tokens long"
+)
+_ATTACHMENT = "struct<kind: string, uri: string, start: long, n_tokens: long>"
+_SUMMARY = (
+    "summary struct<n_turns: long, turns_sha256: binary, loss_chars: long, loss_sha256: binary,"
+    " formatted_chars: long, n_tokens: long>"
+)
 
 
 @dataclass(frozen=True)
@@ -61,7 +70,8 @@ class ChatFormatter:
         - ``n_turns`` and the formatted ``text``;
         - ``loss_spans``, each ``(start, end)`` in code points of the text;
         - ``attachments``, for each placeholder its ``kind``, ``uri``, ``start`` and ``n_tokens``;
-        - ``n_tokens``, with a token per marker and each placeholder expanded.
+        - ``n_tokens``, with a token per marker and each placeholder expanded;
+        - ``is_whole``, whether it is of segment 0 and its conversation's only row.
 
         A null role or text is empty, and null parts are skipped. Null turn numbers come last, ties
         go by role and text, and repeated rows are repeated turns. Rows without a ``conv_id`` form
@@ -71,29 +81,34 @@ class ChatFormatter:
         ranks = Path(path).read_bytes()
         segment = F.floor(F.col("turn") / self.segment_turns).alias("segment")
         content = ["turn", "role", "text", *(["parts"] if _has_parts(turns) else [])]
+        placed = turns.select("conv_id", segment, *content)
+        # A row without a turn tells segment 0 that its conversation has other segments too.
+        notices = placed.where("segment IS DISTINCT FROM 0").selectExpr("conv_id", "0L AS segment")
+        placed = placed.unionByName(notices.distinct(), allowMissingColumns=True)
 
         def write(rows: Iterable[dict]) -> Iterator[dict]:
             count_tokens = _token_counter(ranks)
             for (conv_id, segment), members in groupby(rows, itemgetter("conv_id", "segment")):
-                for number, piece in enumerate(self._pieces(members, count_tokens)):
+                for number, piece in enumerate(self._pieces(segment, members, count_tokens)):
                     yield {"conv_id": conv_id, "segment": segment, "piece": number} | piece.row()
 
-        return _stream_in_order(
-            turns.select("conv_id", segment, *content),
-            ["conv_id", "segment"],
+        return _map_rows(
+            _in_order(placed, "conv_id", "segment"),
             write,
-            "segment long, piece int, n_turns long, text string,"
-            " loss_spans array<struct<start: long, end: long>>,"
-            " attachments array<struct<kind: string, uri: string, start: long, n_tokens: long>>,"
-            " n_tokens long",
+            f"{_CONTENT}, n_turns long, attachments array<{_ATTACHMENT}>, is_whole boolean",
         )
 
-    def _pieces(self, rows: Iterable[dict], count_tokens: Callable) -> Iterator["_Piece"]:
-        piece = _Piece()
+    def _pieces(
+        self, segment: int | None, rows: Iterable[dict], count_tokens: Callable
+    ) -> Iterator["_Piece"]:
+        piece, is_whole = _Piece(), segment == 0
         for row in rows:
+            if segment == 0 and row["turn"] is None:
+                is_whole = False
+                continue
             if piece.length >= self.piece_chars:
                 yield piece
-                piece = _Piece()
+                piece, is_whole = _Piece(), False
             role, flattener = escape(row["role"] or ""), Flattener(self.costs)
             for part in (Text(row["text"]), *map(part_from, filter(None, row.get("parts") or ()))):
                 part.accept(flattener)
@@ -107,7 +122,9 @@ class ChatFormatter:
                     piece.write(text, count_tokens(text), is_learned)
             piece.write(END, 1, is_learned and self.loss_on_end)
             piece.n_turns += 1
-        yield piece
+        if piece.n_turns:
+            piece.is_whole = is_whole
+            yield piece
 
 
 def parse_turns(text: str) -> list[tuple[str, str]]:
@@ -119,34 +136,42 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """What a trainer would find in formatted rows, as counts and digests per conversation.
 
     ``turns_sha256`` covers each turn's role and content, each with a line break after it.
-    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. A digest has to
-    be taken in order, so a conversation's rows stream through one task, though never all at once.
+    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask.
+
+    A conversation of one row is summarized where it lies, so its text is not shuffled. A digest has
+    to be taken in order, so the rows of a longer one stream through one task, never all at once.
     """
 
-    def digest(rows: Iterable[dict]) -> Iterator[dict]:
-        for conv_id, pieces in groupby(rows, itemgetter("conv_id")):
-            turns, loss = sha256(), sha256()
-            counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens"), 0)
-            for piece in pieces:
-                for role, content in parse_turns(piece["text"]):
-                    turns.update(f"{role}\n{content}\n".encode())
-                    counts["n_turns"] += 1
-                for span in piece["loss_spans"]:
-                    learned = unescape(piece["text"][span["start"] : span["end"]])
-                    loss.update(learned.encode())
-                    counts["loss_chars"] += len(learned)
-                counts["formatted_chars"] += len(piece["text"])
-                counts["n_tokens"] += piece["n_tokens"]
-            digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-            yield {"conv_id": conv_id} | counts | digests
-
-    return _stream_in_order(
-        formatted.select("conv_id", "segment", "piece", "text", "loss_spans", "n_tokens"),
-        ["conv_id"],
-        digest,
-        "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
-        " formatted_chars long, n_tokens long",
-    )
+    def summarize_whole(rows: Iterable[dict]) -> Iterator[dict]:
+        for row in rows:
+            yield _summarized(row["conv_id"], [row]) if row["is_whole"] else row
+
+    def summarize_rest(rows: Iterable[dict]) -> Iterator[dict]:
+        for (conv_id, summary), members in groupby(rows, itemgetter("conv_id", "summary")):
+            yield from members if summary else [_summarized(conv_id, members)]
+
+    content = formatted.select("conv_id", *StructType.fromDDL(_CONTENT).names, "is_whole")
+    shrunk = _map_rows(content, summarize_whole, f"{_CONTENT}, {_SUMMARY}")
+    summaries = _map_rows(_in_order(shrunk, "conv_id"), summarize_rest, _SUMMARY)
+    in_hex = {name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")}
+    return summaries.select("conv_id", "summary.*").withColumns(in_hex)
+
+
+def _summarized(conv_id: object, pieces: Iterable[dict]) -> dict:
+    turns, loss = sha256(), sha256()
+    counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens"), 0)
+    for piece in pieces:
+        for role, content in parse_turns(piece["text"]):
+            turns.update(f"{role}\n{content}\n".encode())
+            counts["n_turns"] += 1
+        for span in piece["loss_spans"]:
+            learned = unescape(piece["text"][span["start"] : span["end"]])
+            loss.update(learned.encode())
+            counts["loss_chars"] += len(learned)
+        counts["formatted_chars"] += len(piece["text"])
+        counts["n_tokens"] += piece["n_tokens"]
+    digests = {"turns_sha256": turns.digest(), "loss_sha256": loss.digest()}
+    return {"conv_id": conv_id, "summary": counts | digests}
 
 
 @dataclass
@@ -159,6 +184,7 @@ class _Piece:
     length: int = 0
     n_turns: int = 0
     n_tokens: int = 0
+    is_whole: bool = False
 
     def write(self, text: str, n_tokens: int, is_learned: bool = False) -> None:
         if is_learned:
@@ -189,10 +215,13 @@ def _token_counter(rank_file: bytes) -> Callable[[str], int]:
     return count
 
 
-def _stream_in_order(
-    rows: DataFrame, keys: list[str], process: Callable, returns: str
-) -> DataFrame:
-    """Feed ``process`` the rows of each key together, sorted by all columns with nulls last."""
+def _in_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows of each key together, sorted by all columns with nulls last."""
+    return rows.repartition(*keys).sortWithinPartitions(*map(F.asc_nulls_last, rows.columns))
+
+
+def _map_rows(rows: DataFrame, process: Callable, returns: str) -> DataFrame:
+    """Stream each partition through ``process``, which gives ``conv_id`` and ``returns``."""
     schema = StructType([rows.schema["conv_id"], *StructType.fromDDL(returns)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -201,5 +230,4 @@ def _stream_in_order(
         for some in batched(results, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    ordered = rows.repartition(*keys).sortWithinPartitions(*map(F.asc_nulls_last, rows.columns))
-    return ordered.mapInArrow(over_batches, schema)
+    return rows.mapInArrow(over_batches, schema)

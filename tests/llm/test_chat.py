@@ -60,6 +60,16 @@ def test_odd_and_long_conversations_read_back_exactly(spark, formatter):
     assert in_order(found) == in_order(summary(*it) for it in conversations.items())
 
 
+def test_a_row_is_whole_only_if_its_conversation_has_no_other(spark, formatter):
+    numbers = {1: [0, 9], 2: [0, 10], 3: [-1, 0], 4: [0, None], 5: [10, 20], None: [3]}
+    rows = [(conv_id, turn, "user", "Hi") for conv_id, turns in numbers.items() for turn in turns]
+    rows += [(6, turn, "user", "long " * 50) for turn in (0, 1)]
+    narrow = replace(formatter, segment_turns=10, piece_chars=200)
+    formatted = narrow.format(table(spark, rows, TURNS)).select("conv_id", "n_turns", "is_whole")
+    halves = [(conv_id, 1, False) for conv_id in (2, 3, 4, 5, 6)] * 2
+    assert in_order(formatted) == in_order([(1, 2, True), (None, 1, True), *halves])
+
+
 def test_parts_become_placeholders_in_order_with_their_tokens(spark, formatter):
     parts = [
         {"type": "text", "text": "|image|>"},
