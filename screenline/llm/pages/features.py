@@ -58,6 +58,7 @@ class NodeFeatures:
             *(measure[element] for measure in self._siblings(subtree["links"])),
             *self._position(),
             *self._surroundings(subtree, self.parent[element]),
+            *self._bearings(),
         ]
         return np.array(columns, np.float32)
 
@@ -122,3 +123,30 @@ class NodeFeatures:
                 for inside in (frame, article)
             ),
         ]
+
+    def _bearings(self) -> list[np.ndarray]:
+        """Where a node stands from likely homes of the article, which need no tags or names.
+
+        A node's *prose* is the unlinked text of its own blocks. The homes are the node with the
+        most prose, the first with a fair share of that, and the parent of the page's last title.
+        """
+        size, ends = len(self.nodes), np.array(self.forest.ends, int)
+        unlinked = np.where(self.is_a["text"], self.chars - self.link_chars, 0)
+        direct = np.bincount(self.parent, unlinked, size)
+        prose = direct + np.bincount(self.parent, direct, size)
+        richest = self._best(prose)
+        richness = prose / (prose[richest] + 1)
+        last_title = self._best(self.nodes * self.is_a["title"])
+        columns = [richness, richness[self.parent], richness[self.parent[self.parent]]]
+        for home in (richest, self._best(richness > 0.3), self.parent[last_title]):
+            common = self.nearest((self.nodes <= home) & (home < ends))
+            columns += [
+                (self.nodes >= ends[home]).astype(int) - (ends <= home),
+                (self.chars[home] + 1) / (self.chars[common] + 1),
+                richness[home],
+            ]
+        return columns
+
+    def _best(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the first node of its page with the highest value."""
+        return np.lexsort((-values.astype(float), self.root))[self.root]

@@ -11,6 +11,7 @@ from screenline.llm.corpus import read_table
 from screenline.llm.pages import MainTextExtractor
 from screenline.llm.pages.dom import Forest
 from screenline.llm.pages.extraction import decode
+from screenline.llm.pages.layouts import Layout
 from screenline.llm.queries import main_texts
 from tests.llm import samples
 from tests.llm.samples import in_order, table
@@ -82,6 +83,19 @@ def test_unseen_layouts_yield_their_article(extractor, layout):
     assert extractor.main_texts([HAND_WRITTEN[layout]]) == [f"{TITLE}\n{FIRST}\n{SECOND}"]
 
 
+def test_most_held_out_layouts_come_out_exactly(extractor):
+    layouts = [Layout(seed) for seed in range(10_000, 10_500)]
+    texts = extractor.main_texts([layout.html for layout in layouts])
+    exact = sum(text == layout.main_text for text, layout in zip(texts, layouts))
+    assert exact >= 0.85 * len(layouts)
+
+
+def test_a_page_does_not_depend_on_the_others_in_its_batch(extractor):
+    pages = [None, *(Layout(seed).html for seed in range(20_000, 20_030)), ""]
+    assert extractor.main_texts(pages) == [extractor.main_texts([page])[0] for page in pages]
+    assert extractor.main_texts([]) == []
+
+
 def test_odd_rows(spark, extractor):
     long = f"<nav>{MENU}</nav><article><h1>{TITLE}</h1>{f'<p>{FIRST}' * 20_000}</article>"
     pages = [(1, None), (2, ""), (3, f"<nav>{MENU}</nav>"), (None, long), (None, long)]
