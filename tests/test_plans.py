@@ -8,13 +8,16 @@ from screenline.catalog import CURRENT
 from screenline.forms.observations import extract_all
 from screenline.indicators.screening import monthly_screening_indicators
 from screenline.operators import skew
+from screenline.operators.changes import apply_changes, latest_changes
 from screenline.patients.histories import encounter_transitions
 from screenline.patients.timelines import order_timeline
 from screenline.plans.monitoring import changed_patients
 from screenline.plans.report import report_rows
+from screenline.plans.warehouse import Warehouse
 from screenline.programme import RUN_DATE
 from screenline.sources import Sources
 from tests.clinic import at
+from tests.comparing import sorted_rows
 
 
 @pytest.fixture
@@ -44,6 +47,11 @@ def line(node):
     return node.simpleString(100)
 
 
+def forms_shuffled(rows):
+    wide = (node for node in executed(rows, "Exchange") if "obs#" in node.output().toString())
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in wide)
+
+
 @pytest.mark.parametrize("has_cohort", [True, False])
 @pytest.mark.parametrize("has_heavy_key", [True, False])
 def test_packed_forms_are_shuffled_by_person_only_once(
@@ -65,14 +73,23 @@ def test_a_small_cohort_shuffles_few_forms_even_if_it_cannot_be_broadcast(spark,
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     sources = Sources(session, data_root / "sf0.01")
+    one_in_a_hundred = sources["person"].where("person_id % 100 = 50").select("person_id")
+    few, everybody = (
+        forms_shuffled(report_rows(sources, CURRENT, RUN_DATE, cohort=cohort))
+        for cohort in (one_in_a_hundred, None)
+    )
+    assert 0 < few < 0.05 * everybody
 
-    def forms_shuffled(cohort):
-        exchanges = executed(report_rows(sources, CURRENT, RUN_DATE, cohort=cohort), "Exchange")
-        wide = (node for node in exchanges if "obs#" in node.output().toString())
-        return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in wide)
 
-    one_in_a_hundred = sources["person"].where("person_id % 100 = 50").select("person_id")
-    assert 0 < forms_shuffled(one_in_a_hundred) < 0.05 * forms_shuffled(None)
+def test_streamed_changes_are_applied_without_shuffling_the_other_forms(
+    at_scale, data_root, tmp_path
+):
+    sources, warehouse = Sources(at_scale, data_root / "sf0.01"), Warehouse.at(at_scale, tmp_path)
+    latest = latest_changes(sources["flat_obs_changes"])
+    warehouse.streamed_changes(CURRENT).overwrite(latest)
+    changed = warehouse.as_streamed(sources, CURRENT)["flat_obs"]
+    assert 0 < forms_shuffled(changed) < 0.1 * sources["flat_obs"].count()
+    assert sorted_rows(changed) == sorted_rows(apply_changes(sources["flat_obs"], latest))
 
 
 def test_transitions_join_no_source_again_for_their_window(at_scale, awkward, nodes):
