@@ -43,8 +43,9 @@ class Sanitizer:
     enough, as it is for a surname that occurs nowhere else; ``min_support`` asks for several
     different ones. ``generalize`` maps a term to a broader one, or to null if there is none.
 
-    Revealing terms are hidden in the documents that hold personal data, and with ``everywhere``
-    in all others too.
+    Revealing terms are looked up in every document. Where a detector finds nothing, hiding one
+    takes the support of ``clean_support`` different texts: any rare word may stand beside an
+    address once by chance.
     """
 
     detectors: Sequence[Detector] = DETECTORS
@@ -52,13 +53,14 @@ class Sanitizer:
     context: int = 100
     min_support: int = 1
     generalize: Callable[[Column], Column] = truncated
-    everywhere: bool = False
+    clean_support: int = 2
 
     def revealing_terms(self, docs: DataFrame) -> DataFrame:
         """Each lower-case ``term`` from the threshold up: its ``disclosure`` and ``replacement``.
 
         It is replaced by its generalisation if that is sure to stay under the threshold, and else
         removed. A generalisation is at least as common as the commonest term that it stands for.
+        Its ``support`` is the most different texts that tie it to one entity which it reveals.
         """
         size = docs.count()
         terms = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
@@ -90,6 +92,7 @@ class Sanitizer:
             .agg(
                 F.max(disclosure("n_both", "n_term")).alias("disclosure"),
                 F.when(is_safe, F.col("general")).otherwise(REMOVED).alias("replacement"),
+                F.max("support").alias("support"),
             )
         )
         return stored(revealing.drop("general"), "revealing")
@@ -114,16 +117,16 @@ class Sanitizer:
         return found.withColumn("text", F.col(name)["sanitized"]).drop(name)
 
     def _with_findings(self, docs: DataFrame, revealing: DataFrame | None, name: str) -> DataFrame:
-        """Documents that need no sanitizing bypass the join, so their texts are never shuffled."""
+        """Nearly all texts without a term to hide bypass the join, and so are not shuffled."""
         revealing = self.revealing_terms(docs) if revealing is None else revealing
         text, key, hidden = F.col("text"), spare_name(), spare_name()
-        in_scope = F.lit(True) if self.everywhere else holds_personal_data(text, self.detectors)
-        by_text = _replacements(docs.where(in_scope), revealing).toDF(key, hidden)
-        joined = docs.where(in_scope).join(by_text, _content() == F.col(key), "left")
+        needed = F.when(holds_personal_data(text, self.detectors), 1).otherwise(self.clean_support)
+        by_text = _replacements(docs, revealing, needed).toDF(key, hidden)
+        keyed, affected = docs.select(_content().alias(key), "*"), KeyFilter.of(by_text, key)
+        joined = affected.narrow(keyed).join(by_text, key, "left")
+        rows = joined.union(affected.rest(keyed).withColumn(hidden, F.lit(None)))
         findings = let(self._spans(text, F.col(hidden)), lambda spans: self._findings(text, spans))
-        treated = joined.withColumn(name, findings).drop(key, hidden)
-        nothing = F.struct(F.array(), text).cast(treated.schema[name].dataType.simpleString())
-        return treated.union(docs.where(~in_scope).withColumn(name, nothing))
+        return rows.withColumn(name, findings).drop(key, hidden)
 
     def _contexts(self, docs: DataFrame) -> DataFrame:
         """A row per document and ``entity`` in it: the text's ``content``, the nearby ``terms``."""
@@ -184,9 +187,10 @@ class Sanitizer:
         return F.struct(F.transform(spans, described).alias("spans"), sanitized.alias("sanitized"))
 
 
-def _replacements(docs: DataFrame, revealing: DataFrame) -> DataFrame:
+def _replacements(docs: DataFrame, revealing: DataFrame, needed: Column) -> DataFrame:
     """The ``content`` of each text with revealing terms, and their replacements by slot and term.
 
+    A term counts in a text if it has the support ``needed`` there.
     Spark searches a map from its start. Two levels keep that short for a text full of addresses.
     """
 
@@ -194,10 +198,11 @@ def _replacements(docs: DataFrame, revealing: DataFrame) -> DataFrame:
         return F.map_from_entries(F.collect_list(F.struct(key, "replacement"))).alias("replacement")
 
     hashed = {"hash": F.xxhash64("term")}
-    terms = docs.select(_content().alias("content"), _terms(F.col("text")).alias("terms"))
-    terms = terms.select("content", F.explode_outer("terms").alias("term")).withColumns(hashed)
+    terms = docs.select(_content(), needed, _terms(F.col("text"))).toDF("content", "needed", "term")
+    terms = terms.withColumn("term", F.explode_outer("term")).withColumns(hashed)
     suspects = KeyFilter.of(revealing.withColumns(hashed), "hash").narrow(terms).distinct()
-    found = suspects.join(revealing, "term").withColumn("slot", _slot(F.col("term")))
+    found = suspects.join(revealing, "term").where(F.col("support") >= F.col("needed"))
+    found = found.withColumn("slot", _slot(F.col("term")))
     slots = found.repartition("content").groupBy("content", "slot").agg(as_map("term"))
     return stored(slots.groupBy("content").agg(as_map("slot")), "replacements")
 

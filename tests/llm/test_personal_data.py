@@ -86,14 +86,29 @@ def test_a_directory_of_thousands_of_people_is_hidden_whole(spark):
 def test_terms_are_removed_or_generalised_by_what_they_disclose(neighbours):
     revealing = Sanitizer(min_support=2).revealing_terms(neighbours)
     assert in_order(revealing) == [
-        ("marlow", pytest.approx(math.log(100 / 10) / math.log(100 / 9)), "ma…"),
-        ("quillon", 1.0, "[REMOVED]"),
+        ("marlow", pytest.approx(math.log(100 / 10) / math.log(100 / 9)), "ma…", 9),
+        ("quillon", 1.0, "[REMOVED]", 9),
     ]
     texts = dict(Sanitizer().redact(neighbours, revealing).collect())
     assert texts[0] == "Mail [REMOVED] of ma… at [EMAIL], note0"
-    assert (texts[9], texts[10], len(texts)) == ("Marlow is far", "Zebedee has [EMAIL]", 99)
-    everywhere = Sanitizer(everywhere=True).redact(neighbours, revealing)
-    assert dict(everywhere.collect())[9] == "ma… is far"
+    assert (texts[9], texts[10], len(texts)) == ("ma… is far", "Zebedee has [EMAIL]", 99)
+
+
+def test_the_query_marks_a_revealing_term_in_a_text_without_an_address(spark, neighbours, tmp_path):
+    neighbours.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = dict(personal_data_spans(spark, str(tmp_path))["doc_id", "spans"].collect())
+    assert spans[9] == "term:0:6"
+    assert [spans[n] for n in range(12, 99)] == [""] * 87
+
+
+def test_copies_of_one_text_are_no_evidence_against_a_text_without_an_address(at_scale):
+    texts = ["Zebedee sings", *["Zebedee bo@host.example"] * 9, *["other words"] * 89]
+    docs = table(at_scale, enumerate(texts))
+    revealing = Sanitizer().revealing_terms(docs)
+    hidden = dict(Sanitizer().redact(docs, revealing).collect())
+    assert (hidden[0], hidden[1]) == ("Zebedee sings", "[REMOVED] [EMAIL]")
+    strictly = dict(Sanitizer(clean_support=1).redact(docs, revealing).collect())
+    assert strictly == hidden | {0: "[REMOVED] sings"}
 
 
 def test_by_default_a_name_seen_only_beside_one_address_is_hidden(neighbours):
