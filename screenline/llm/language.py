@@ -102,13 +102,16 @@ class LanguageModel:
         radius takes in 99% of its members, plus ``slack`` of the way from there to distance 1.
         """
         labelled = docs.select("lang", "text").where("lang IS NOT NULL")
-        sizes = labelled.groupBy("lang").count().take(MAX_CENTROIDS + 1)
+        known = labelled.where(F.col("text").rlike(r"\p{L}"))
+        drawn = known.withColumn("draw", uniform("text"))
+        # Copies share one draw, so a language's size is its number of distinct texts.
+        sizes = drawn.groupBy("lang").agg(F.count_distinct("draw")).take(MAX_CENTROIDS + 1)
         if len(sizes) * clusters > MAX_CENTROIDS:
             raise ValueError(f"languages times clusters must not exceed {MAX_CENTROIDS}")
-        known = labelled.where(F.col("text").rlike(r"\p{L}"))
         # Thinning each language at the scan leaves a little more than its sample to be shuffled.
-        rates = [F.when(F.col("lang") == lang, 1.25 * max_documents / size) for lang, size in sizes]
-        drawn = known.withColumn("draw", uniform("text"))
+        # The margin of about eight standard deviations keeps even a tiny sample from falling short.
+        expected = max_documents + 8 * max_documents**0.5 + 32
+        rates = [F.when(F.col("lang") == lang, expected / size) for lang, size in sizes]
         sample = drawn.where(F.col("draw") < F.coalesce(*rates, F.lit(0.0))).distinct()
         idf = _inverse_document_frequencies(known.select("text"))
 

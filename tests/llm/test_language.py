@@ -35,6 +35,17 @@ def test_each_language_has_several_centroids(model):
     assert all(model.languages.count(name) > 1 for name in ("de", "en", "es", "fr"))
 
 
+@pytest.mark.parametrize("repeated", ["слово за слово", "12345"])
+@pytest.mark.parametrize("max_documents", [1, 20])
+def test_a_crowd_of_copies_does_not_shrink_the_sample_of_a_language(spark, repeated, max_documents):
+    rows = [(f"слово {'да' * n}", "xx") for n in range(30)] + [("plain words", "yy")]
+    docs = table(spark, rows + [(repeated, "xx")] * 50_000, LABELLED)
+    model = LanguageModel.fit(docs, max_documents=max_documents)
+    # It takes twenty texts to get a second centroid.
+    assert model.languages == ["xx"] * (1 + max_documents // 20) + ["yy"]
+    assert model.identify(table(spark, [(1, "слово")])).first().nearest == "xx"
+
+
 def test_texts_far_from_all_centroids_are_rejected(spark, model):
     foreign = ["Καλημέρα, τι κάνετε σήμερα; Ο καιρός είναι ωραίος.", "Сегодня хорошая погода."]
     found = model.identify(table(spark, enumerate(foreign)))
