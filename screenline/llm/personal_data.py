@@ -7,7 +7,8 @@ value that a detector finds is a protected *entity* c, and a *term* t discloses
     PMI(c; t) / IC(c) = log(p(c, t) / (p(c) p(t))) / -log p(c)
 
 of its information. Probabilities are shares of all documents; p(c, t) counts those in which t
-stands near c. A disclosure of 1 means that the term is as telling as the entity itself.
+stands near c, or all that hold both if at least two different texts do. A disclosure of 1 means
+that the term is as telling as the entity itself.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from screenline.llm.detectors import DETECTORS, Detector, detect, holds_personal_data, matches
 from screenline.llm.expressions import blocks_of, cut, let, running
 from screenline.llm.frames import spare_name, stored, unpack
-from screenline.operators.membership import KeyFilter
+from screenline.operators.membership import KeyFilter, rows_with_keys
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 TERM = f"{_TERM_CHARACTER}++"
@@ -41,7 +42,8 @@ class Sanitizer:
 
     A term is near an entity within ``context`` characters. By default one such text is evidence
     enough, as it is for a surname that occurs nowhere else; ``min_support`` asks for several
-    different ones. ``generalize`` maps a term to a broader one, or to null if there is none.
+    different ones. A term that shares two or more different texts with an entity counts at any
+    distance. ``generalize`` maps a term to a broader one, or to null if there is none.
 
     Revealing terms are looked up in every document. Where a detector finds nothing, hiding one
     takes the support of ``clean_support`` different texts: any rare word may stand beside an
@@ -74,6 +76,7 @@ class Sanitizer:
             near.select("entity", "content", F.explode("terms").alias("term"))
             .groupBy("entity", "term")
             .agg(F.count("*").alias("n_both"), F.count_distinct("content").alias("support"))
+            .unionByName(_recurring_pairs(docs, near))
             .where(F.col("support") >= self.min_support)
         )
 
@@ -187,6 +190,35 @@ class Sanitizer:
         return F.struct(F.transform(spans, described).alias("spans"), sanitized.alias("sanitized"))
 
 
+def _recurring_pairs(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """An ``entity`` and a ``term`` that share several texts, with ``n_both`` and ``support``.
+
+    Entities that occur in exactly the same texts have the same counts, so one stands for them all.
+    Two editions of a directory would otherwise pair every address with every name.
+    """
+    held = contexts.groupBy("entity", "content").agg(F.count("*").alias("copies"))
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "content")) for seed in range(2)))
+    recurring = (
+        held.groupBy("entity")
+        .agg(F.count("*").alias("texts"), digest.alias("digest"))
+        .where(F.col("texts") > 1)
+        .groupBy("texts", "digest")
+        .agg(F.min("entity").alias("entity"))
+    )
+    recurring = stored(recurring.select("entity"), "recurring")
+    held = stored(rows_with_keys(held, recurring, "entity"), "holders")
+
+    texts = KeyFilter.of(held, "content").narrow(docs.select(_content().alias("content"), "text"))
+    terms = texts.select("content", _terms(F.col("text")).alias("terms"))
+    return (
+        held.join(terms.dropDuplicates(["content"]), "content")
+        .select("entity", "copies", F.explode("terms").alias("term"))
+        .groupBy("entity", "term")
+        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("support"))
+        .where(F.col("support") > 1)
+    )
+
+
 def _replacements(docs: DataFrame, revealing: DataFrame, needed: Column) -> DataFrame:
     """The ``content`` of each text with revealing terms, and their replacements by slot and term.
 

@@ -116,6 +116,26 @@ def test_by_default_a_name_seen_only_beside_one_address_is_hidden(neighbours):
     assert row.spans == [("term", 0, 7), ("term", 8, 11), ("email", 12, 27)]
 
 
+def test_a_name_far_from_an_address_is_hidden_if_they_share_two_different_texts(at_scale):
+    body = "and so on " * 30
+    letters = [f"Quillon {body}{word} ann@host.example" for word in ("so", "on", "on")]
+    letters += [f"Zebedee {body}bo@host.example"] * 2
+    docs = table(at_scale, enumerate([*letters, *[f"{body}ann bo host example"] * 40]))
+    revealing = Sanitizer().revealing_terms(docs)
+    assert in_order(revealing) == [("quillon", 1.0, "[REMOVED]", 2)]
+    texts = dict(Sanitizer().redact(docs, revealing).collect())
+    assert (texts[0], texts[3]) == (f"[REMOVED] {body}so [EMAIL]", f"Zebedee {body}[EMAIL]")
+
+
+def test_the_heading_of_two_editions_of_a_large_directory_is_revealing(spark):
+    body = "and so on " * 30
+    entries = "".join(f"Name{n}: user{n}@host.example\n" for n in range(5_000))
+    editions = [f"Quillon {word} {body}{entries}" for word in ("first", "second")]
+    revealing = Sanitizer().revealing_terms(table(spark, enumerate([*editions, *[body] * 9])))
+    found = revealing.where("term IN ('quillon', 'first', 'second', 'so')")
+    assert in_order(found) == [("quillon", 1.0, "[REMOVED]", 2)]
+
+
 def test_an_empty_table(spark):
     assert Sanitizer().sanitize(table(spark, [])).collect() == []
 
