@@ -3,6 +3,8 @@
 Each job looks at the warehouse in ``output_dir``. Without one, it describes a first refresh.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from screenline.plans.sync import FEEDS, PENDING, Sync, change_marks
 from screenline.plans.warehouse import Warehouse, last_watermark, source_watermark
 from screenline.sources import Input, open_sources
 
+# A report row takes about a kilobyte in a sort, and a comparison sorts both of its sides.
+ROWS_PER_COMPARISON = 200_000
+
 
 def changed_patients(
     spark: SparkSession, data: Input, *, output_dir: str | None = None, profile: Profile = CURRENT
@@ -147,11 +152,18 @@ def drift(synced: DataFrame, fresh: DataFrame) -> DataFrame:
     Syncs see only changes that leave a stamp, so an unstamped edit, a deletion or an encounter
     moved away can leave rows ``missing``, as a ``ghost``, or with wrong ``own_values`` or
     ``neighbours``. All columns of ``synced`` are compared but the two that depend on the run date.
+
+    Spark never splits the partitions of a full join. So ``synced`` is counted first, and a table
+    too large for the session's shuffle partitions gets more of them.
     """
     neighbours = [name for name in synced.columns if name.startswith(tuple(NEIGHBOUR_TYPES))]
     own = [name for name in synced.columns if name not in (*neighbours, "date_created", "age")]
+    tasks = math.ceil(synced.count() / ROWS_PER_COMPARISON)
+    is_large = tasks > int(synced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def side(report: DataFrame, name: str) -> DataFrame:
+        if is_large:
+            report = report.repartition(tasks, "encounter_id")
         return report.selectExpr(
             "encounter_id",
             f"struct({', '.join(own)}) AS {name}",
