@@ -12,6 +12,7 @@ from screenline.functions.clinical import is_form
 from screenline.functions.values import as_time, as_type, as_unsigned
 
 _ANSWERS = "_answers"
+_ANSWERED = "_answered"
 _TOKENS = "_tokens"
 
 
@@ -27,7 +28,9 @@ def decode_fields(encounters: DataFrame, fields: Sequence[Field]) -> DataFrame:
         packed.given_answers().alias(_ANSWERS),
         packed.tokens("obs", concepts).alias(_TOKENS),
     )
-    return parsed.select(F.expr(f"* EXCEPT ({_ANSWERS}, {_TOKENS})"), *map(_column, fields))
+    answered = F.expr(f"transform({_ANSWERS}, answer -> hash(substring_index(answer, '=', 1)))")
+    own = F.expr(f"* EXCEPT ({_ANSWERS}, {_ANSWERED}, {_TOKENS})")
+    return parsed.withColumn(_ANSWERED, answered).select(own, *map(_column, fields))
 
 
 def without_unread_times(encounters: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -37,6 +40,8 @@ def without_unread_times(encounters: DataFrame, fields: Sequence[Field]) -> Data
         for field in fields
         if isinstance(field, ValueField) and field.reading is Reading.OBSERVED_AT
     )
+    if not concepts:
+        return encounters.withColumn("obs_datetimes", F.lit(None).cast("string"))
     kept = F.array_join(packed.tokens("obs_datetimes", concepts), packed.SEPARATOR)
     return encounters.withColumn("obs_datetimes", kept)
 
@@ -60,7 +65,12 @@ def _code(field: CodedField, answers: Sequence[int]) -> Column:
     codes = {answer: code for answer, code in field.rules if answer in answers}
     if field.by_prefix:
         return packed.coded_by_prefix(field.concept, codes)
-    return packed.coded(field.concept, codes, given=_ANSWERS)
+    code = packed.coded(field.concept, codes, given=_ANSWERS)
+    if field.forms:
+        return code
+    # Most forms do not ask such a question. The hashes of their concepts show that at once, where
+    # every rule would otherwise be compared with every answer.
+    return F.when(F.expr(f"array_contains({_ANSWERED}, hash('{field.concept}'))"), code)
 
 
 def _code_off_form(field: CodedField) -> Column | int | None:
