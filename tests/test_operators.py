@@ -145,6 +145,16 @@ def test_a_crowded_key_filter_changes_no_join(spark):
     assert sorted_rows(others) == [(n,) for n in range(500) if n % 7]
 
 
+def test_joining_the_keys_first_keeps_false_suspects_repeats_and_nulls(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(membership.FILTER_WORDS_SETTING, "4")
+    rows = session.range(1000).selectExpr("nullif(id % 500, 0) AS id", "id AS n")
+    keys = session.range(0, 500, 7).selectExpr("nullif(id, 0) AS id")
+    others = membership.rows_without_keys(rows, keys, "id", keys_first=True).select("n")
+    assert sorted_rows(others) == [(n,) for n in range(1000) if n % 500 % 7 or n % 500 == 0]
+
+
 def test_page_rank_solves_its_linear_system(session):
     draws = np.random.default_rng(6).integers(0, 9, (2, 60, 60))
     weights = draws[0] * (draws[1] < 3)

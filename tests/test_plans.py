@@ -115,3 +115,22 @@ def test_the_watermark_reaches_all_six_feed_scans(spark, awkward, nodes):
 
 def test_a_table_is_unpacked_without_any_shuffle(spark, awkward, nodes):
     assert not nodes(extract_all(spark, awkward), "Exchange")
+
+
+def test_a_merge_shuffles_only_the_keys_of_the_rows_that_it_replaces(
+    at_scale, warehouse, monkeypatch
+):
+    forms = at_scale.range(2000).selectExpr("id", "string(id) AS obs")
+    table = Warehouse.at(at_scale, warehouse.folder).table("forms", forms.schema, ["id"])
+    table.overwrite(forms)
+    part = table.stage(forms.where("id < 1000").selectExpr("id", "'new' AS obs"))
+    shuffled, write = [], type(table)._write
+
+    def watched(self, rows, *args, **options):
+        shuffled.append(forms_shuffled(rows))
+        return write(self, rows, *args, **options)
+
+    monkeypatch.setattr(type(table), "_write", watched)
+    table.commit([part])
+    assert len(shuffled) == 1 and shuffled[0] < 10
+    assert sorted_rows(table.read()) == [(n, "new" if n < 1000 else str(n)) for n in range(2000)]
