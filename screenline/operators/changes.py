@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from screenline.operators.membership import rows_without_keys
+
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The newest change of each encounter.
@@ -15,7 +17,14 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return ranked.where("_rank = 1").drop("_rank")
 
 
-def apply_changes(encounters: DataFrame, latest: DataFrame) -> DataFrame:
-    """The encounters once each has been replaced, added or deleted by its ``latest`` change."""
-    unchanged = encounters.join(latest, "encounter_id", "left_anti")
+def apply_changes(encounters: DataFrame, latest: DataFrame, *, narrowed: bool = False) -> DataFrame:
+    """The encounters once each has been replaced, added or deleted by its ``latest`` change.
+
+    Most encounters have no change, and their forms are not shuffled to find that out. That takes a
+    second scan, which does not pay if the encounters have been ``narrowed`` to a few already.
+    """
+    if narrowed:
+        unchanged = encounters.join(latest, "encounter_id", "left_anti")
+    else:
+        unchanged = rows_without_keys(encounters, latest, "encounter_id")
     return unchanged.unionByName(latest.where("NOT deleted").select(*encounters.columns))

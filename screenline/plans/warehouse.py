@@ -81,13 +81,13 @@ class Warehouse:
         if cohort is None:
             # Most encounters have no change, and their forms are not shuffled to find that out.
             changed = KeyFilter.of(latest, "encounter_id")
-            applied = apply_changes(changed.narrow(encounters), latest)
+            applied = apply_changes(changed.narrow(encounters), latest, narrowed=True)
             return sources.replace(flat_obs=changed.rest(encounters).unionByName(applied))
         persons = KeyFilter.of(cohort, "person_id")
         encounters = persons.narrow(sources.holding("flat_obs", cohort))
         moved_away = KeyFilter.of(encounters, "encounter_id").narrow(persons.rest(latest))
         latest = persons.narrow(latest).union(moved_away)
-        return sources.replace(flat_obs=apply_changes(encounters, latest))
+        return sources.replace(flat_obs=apply_changes(encounters, latest, narrowed=True))
 
     def queue(self, profile: Profile, name: str) -> StoredTable:
         """A profile's ``build_queue`` or ``sync_queue``."""
